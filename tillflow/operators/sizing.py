@@ -1,0 +1,29 @@
+"""Decisions that depend on how large an input is."""
+
+from pyspark.sql import DataFrame
+
+# Below this much compressed input, another task costs more to start than it saves.
+_BYTES_PER_TASK = 768 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's size estimate, which starts from the size of the files and runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def useful_tasks(rows: DataFrame, at_most: int) -> int:
+    """How many tasks an input can keep busy, up to a limit."""
+    return min(at_most, estimated_bytes(rows) // _BYTES_PER_TASK + 1)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to be read by every core, ahead of costly parsing.
+
+    Larger inputs already have a split for each core and are returned as they are.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    tasks = useful_tasks(rows, cores)
+    splits = estimated_bytes(rows) // max(smallest_split, 1) + 1
+    return rows.repartition(tasks) if tasks > 2 * splits else rows

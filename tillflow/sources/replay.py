@@ -1,0 +1,78 @@
+"""Replay stored history as a stream in which each arrival date is one micro-batch.
+
+Spark's file source takes the oldest N unread files per batch. The history is therefore written
+once, by as many tasks as read it, into a folder per date; every date is filled up to the same
+number of files with empty ones, and the files are stamped in date order.
+"""
+
+import time
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillflow.storage.files import Location
+from tillflow.storage.scratch import scratch_folder
+
+_DATE = "landed_on"
+
+
+class DailyFiles:
+    """A scratch copy of a table, divided by the date of a time column that is never null."""
+
+    def __init__(self, rows: DataFrame, arrival: str):
+        self._spark = rows.sparkSession
+        self._schema = rows.schema
+        self._home = Location(self._spark, scratch_folder(self._spark, "daily"))
+        self._folder = self._home / "rows"
+        rows.withColumn(_DATE, F.to_date(arrival)).write.parquet(self._folder.path, partitionBy=_DATE)
+        self._files = {
+            date.fromisoformat(name.removeprefix(f"{_DATE}=")): (self._folder / name).names()
+            for name in self._folder.names()
+        }
+
+    @property
+    def dates(self) -> list[date]:
+        return sorted(self._files)
+
+    def read(self, day: date) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(f"{self._folder.path}/{_DATE}={day}")
+
+    def _stream(self, calendar: list[date]) -> DataFrame:
+        width = max(map(len, self._files.values()), default=1)
+        start = (int(time.time()) - len(calendar)) * 1000
+        self._folder.set_modified_millis(start)
+        can_stamp = self._folder.modified_millis() == start
+        inbox = self._folder if can_stamp else self._home / "ordered"
+        inbox.make_folder()
+        for position, day in enumerate(calendar):
+            folder = inbox / f"{_DATE}={day}"
+            if not can_stamp:
+                self._copy_in_turn(day, folder, width)
+            for filler in range(len(folder.names()), width):
+                (folder / f"empty-{filler}").create()
+            for name in folder.names():
+                (folder / name).set_modified_millis(start + position * 1000)
+        return (
+            self._spark.readStream.schema(self._schema)
+            .options(recursiveFileLookup=True, maxFilesPerTrigger=width, maxCachedFiles=0)
+            .parquet(inbox.path)
+        )
+
+    def _copy_in_turn(self, day: date, folder: Location, width: int) -> None:
+        """Object stores stamp files themselves, to the second, so dates are written one by one."""
+        time.sleep(1)
+        if day in self._files:
+            self.read(day).coalesce(width).write.parquet(folder.path)
+
+
+def replay_together(*histories: tuple[DataFrame, str]) -> list[DataFrame]:
+    """Replay several (rows, arrival column) pairs in step: a date of any of them is one batch."""
+    copies = [DailyFiles(rows, arrival) for rows, arrival in histories]
+    calendar = sorted({day for copy in copies for day in copy.dates})
+    return [copy._stream(calendar) for copy in copies]
+
+
+def replay_daily(rows: DataFrame, arrival: str) -> DataFrame:
+    """Replay rows with one batch for each date that occurs in the arrival column, in date order."""
+    return replay_together((rows, arrival))[0]

@@ -1,0 +1 @@
+"""Where results go: Parquet folders that are safe to write again after a failure."""

@@ -1,0 +1,69 @@
+"""A path on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """The few file operations that the DataFrame reader and writer do not offer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
+    def is_mounted(self) -> bool:
+        """Whether the path belongs to the operating system's own file tree."""
+        return self._system.getUri().getScheme() == "file"
+
+    def names(self) -> list[str]:
+        """The folder's visible entries in order; none if the folder does not exist."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, text: str = "") -> None:
+        """Write a new file; an existing one is an error."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, target: Location) -> None:
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def modified_millis(self) -> int:
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def set_modified_millis(self, millis: int) -> None:
+        self._system.setTimes(self._path, millis, -1)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._path)

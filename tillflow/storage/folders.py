@@ -1,0 +1,39 @@
+"""Plain Parquet folders, which any Parquet reader can use."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class Folder(NamedTuple):
+    """An output folder with its schema, so that it can be read even while it has no rows."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+
+def write_new(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a folder that must not exist yet, and return them as stored."""
+    rows.write.parquet(path)
+    return Folder(rows.sparkSession, path, rows.schema).read()
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """In a table divided by ``column``, replace the parts that ``rows`` covers; return the table.
+
+    Rebalancing gives each part a few well-sized files and splits a part that is too large for one
+    task.
+    """
+    (
+        rows.hint("rebalance", column)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
+    return Folder(rows.sparkSession, path, rows.schema).read()

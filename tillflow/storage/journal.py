@@ -1,0 +1,77 @@
+"""An append-only Parquet folder in which each labelled write takes effect exactly once."""
+
+import re
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillflow.storage.files import Location
+
+_ENTRY_NAME = re.compile(r"entry=(\d+)-(\d+)-([\w.-]+)")
+
+
+class Entry(NamedTuple):
+    """One write. It stands for the entries ``since`` to ``number``, usually just for itself."""
+
+    number: int
+    since: int
+    label: str
+    path: str
+
+
+class Journal:
+    """Numbered sub-folders, each written aside and then renamed into place.
+
+    The rename publishes the rows and records their label in one step: an interrupted write leaves
+    nothing visible, and a repeated one is recognised. This needs a file system that renames
+    atomically, as Spark's streaming checkpoints do, and one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self._spark = spark
+        self._schema = schema
+        self._folder = Location(spark, path)
+        self._written: set[Entry] = set()
+
+    def entries(self) -> list[Entry]:
+        matches = filter(None, map(_ENTRY_NAME.fullmatch, self._folder.names()))
+        return [
+            Entry(int(match[1]), int(match[2]), match[3], f"{self._folder.path}/{match[0]}")
+            for match in matches
+        ]
+
+    def find(self, label: str) -> Entry | None:
+        return next((entry for entry in self.entries() if entry.label == label), None)
+
+    def last_number(self) -> int:
+        """The number of the latest write, counting from 1; 0 before the first."""
+        return max((entry.number for entry in self.entries()), default=0)
+
+    def append(self, rows: DataFrame, label: str, since: int | None = None) -> bool:
+        """Add rows unless the label is already recorded; tell whether they were added."""
+        if self.find(label):
+            return False
+        number = self.last_number() + 1
+        name = f"entry={number:010d}-{since or number:010d}-{label}"
+        if not _ENTRY_NAME.fullmatch(name):
+            raise ValueError(f"a label holds letters, digits, '_', '.' and '-', not {label!r}")
+        pending, target = self._folder / f"_pending-{uuid.uuid4().hex}", self._folder / name
+        rows.write.parquet(pending.path)
+        pending.rename(target)
+        self._written.add(Entry(number, since or number, label, target.path))
+        return True
+
+    def read(self, entries: list[Entry] | None = None) -> DataFrame:
+        """The rows of the given entries, by default of all."""
+        paths = [entry.path for entry in (self.entries() if entries is None else entries)]
+        if not paths:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def discard_own(self, keep: set[Entry]) -> None:
+        """Remove the entries that this very object wrote, except for those to keep."""
+        for entry in self._written - keep:
+            Location(self._spark, entry.path).remove()
+        self._written &= keep

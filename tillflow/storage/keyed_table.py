@@ -1,0 +1,145 @@
+"""A Parquet table with one current row per key, kept up to date by repeatable upserts."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from tillflow.storage.files import Location
+from tillflow.storage.journal import Entry, Journal
+
+FOLD_EVERY = 16
+
+_DEFINITION = "_table.json"
+_VERSION = "_version"
+
+
+def _entries_at(entries: list[Entry], version: int) -> list[Entry]:
+    """The entries that together hold a version of the table, newest first."""
+    by_number = {entry.number: entry for entry in entries}
+    needed = []
+    while version > 0:
+        if version not in by_number:
+            raise LookupError(f"version {version} of the table is not stored")
+        needed.append(by_number[version])
+        version = by_number[version].since - 1
+    return needed
+
+
+class KeyedTable:
+    """An upsert writes only its own rows, and a read takes the newest row of each key.
+
+    The cost of a micro-batch therefore follows the batch and not the table. Every 16th write takes
+    in the 15 before it, every 256th the 255 before it and so on, which keeps reads short without
+    rewriting old history again and again. Null is a key value like any other. Each write carries a
+    label, and a label that the table already knows changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        """Open an existing table."""
+        definition = json.loads((Location(spark, path) / _DEFINITION).read_text())
+        self.keys: list[str] = definition["keys"]
+        self.schema = StructType.fromJson(definition["schema"])
+        self._stored_schema = StructType(list(self.schema)).add(_VERSION, "long")
+        self._journal = Journal(spark, path, self._stored_schema)
+
+    @classmethod
+    def like(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
+        """Open the table at ``path``, creating it with the columns of ``rows`` if there is none."""
+        spark = rows.sparkSession
+        schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
+        folder = Location(spark, path)
+        if not (folder / _DEFINITION).exists():
+            pending = folder / f"_pending-{uuid.uuid4().hex}"
+            pending.create(json.dumps({"keys": list(keys), "schema": schema.jsonValue()}))
+            pending.rename(folder / _DEFINITION)
+        table = cls(spark, path)
+        if (table.keys, table.schema) != (list(keys), schema):
+            raise ValueError(f"{path} holds a table with other keys or columns")
+        return table
+
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._journal.last_number()
+
+    def labels(self) -> list[str]:
+        return [entry.label for entry in self._journal.entries()]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was at an earlier version."""
+        entries = self._entries(version)
+        rows = self._journal.read(entries)
+        return (self._newest(rows) if len(entries) > 1 else rows).drop(_VERSION)
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, whose columns are key columns."""
+        stored = self._journal.read(self._entries()).alias("stored")
+        same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in wanted.columns]
+        return self._newest(stored.join(wanted.alias("wanted"), same, "left_semi")).drop(_VERSION)
+
+    def written_by(self, label: str) -> DataFrame:
+        """The rows that one write inserted or changed, as it left them."""
+        entry = self._journal.find(label)
+        if entry is None:
+            raise LookupError(f"no write is labelled {label!r}")
+        return self._journal.read([entry]).where(F.col(_VERSION) == entry.number).drop(_VERSION)
+
+    def upsert(self, rows: DataFrame, label: str) -> bool:
+        """Insert or overwrite rows, one per key; tell whether the label was new."""
+        version = self.version() + 1
+        span = 1
+        while version % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+        rows = self._stamped(rows, version)
+        if span == 1:
+            return self._journal.append(rows, label)
+        folded = [entry for entry in self._entries() if entry.number > version - span]
+        merged = self._newest(rows.unionByName(self._journal.read(folded)))
+        return self._journal.append(merged, label, since=folded[-1].since)
+
+    def merge(
+        self, rows: DataFrame, label: str, combine: Mapping[str, Callable[[str], Column]]
+    ) -> bool:
+        """Upsert rows after combining them with the stored ones, by one aggregate per column."""
+        if self._journal.find(label):
+            return False
+        rows = rows.select(*self.schema.names).persist()
+        try:
+            merged = (
+                rows.unionByName(self.read_matching(rows.select(*self.keys)))
+                .groupBy(*self.keys)
+                .agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
+            )
+            return self.upsert(merged, label)
+        finally:
+            rows.unpersist()
+
+    def replace(self, rows: DataFrame, label: str) -> bool:
+        """Make ``rows`` the whole table; tell whether the label was new."""
+        return self._journal.append(self._stamped(rows, self.version() + 1), label, since=1)
+
+    def discard_superseded(self) -> None:
+        """Free the space of this object's own writes that the last two versions do not need.
+
+        Their labels go with them, which suits a stream: only its last batch can come again.
+        """
+        entries, version = self._journal.entries(), self.version()
+        needed = _entries_at(entries, version) + _entries_at(entries, version - 1)
+        self._journal.discard_own(keep=set(needed))
+
+    def _entries(self, version: int | None = None) -> list[Entry]:
+        return _entries_at(self._journal.entries(), self.version() if version is None else version)
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        stamped = rows.select(*self.schema.names, F.lit(version).alias(_VERSION))
+        return stamped.to(self._stored_schema)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        names = self._stored_schema.names
+        values = (F.max_by(name, _VERSION).alias(name) for name in names if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*values).select(*names)

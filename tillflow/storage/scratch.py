@@ -1,0 +1,37 @@
+"""Working folders in the shared location that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillflow.storage.files import Location
+from tillflow.storage.folders import write_new
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder that lasts until the Spark application ends."""
+    folder = Location(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder.make_folder()
+    folder.remove_on_exit()
+    return folder.path
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to a scratch table and read them back.
+
+    The result is computed once, has no lineage, survives the loss of any executor, and has a
+    measured size on which a join can decide whether to broadcast it.
+    """
+    return write_new(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
