@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._path.getParent().toString())
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -89,8 +89,10 @@ def explain_product_choice(drafts: DataFrame, shops: DataFrame, products: DataFr
         .when(F.col("product_id").isNull(), "no_product")
         .otherwise("assigned")
     )
-    chosen = lookup(assign_product(assign_shop(drafts, shops), products), stocked, ["shop_id"])
-    return chosen.select("draft_id", "shop_id", "product_id", status.alias("status"))
+    chosen = assign_product(assign_shop(drafts, shops), products)
+    return lookup(chosen, stocked, ["shop_id"], max_rows=products.count()).select(
+        "draft_id", "shop_id", "product_id", status.alias("status")
+    )
 
 
 def build_sales(drafts: DataFrame, feed: FeedTables) -> DataFrame:

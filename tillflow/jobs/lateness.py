@@ -12,7 +12,7 @@ from tillflow.operators.lateness import with_high_water
 from tillflow.operators.quantiles import exact_percentiles
 from tillflow.operators.records import having
 from tillflow.operators.windows import LATENESS, assign_windows, sales_measures, window_totals
-from tillflow.storage.keyed_table import KeyedTable
+from tillflow.sinks.keyed_table import KeyedTable
 
 CANDIDATE_LIMITS = (0, 1, 5, 15, 60, 360, 1440)
 CANDIDATE_WAITS = (0, 1, 5, 15, 60, 1440)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import HOUR
 from tillflow.operators.records import once_per_record
 from tillflow.operators.windows import window_totals
-from tillflow.storage.keyed_table import KeyedTable
+from tillflow.sinks.keyed_table import KeyedTable
 
 _COMBINE = {"total_cost": F.sum, "n_sales": F.sum, "n_loads": F.sum, "last_load": F.max}
 

@@ -14,8 +14,8 @@ from tillflow.functions.wire import (
     message_text,
     read_json,
 )
-from tillflow.storage.folders import write_new
-from tillflow.storage.scratch import materialize
+from tillflow.sinks.folders import write_new
+from tillflow.scratch import materialize
 
 _FIELD_STATES = ("ok", "absent", "null", "wrong")
 

@@ -7,7 +7,7 @@ from tillflow.functions.money import cents, from_cents
 from tillflow.functions.times import epoch_micros
 from tillflow.operators.lookup import lookup, lookup_band
 from tillflow.operators.records import having
-from tillflow.storage.keyed_table import KeyedTable
+from tillflow.sinks.keyed_table import KeyedTable
 
 
 def with_list_cost(
@@ -31,7 +31,8 @@ def with_price_in_force(sales: DataFrame, prices: DataFrame, changes: DataFrame)
         .select("product_id", "unit_price", "above", F.lead("above").over(in_order).alias("up_to"))
         .where("above IS NULL OR up_to IS NULL OR above < up_to")
     )
-    return lookup_band(sales, periods, epoch_micros("transaction_ts"), ["product_id"])
+    moment = epoch_micros("transaction_ts")
+    return lookup_band(sales, periods, moment, ["product_id"], max_bands=history.count())
 
 
 def audit_costs(sales: DataFrame, prices: DataFrame, changes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.records import having
-from tillflow.storage.folders import replace_partitions
+from tillflow.sinks.folders import replace_partitions
 
 # 2**13 hashes per sketch: exact below that many values, and a standard error of 1.1% above.
 _SKETCH_BITS = 13

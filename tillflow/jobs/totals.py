@@ -1,6 +1,7 @@
 """Revenue and number of sales over stored records, by window, shop and calendar."""
 
 from datetime import datetime, timedelta
+from zoneinfo import available_timezones
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,16 +18,13 @@ from tillflow.operators.windows import (
     window_totals,
 )
 from tillflow.sources.tables import TILL_RECORDS
-from tillflow.storage.folders import replace_partitions
+from tillflow.sinks.folders import replace_partitions
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 # Since this date every zone has been a whole number of minutes away from UTC.
 _WHOLE_MINUTE_OFFSETS_SINCE = datetime(1973, 1, 1)
 
-# IANA zone names that Spark understands although Java leaves them off its list.
-_UNLISTED_ZONES = ("EST", "HST", "MST", "GMT+0", "GMT-0")
-
 
 def backfill_totals(
     spark: SparkSession, source: str, destination: str, length: timedelta = MINUTE
@@ -108,11 +106,14 @@ def totals_so_far_today(sales: DataFrame) -> DataFrame:
     )
 
 
-def _zone_names(spark: SparkSession) -> Column:
-    listed = getattr(spark._jvm, "java.time.ZoneId").getAvailableZoneIds()
-    joined = getattr(spark._jvm, "java.lang.String").join(",", listed)
-    names = [name for name in joined.split(",") if not name.startswith("SystemV/")]
-    return F.split(F.lit(",".join([*names, *_UNLISTED_ZONES])), ",")
+def _is_zone(name: Column) -> Column:
+    """Whether a name is in the IANA database, exactly as written, and known to Spark as well.
+
+    Spark alone would also accept offsets and ambiguous abbreviations such as ``+01:00`` and ``IST``.
+    """
+    iana_names = F.split(F.lit(",".join(sorted(available_timezones()))), ",")
+    any_moment = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
+    return F.array_contains(iana_names, name) & F.try_make_timestamp(*any_moment, name).isNotNull()
 
 
 def totals_by_local_date(sales: DataFrame, shops: DataFrame) -> DataFrame:
@@ -120,8 +121,7 @@ def totals_by_local_date(sales: DataFrame, shops: DataFrame) -> DataFrame:
 
     A minute lies within one local date, so zones are applied to minute totals, not to each sale.
     """
-    known = F.array_contains(_zone_names(sales.sparkSession), F.col("time_zone"))
-    zones = shops.where(known).select("shop_id", "time_zone")
+    zones = shops.where(_is_zone(F.col("time_zone"))).select("shop_id", "time_zone")
     time = F.col("transaction_ts")
     moment = F.when(time >= time_literal(_WHOLE_MINUTE_OFFSETS_SINCE), floor_time(time, MINUTE))
     moments = (
@@ -132,7 +132,7 @@ def totals_by_local_date(sales: DataFrame, shops: DataFrame) -> DataFrame:
     zone = F.coalesce("time_zone", F.lit("UTC"))
     local_date = F.to_date(F.convert_timezone(F.lit("UTC"), zone, "moment"))
     return (
-        lookup(moments, zones, ["shop_id"])
+        lookup(moments, zones, ["shop_id"], max_rows=shops.count())
         .groupBy("shop_id", local_date.alias("local_date"), zone.alias("zone_used"))
         .agg(*summed_measures())
     )

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import cents, from_cents, money_sum
 from tillflow.functions.send_log import logged_sales
-from tillflow.functions.times import MILLISECOND, MINUTE, SECOND, floor_time, millis_between
+from tillflow.functions.times import MILLISECOND, MINUTE, millis_between
 from tillflow.functions.wire import SALE_COLUMNS, decode_sales, message_digest
 from tillflow.operators.lookup import lookup
-from tillflow.operators.preceding import with_preceding
+from tillflow.operators.preceding import in_even_blocks, with_preceding
 from tillflow.operators.records import having
 from tillflow.operators.windows import LATENESS, assign_windows
-from tillflow.storage.scratch import materialize
+from tillflow.scratch import materialize
 
 # One partition may hold much of a topic, so it is sorted in runs of 2**16 offsets.
 _OFFSET_BLOCK_BITS = 16
@@ -72,8 +72,8 @@ def find_resent(messages: DataFrame) -> DataFrame:
     """Each message whose bytes repeat an earlier one, with its original and its number as a copy.
 
     Counting 8-byte hashes first rules out the great majority of messages cheaply. The rest are
-    told apart by SHA-256 and numbered ten seconds of arrivals at a time, so that a sender stuck on
-    one message does not fill a single task.
+    told apart by SHA-256 and numbered in even blocks, so that the copies from a sender that is
+    stuck on one message are spread over many tasks.
     """
     hashed = messages.where(F.octet_length("msg_value") > 0).select(
         "msg_ts",
@@ -87,10 +87,10 @@ def find_resent(messages: DataFrame) -> DataFrame:
 
     order = ["msg_ts", "partition_id", "msg_offset"]
     numbered = with_preceding(
-        materialize(suspects, "suspected-copies"),
+        in_even_blocks(materialize(suspects, "suspected-copies"), ["digest", *order]),
         ["digest"],
         order,
-        floor_time("msg_ts", 10 * SECOND),
+        F.col("block"),
         {"n_before": (F.sum, F.lit(1)), "original": (F.min, F.struct(*order))},
     )
     return having(numbered, "n_before").select(

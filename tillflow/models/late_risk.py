@@ -13,7 +13,7 @@ from tillflow.operators.calendar import last_arrival_date
 from tillflow.operators.lookup import lookup
 from tillflow.operators.records import having, once_per_record
 from tillflow.operators.windows import LATENESS
-from tillflow.storage.scratch import materialize
+from tillflow.scratch import materialize
 
 _HOURS_PER_PERIOD = 3
 

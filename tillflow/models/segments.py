@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.models.weights import product_counts
-from tillflow.storage.scratch import materialize
+from tillflow.scratch import materialize
 
 # A shop changes segment only for a gain above this, which makes the search end.
 _MIN_GAIN = 1e-9

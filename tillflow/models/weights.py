@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.records import having, once_per_record
 from tillflow.sources.tables import AMOUNT_WEIGHTS, SHOP_PRODUCT_WEIGHTS, SHOP_WEIGHTS
-from tillflow.storage.scratch import materialize
+from tillflow.scratch import materialize
 
 _CELL = ["shop_id", "product_id"]
 _SWEEPS_PER_PLAN = 10

@@ -34,4 +34,5 @@ def pick(
     With ``within``, a row picks among the entries that share those columns with it. Weights are
     not rescaled: a draw above every total picks null, as does a null or NaN draw.
     """
-    return lookup_band(rows, weight_bands(weights, choice, within), F.col(draw), within)
+    bands = weight_bands(weights, choice, within)
+    return lookup_band(rows, bands, F.col(draw), within, max_bands=weights.count())

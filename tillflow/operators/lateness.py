@@ -16,7 +16,7 @@ from tillflow.functions.times import MINUTE, floor_time
 from tillflow.operators.lookup import lookup
 from tillflow.operators.preceding import with_preceding
 from tillflow.operators.windows import LATENESS
-from tillflow.storage.scratch import materialize
+from tillflow.scratch import materialize
 
 
 def with_high_water(sales: DataFrame, arrival: str, batch_length: timedelta) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.sizing import estimated_bytes
+# Lookup tables have a few narrow columns, so this many rows take about 200 MB of memory at most.
+BROADCAST_ROWS = 2_000_000
 
-BROADCAST_BYTES = 32 * 1024**2
-SALTS = 32
+# A larger table is copied as often as these two limits allow.
+_MAX_SALTS = 256
+_MAX_SALTED_ROWS = 1_000_000_000
 
 
 def lookup(
@@ -17,35 +19,42 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add the columns of ``table`` to the rows with equal keys that also meet ``condition``.
 
-    A table within ``BROADCAST_BYTES`` is broadcast, and the rows are not shuffled. A larger one is
-    copied ``SALTS`` times and each input partition meets one of the copies, which spreads a hot key
-    over as many tasks. The size is known best for a stored table, so materialize a derived one.
+    The table is counted, unless the caller can prove that it has at most ``max_rows``; materialize
+    one that is costly to derive. Within ``BROADCAST_ROWS`` it is broadcast and the rows stay where
+    they are. Beyond that it is copied, and each input partition meets one of the copies, which
+    spreads a hot key over as many tasks. Adaptive execution splits whatever skew remains.
     """
     keys = list(keys)
-    small = estimated_bytes(table) <= BROADCAST_BYTES
+    size = table.count() if max_rows is None else max_rows
+    small = size <= BROADCAST_ROWS
     if not small:
-        rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salts = max(1, min(_MAX_SALTS, _MAX_SALTED_ROWS // size))
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         keys.append("_salt")
     renamed = {key: f"_table_{key}" for key in keys}
     table = table.withColumnsRenamed(renamed)
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:
         matches.append(condition)
-    joined = rows.join(F.broadcast(table) if small else table, matches, how)
+    joined = rows.join(F.broadcast(table) if small else table.hint("merge"), matches, how)
     return joined.drop("_salt", *renamed.values())
 
 
-def lookup_band(rows: DataFrame, bands: DataFrame, point: Column, keys: Sequence[str]) -> DataFrame:
+def lookup_band(
+    rows: DataFrame, bands: DataFrame, point: Column, keys: Sequence[str], max_bands: int
+) -> DataFrame:
     """Add the columns of the band that holds ``point``; null where there is none.
 
     A band is the numeric range ``above < point <= up_to``, open on a side that is null. Bands with
     equal keys must not overlap. A join on the keys alone would test each row against all bands of
     its key. Instead the range of each key is cut into as many equal cells as it has bands, and the
-    cell joins the keys: a row meets about two bands, and the table about doubles.
+    cell joins the keys: a row meets about two bands, and the table grows to ``3 * max_bands`` rows
+    at most.
     """
     edge = F.col("up_to").cast("double")
     finite_edge = F.when(F.abs(edge) < float("inf"), edge)
@@ -64,11 +73,15 @@ def lookup_band(rows: DataFrame, bands: DataFrame, point: Column, keys: Sequence
         .drop("_grid")
     )
 
-    grids = bands.groupBy(*keys).agg(F.struct(*(v.alias(k) for k, v in extent.items())).alias("_grid"))
-    gridded = lookup(rows, grids, keys) if keys else rows.withColumn("_grid", grids.scalar())
+    grid = F.struct(*(value.alias(name) for name, value in extent.items())).alias("_grid")
+    grids = bands.groupBy(*keys).agg(grid)
+    if keys:
+        gridded = lookup(rows, grids, keys, max_rows=max_bands)
+    else:
+        gridded = rows.withColumn("_grid", grids.scalar())
     placed = gridded.withColumn("_point", point).withColumn(
         "_cell", F.when(F.col("_point").isNotNull() & ~F.isnan("_point"), cell(F.col("_point")))
     )
     inside = F.expr("(above IS NULL OR above < _point) AND (up_to IS NULL OR _point <= up_to)")
-    found = lookup(placed, cells, [*keys, "_cell"], condition=inside)
+    found = lookup(placed, cells, [*keys, "_cell"], condition=inside, max_rows=3 * max_bands)
     return found.drop("_grid", "_point", "_cell", "above", "up_to")

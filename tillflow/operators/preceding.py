@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.scratch import materialize
+
 # An aggregate that can be applied to its own results (a sum, minimum or maximum) and its input.
 Measure = tuple[Callable[[Column | str], Column], Column]
 
@@ -43,3 +45,13 @@ def with_preceding(
         .where("_real")
         .drop("_block", "_real")
     )
+
+
+def in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Store rows with a ``block`` that never falls along ``order`` and cuts them into even pieces.
+
+    This is for orders without a natural block of bounded size. ``order`` should tell the rows
+    apart, and ``rows`` is read twice, first to sample the borders.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+    return materialize(ranged, "blocks")

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.columns import quotient
 from tillflow.operators.lookup import lookup
-from tillflow.operators.preceding import Measure
-from tillflow.storage.scratch import materialize
+from tillflow.operators.preceding import Measure, with_preceding
+from tillflow.scratch import materialize
 
 # Buckets are about one percent wide, so all 64-bit integers fall into fewer than 9,000 of them.
 _BUCKETS_PER_LOG_UNIT = 100
 
+# A bucket of large values can hold very many, so they are sorted in runs of 2**20.
+_RUN_BITS = 20
+
 
 def exact_percentiles(
     rows: DataFrame,
@@ -50,13 +53,21 @@ def exact_percentiles(
         .where(holds_a_rank)
     )
 
-    in_bucket = Window.partitionBy("_group", "_bucket").orderBy(value)
-    candidates = bucketed.select("_group", "_bucket", value)
-    return (
-        lookup(candidates, materialize(wanted, "percentiles"), ["_group", "_bucket"], "inner")
-        .groupBy("_group", "_bucket", "_below", *totals, value)
+    bucket = ["_group", "_bucket"]
+    counted = (
+        lookup(bucketed.select(*bucket, value), materialize(wanted, "buckets"), bucket, "inner")
+        .groupBy(*bucket, "_below", *totals, value)
         .count()
-        .withColumn("_reached", F.col("_below") + F.sum("count").over(in_bucket))
+    )
+    ordered = with_preceding(
+        materialize(counted, "values"),
+        bucket,
+        [value],
+        F.shiftright(value, _RUN_BITS),
+        {"_before": (F.sum, F.col("count"))},
+    )
+    return (
+        ordered.withColumn("_reached", F.col("_below") + F.zeroifnull("_before") + F.col("count"))
         .groupBy("_group", *totals)
         .agg(
             *(

@@ -1,29 +1,22 @@
-"""Decisions that depend on how large an input is."""
+"""Task counts for inputs that are small beside the cluster."""
 
 from pyspark.sql import DataFrame
 
-# Below this much compressed input, another task costs more to start than it saves.
-_BYTES_PER_TASK = 768 * 1024
+# Parsing and keeping state cost several times as much as reading, so a file split can feed this
+# many tasks.
+_TASKS_PER_SPLIT = 4
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate, which starts from the size of the files and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def useful_tasks(scan: DataFrame, at_most: int) -> int:
+    """How many tasks a stored input can keep busy, up to a limit. This runs no job."""
+    return max(1, min(at_most, _TASKS_PER_SPLIT * scan.rdd.getNumPartitions()))
 
 
-def useful_tasks(rows: DataFrame, at_most: int) -> int:
-    """How many tasks an input can keep busy, up to a limit."""
-    return min(at_most, estimated_bytes(rows) // _BYTES_PER_TASK + 1)
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a stored input that has too few splits for the cores, ahead of costly parsing.
 
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small to be read by every core, ahead of costly parsing.
-
-    Larger inputs already have a split for each core and are returned as they are.
+    A large input has enough of them and is returned as it is, without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    tasks = useful_tasks(rows, cores)
-    splits = estimated_bytes(rows) // max(smallest_split, 1) + 1
-    return rows.repartition(tasks) if tasks > 2 * splits else rows
+    tasks = _TASKS_PER_SPLIT * scan.rdd.getNumPartitions()
+    fits = 0 < tasks <= scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(tasks) if fits else scan

@@ -11,7 +11,7 @@ from tillflow.operators.sizing import spread
 from tillflow.plans.inputs import new_run, output_path, sales_topic
 from tillflow.sources import tables
 from tillflow.sources.topics import FolderTopic
-from tillflow.storage.scratch import scratch_folder
+from tillflow.scratch import scratch_folder
 from tillflow.streaming.feed import check_delivery, publish_drafts, relay_messages
 from tillflow.streaming.totals import consume_topic
 

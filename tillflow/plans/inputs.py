@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.operators.sizing import spread, useful_tasks
 from tillflow.sources.tables import SHOP_MESSAGES, Table
 from tillflow.sources.topics import FolderTopic
-from tillflow.storage.scratch import scratch_folder
+from tillflow.scratch import scratch_folder
 from tillflow.streaming.run import StreamRun
 
 

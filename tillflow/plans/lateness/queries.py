@@ -10,7 +10,7 @@ from tillflow.jobs import lateness
 from tillflow.operators.lateness import classify_lateness
 from tillflow.plans.inputs import output_path, sales_messages
 from tillflow.sources.tables import TILL_RECORDS
-from tillflow.storage.scratch import materialize
+from tillflow.scratch import materialize
 
 _LIVE_BATCH = 5 * SECOND
 

@@ -17,7 +17,7 @@ from tillflow.plans.inputs import new_run, output_path, sales_messages, sales_to
 from tillflow.sources.replay import replay_daily, replay_together
 from tillflow.sources.tables import PRODUCT_PRICES, SENDER_LOG, SHOP_MESSAGES, TILL_RECORDS
 from tillflow.sources.topics import FolderTopic
-from tillflow.storage.scratch import scratch_folder
+from tillflow.scratch import scratch_folder
 from tillflow.streaming import totals
 from tillflow.streaming.advice import advise_lateness
 from tillflow.streaming.board import keep_product_board

@@ -5,8 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.storage.files import Location
-from tillflow.storage.folders import write_new
+from tillflow.files import Location
+from tillflow.sinks.folders import write_new
 
 
 def _shared_root(spark: SparkSession) -> str:

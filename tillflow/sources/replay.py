@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.storage.files import Location
-from tillflow.storage.scratch import scratch_folder
+from tillflow.files import Location
+from tillflow.scratch import scratch_folder
 
 _DATE = "landed_on"
 

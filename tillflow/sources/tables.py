@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.storage.files import Location
+from tillflow.files import Location
 
 # A stream that starts on a large backlog works it off in batches of at most this much Parquet.
 BATCH_BYTES = 64 * 1024**3

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import from_instant, time_literal
 from tillflow.operators.lookup import lookup
 from tillflow.sources.tables import SHOP_MESSAGES, stream_files
-from tillflow.storage.files import Location
-from tillflow.storage.journal import Journal
+from tillflow.files import Location
+from tillflow.sinks.folders import Folder, checked_label, write_once
 
 SALES_TOPIC = "shops_records"
 START_POSITIONS = ("latest", "earliest")
@@ -112,8 +112,8 @@ class FolderTopic:
             .groupBy("partition_id")
             .agg(F.max(F.when(skipped, F.col("msg_offset"))).alias("start_after"))
         )
-        saved = Journal(spark, f"{checkpoint}/start_offsets", positions.schema)
-        saved.append(positions, "subscribed")
+        saved = Folder(spark, f"{checkpoint}/start_offsets", positions.schema)
+        write_once(positions, Location(spark, saved.path))
         return (
             lookup(self.follow(spark), saved.read(), ["partition_id"])
             .where(F.col("start_after").isNull() | (F.col("msg_offset") > F.col("start_after")))
@@ -125,8 +125,8 @@ class FolderTopic:
 
         Each writing task is a partition of the topic, and its offsets rise from send to send.
         """
-        journal = Journal(messages.sparkSession, self.path, _STORED_SCHEMA)
-        first_offset = journal.last_number() * _ROWS_PER_TASK
+        folder = Location(messages.sparkSession, self.path)
+        first_offset = len(folder.names()) * _ROWS_PER_TASK
         envelopes = messages.select(
             (F.monotonically_increasing_id() % _ROWS_PER_TASK + first_offset).alias("msg_offset"),
             F.lit(self.name).alias("topic"),
@@ -137,7 +137,7 @@ class FolderTopic:
             F.lit(0).alias("ts_type"),
             "source_id",
         )
-        journal.append(envelopes, label)
+        write_once(envelopes, folder / f"send={checked_label(label)}")
 
 
 Topic = KafkaTopic | FolderTopic

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import millis_between
 from tillflow.operators.records import having
-from tillflow.storage.keyed_table import KeyedTable
+from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.streaming.run import StreamRun
 
 # An estimate's rank is off by at most one in so many of the date's sales.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.records import having
 from tillflow.operators.windows import sales_measures
-from tillflow.storage.keyed_table import KeyedTable
+from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.streaming.run import Batch, StreamRun
 
 _BOARD = ["event_date", "shop_id"]
@@ -41,8 +41,11 @@ def keep_product_board(
     def refresh(batch: Batch) -> None:
         if not products.upsert(batch.rows, batch.label):
             batch.skip()
-        touched = products.written_by(batch.label).select(*_BOARD).distinct()
-        board.upsert(_ranked(products.read_matching(touched), places), batch.label)
+        touched = products.written_by(batch.label).select(*_BOARD)
+        # Naming the batch's few dates lets the scan pass over the files of all other dates.
+        dates = touched.agg(F.collect_set("event_date")).first()[0]
+        current = products.read_matching(touched.distinct()).where(F.col("event_date").isin(dates))
+        board.upsert(_ranked(current, places), batch.label)
         products.discard_superseded()
         board.discard_superseded()
 

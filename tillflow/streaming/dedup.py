@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillflow.functions.wire import message_digest
 from tillflow.operators.records import having
 from tillflow.operators.windows import with_watermark
-from tillflow.storage.keyed_table import KeyedTable
+from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.streaming.run import StreamRun
 from tillflow.streaming.totals import MINUTES, TOTALS_KEY, Windowing
 

@@ -10,7 +10,7 @@ from tillflow.functions.times import MINUTE, floor_time, from_instant, millis_be
 from tillflow.functions.wire import decode_sales
 from tillflow.operators.records import having
 from tillflow.operators.windows import with_watermark
-from tillflow.storage.folders import Folder
+from tillflow.sinks.folders import Folder
 from tillflow.streaming.run import StreamRun
 
 _SALE = ["transaction_ts", "shop_id", "product_id", "amount"]

@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from tillflow.jobs.feed import FeedTables, build_sales, outgoing_messages
 from tillflow.sources.topics import Topic
-from tillflow.storage.journal import Journal
+from tillflow.sinks.folders import BatchLog
 from tillflow.streaming.run import Batch, StreamRun
 
 
 def publish_drafts(
     run: StreamRun, drafts: DataFrame, feed: FeedTables, topic: Topic, quarantine: str
-) -> Journal:
+) -> BatchLog:
     """Build a sale from each draft of a stream and publish it; return the quarantine.
 
     A draft that cannot be built goes to ``quarantine`` with its ``problem``.
     """
     kept_columns = [*drafts.columns, "problem"]
     sales = build_sales(drafts, feed)
-    set_aside = Journal(drafts.sparkSession, quarantine, sales.select(*kept_columns).schema)
+    set_aside = BatchLog(drafts.sparkSession, quarantine, sales.select(*kept_columns).schema)
 
     def publish(batch: Batch) -> None:
         built = F.col("problem").isNull()

@@ -7,7 +7,7 @@ from tillflow.functions.columns import all_present
 from tillflow.functions.money import money_sum
 from tillflow.functions.wire import SALE_COLUMNS, decode_sales
 from tillflow.jobs.payloads import rejection_reason
-from tillflow.storage.folders import Folder
+from tillflow.sinks.folders import Folder
 from tillflow.streaming.run import StreamRun
 
 STORED = "stored"

@@ -16,15 +16,15 @@ from tillflow.functions.wire import SALE_COLUMNS
 from tillflow.jobs.lateness import add_to_totals
 from tillflow.operators.lateness import lateness_status
 from tillflow.operators.windows import LATENESS
-from tillflow.storage.journal import Journal
+from tillflow.sinks.folders import BatchLog
 from tillflow.streaming.run import Batch, StreamRun
 
 
 class Ledger(NamedTuple):
     """One row per batch, and the records that the batches dropped."""
 
-    batches: Journal
-    dropped: Journal
+    batches: BatchLog
+    dropped: BatchLog
 
 
 def _time(micros: int | None) -> Column:
@@ -71,16 +71,20 @@ def keep_ledger(
     unknown = _time(None)
     row_schema = _ledger_row(judge(sales, unknown), 0, unknown, unknown).schema
     ledger = Ledger(
-        Journal(spark, f"{folder}/batches", row_schema),
-        Journal(spark, f"{folder}/dropped", sales.schema),
+        BatchLog(spark, f"{folder}/batches", row_schema),
+        BatchLog(spark, f"{folder}/dropped", sales.schema),
     )
 
+    def marks_before(batch: Batch) -> tuple[int | None, int | None]:
+        if batch.id == 0:
+            return None, None
+        previous = ledger.batches.read(batch.previous_label)
+        return previous.select(epoch_micros("greatest_before"), epoch_micros("greatest_after")).first()
+
     def account(batch: Batch) -> None:
-        if ledger.batches.find(batch.label):
+        if ledger.batches.has(batch.label):
             return
-        previous = ledger.batches.read(ledger.batches.entries()[-1:])
-        marks = previous.select(epoch_micros("greatest_before"), epoch_micros("greatest_after"))
-        high_water, seen_before = map(_time, marks.first() or (None, None))
+        high_water, seen_before = map(_time, marks_before(batch))
         limit = high_water - lateness
 
         judged = judge(batch.rows, limit).persist()

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillflow.files import Location
 from tillflow.session import configured
-from tillflow.storage.files import Location
-from tillflow.storage.folders import Folder
-from tillflow.storage.journal import Journal
-from tillflow.storage.keyed_table import KeyedTable
+from tillflow.sinks.folders import BatchLog, Folder
+from tillflow.sinks.keyed_table import KeyedTable
 
 _SETTING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -34,12 +34,25 @@ _MOUNTED_DEFAULTS = {
 }
 
 
+def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> dict[str, str]:
+    return {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+
+
 class Batch(NamedTuple):
-    """A micro-batch. Its label is the same when it is retried, and differs for any other batch."""
+    """A micro-batch of the query with the given id, which lasts as long as its checkpoint."""
 
     rows: DataFrame
     id: int
-    label: str
+    query_id: str
+
+    @property
+    def label(self) -> str:
+        """A name that is the same when the batch is retried, and differs for any other batch."""
+        return f"{self.id}-of-{self.query_id}"
+
+    @property
+    def previous_label(self) -> str:
+        return self._replace(id=self.id - 1).label
 
     def skip(self) -> None:
         """Pass over a retried batch. It is still computed, since that is what saves its state."""
@@ -64,6 +77,7 @@ class StreamRun:
         self.until_stopped = until_stopped
         self.state_partitions = state_partitions
         self.queries: list[StreamingQuery] = []
+        self._while_running = ExitStack()
 
     def __enter__(self) -> StreamRun:
         return self
@@ -84,6 +98,7 @@ class StreamRun:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+        self._while_running.close()
 
     def each_batch(
         self, name: str, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append"
@@ -92,7 +107,7 @@ class StreamRun:
 
         def labelled(rows: DataFrame, batch_id: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(rows, batch_id, f"batch-{batch_id}-of-{query_id}"))
+            handle(Batch(rows, batch_id, query_id))
 
         self._start(name, stream, stream.writeStream.foreachBatch(labelled), mode)
 
@@ -111,13 +126,13 @@ class StreamRun:
         self.each_batch(name, stream, store, mode)
         return table
 
-    def to_log(self, name: str, stream: DataFrame, path: str, mode: str) -> Journal:
+    def to_log(self, name: str, stream: DataFrame, path: str, mode: str) -> BatchLog:
         """Append what each batch emits, marked with its ``batch_id``, to a folder exactly once."""
 
         def marked(rows: DataFrame, batch_id: int) -> DataFrame:
             return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
-        log = Journal(stream.sparkSession, path, marked(stream, 0).schema)
+        log = BatchLog(stream.sparkSession, path, marked(stream, 0).schema)
 
         def append(batch: Batch) -> None:
             if not log.append(marked(batch.rows, batch.id), batch.label):
@@ -151,13 +166,15 @@ class StreamRun:
         writer = writer.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/{name}")
         if not self.until_stopped:
             writer = writer.trigger(availableNow=True)
-        with configured(stream.sparkSession, self._settings(stream.sparkSession, mode)):
+        spark = stream.sparkSession
+        if Location(spark, self.checkpoint).is_mounted():
+            # Sources open their logs only once the query runs, so this has to outlast the start.
+            self._while_running.enter_context(configured(spark, _unless_set(spark, _MOUNTED_DEFAULTS)))
+        with configured(spark, self._query_settings(spark, mode)):
             self.queries.append(writer.start())
 
-    def _settings(self, spark: SparkSession, mode: str) -> dict[str, str]:
-        mounted = Location(spark, self.checkpoint).is_mounted()
-        defaults = _DEFAULTS | (_MOUNTED_DEFAULTS if mounted else {})
-        settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+    def _query_settings(self, spark: SparkSession, mode: str) -> dict[str, str]:
+        settings = _unless_set(spark, _DEFAULTS)
 
         # Only append mode has rows to emit in a batch without input. In the other modes such a
         # batch would just make it depend on timing which records count as late.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import MINUTE, interval_text
 from tillflow.operators.records import having
 from tillflow.operators.windows import sales_measures
-from tillflow.storage.keyed_table import KeyedTable
+from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.streaming.run import StreamRun
 
 

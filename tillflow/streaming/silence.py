@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import MINUTE, floor_time
 from tillflow.operators.records import having
-from tillflow.storage.keyed_table import KeyedTable
+from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.streaming.run import Batch, StreamRun
 
 

@@ -19,9 +19,8 @@ from tillflow.operators.windows import (
     with_watermark,
 )
 from tillflow.sources.topics import Topic
-from tillflow.storage.folders import Folder
-from tillflow.storage.journal import Journal
-from tillflow.storage.keyed_table import KeyedTable
+from tillflow.sinks.folders import BatchLog, Folder
+from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.streaming.run import StreamRun
 
 CONSOLE = "console"
@@ -175,7 +174,7 @@ def append_hourly_figures(
 
 def log_updates(
     run: StreamRun, sales: DataFrame, destination: str, windowing: Windowing = MINUTES
-) -> Journal:
+) -> BatchLog:
     """Append the totals that each batch of decoded messages changed to a log, once per batch.
 
     A row is marked with its ``batch_id``, and as ``batch_date`` with the last date on which one of
