@@ -18,6 +18,7 @@ _AMOUNTS = [1, 1, 1, 1, 2, 3, 0, -1, None]
 _COSTS = [9.99, 9.99, 19.98, 40.0, 15.0, 59.849999999999994, 0.125, -0.375, 0.0, -40.0, 123456.78, None]
 _BROKEN_COSTS = [float("nan"), float("inf"), float("-inf"), 1e16]
 _DELAYS = [0, 0, 0, 0.001, 1, 30, 60, 299.999, 300, 300.001, 360, 3600, 86_400, 200_000, -1, -300, -301]
+_EDGE_DRAWS = [0.0, 0.25, 0.5, 0.75, 1.0, 1.5, -0.5, None, float("nan")]
 
 _UNREADABLE = [
     None,
@@ -130,7 +131,7 @@ def _messages_and_log(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
 
 def _drafts(rng: random.Random) -> list[tuple]:
     def draw() -> float | None:
-        return rng.choice([rng.random()] * 12 + [0.0, 0.25, 0.5, 0.75, 1.0, 1.5, -0.5, None, float("nan")])
+        return rng.choice([rng.random()] * 12 + _EDGE_DRAWS)
 
     return [
         (number, _arrival(rng) + timedelta(microseconds=999), rng.choice([True, False, None]))
@@ -141,8 +142,9 @@ def _drafts(rng: random.Random) -> list[tuple]:
 
 def _price_changes(rng: random.Random) -> list[tuple]:
     moments = [at("1999-01-01 00:00"), at("2031-01-01 00:00"), *(_arrival(rng) for _ in range(4))]
+    prices = [9.99, 15.0, 0.125, None]
     changes = [
-        (change_id, rng.choice([1, 2, 3, 5, 8]), rng.choice(moments), rng.choice([9.99, 15.0, 0.125, None]))
+        (change_id, rng.choice([1, 2, 3, 5, 8]), rng.choice(moments), rng.choice(prices))
         for change_id in range(24)
     ]
     return changes + changes[:5]
@@ -152,6 +154,7 @@ def tables() -> dict[str, list[tuple]]:
     rng = random.Random(7)
     messages, log = _messages_and_log(rng)
     zones = ["Europe/Berlin", "Asia/Kathmandu", "America/St_Johns", "europe/berlin", "+01:00", None]
+    mixes = {1: [0.5, 0.5], 2: [0, 0.25, 0, 0.5, 0.25], 3: [0.5], 2**31: [1]}
     return {
         "till_records": _till_records(rng),
         "shop_messages": messages,
@@ -166,7 +169,7 @@ def tables() -> dict[str, list[tuple]]:
         "shop_weights": list(zip([1, 2, 3, 4, 5, 2**31], [0.0, 0.25, 0.25, 0.0, 0.25, 0.25], zones)),
         "shop_product_weights": [
             (shop, product, weight)
-            for shop, weights in {1: [0.5, 0.5], 2: [0, 0.25, 0, 0.5, 0.25], 3: [0.5], 2**31: [1]}.items()
+            for shop, weights in mixes.items()
             for product, weight in enumerate(weights, 1)
         ],
         "amount_weights": [(3, 0.25), (1, 0.5), (2, 0.0), (4, 0.125)],

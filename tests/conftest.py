@@ -6,20 +6,28 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import write_tables
+from tests.support import Inbox, write_tables
+from tillflow.sources.tables import SHOP_MESSAGES, TILL_RECORDS
+
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with summer time, so that any dependence on the zone shows.
 
-    A task gets two attempts, as it would get several on a cluster.
+    A task gets two attempts, as it would get several on a cluster. The tables are tiny, so most time
+    goes into compiling: the JVM uses its quick compiler, and streams share their generated code.
     """
     session = (
-        SparkSession.builder.master("local[4,2]")
+        SparkSession.builder.master("local[8,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
@@ -46,6 +54,18 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture
+def topic(spark: SparkSession, tmp_path: Path) -> Inbox:
+    """A folder of message envelopes that a test fills batch by batch."""
+    return Inbox(spark, tmp_path / "topic", SHOP_MESSAGES)
+
+
+@pytest.fixture
+def tills(spark: SparkSession, tmp_path: Path) -> Inbox:
+    """A folder of till records that a test fills batch by batch."""
+    return Inbox(spark, tmp_path / "tills", TILL_RECORDS)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

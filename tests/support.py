@@ -2,8 +2,11 @@
 
 import json
 import math
+import os
+import shutil
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -67,6 +70,52 @@ def envelope(offset: int, value: bytes | None, arrived: datetime, partition=0, t
     return (offset, topic, partition, None, value, arrived, 0)
 
 
+class Inbox:
+    """A folder that grows by one file at a time, and that streams with one batch per file."""
+
+    def __init__(self, spark: SparkSession, folder: Path, table: Table):
+        folder.mkdir()
+        self.path = str(folder)
+        self._spark, self._table = spark, table
+        self._files, self._ids = count(1), count()
+
+    def add(self, rows: Iterable[Sequence]) -> None:
+        number = next(self._files)
+        file = f"{self.path}/{number}.parquet"
+        pq.write_table(arrow_table(self._table, rows), file)
+        os.utime(file, (number, number))
+
+    def add_messages(self, *values: bytes | None, arrived: str = "12:00") -> None:
+        self.add(envelope(next(self._ids), value, at(arrived)) for value in values)
+
+    def add_sales(self, *sales: tuple, arrived: str = "12:00") -> None:
+        """Messages from (time, shop, cost), which may go on with product and amount."""
+        self.add_messages(*(sale_json(at(time), *rest) for time, *rest in sales), arrived=arrived)
+
+    def add_records(self, *sales: tuple) -> None:
+        """Till records from (time, shop, product, cost), which arrive without delay."""
+        self.add(
+            (next(self._ids), at(time), at(time), shop, product, 1, cost)
+            for time, shop, product, cost in sales
+        )
+
+    def stream(self) -> DataFrame:
+        reader = self._spark.readStream.schema(self._table.schema)
+        return reader.option("maxFilesPerTrigger", 1).parquet(self.path)
+
+
+def crashed_before_commit(checkpoint: Path) -> str:
+    """A copy of saved progress as it was when the last batch had run but was not yet marked as done."""
+
+    def last_commit(folder: str, names: list[str]) -> list[str]:
+        if Path(folder).name != "commits":
+            return []
+        last = str(max(int(name) for name in names if name.isdigit()))
+        return [name for name in names if name.lstrip(".").split(".")[0] == last]
+
+    return shutil.copytree(checkpoint, f"{checkpoint}-crashed", ignore=last_commit)
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first, with decimals as floats."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -1,5 +1,9 @@
 """Every named query against its statement in SQL, which an independent engine runs."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -17,33 +21,46 @@ ROUNDING_ERRORS = {
 }
 
 
-def check_against_sql(spark, name, data_dir):
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_statement(name), data_dir)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert expected.num_rows > 0
-    assert_same_rows(rows_of(actual), rows_of(expected), 1e-9 if name in ROUNDING_ERRORS else 0.0)
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results that the selected tests need, by query and tables.
 
+    A query over tiny tables leaves most cores idle, so several run at once, each in its own session.
+    """
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql_on_the_sample_tables(spark, sample_dir, name):
-    check_against_sql(spark, name, sample_dir)
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
 
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    needed = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+            for name, tables in needed
+        }
+        pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql_on_awkward_tables(spark, awkward_dir, name):
-    check_against_sql(spark, name, awkward_dir)
+def test_matches_sql(results, request, name, tables):
+    expected = run_sql(sql_statement(name), request.getfixturevalue(tables))
+    actual = results[name, tables].result()
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert expected.num_rows > 0
+    assert_same_rows(rows_of(actual), rows_of(expected), 1e-9 if name in ROUNDING_ERRORS else 0.0)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    rows = rows_of(QUERIES[name](spark, empty_dir))
+def test_runs_without_input(results, name, tables):
+    rows = rows_of(results[name, tables].result())
     if name == "watermark_sweep":
         assert [row[1:] for row in rows] == [(0, 0, 0.0, 0)] * 7
     else:
         assert rows == []
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_says_what_it_is_for(name):
-    assert QUERIES[name].__doc__
+def test_every_query_says_what_it_is_for():
+    assert [name for name, query in QUERIES.items() if not query.__doc__] == []

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import MINUTE, time_text
+from tillflow.functions.times import MINUTE, SECOND, time_text
 from tillflow.functions.wire import encode_sale
 from tillflow.jobs.pricing import with_list_cost
 from tillflow.operators.draws import pick
@@ -15,11 +15,19 @@ from tillflow.operators.lookup import lookup
 from tillflow.sources import tables
 
 # The senders' pace: sales per tick in normal operation, and the rhythm of the lateness drill.
+TICK = 5 * SECOND
 SALES_PER_TICK = 10
 DRILL_LATE_EVERY = 42
 DRILL_PAIR_EVERY = 6
 BACKDATING = 5 * MINUTE
 
+# The demonstration feed: unit prices by product, and the weights of shops, of products within each
+# shop, and of item counts.
+DEMO_PRICES = {1: 9.99, 2: 40.0, 3: 15.0, 4: 22.0, 5: 34.0}
+DEMO_SHOPS = {1: 0.5, 2: 0.5}
+DEMO_PRODUCTS = {1: {1: 0.3, 2: 0.35, 3: 0.15, 4: 0.2}, 2: {1: 0.35, 2: 0.35, 3: 0.15, 4: 0.15}}
+DEMO_AMOUNTS = {1: 0.75, 2: 0.2, 3: 0.05}
+
 
 class FeedTables(NamedTuple):
     """What a feed is configured with: three weight tables and the price list."""
@@ -40,17 +48,23 @@ class FeedTables(NamedTuple):
             tables.PRODUCT_PRICES.read(spark, data_dir),
         )
 
+    @classmethod
+    def demo(cls, spark: SparkSession) -> FeedTables:
+        """Two shops and five products, for trying out a broker without any data folder."""
+        products = [(shop, *entry) for shop, mix in DEMO_PRODUCTS.items() for entry in mix.items()]
+        return cls(
+            spark.createDataFrame(list(DEMO_SHOPS.items()), "shop_id bigint, weight double"),
+            spark.createDataFrame(products, tables.SHOP_PRODUCT_WEIGHTS.schema),
+            spark.createDataFrame(list(DEMO_AMOUNTS.items()), tables.AMOUNT_WEIGHTS.schema),
+            spark.createDataFrame(list(DEMO_PRICES.items()), tables.PRODUCT_PRICES.schema),
+        )
+
 
 def _backdated(time: str) -> Column:
     return F.when(F.col("is_late"), F.col(time) - BACKDATING).otherwise(F.col(time))
 
 
-def expand_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per sale that a tick calls for, with its event time.
-
-    A normal tick has ten. In the lateness drill every 42nd tick has one backdated sale, any other
-    6th tick has two punctual ones, and the rest have none.
-    """
+def _tick_slots(ticks: DataFrame) -> DataFrame:
     drill = F.coalesce("test_mode", F.lit(False))
     late = drill & (F.col("tick_no") % DRILL_LATE_EVERY == 0)
     slots = (
@@ -63,7 +77,38 @@ def expand_ticks(ticks: DataFrame) -> DataFrame:
         .withColumn("event_ts", _backdated("tick_at"))
         .withColumn("time_text", time_text("event_ts"))
         .withColumn("slot", F.explode(F.sequence(F.lit(1), slots)))
-        .select("tick_id", "slot", "is_late", "event_ts", "time_text")
+    )
+
+
+def expand_ticks(ticks: DataFrame) -> DataFrame:
+    """One row per sale that a tick calls for, with its event time.
+
+    A normal tick has ten. In the lateness drill every 42nd tick has one backdated sale, any other
+    6th tick has two punctual ones, and the rest have none.
+    """
+    return _tick_slots(ticks).select("tick_id", "slot", "is_late", "event_ts", "time_text")
+
+
+def draft_ticks(ticks: DataFrame, seed: int = 0) -> DataFrame:
+    """One draft per sale that a tick calls for, batch or stream, shaped like ``record_drafts``.
+
+    The draws are hashes of the draft's id rather than random numbers, so a task or a batch that has
+    to run again builds the same sales.
+    """
+
+    def draw(name: str) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(name), "draft_id"), 11)
+        return (bits / float(2**53)).alias(name)
+
+    return (
+        _tick_slots(ticks)
+        .withColumn("draft_id", F.col("tick_id") * SALES_PER_TICK + F.col("slot") - 1)
+        .select(
+            "draft_id",
+            F.col("tick_at").alias("drafted_at"),
+            "is_late",
+            *map(draw, ("shop_draw", "product_draw", "amount_draw")),
+        )
     )
 
 

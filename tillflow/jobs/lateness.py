@@ -11,7 +11,13 @@ from tillflow.functions.times import MILLISECOND, MINUTE, floor_time, millis_bet
 from tillflow.operators.lateness import with_high_water
 from tillflow.operators.quantiles import exact_percentiles
 from tillflow.operators.records import having
-from tillflow.operators.windows import LATENESS, assign_windows, sales_measures, window_totals
+from tillflow.operators.windows import (
+    LATENESS,
+    TOTALS_KEY,
+    assign_windows,
+    sales_measures,
+    window_totals,
+)
 from tillflow.sinks.keyed_table import KeyedTable
 
 CANDIDATE_LIMITS = (0, 1, 5, 15, 60, 360, 1440)
@@ -133,34 +139,32 @@ def completeness_by_wait(
     )
 
 
-def add_to_totals(
-    sales: DataFrame, destination: str, label: str, length: timedelta = MINUTE
-) -> KeyedTable:
-    """Add sales to a stored table of window totals, creating it if need be; once per label."""
-    additions = window_totals(sales, length)
-    table = KeyedTable.like(additions, destination, ["window_start", "shop_id"])
-    table.merge(additions, label, {"window_end": F.max, "total_cost": F.sum, "n_sales": F.sum})
-    return table
+def open_totals(sales: DataFrame, path: str) -> KeyedTable:
+    """The stored table of window totals per shop for rows shaped like ``sales``; empty if it is new."""
+    return KeyedTable.like(window_totals(sales), path, TOTALS_KEY)
+
+
+def add_to_totals(totals: KeyedTable, sales: DataFrame, label: str, length: timedelta = MINUTE) -> bool:
+    """Add sales to stored window totals unless the label is known; tell whether they were added."""
+    combine = {"window_end": F.max, "total_cost": F.sum, "n_sales": F.sum}
+    return totals.merge(window_totals(sales, length), label, combine)
 
 
 def repair_totals(
-    dropped: DataFrame, destination: str, label: str, length: timedelta = MINUTE
+    totals: KeyedTable, dropped: DataFrame, label: str, length: timedelta = MINUTE
 ) -> DataFrame:
     """Merge sales that a stream dropped as too late into its stored totals, and report each change.
 
     The stream never writes to a closed window again, so a repair stays in place. Run it while the
     stream is stopped. Repeating it under the same label changes nothing and gives the same report.
     """
-    repaired = add_to_totals(dropped, destination, label, length).written_by(label)
-    added = window_totals(dropped, length).select(
-        "window_start", "shop_id", F.col("n_sales").alias("n_added")
-    )
+    add_to_totals(totals, dropped, label, length)
+    added = window_totals(dropped, length).select(*TOTALS_KEY, F.col("n_sales").alias("n_added"))
     kind = F.when(F.col("n_sales") > F.col("n_added"), "update").otherwise("insert")
     return (
-        repaired.unionByName(added, allowMissingColumns=True)
-        .groupBy("window_start", "shop_id")
+        totals.written_by(label)
+        .unionByName(added, allowMissingColumns=True)
+        .groupBy(*TOTALS_KEY)
         .agg(*(F.max(name).alias(name) for name in ("n_added", "total_cost", "n_sales")))
-        .select(
-            "window_start", "shop_id", kind.alias("repair_kind"), "n_added", "total_cost", "n_sales"
-        )
+        .select(*TOTALS_KEY, kind.alias("repair_kind"), "n_added", "total_cost", "n_sales")
     )

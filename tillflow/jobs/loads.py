@@ -5,14 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import HOUR
+from tillflow.functions.times import DAY, HOUR
 from tillflow.operators.records import once_per_record
-from tillflow.operators.windows import window_totals
+from tillflow.operators.windows import TOTALS_KEY, window_totals
 from tillflow.sinks.keyed_table import KeyedTable
 
 _COMBINE = {"total_cost": F.sum, "n_sales": F.sum, "n_loads": F.sum, "last_load": F.max}
 
 
+def received_on(sales: DataFrame, load_date: date) -> DataFrame:
+    """One date's load out of a longer history, by a filter that reaches the file scan."""
+    received = F.col("received_at")
+    return sales.where((received >= F.lit(load_date)) & (received < F.lit(load_date + DAY)))
+
+
 def _load_totals(load: DataFrame, load_date: date | None) -> DataFrame:
     records = once_per_record(load, "transaction_ts", "shop_id", "total_cost")
     return (
@@ -24,7 +30,7 @@ def _load_totals(load: DataFrame, load_date: date | None) -> DataFrame:
 
 def open_hourly_totals(sales: DataFrame, path: str) -> KeyedTable:
     """The table of hourly totals per shop for loads shaped like ``sales``; empty if it is new."""
-    return KeyedTable.like(_load_totals(sales, None), path, ["window_start", "shop_id"])
+    return KeyedTable.like(_load_totals(sales, None), path, TOTALS_KEY)
 
 
 def apply_load(totals: KeyedTable, load: DataFrame, load_date: date) -> bool:

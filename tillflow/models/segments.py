@@ -1,144 +1,165 @@
 """Segments of shops with similar product mixes, found by k-means on sparse tables.
 
 Mixes and segment means stay in tables with one row per product, so neither the number of shops nor
-the size of the assortment has to fit in one process. Nothing is random and sums are taken in fixed
-point, so a rerun gives the same rows however the data is partitioned.
+the size of the assortment has to fit in one process. Unlike in MLlib's k-means, nothing is random,
+no segment ends up empty and sums are taken in fixed point, so a rerun gives the same rows however
+the data is partitioned.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.models.weights import product_counts
+from tillflow.operators.records import having
 from tillflow.scratch import materialize
 
 # A shop changes segment only for a gain above this, which makes the search end.
 _MIN_GAIN = 1e-9
 
-_FIXED_POINT = float(2**61)
-_SHOP = ["shop_id", "n_sales", "square"]
+# The first segments are chosen among this many times as many of the largest shops.
+_CANDIDATES_PER_SEED = 4
 
 
-def _stable_sum(value: Column) -> Column:
-    """Aggregate: a sum of at most 1 whose last digits do not depend on the order of its terms."""
-    return F.zeroifnull(F.sum((value * _FIXED_POINT).cast("long"))) / _FIXED_POINT
+def _stable_sum(value: Column, at_most: int, over: WindowSpec | None = None) -> Column:
+    """Aggregate: a sum of bounded size whose last digits do not depend on the order of its terms."""
+    scale = 2.0 ** (62 - at_most.bit_length())
+    total = F.sum((value * scale).cast("long"))
+    return F.zeroifnull(total if over is None else total.over(over)) / scale
 
 
 def _mixes(sales: DataFrame) -> DataFrame:
     """Each shop's ``share`` per product, with its mix's squared length and fingerprint."""
     shop = Window.partitionBy("shop_id")
-    square = F.sum((F.col("share") * F.col("share") * _FIXED_POINT).cast("long")).over(shop)
     return (
         product_counts(sales)
         .withColumn("n_sales", F.sum("n_sold").over(shop))
         .withColumn("share", F.col("n_sold") / F.col("n_sales"))
-        .withColumn("square", square / _FIXED_POINT)
+        .withColumn("square", _stable_sum(F.col("share") * F.col("share"), 1, shop))
         .withColumn("fingerprint", F.bit_xor(F.xxhash64("product_id", "share")).over(shop))
     )
 
 
-def _distances(mixes: DataFrame, parts: list[Column], keep: list[str]) -> DataFrame:
-    """Per shop, its squared ``distances`` to the centres; each part is a shop's weight in one."""
-    names = [f"centre_{number}" for number in range(len(parts))]
-    centres = mixes.groupBy("product_id").agg(
-        *(_stable_sum(F.col("share") * part).alias(name) for name, part in zip(names, parts))
-    )
-    squares = centres.agg(F.array(*(_stable_sum(F.col(name) * F.col(name)) for name in names)))
-    dots = F.array(*(_stable_sum(F.col("share") * F.col(name)) for name in names))
+def _overlaps(placed: DataFrame, segments: int, n_cells: int) -> DataFrame:
+    """Per shop, the dot products of its mix with the summed mixes of each ``segment``."""
+    share, numbers = F.col("share"), range(segments)
+    sums = (_stable_sum(F.when(F.col("segment") == number, share), n_cells) for number in numbers)
+    products = placed.groupBy("product_id").agg(F.array(*sums).alias("sums"))
+    dots = (_stable_sum(share * F.col("sums")[number], n_cells) for number in numbers)
     return (
-        mixes.join(centres, "product_id")
-        .groupBy(*_SHOP, *keep)
-        .agg(dots.alias("dots"))
-        .withColumn("squares", squares.scalar())
-        .withColumn(
-            "distances",
-            F.zip_with("dots", "squares", lambda dot, square: F.col("square") - 2 * dot + square),
-        )
-        .select("shop_id", "n_sales", *keep, "distances")
+        placed.join(products, "product_id")
+        .groupBy("shop_id", "n_sales", "square", "segment")
+        .agg(F.array(*dots).alias("overlaps"))
     )
 
 
-def _pick_seeds(mixes: DataFrame, count: int) -> list[int]:
-    """Up to ``count`` shops with distinct mixes: the largest, then each farthest from those before.
+def _numbered(shops: list[int]) -> Column:
+    """The position of a row's shop in a short list, from 0; null for other shops."""
+    position = F.array_position(F.lit(shops).cast("array<bigint>"), F.col("shop_id"))
+    return (F.nullifzero(position) - 1).cast("int")
 
-    Distance is weighted by the root of a shop's sales, because a small shop is far from everything
-    by chance alone.
-    """
-    seeds, fingerprints = [], []
-    candidates = mixes.withColumn("score", F.col("n_sales"))
-    while len(seeds) < count:
-        best = candidates.orderBy(F.desc("score"), "shop_id").select("shop_id", "fingerprint").first()
-        if best is None:
-            break
-        seeds.append(best.shop_id)
-        fingerprints.append(best.fingerprint)
-        candidates = (
-            _distances(mixes, _seed_parts(seeds), ["fingerprint"])
-            .where(~F.col("fingerprint").isin(fingerprints))
-            .withColumn("score", F.array_min("distances") * F.sqrt("n_sales"))
-        )
-    return seeds
 
+def _pick_seeds(mixes: DataFrame, count: int, n_cells: int) -> list[int]:
+    """Up to ``count`` shops with distinct mixes: the largest, then each farthest from those before.
 
-def _seed_parts(seeds: list[int]) -> list[Column]:
-    return [(F.col("shop_id") == seed).cast("double") for seed in seeds]
+    Only large shops are considered, and distance is weighted by the root of a shop's sales, because
+    a small shop is far from everything by chance alone.
+    """
+    rank = F.struct((-F.col("n_sales")).alias("size"), "shop_id")
+    largest = mixes.groupBy("fingerprint").agg(F.min(rank).alias("rank")).orderBy("rank")
+    ids = [row.rank.shop_id for row in largest.take(count * _CANDIDATES_PER_SEED)]
+    if len(ids) <= count:
+        return ids
+    alone = having(mixes.withColumn("segment", _numbered(ids)), "segment")
+    first, *others = sorted(_overlaps(alone, len(ids), n_cells).collect(), key=lambda row: row.segment)
+    seeds = [first]
+
+    def remoteness(shop: Row) -> float:
+        nearest = min(shop.square - 2 * shop.overlaps[seed.segment] + seed.square for seed in seeds)
+        return nearest * math.sqrt(shop.n_sales)
 
+    while len(seeds) < count:
+        seeds.append(max(others, key=remoteness))
+        others.remove(seeds[-1])
+    return [seed.shop_id for seed in seeds]
+
+
+def _summarize(shops: DataFrame) -> dict[int, Row]:
+    """Per segment that has shops: its ``size``, its ``first`` shop and its mean's ``square`` length."""
+    own = F.col("overlaps")[F.col("segment")].cast("decimal(28,18)")
+    summaries = having(shops, "segment").groupBy("segment").agg(
+        F.count("*").alias("size"),
+        F.min("shop_id").alias("first"),
+        (F.sum(own).cast("double") / F.count("*") / F.count("*")).alias("square"),
+    )
+    return {row.segment: row for row in summaries.collect()}
 
-def _own_distance() -> Column:
-    return F.col("distances")[F.col("segment")]
 
+def _with_distances(shops: DataFrame, summaries: dict[int, Row]) -> DataFrame:
+    """Add each shop's squared ``distance`` to its segment's mean, and its ``nearest`` segment."""
+    # As one array of constants, the summaries do not change the code that Spark generates.
+    means = F.array(
+        *(
+            F.struct(*(F.lit(row[name]).alias(name) for name in ("segment", "size", "square")))
+            for row in summaries.values()
+        )
+    )
 
-def _nearest() -> Column:
-    return (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    def measured(mean: Column) -> Column:
+        dot = F.col("overlaps")[mean["segment"]] / mean["size"]
+        distance = F.greatest(F.col("square") - 2 * dot + mean["square"], F.lit(0.0))
+        return F.struct(distance.alias("distance"), mean["segment"].alias("segment"))
 
+    options = F.transform(means, measured)
+    own = F.filter(options, lambda option: option["segment"] == F.col("segment"))
+    return shops.withColumns({"distance": F.get(own, 0)["distance"], "nearest": F.array_min(options)})
 
-def _fill_empty(shops: DataFrame, sizes: list[int]) -> tuple[DataFrame, list[int]]:
-    """Give each empty segment the worst-placed shop that its own segment can spare."""
-    sizes = list(sizes)
-    while 0 in sizes:
-        empty = sizes.index(0)
-        sharing = F.col("segment").isin([number for number, size in enumerate(sizes) if size > 1])
-        worst = shops.where(sharing).orderBy(_own_distance().desc(), "shop_id").first()
-        segment = F.when(F.col("shop_id") == worst.shop_id, empty).otherwise(F.col("segment"))
-        shops = shops.withColumn("segment", segment)
-        sizes[worst.segment] -= 1
-        sizes[empty] = 1
-    return shops, sizes
 
+def _next_segment(shops: DataFrame, summaries: dict[int, Row], segments: int) -> Column | None:
+    """Where each shop goes next, or None if all are settled.
 
-def _settle(mixes: DataFrame, seeds: list[int]) -> DataFrame:
-    """Move shops to the nearest segment mean until none gains by moving."""
-    shops = _distances(mixes, _seed_parts(seeds), []).withColumn("segment", F.lit(None).cast("int"))
-    stays = F.coalesce(_own_distance() <= F.array_min("distances") + _MIN_GAIN, F.lit(False))
-    while True:
-        shops = materialize(shops, "segments").withColumns(
-            {"moved": ~stays, "segment": F.when(stays, F.col("segment")).otherwise(_nearest())}
-        )
-        members = (F.count_if(F.col("segment") == number) for number in range(len(seeds)))
-        moved, *sizes = shops.agg(F.count_if("moved"), *members).first()
-        if not moved:
-            return shops
-        shops, sizes = _fill_empty(shops, sizes)
-        parts = [F.when(F.col("segment") == number, 1 / size) for number, size in enumerate(sizes)]
-        placed = mixes.join(shops.select("shop_id", "segment"), "shop_id")
-        shops = _distances(placed, parts, ["segment"])
+    An empty segment gets the worst-placed shop that its own segment can spare. Without one, every
+    shop that gains by it moves to the nearest mean.
+    """
+    segment = F.col("segment")
+    if empty := set(range(segments)) - set(summaries):
+        shared = segment.isin([row.segment for row in summaries.values() if row.size > 1])
+        worst = shops.where(shared | segment.isNull()).orderBy(F.desc("distance"), "shop_id").first()
+        return F.when(F.col("shop_id") == worst.shop_id, min(empty)).otherwise(segment)
+    moves = segment.isNull() | (F.col("distance") > F.col("nearest.distance") + _MIN_GAIN)
+    if shops.where(moves).isEmpty():
+        return None
+    return F.when(moves, F.col("nearest.segment")).otherwise(segment)
 
 
 def segment_shops(sales: DataFrame, segments: int = 6) -> DataFrame:
     """Split the shops into non-empty segments, fewer only if there are fewer distinct mixes.
 
     Segments are numbered from 1 by their smallest shop. ``mix_distance`` is the squared Euclidean
-    distance from a shop's mix to the plain mean of its segment, and no other mean is nearer.
+    distance from a shop's mix to the plain mean of its segment, and no other mean is nearer. The
+    sales are read once; the search runs over one row per shop and product.
     """
     mixes = materialize(_mixes(sales), "mixes")
-    seeds = _pick_seeds(mixes, segments)
+    n_cells = mixes.count()
+    seeds = _pick_seeds(mixes, segments, n_cells)
     if not seeds:
         return mixes.selectExpr("shop_id", "n_sales", "1 AS segment", "0D AS mix_distance")
-    shops = _settle(mixes, seeds)
-    firsts = shops.groupBy("segment").agg(F.min("shop_id").alias("first")).collect()
-    in_order = [row.segment for row in sorted(firsts, key=lambda row: row.first)]
+
+    placed = mixes.withColumn("segment", _numbered(seeds))
+    while True:
+        shops = materialize(_overlaps(placed, len(seeds), n_cells), "segments")
+        summaries = _summarize(shops)
+        shops = _with_distances(shops, summaries)
+        segment = _next_segment(shops, summaries, len(seeds))
+        if segment is None:
+            break
+        placed = mixes.join(shops.select("shop_id", segment.alias("segment")), "shop_id")
+
+    in_order = sorted(summaries, key=lambda number: summaries[number].first)
     return shops.select(
         "shop_id",
         "n_sales",
         F.array_position(F.lit(in_order), F.col("segment")).cast("int").alias("segment"),
-        F.greatest(_own_distance(), F.lit(0.0)).alias("mix_distance"),
+        F.col("distance").alias("mix_distance"),
     )

@@ -9,10 +9,10 @@ from tillflow.functions.wire import TIME_MEMBER, message_text, read_json
 from tillflow.jobs import feed
 from tillflow.operators.sizing import spread
 from tillflow.plans.inputs import new_run, output_path, sales_topic
+from tillflow.scratch import scratch_folder
 from tillflow.sources import tables
 from tillflow.sources.topics import FolderTopic
-from tillflow.scratch import scratch_folder
-from tillflow.streaming.feed import check_delivery, publish_drafts, relay_messages
+from tillflow.streaming.feed import check_delivery, publish_drafts, publish_on_ticks, relay_messages
 from tillflow.streaming.totals import consume_topic
 
 # A message as its sender sees it: the time as text, and ids that may be wider than 32 bits.
@@ -55,21 +55,30 @@ def _published_drafts(spark: SparkSession, data_dir: str) -> FolderTopic:
     return topic
 
 
-def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drafts turned into priced, time-stamped sales and published; the messages as read back."""
+def _read_back(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     values = unpack_once(read_json(message_text(), _AS_SENT))
-    return (
-        _published_drafts(spark, data_dir)
-        .read(spark)
-        .select(
-            F.col("source_id").alias("draft_id"),
-            "topic",
-            values.alias("time_text", "shop_id", "product_id", "amount", "total_cost"),
-            message_text().alias("msg_value"),
-        )
+    return topic.read(spark).select(
+        F.col("source_id").alias("draft_id"),
+        "topic",
+        values.alias("time_text", "shop_id", "product_id", "amount", "total_cost"),
+        message_text().alias("msg_value"),
     )
 
 
+def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drafts turned into priced, time-stamped sales and published; the messages as read back."""
+    return _read_back(spark, _published_drafts(spark, data_dir))
+
+
+def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole sender, from its ticks to published messages; the messages as read back."""
+    topic = FolderTopic(scratch_folder(spark, "topic"))
+    ticks, config = tables.FEED_TICKS.stream(spark, data_dir), feed.FeedTables.read(spark, data_dir)
+    with new_run(spark, data_dir, tables.FEED_TICKS) as run:
+        publish_on_ticks(run, ticks, config, topic, output_path(spark, "quarantine"))
+    return _read_back(spark, topic)
+
+
 def feed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides in turn: publish the feed, then total the published messages per shop and minute."""
     topic, destination = _published_drafts(spark, data_dir), output_path(spark, "totals")

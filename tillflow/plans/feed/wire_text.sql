@@ -4,5 +4,5 @@ concat_ws(chr(10), '{',
     '  "shopId" : ' || coalesce(shop_id::VARCHAR, 'null') || ',',
     '  "productId" : ' || coalesce(product_id::VARCHAR, 'null') || ',',
     '  "amount" : ' || coalesce(amount::VARCHAR, 'null') || ',',
-    '  "totalCost" : ' || CASE WHEN isfinite(total_cost) THEN total_cost::VARCHAR ELSE 'null' END,
+    '  "totalCost" : ' || {{cost_text}},
 '}')

@@ -9,8 +9,8 @@ from tillflow.functions.wire import decode_sales
 from tillflow.jobs import lateness
 from tillflow.operators.lateness import classify_lateness
 from tillflow.plans.inputs import output_path, sales_messages
-from tillflow.sources.tables import TILL_RECORDS
 from tillflow.scratch import materialize
+from tillflow.sources.tables import TILL_RECORDS
 
 _LIVE_BATCH = 5 * SECOND
 
@@ -49,6 +49,6 @@ def repair_dropped_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_sales(sales_messages(spark, data_dir))
     sales = materialize(decoded.select("msg_ts", "transaction_ts", "shop_id", "total_cost"), "sales")
     judged, dropped = classify_lateness(sales, "msg_ts", DAY), F.col("status") == "dropped"
-    table = output_path(spark, "totals")
-    lateness.add_to_totals(judged.where(~dropped), table, "kept")
-    return money_as_double(lateness.repair_totals(judged.where(dropped), table, "repair"))
+    totals = lateness.open_totals(sales, output_path(spark, "totals"))
+    lateness.add_to_totals(totals, judged.where(~dropped), "kept")
+    return money_as_double(lateness.repair_totals(totals, judged.where(dropped), "repair"))

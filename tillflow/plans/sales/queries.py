@@ -8,7 +8,7 @@ from tillflow.functions.times import HOUR, MINUTE
 from tillflow.jobs import loads, sketches, totals, trends
 from tillflow.operators.windows import assign_windows, window_totals
 from tillflow.plans.inputs import output_path
-from tillflow.sources.replay import DailyFiles
+from tillflow.sources.replay import DatedFiles
 from tillflow.sources.tables import SHOP_WEIGHTS, TILL_RECORDS
 
 
@@ -66,7 +66,7 @@ def merge_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sales = TILL_RECORDS.read(spark, data_dir).drop("product_id", "amount")
     table = loads.open_hourly_totals(sales, output_path(spark, "hourly-totals"))
-    landed = DailyFiles(sales, "received_at")
+    landed = DatedFiles(sales, "received_at")
     for day in landed.dates + landed.dates[-1:]:
         loads.apply_load(table, landed.read(day), day)
     return money_as_double(table.read())

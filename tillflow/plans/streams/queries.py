@@ -1,7 +1,8 @@
 """The streaming jobs, run over stored history until it ends; each query returns the job's output.
 
-Jobs that depend on the order of arrival get the history replayed with one batch per arrival date.
-The others follow the table's own files.
+Where the borders between batches decide which records are too late, the history is replayed with one
+batch per arrival date. Jobs that follow the order of arrival but give the same result for any borders
+catch up in longer steps. The others follow the table's own files.
 """
 
 from datetime import datetime
@@ -14,10 +15,10 @@ from tillflow.functions.times import MINUTE, time_literal
 from tillflow.functions.wire import decode_sales
 from tillflow.operators.sizing import spread
 from tillflow.plans.inputs import new_run, output_path, sales_messages, sales_topic
-from tillflow.sources.replay import replay_daily, replay_together
+from tillflow.scratch import scratch_folder
+from tillflow.sources.replay import replay, replay_together
 from tillflow.sources.tables import PRODUCT_PRICES, SENDER_LOG, SHOP_MESSAGES, TILL_RECORDS
 from tillflow.sources.topics import FolderTopic
-from tillflow.scratch import scratch_folder
 from tillflow.streaming import totals
 from tillflow.streaming.advice import advise_lateness
 from tillflow.streaming.board import keep_product_board
@@ -30,15 +31,16 @@ from tillflow.streaming.silence import watch_silence
 
 SUBSCRIBED_AT = datetime(2024, 10, 24, 12)
 STOPPED_AT = datetime(2024, 10, 25)
+CATCH_UP_DAYS = 3
 
 
 def _daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_sales(replay_daily(sales_messages(spark, data_dir), "msg_ts"))
+    return decode_sales(replay(sales_messages(spark, data_dir), "msg_ts"))
 
 
-def _daily_tills(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _arriving_tills(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     records = TILL_RECORDS.read(spark, data_dir).select("received_at", "shop_id", *columns)
-    return replay_daily(records, "received_at")
+    return replay(records, "received_at", CATCH_UP_DAYS)
 
 
 def stream_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,6 +177,7 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     log, messages = replay_together(
         (spread(SENDER_LOG.read(spark, data_dir)), "logged_at"),
         (sales_messages(spark, data_dir), "msg_ts"),
+        days_per_batch=CATCH_UP_DAYS,
     )
     with new_run(spark, data_dir, SENDER_LOG, SHOP_MESSAGES) as run:
         folder = match_deliveries(run, log, messages, output_path(spark, "deliveries"))
@@ -191,7 +194,7 @@ def approx_watermark_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's unbroken spells of trading, merged where a late sale bridges them."""
-    sales = _daily_tills(spark, data_dir, "transaction_ts", "total_cost")
+    sales = _arriving_tills(spark, data_dir, "transaction_ts", "total_cost")
     with new_run(spark, data_dir, TILL_RECORDS) as run:
         table = keep_sessions(run, sales, output_path(spark, "sessions"))
     return money_as_double(table.read())
@@ -200,13 +203,13 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time a shop stopped sending for over 30 minutes, closed on its return."""
     with new_run(spark, data_dir, TILL_RECORDS) as run:
-        table = watch_silence(run, _daily_tills(spark, data_dir), output_path(spark, "alerts"))
+        table = watch_silence(run, _arriving_tills(spark, data_dir), output_path(spark, "alerts"))
     return table.read()
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each shop's three best products of the day by revenue."""
-    sales = _daily_tills(spark, data_dir, "transaction_ts", "product_id", "total_cost")
+    sales = _arriving_tills(spark, data_dir, "transaction_ts", "product_id", "total_cost")
     with new_run(spark, data_dir, TILL_RECORDS) as run:
         table = keep_product_board(run, sales, output_path(spark, "board"))
     return money_as_double(table.read())

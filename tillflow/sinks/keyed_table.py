@@ -10,6 +10,8 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,9 @@ from tillflow.sinks.folders import checked_label, write_once
 # meets a few dozen folders at most, and old rows are hardly ever written again.
 COMPACT_EVERY = 16
 
+# Beyond this many dates a filter costs more than it saves, and the whole table is scanned.
+_MAX_NAMED_DATES = 64
+
 _DEFINITION = "_table.json"
 _WRITE_NAME = re.compile(r"writes=(\d+)-(\d+)-(.+)")
 
@@ -48,6 +53,19 @@ def _uncovered(writes: list[_Write]) -> list[_Write]:
     return needed
 
 
+def _on_dates_of(rows: DataFrame) -> Column:
+    """A filter that Parquet can apply and that passes all values of the first column of ``rows``."""
+    name, kind = rows.dtypes[0]
+    if kind not in ("date", "timestamp_ntz"):
+        return F.lit(True)
+    value = F.col(name)
+    dates = rows.select(F.unix_date(F.to_date(value))).distinct().take(_MAX_NAMED_DATES + 1)
+    if len(dates) > _MAX_NAMED_DATES:
+        return F.lit(True)
+    starts = (F.date_from_unix_date(F.lit(number)) for (number,) in dates if number is not None)
+    return reduce(or_, ((value >= start) & (value < start + 1) for start in starts), value.isNull())
+
+
 class KeyedTable:
     """A table with one current row per key, null being a key value like any other.
 
@@ -91,8 +109,12 @@ class KeyedTable:
         return (self._newest(rows) if len(writes) > 1 else rows).drop("_write")
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, whose columns are key columns."""
-        stored = self._scan(_uncovered(self._writes())).alias("stored")
+        """The current rows that agree with a row of ``wanted``, whose columns are key columns.
+
+        Only those rows are shuffled. If the first column is a date or a time, the scan also passes
+        over the stored rows of other dates; ``wanted`` is then read twice.
+        """
+        stored = self._scan(_uncovered(self._writes())).where(_on_dates_of(wanted)).alias("stored")
         same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in wanted.columns]
         return self._newest(stored.join(wanted.alias("wanted"), same, "left_semi")).drop("_write")
 
@@ -114,18 +136,14 @@ class KeyedTable:
     def merge(
         self, rows: DataFrame, label: str, combine: Mapping[str, Callable[[str], Column]]
     ) -> bool:
-        """Upsert rows after combining them with the stored ones, by one aggregate per column.
-
-        The first key should be a time: files that end before the earliest new row are not read.
-        """
-        if label in self.labels():
-            return False
+        """Upsert rows after combining them with the stored ones, by one aggregate per column."""
+        labels = self.labels()
+        if label in labels or not labels:
+            return self.upsert(rows, label)
         rows = rows.select(*self.schema.names).persist()
         try:
-            time = F.col(self.keys[0])
-            recent = time.isNull() | (time >= rows.agg(F.min(time)).scalar())
             merged = (
-                rows.unionByName(self.read_matching(rows.select(*self.keys)).where(recent))
+                rows.unionByName(self.read_matching(rows.select(*self.keys)))
                 .groupBy(*self.keys)
                 .agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
             )

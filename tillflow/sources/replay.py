@@ -1,31 +1,40 @@
-"""Replay stored history as a stream in which each arrival date is one micro-batch.
+"""Replay stored history as a stream whose micro-batches follow the dates of arrival.
 
 Spark's file source takes the oldest N unread files per batch. The history is therefore written
-once, by as many tasks as read it, into a folder per date; every date is filled up to the same
-number of files with empty ones, and the files are stamped in date order.
+once, by as many tasks as read it and without a shuffle, into a folder per batch. Every folder is
+filled up to the same number of files with empty ones, and the files are stamped in date order.
 """
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.files import Location
+from tillflow.functions.times import DAY, floor_time
 from tillflow.scratch import scratch_folder
 
 _DATE = "landed_on"
 
+# Stamping a file is one request to the file system, so many are kept in flight.
+_PARALLEL_REQUESTS = 16
 
-class DailyFiles:
-    """A scratch copy of a table, divided by the date of a time column that is never null."""
 
-    def __init__(self, rows: DataFrame, arrival: str):
+class DatedFiles:
+    """A scratch copy of a table, divided by a time column that is never null.
+
+    Each part covers ``days`` dates and is named by the first of them.
+    """
+
+    def __init__(self, rows: DataFrame, arrival: str, days: int = 1):
         self._spark = rows.sparkSession
         self._schema = rows.schema
-        self._home = Location(self._spark, scratch_folder(self._spark, "daily"))
+        self._home = Location(self._spark, scratch_folder(self._spark, "history"))
         self._folder = self._home / "rows"
-        rows.withColumn(_DATE, F.to_date(arrival)).write.parquet(self._folder.path, partitionBy=_DATE)
+        dated = rows.withColumn(_DATE, F.to_date(floor_time(arrival, days * DAY)))
+        dated.write.parquet(self._folder.path, partitionBy=_DATE)
         self._files = {
             date.fromisoformat(name.removeprefix(f"{_DATE}=")): (self._folder / name).names()
             for name in self._folder.names()
@@ -38,7 +47,8 @@ class DailyFiles:
     def read(self, day: date) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(f"{self._folder.path}/{_DATE}={day}")
 
-    def _stream(self, calendar: list[date]) -> DataFrame:
+    def stream(self, calendar: list[date]) -> DataFrame:
+        """Follow the copy with one batch per date of ``calendar``, which includes its own dates."""
         width = max(map(len, self._files.values()), default=1)
         start = (int(time.time()) - len(calendar)) * 1000
         self._folder.set_modified_millis(start)
@@ -49,10 +59,7 @@ class DailyFiles:
             folder = inbox / f"{_DATE}={day}"
             if not can_stamp:
                 self._copy_in_turn(day, folder, width)
-            for filler in range(len(folder.names()), width):
-                (folder / f"empty-{filler}").create()
-            for name in folder.names():
-                (folder / name).set_modified_millis(start + position * 1000)
+            _fill_and_stamp(folder, width, start + position * 1000)
         return (
             self._spark.readStream.schema(self._schema)
             .options(recursiveFileLookup=True, maxFilesPerTrigger=width, maxCachedFiles=0)
@@ -66,13 +73,28 @@ class DailyFiles:
             self.read(day).coalesce(width).write.parquet(folder.path)
 
 
-def replay_together(*histories: tuple[DataFrame, str]) -> list[DataFrame]:
-    """Replay several (rows, arrival column) pairs in step: a date of any of them is one batch."""
-    copies = [DailyFiles(rows, arrival) for rows, arrival in histories]
+def _fill_and_stamp(folder: Location, width: int, millis: int) -> None:
+    written = folder.names()
+
+    def stamp(position: int) -> None:
+        if position < len(written):
+            file = folder / written[position]
+        else:
+            file = folder / f"empty-{position}"
+            file.create()
+        file.set_modified_millis(millis)
+
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        list(pool.map(stamp, range(width)))
+
+
+def replay_together(*histories: tuple[DataFrame, str], days_per_batch: int = 1) -> list[DataFrame]:
+    """Replay several (rows, arrival column) pairs in step: a batch has the same dates in each."""
+    copies = [DatedFiles(rows, arrival, days_per_batch) for rows, arrival in histories]
     calendar = sorted({day for copy in copies for day in copy.dates})
-    return [copy._stream(calendar) for copy in copies]
+    return [copy.stream(calendar) for copy in copies]
 
 
-def replay_daily(rows: DataFrame, arrival: str) -> DataFrame:
-    """Replay rows with one batch for each date that occurs in the arrival column, in date order."""
-    return replay_together((rows, arrival))[0]
+def replay(rows: DataFrame, arrival: str, days_per_batch: int = 1) -> DataFrame:
+    """Replay rows in order of their arrival dates; dates without any row make no batch."""
+    return replay_together((rows, arrival), days_per_batch=days_per_batch)[0]

@@ -4,22 +4,28 @@ Both deliver envelopes with the columns of ``shop_messages``. Both take outgoing
 ``source_id`` (the row that a message was built from), ``sent_at`` and ``msg_value``.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.files import Location
 from tillflow.functions.times import from_instant, time_literal
 from tillflow.operators.lookup import lookup
-from tillflow.sources.tables import SHOP_MESSAGES, stream_files
-from tillflow.files import Location
 from tillflow.sinks.folders import Folder, checked_label, write_once
+from tillflow.sources.tables import SHOP_MESSAGES, stream_files
 
 SALES_TOPIC = "shops_records"
 START_POSITIONS = ("latest", "earliest")
 
 _KAFKA_SCHEME = "kafka://"
+
+# A backlog is worked off in bounded batches, and a busy partition is read by several tasks.
+_KAFKA_READING = {"maxOffsetsPerTrigger": "1000000000", "maxRecordsPerPartition": "1000000"}
+
 _STORED_SCHEMA = f"{SHOP_MESSAGES.schema}, source_id bigint"
 
 # monotonically_increasing_id counts the rows of a task in its lowest 33 bits.
@@ -34,22 +40,23 @@ def _checked(start: str) -> str:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. Needs Spark's ``spark-sql-kafka`` package on the class path."""
+    """A topic on a Kafka cluster. Needs Spark's ``spark-sql-kafka`` package on the class path.
+
+    ``options`` go to the connector as they are, for example those for authentication.
+    """
 
     servers: str
     name: str = SALES_TOPIC
+    options: Mapping[str, str] = field(default_factory=dict)
 
-    def prepare(self, spark: SparkSession) -> None:
-        """Nothing to do: topics are created on the broker."""
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: str = "latest") -> DataFrame:
         """Follow the topic. The connector saves the start offsets with the query's progress."""
-        records = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .options(subscribe=self.name, startingOffsets=_checked(start))
-            .load()
-        )
+        position = {"subscribe": self.name, "startingOffsets": _checked(start)}
+        options = _KAFKA_READING | position | self._connection()
+        records = spark.readStream.format("kafka").options(**options).load()
         return records.select(
             F.col("offset").alias("msg_offset"),
             "topic",
@@ -67,9 +74,7 @@ class KafkaTopic:
             F.lit(None).cast("binary").alias("key"),
             F.col("msg_value").cast("binary").alias("value"),
         )
-        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save(
-            mode="append"
-        )
+        records.write.format("kafka").options(**self._connection()).save(mode="append")
 
 
 @dataclass(frozen=True)
@@ -79,10 +84,6 @@ class FolderTopic:
     path: str
     name: str = SALES_TOPIC
 
-    def prepare(self, spark: SparkSession) -> None:
-        """Create the folder, so that a consumer can subscribe before anything is sent."""
-        Location(spark, self.path).make_folder()
-
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now; ``source_id`` is null in captured ones."""
         stored = spark.read.schema(_STORED_SCHEMA).parquet(self.path, recursiveFileLookup=True)
@@ -144,7 +145,8 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(address: str, name: str = SALES_TOPIC) -> Topic:
-    """The topic at ``kafka://HOST:PORT[,HOST:PORT...]``, or in the folder at any other address."""
+    """The topic at ``kafka://HOST:PORT,...?OPTION=VALUE&...``, or in the folder at another address."""
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopic(address.removeprefix(_KAFKA_SCHEME), name)
+        servers, _, options = address.removeprefix(_KAFKA_SCHEME).partition("?")
+        return KafkaTopic(servers, name, dict(parse_qsl(options)))
     return FolderTopic(address, name)

@@ -1,13 +1,14 @@
 """Window totals in which a message that was sent again counts only once."""
 
+from pyarrow import compute
 from pyspark.sql import DataFrame
 
 from tillflow.functions.wire import message_digest
 from tillflow.operators.records import having
-from tillflow.operators.windows import with_watermark
+from tillflow.operators.windows import TOTALS_KEY, with_watermark
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.streaming.run import StreamRun
-from tillflow.streaming.totals import MINUTES, TOTALS_KEY, Windowing
+from tillflow.streaming.totals import MINUTES, Windowing
 
 
 def thin_copies(rows: DataFrame, key: str) -> DataFrame:
@@ -18,8 +19,6 @@ def thin_copies(rows: DataFrame, key: str) -> DataFrame:
     """
 
     def first_of_each(batches):
-        import pyarrow.compute as compute
-
         for batch in batches:
             yield batch.take(compute.index_in(compute.unique(batch[key]), batch[key]))
 

@@ -1,16 +1,37 @@
 """Senders: streams that publish sales to a topic."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.jobs.feed import FeedTables, build_sales, outgoing_messages
-from tillflow.sources.topics import Topic
+from tillflow.functions.columns import quotient
+from tillflow.functions.times import from_instant
+from tillflow.jobs.feed import TICK, FeedTables, build_sales, draft_ticks, outgoing_messages
 from tillflow.sinks.folders import BatchLog
+from tillflow.sources.topics import Topic
 from tillflow.streaming.run import Batch, StreamRun
 
 
+def live_ticks(spark: SparkSession, senders: int = 1, drill: bool = False) -> DataFrame:
+    """A stream shaped like ``feed_ticks`` in which every batch is one tick of each sender."""
+    counter = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", senders).load()
+    return counter.select(
+        F.col("value").alias("tick_id"),
+        (F.col("value") % senders).alias("sender_id"),
+        quotient(F.col("value"), senders).alias("tick_no"),
+        from_instant(F.current_timestamp()).alias("tick_at"),
+        F.lit(drill).alias("test_mode"),
+    )
+
+
 def publish_drafts(
-    run: StreamRun, drafts: DataFrame, feed: FeedTables, topic: Topic, quarantine: str
+    run: StreamRun,
+    drafts: DataFrame,
+    feed: FeedTables,
+    topic: Topic,
+    quarantine: str,
+    pace: timedelta | None = None,
 ) -> BatchLog:
     """Build a sale from each draft of a stream and publish it; return the quarantine.
 
@@ -29,10 +50,17 @@ def publish_drafts(
         finally:
             rows.unpersist()
 
-    run.each_batch("sender", sales, publish)
+    run.each_batch("sender", sales, publish, pace=pace)
     return set_aside
 
 
+def publish_on_ticks(
+    run: StreamRun, ticks: DataFrame, feed: FeedTables, topic: Topic, quarantine: str, seed: int = 0
+) -> BatchLog:
+    """The whole sender: publish the sales that a stream of ticks calls for, every five seconds."""
+    return publish_drafts(run, draft_ticks(ticks, seed), feed, topic, quarantine, TICK)
+
+
 def relay_messages(run: StreamRun, messages: DataFrame, topic: Topic) -> None:
     """Send a stream of captured messages to a topic again, bytes unchanged."""
     outgoing = messages.select(

@@ -4,21 +4,36 @@ Spark drops late records silently, and only after it has merged them into partia
 applies the same rule in the open, so that the losses can be counted, kept and repaired later.
 """
 
+from __future__ import annotations
+
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.functions.money import money_sum
 from tillflow.functions.times import MINUTE, epoch_micros, from_epoch_micros
-from tillflow.functions.wire import SALE_COLUMNS
 from tillflow.jobs.lateness import add_to_totals
 from tillflow.operators.lateness import lateness_status
 from tillflow.operators.windows import LATENESS
 from tillflow.sinks.folders import BatchLog
+from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.streaming.run import Batch, StreamRun
 
+_BATCH_SCHEMA = """
+    batch_id bigint, batch_date date, late_limit timestamp_ntz,
+    n_messages bigint, n_rejected bigint, n_dropped bigint, n_counted bigint, dropped_cost decimal(38,2),
+    greatest_before timestamp_ntz, greatest_after timestamp_ntz
+"""
+_DROPPED_SCHEMA = """
+    batch_id bigint, partition_id bigint, msg_offset bigint, msg_ts timestamp_ntz,
+    transaction_ts timestamp_ntz, shop_id int, product_id int, amount int, total_cost double
+"""
+
+_REPAIRED = "repaired-through-"
+
 
 class Ledger(NamedTuple):
     """One row per batch, and the records that the batches dropped."""
@@ -26,16 +41,29 @@ class Ledger(NamedTuple):
     batches: BatchLog
     dropped: BatchLog
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> Ledger:
+        """Open the ledger in a folder; it is empty if the folder is new."""
+        return cls(
+            BatchLog(spark, f"{folder}/batches", StructType.fromDDL(_BATCH_SCHEMA)),
+            BatchLog(spark, f"{folder}/dropped", StructType.fromDDL(_DROPPED_SCHEMA)),
+        )
+
 
-def _time(micros: int | None) -> Column:
-    return from_epoch_micros(F.lit(micros).cast("long"))
+def _marks_before(ledger: Ledger, batch: Batch) -> list[Column]:
+    """The greatest event times up to two batches earlier and up to one batch earlier."""
+    marks = (None, None)
+    if batch.id > 0:
+        previous = ledger.batches.read(batch.previous_label)
+        marks = previous.select(epoch_micros("greatest_before"), epoch_micros("greatest_after")).first()
+    return [from_epoch_micros(F.lit(micros).cast("long")) for micros in marks]
 
 
-def _ledger_row(judged: DataFrame, batch_id: int, limit: Column, seen_before: Column) -> DataFrame:
+def _ledger_row(judged: DataFrame, batch_id: Column, limit: Column, seen_before: Column) -> DataFrame:
     status = F.col("status")
     dropped = status == "dropped"
     return judged.agg(
-        F.lit(batch_id).cast("long").alias("batch_id"),
+        batch_id.alias("batch_id"),
         F.to_date(F.max("msg_ts")).alias("batch_date"),
         limit.alias("late_limit"),
         F.count("*").alias("n_messages"),
@@ -52,51 +80,55 @@ def keep_ledger(
     run: StreamRun,
     sales: DataFrame,
     folder: str,
-    totals: str | None = None,
+    totals: KeyedTable | None = None,
     length: timedelta = MINUTE,
     lateness: timedelta = LATENESS,
 ) -> Ledger:
     """For each batch of decoded messages, add a row to ``batches`` and its losses to ``dropped``.
 
-    Both lie under ``folder``. A ledger row carries the greatest event time before and after its
-    batch, which is all the state that the next batch needs. With ``totals``, the counted records
-    also go into a table of window totals there, so that ledger and totals share their batches.
+    Both lie under ``folder``, which belongs to one checkpoint. A ledger row carries the greatest
+    event time before and after its batch, which is all the state that the next batch needs. With
+    ``totals``, the counted records also go into that table, so that the two share their batches.
     """
-    spark = sales.sparkSession
-    sales = sales.select("partition_id", "msg_offset", "msg_ts", *SALE_COLUMNS)
-
-    def judge(rows: DataFrame, limit: Column) -> DataFrame:
-        return rows.withColumn("late_limit", limit).withColumn("status", lateness_status(length))
-
-    unknown = _time(None)
-    row_schema = _ledger_row(judge(sales, unknown), 0, unknown, unknown).schema
-    ledger = Ledger(
-        BatchLog(spark, f"{folder}/batches", row_schema),
-        BatchLog(spark, f"{folder}/dropped", sales.schema),
-    )
-
-    def marks_before(batch: Batch) -> tuple[int | None, int | None]:
-        if batch.id == 0:
-            return None, None
-        previous = ledger.batches.read(batch.previous_label)
-        return previous.select(epoch_micros("greatest_before"), epoch_micros("greatest_after")).first()
+    ledger = Ledger.at(sales.sparkSession, folder)
+    record = StructType.fromDDL(_DROPPED_SCHEMA).names
 
     def account(batch: Batch) -> None:
         if ledger.batches.has(batch.label):
             return
-        high_water, seen_before = map(_time, marks_before(batch))
-        limit = high_water - lateness
+        high_water, seen_before = _marks_before(ledger, batch)
+        batch_id, limit = F.lit(batch.id).cast("long"), high_water - lateness
 
-        judged = judge(batch.rows, limit).persist()
+        records = batch.rows.persist()
         try:
+            judged = records.withColumns({"batch_id": batch_id, "late_limit": limit}).withColumn(
+                "status", lateness_status(length)
+            )
             dropped = F.col("status") == "dropped"
-            ledger.dropped.append(judged.where(dropped).select(*sales.columns), batch.label)
+            ledger.dropped.append(judged.where(dropped).select(*record), batch.label)
             if totals:
-                add_to_totals(judged.where(~dropped), totals, batch.label, length)
+                add_to_totals(totals, judged.where(~dropped), batch.label, length)
             # Written last, because its presence marks the whole batch as done.
-            ledger.batches.append(_ledger_row(judged, batch.id, limit, seen_before), batch.label)
+            ledger.batches.append(_ledger_row(judged, batch_id, limit, seen_before), batch.label)
         finally:
-            judged.unpersist()
+            records.unpersist()
+        if totals:
+            totals.discard_superseded()
 
-    run.each_batch("ledger", sales, account)
+    run.each_batch("ledger", sales.select(*(name for name in record if name != "batch_id")), account)
     return ledger
+
+
+def repair_from_ledger(ledger: Ledger, totals: KeyedTable, length: timedelta = MINUTE) -> int:
+    """Add the records that were dropped since the last repair to the totals; return their number.
+
+    The table itself notes up to which batch it is repaired, so no record is ever added twice. Run
+    this while the job that writes the table is stopped.
+    """
+    repairs = (label for label in totals.labels() if label.startswith(_REPAIRED))
+    done = max((int(label.removeprefix(_REPAIRED)) for label in repairs), default=-1)
+    pending = ledger.dropped.read().where(F.col("batch_id") > done)
+    last, count = pending.agg(F.max("batch_id"), F.count("*")).first()
+    if count:
+        add_to_totals(totals, pending, f"{_REPAIRED}{last}", length)
+    return count

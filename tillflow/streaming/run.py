@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.files import Location
+from tillflow.functions.times import interval_text
 from tillflow.session import configured
 from tillflow.sinks.folders import BatchLog, Folder
 from tillflow.sinks.keyed_table import KeyedTable
@@ -101,15 +103,26 @@ class StreamRun:
         self._while_running.close()
 
     def each_batch(
-        self, name: str, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append"
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: Callable[[Batch], None],
+        mode: str = "append",
+        pace: timedelta | None = None,
     ) -> None:
-        """Hand every micro-batch to ``handle``, which must cope with getting one twice."""
+        """Hand every micro-batch to ``handle``, which must cope with getting one twice.
+
+        In a run without end, ``pace`` is the least time from the start of one batch to the next.
+        """
 
         def labelled(rows: DataFrame, batch_id: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(Batch(rows, batch_id, query_id))
 
-        self._start(name, stream, stream.writeStream.foreachBatch(labelled), mode)
+        writer = stream.writeStream.foreachBatch(labelled)
+        if pace:
+            writer = writer.trigger(processingTime=interval_text(pace))
+        self._start(name, stream, writer, mode)
 
     def to_table(
         self, name: str, stream: DataFrame, path: str, keys: Sequence[str], mode: str = "update"

@@ -11,6 +11,7 @@ from tillflow.functions.wire import decode_sales
 from tillflow.jobs.pricing import with_list_cost
 from tillflow.operators.windows import (
     LATENESS,
+    TOTALS_KEY,
     event_window,
     flatten_window,
     sales_measures,
@@ -18,14 +19,13 @@ from tillflow.operators.windows import (
     window_totals,
     with_watermark,
 )
-from tillflow.sources.topics import Topic
 from tillflow.sinks.folders import BatchLog, Folder
 from tillflow.sinks.keyed_table import KeyedTable
+from tillflow.sources.topics import Topic
 from tillflow.streaming.run import StreamRun
 
 CONSOLE = "console"
 OUTPUT_MODES = ("complete", "update", "append")
-TOTALS_KEY = ("window_start", "shop_id")
 
 
 @dataclass(frozen=True)
