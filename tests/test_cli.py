@@ -1,4 +1,7 @@
 import shlex
+import signal
+import threading
+import time
 from datetime import timedelta
 
 import pytest
@@ -6,6 +9,7 @@ import pytest
 from tests.support import at, rows_of, write_tables
 from tillflow.cli import build_parser, main
 from tillflow.cli.options import duration
+from tillflow.functions.wire import decode_sales
 from tillflow.plans.catalog import named_queries
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.topics import FolderTopic
@@ -53,6 +57,59 @@ def test_send_publishes_ten_sales_per_sender_and_tick(spark, tillflow, tmp_path,
     assert FolderTopic(f"{tmp_path}/topic", "demo").read(spark).count() == 30
 
 
+@pytest.mark.parametrize(
+    "command, n_rows",
+    [
+        ("dedup {topic}", 2),
+        ("guard {topic} --quarantine {folder}/ahead --ahead 1h", 1),
+        ("combine {topic} --input {tills}", 4),
+        ("price {topic} --prices {data}/product_prices.parquet", 2),
+        ("track hours {topic}", 1),
+        ("track updates {topic}", 2),
+        ("track delays {topic}", 4),
+        ("match {topic} --log {data}/sender_log.parquet", 2),
+        ("watch sessions --input {tills}", 2),
+        ("watch silence --input {tills}", 1),
+        ("watch best-products --input {tills}", 1),
+    ],
+)
+def test_a_streaming_command_stores_its_rows(spark, tillflow, topic, tills, tmp_path, command, n_rows):
+    topic.add_sales(("11:59", 1, 5.0), ("11:59", 1, 5.0), ("14:00", 1, 5.0), arrived="12:00")
+    tills.add_records(("09:00", 1, 1, 1.0), ("10:00", 1, 1, 1.0))
+    # A log line that is made up for the test.
+    line = (1, 1, at("11:59"), "INFO [a] sent Sale(2024-10-21 11:59:00.000,1,1,1,5.0)")
+    data = write_tables(tmp_path / "data", sender_log=[line], product_prices=[(1, 5.0)])
+    source, output = f"--source {topic.path} --start earliest", f"{tmp_path}/output"
+    command = command.format(topic=source, tills=tills.path, data=data, folder=tmp_path)
+    tillflow(f"{command} --output {output} --checkpoint {tmp_path}/progress --until-caught-up")
+    assert spark.read.parquet(output).count() == n_rows
+
+
+def test_live_totals_the_senders_sales_until_it_is_interrupted(spark, tillflow, tmp_path):
+    def interrupt_once_written():
+        deadline = time.monotonic() + 120
+        while not list(tmp_path.glob("totals/writes=*")) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        if spark.streams.active:
+            signal.raise_signal(signal.SIGINT)
+
+    threading.Thread(target=interrupt_once_written, daemon=True).start()
+    tillflow(f"live --broker {tmp_path}/topic --output {tmp_path}/totals --checkpoint {tmp_path}/saved")
+    assert spark.streams.active == []
+    n_sales = sum(n for (n,) in rows_of(KeyedTable(spark, f"{tmp_path}/totals").read(), "n_sales"))
+    assert n_sales > 0 and n_sales % 10 == 0
+
+
+def test_drafts_are_published_by_fitted_weights(spark, tillflow, tills, tmp_path, once):
+    tills.add_records(("09:00", 7, 8, 1.0))
+    draft = (1, at("09:00"), False, 0.5, 0.5, 0.5)
+    data = write_tables(tmp_path / "data", record_drafts=[draft], product_prices=[(8, 2.5)])
+    tillflow(f"fit-weights --input {tills.path} --output {tmp_path}/weights")
+    tillflow(f"publish --data {data} --weights {tmp_path}/weights --destination {tmp_path}/out {once}")
+    sales = decode_sales(FolderTopic(f"{tmp_path}/out").read(spark))
+    assert rows_of(sales, "shop_id", "product_id", "total_cost") == [(7, 8, 2.5)]
+
+
 def test_resent_records_can_be_ingested(spark, tillflow, tills, tmp_path, once):
     tills.add_records(("09:00", 1, 2, 3.0))
     for _ in range(2):
@@ -64,8 +121,8 @@ def test_resent_records_can_be_ingested(spark, tillflow, tills, tmp_path, once):
 
 def test_repair_adds_what_account_dropped(tillflow, topic, tmp_path, once):
     ledger, totals = f"--ledger {tmp_path}/ledger", f"{tmp_path}/totals"
-    for time in ("10:00", "10:00", "09:00"):
-        topic.add_sales((time, 1, 1.0))
+    for sold_at in ("10:00", "10:00", "09:00"):
+        topic.add_sales((sold_at, 1, 1.0))
         tillflow(f"account --source {topic.path} --start earliest {ledger} --output {totals} {once}")
     assert "09:00:00" not in tillflow(f"export {totals}")
     assert tillflow(f"repair {ledger} --table {totals}") == "Records added: 1\n"

@@ -71,8 +71,9 @@ def test_a_segment_that_runs_empty_is_filled_again(spark, monkeypatch):
     assert_settled(sales.toArrow().to_pandas(), segments.segment_shops(sales, 3), 3)
 
 
-def test_the_forecast_is_as_good_as_the_hourly_mean(spark, sample_root):
-    data_dir = str(sample_root / "sf0.1")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_forecast_is_as_good_as_the_hourly_mean(spark, sample_root, size):
+    data_dir = str(sample_root / size)
     sales, dates = timed_sales(data_dir)
     days, time = dates[:-1], sales.transaction_ts
     training = sales[sales.received_at.dt.floor("D").isin(days) & time.dt.floor("D").isin(days)]
@@ -106,8 +107,9 @@ def log_loss(was_late, risk) -> float:
     return -np.log(np.where(was_late, risk, 1 - risk)).mean()
 
 
-def test_the_late_risk_is_as_good_as_each_shops_late_share(spark, sample_root):
-    data_dir = str(sample_root / "sf0.1")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_late_risk_is_as_good_as_each_shops_late_share(spark, sample_root, size):
+    data_dir = str(sample_root / size)
     sales, dates = timed_sales(data_dir)
     sales = sales.drop_duplicates("record_id").sort_values("record_id")
     sales["late"] = sales.received_at - sales.transaction_ts > timedelta(minutes=5)

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import at, rows_of
+from tillflow.functions.columns import plus
 from tillflow.scratch import materialize
 from tillflow.sinks import keyed_table
 from tillflow.sinks.folders import BatchLog
@@ -30,10 +31,10 @@ def test_an_upsert_overwrites_by_key_null_included(table, pairs):
 
 
 def test_a_known_label_changes_nothing(spark, table, pairs, tmp_path):
-    assert table.merge(pairs((1, 10), (None, 1)), "first", {"value": F.sum})
-    assert table.merge(pairs((2, 5), (None, 1)), "second", {"value": F.sum})
+    assert table.merge(pairs((1, 10), (None, 1)), "first", {"value": plus})
+    assert table.merge(pairs((2, 5), (None, 1)), "second", {"value": plus})
     reopened = KeyedTable(spark, f"{tmp_path}/table")
-    assert not reopened.merge(pairs((1, 10)), "first", {"value": F.sum})
+    assert not reopened.merge(pairs((1, 10)), "first", {"value": plus})
     assert not reopened.replace(pairs(), "second")
     assert dict(rows_of(reopened.read())) == {1: 10, 2: 5, None: 2}
 
@@ -77,7 +78,7 @@ def test_a_merge_finds_stored_rows_on_few_or_many_dates(spark, tmp_path, n_dates
     rows = rows.withColumn("time", F.col("time").cast("timestamp_ntz"))
     table = KeyedTable.like(rows, f"{tmp_path}/table", ["time"])
     for label in ("first", "second"):
-        table.merge(rows, label, {"n": F.sum})
+        table.merge(rows, label, {"n": plus})
     assert rows_of(table.read(), "n") == [(2,)] * len(texts)
 
 

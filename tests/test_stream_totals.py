@@ -9,17 +9,13 @@ from tillflow.functions.times import DAY, MINUTE
 from tillflow.functions.wire import decode_sales
 from tillflow.jobs.lateness import open_totals
 from tillflow.operators.lateness import classify_lateness
+from tillflow.operators.windows import window_totals
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming.dedup import keep_distinct_totals
 from tillflow.streaming.ledger import keep_ledger, repair_from_ledger
 from tillflow.streaming.run import StreamRun
-from tillflow.streaming.totals import (
-    Windowing,
-    consume_topic,
-    keep_guarded_totals,
-    keep_totals,
-    log_updates,
-)
+from tillflow.streaming.totals import consume_topic, keep_guarded_totals, keep_totals, log_updates
+from tillflow.streaming.windowing import Windowing
 
 # Batches of (time, shop, cost). The sales of 1000 and of 7 come after their minutes have closed.
 BATCHES = [
@@ -61,7 +57,11 @@ def test_each_mode_survives_a_stop_and_a_repeated_batch(topic, tmp_path, mode):
 
 def test_a_sale_five_minutes_late_revises_its_published_total(topic, tmp_path):
     batches = [
+        [("08:50:30.174", 1, 40), ("08:50:30.174", 1, 45)],
         [("08:51:30.174", 1, 40), ("08:51:30.174", 1, 22)],
+        [("08:52:30.174", 1, 40), ("08:52:30.174", 1, 80)],
+        [("08:53:30.174", 2, 40)],
+        [("08:53:30.175", 2, 40)],
         [("08:54:30.174", 2, 15), ("08:54:30.174", 1, 40)],
         [("08:55:30.175", 1, 40), ("08:55:30.175", 1, 19.98)],
         [("08:51:30.174", 1, 44)],
@@ -71,11 +71,15 @@ def test_a_sale_five_minutes_late_revises_its_published_total(topic, tmp_path):
     with StreamRun(crashed_before_commit(tmp_path / "progress")) as run:
         log = log_updates(run, fill(topic, []), f"{tmp_path}/log")
     assert rows_of(log.read(), "batch_id", "window_start", "shop_id", "total_cost", "n_sales") == [
-        (0, at("08:51"), 1, 62, 2),
-        (1, at("08:54"), 1, 40, 1),
-        (1, at("08:54"), 2, 15, 1),
-        (2, at("08:55"), 1, 59.98, 2),
-        (3, at("08:51"), 1, 106, 3),
+        (0, at("08:50"), 1, 85, 2),
+        (1, at("08:51"), 1, 62, 2),
+        (2, at("08:52"), 1, 120, 2),
+        (3, at("08:53"), 2, 40, 1),
+        (4, at("08:53"), 2, 80, 2),
+        (5, at("08:54"), 1, 40, 1),
+        (5, at("08:54"), 2, 15, 1),
+        (6, at("08:55"), 1, 59.98, 2),
+        (7, at("08:51"), 1, 106, 3),
     ]
 
 
@@ -98,6 +102,23 @@ def test_a_late_sale_reaches_only_its_open_sliding_windows(topic, tmp_path):
     assert rows_of(totals.read().where("shop_id = 1"), "window_end") == [(at("08:56"),)]
 
 
+@pytest.mark.parametrize("job", [keep_totals, keep_distinct_totals])
+def test_the_first_batch_loses_nothing_even_to_a_clock_reset_to_1970(topic, tmp_path, job):
+    sales = fill(topic, [[("1969-12-31 19:00:30", 1, 1), ("1970-01-01 00:00", 1, 2), ("09:00", 1, 3)]])
+    with StreamRun(f"{tmp_path}/progress") as run:
+        totals = job(run, sales, f"{tmp_path}/totals")
+    assert minutes(totals) == [("19:00", 1, 1), ("00:00", 2, 1), ("09:00", 3, 1)]
+
+
+def test_a_stream_and_a_table_align_uneven_windows_alike(spark, topic, tmp_path):
+    sales = fill(topic, [sum(BATCHES, [])])
+    length, slide = 17 * MINUTE, 11 * MINUTE
+    with StreamRun(f"{tmp_path}/progress") as run:
+        totals = keep_totals(run, sales, f"{tmp_path}/totals", "complete", Windowing(length, slide))
+    stored = decode_sales(FolderTopic(topic.path).read(spark))
+    assert rows_of(totals.read()) == rows_of(window_totals(stored, length, slide))
+
+
 def test_the_table_form_drops_what_the_stream_drops(spark, topic):
     for day, batch in enumerate(BATCHES, 21):
         topic.add_sales(*batch, arrived=f"2024-10-{day} 12:00")

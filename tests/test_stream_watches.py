@@ -2,8 +2,11 @@
 
 from datetime import date
 
+import pytest
+
 from tests.support import Inbox, at, crashed_before_commit, rows_of, sale_json
-from tillflow.sources.replay import replay_together
+from tillflow.files import Location
+from tillflow.sources.replay import replay
 from tillflow.sources.tables import SENDER_LOG
 from tillflow.streaming.board import keep_product_board
 from tillflow.streaming.deliveries import match_deliveries
@@ -84,17 +87,21 @@ def test_every_message_lands_once_despite_a_crash(topic, tmp_path):
     ]
 
 
-def test_a_replay_keeps_sources_in_step_however_many_files_a_date_has(spark, tmp_path):
+@pytest.mark.parametrize("store", ["file system", "object store"])
+def test_a_replay_keeps_sources_in_step_with_uneven_files(spark, tmp_path, monkeypatch, store):
+    if store == "object store":
+        monkeypatch.setattr(Location, "set_modified_millis", lambda *_: None)
+
     def history(days, tasks):
         rows = spark.createDataFrame([(f"2024-10-{day}",) for day in days], "day string")
         return rows.selectExpr("CAST(day AS timestamp_ntz) AS arrived").repartition(tasks), "arrived"
 
-    left, right = replay_together(history([21] * 30 + [25], 5), history([22, 25, 25], 1))
     batches = []
 
     def note(batch):
         batches.append([time.day for (time,) in rows_of(batch.rows)])
 
-    with StreamRun(f"{tmp_path}/progress") as run:
-        run.each_batch("replay", left.union(right), note)
+    with replay(history([21] * 30 + [25], 5), history([22, 25, 25], 1)) as (left, right):
+        with StreamRun(f"{tmp_path}/progress") as run:
+            run.each_batch("replay", left.union(right), note)
     assert batches == [[21] * 30, [22], [25] * 3]

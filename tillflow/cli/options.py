@@ -3,17 +3,21 @@
 import argparse
 import inspect
 import re
+import signal
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from tillflow.functions.times import DAY, HOUR, MINUTE, SECOND
 from tillflow.operators.windows import LATENESS
+from tillflow.session import get_session
 from tillflow.sources.topics import SALES_TOPIC, START_POSITIONS
 from tillflow.streaming.run import StreamRun
 
 ADDRESS = "kafka://HOST:PORT, or a folder of envelopes"
 
+_STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 _UNITS = {"seconds": SECOND, "minutes": MINUTE, "hours": HOUR, "days": DAY}
 
 
@@ -51,8 +55,19 @@ def progress(parser: ArgumentParser) -> None:
     )
 
 
-def stream_run(options: Namespace) -> StreamRun:
-    return StreamRun(options.checkpoint, not options.until_caught_up, options.state_partitions)
+@contextmanager
+def stream_run(options: Namespace) -> Iterator[StreamRun]:
+    """The run that the ``progress`` options describe. Ctrl-C or SIGTERM ends it in good order."""
+    run = StreamRun(options.checkpoint, not options.until_caught_up, options.state_partitions)
+    # A new session installs a handler of its own, so it has to exist first.
+    get_session()
+    earlier = {number: signal.signal(number, lambda *_: run.ask_to_stop()) for number in _STOP_SIGNALS}
+    try:
+        with run:
+            yield run
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
 
 
 def topic(parser: ArgumentParser) -> None:

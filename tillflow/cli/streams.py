@@ -10,9 +10,12 @@ from tillflow.functions.wire import decode_sales
 from tillflow.jobs.feed import FeedTables
 from tillflow.jobs.lateness import open_totals
 from tillflow.session import get_session
-from tillflow.sources.tables import RECORD_DRAFTS, SENDER_LOG, TILL_RECORDS, stream_files
+from tillflow.sources.tables import PRODUCT_PRICES, RECORD_DRAFTS, SENDER_LOG, TILL_RECORDS, stream_files
 from tillflow.sources.topics import open_topic
+from tillflow.streaming import totals
+from tillflow.streaming.advice import advise_lateness
 from tillflow.streaming.board import keep_product_board
+from tillflow.streaming.dedup import keep_distinct_totals
 from tillflow.streaming.deliveries import match_deliveries
 from tillflow.streaming.feed import live_ticks, publish_drafts, publish_on_ticks
 from tillflow.streaming.ingest import land_messages
@@ -20,8 +23,13 @@ from tillflow.streaming.ledger import keep_ledger
 from tillflow.streaming.run import StreamRun
 from tillflow.streaming.sessions import keep_sessions
 from tillflow.streaming.silence import watch_silence
-from tillflow.streaming.totals import CONSOLE, OUTPUT_MODES, Windowing, consume_topic
+from tillflow.streaming.windowing import Windowing
 
+_VIEWS = {
+    "hours": totals.append_hourly_figures,
+    "updates": totals.log_updates,
+    "delays": advise_lateness,
+}
 _WATCHES = {"sessions": keep_sessions, "silence": watch_silence, "best-products": keep_product_board}
 
 
@@ -30,10 +38,21 @@ def _messages(options: Namespace) -> DataFrame:
     return topic.subscribe(get_session(), options.checkpoint, options.start)
 
 
+def _sales(options: Namespace) -> DataFrame:
+    return decode_sales(_messages(options))
+
+
+def _till_records(options: Namespace) -> DataFrame:
+    return stream_files(get_session(), options.input, TILL_RECORDS.schema)
+
+
+def _windowing(options: Namespace) -> Windowing:
+    return Windowing(options.window, options.slide, options.lateness)
+
+
 def _start_consumer(run: StreamRun, options: Namespace, address: str, start: str) -> None:
-    windowing = Windowing(options.window, options.slide, options.lateness)
-    topic = open_topic(address, options.topic)
-    consume_topic(run, get_session(), topic, options.output, options.mode, windowing, start)
+    topic, windowing = open_topic(address, options.topic), _windowing(options)
+    totals.consume_topic(run, get_session(), topic, options.output, options.mode, windowing, start)
 
 
 def _start_sender(run: StreamRun, options: Namespace, address: str) -> None:
@@ -85,10 +104,43 @@ def ingest(options: Namespace) -> None:
 
 def account(options: Namespace) -> None:
     """Keep a topic's window totals together with a ledger of what was counted, rejected and dropped."""
-    sales = decode_sales(_messages(options))
-    totals = open_totals(sales, options.output)
+    sales = _sales(options)
+    table = open_totals(sales, options.output)
+    with stream_run(options) as run:
+        keep_ledger(run, sales, options.ledger, table, options.window, options.lateness)
+
+
+def dedup(options: Namespace) -> None:
+    """Keep a topic's window totals, counting a message that was sent again only once."""
     with stream_run(options) as run:
-        keep_ledger(run, sales, options.ledger, totals, options.window, options.lateness)
+        keep_distinct_totals(run, _sales(options), options.output, _windowing(options))
+
+
+def guard(options: Namespace) -> None:
+    """Keep a topic's window totals, setting aside sales that are stamped well after their arrival."""
+    folders = options.output, options.quarantine
+    with stream_run(options) as run:
+        totals.keep_guarded_totals(run, _sales(options), *folders, options.ahead, _windowing(options))
+
+
+def combine(options: Namespace) -> None:
+    """Keep joint window totals of a topic and till records; the slower source decides what is late."""
+    sources = _sales(options), _till_records(options)
+    with stream_run(options) as run:
+        totals.keep_combined_totals(run, *sources, options.output, _windowing(options))
+
+
+def price(options: Namespace) -> None:
+    """Keep a topic's hourly recorded revenue and list revenue per product."""
+    prices = PRODUCT_PRICES.check(get_session().read.parquet(options.prices))
+    with stream_run(options) as run:
+        totals.keep_product_totals(run, _sales(options), prices, options.output)
+
+
+def track(options: Namespace) -> None:
+    """Follow a topic and keep its final hourly figures, its log of updates or its delay quantiles."""
+    with stream_run(options) as run:
+        _VIEWS[options.subject](run, _sales(options), options.output)
 
 
 def match(options: Namespace) -> None:
@@ -100,17 +152,22 @@ def match(options: Namespace) -> None:
 
 def watch(options: Namespace) -> None:
     """Follow till records and keep a table of trading sessions, silence alerts or best products."""
-    records = stream_files(get_session(), options.input, TILL_RECORDS.schema)
     with stream_run(options) as run:
-        _WATCHES[options.subject](run, records, options.output)
+        _WATCHES[options.subject](run, _till_records(options), options.output)
 
 
-def _totals_options(parser: ArgumentParser) -> None:
+def _window_options(parser: ArgumentParser) -> None:
     shared.window(parser)
     parser.add_argument("--slide", type=shared.duration, help="default: the window's length")
     shared.lateness(parser)
-    parser.add_argument("--mode", choices=OUTPUT_MODES, default="complete", help="default: %(default)s")
-    parser.add_argument("--output", default=CONSOLE, help="folder of the totals (default: %(default)s)")
+
+
+def _totals_options(parser: ArgumentParser) -> None:
+    _window_options(parser)
+    parser.add_argument(
+        "--mode", choices=totals.OUTPUT_MODES, default="complete", help="default: %(default)s"
+    )
+    parser.add_argument("--output", default=totals.CONSOLE, help="a folder (default: %(default)s)")
 
 
 def _sender_options(parser: ArgumentParser) -> None:
@@ -147,6 +204,21 @@ def add_commands(commands) -> None:
     parser = add_command(commands, account, *reading, shared.window, shared.lateness)
     parser.add_argument("--ledger", required=True, help="folder of the ledger and the dropped records")
 
+    add_command(commands, dedup, *reading, _window_options)
+
+    parser = add_command(commands, guard, *reading, _window_options)
+    parser.add_argument("--quarantine", required=True, help="folder for sales from the future")
+    parser.add_argument(
+        "--ahead", type=shared.duration, default="5 minutes", help="tolerance (default: %(default)s)"
+    )
+
+    add_command(commands, combine, *reading, shared.till_input, _window_options)
+
+    parser = add_command(commands, price, *reading)
+    parser.add_argument("--prices", required=True, help="Parquet price list")
+
+    add_command(commands, track, *reading).add_argument("subject", choices=_VIEWS)
+
     parser = add_command(commands, match, *reading)
     parser.add_argument("--log", required=True, help="Parquet file or folder of the senders' log")
 

@@ -1,5 +1,6 @@
 """Small helpers shared by the column expressions."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -18,11 +19,21 @@ def all_present(*columns: str) -> Column:
     return reduce(and_, (F.col(column).isNotNull() for column in columns))
 
 
+def plus(left: Column, right: Column) -> Column:
+    """The sum of two totals, passing over a null as the ``sum`` aggregate does."""
+    return F.coalesce(left + right, left, right)
+
+
 def quotient(dividend: Column, divisor: object) -> Column:
     """Exact integer division towards zero; ``/`` would go through doubles."""
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating a costly value once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def unpack_once(struct: Column) -> Column:
     """Select the fields of a costly struct while evaluating it once per row.
 

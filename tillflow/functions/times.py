@@ -55,12 +55,8 @@ def millis_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return quotient(micros - F.pmod(micros, F.lit(1000)), 1000)
 
 
-def to_instant(time: ColumnOrName) -> Column:
-    """The same moment as a zoned timestamp, the only type that can carry a watermark."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def from_instant(instant: ColumnOrName) -> Column:
+    """A zoned timestamp as the time in UTC."""
     return from_epoch_micros(F.unix_micros(instant))
 
 

@@ -8,7 +8,7 @@ five nulls. No value makes decoding fail.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import unpack_once
+from tillflow.functions.columns import given, unpack_once
 from tillflow.functions.times import CLOCK_PATTERN, DATE_PATTERN, TIME_FORMAT, from_epoch_micros
 
 # The members of a sale in the order in which senders write them, and the columns they become.
@@ -61,25 +61,26 @@ def json_kind(value: Column) -> Column:
 
 def event_time(text: Column, seconds: Column) -> Column:
     """The time member's value, given its reading as text and its reading as a JSON integer."""
-    from_seconds = from_epoch_micros(seconds * 1_000_000)
-    return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz")).when(
-        seconds.between(_FIRST_SECOND, _LAST_SECOND), from_seconds
-    )
+
+    def since_1970(count: Column) -> Column:
+        return F.when(count.between(_FIRST_SECOND, _LAST_SECOND), from_epoch_micros(count * 1_000_000))
+
+    spelled = F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    return spelled.otherwise(given(seconds, since_1970))
 
 
 def decode_sales(messages: DataFrame) -> DataFrame:
     """Add the five typed sale columns to every row that has a ``msg_value``, batch or stream."""
     text = message_text()
-    parsed = messages.select("*", unpack_once(read_json(text, _MEMBER_SCHEMA)).alias(*SALE_COLUMNS))
 
-    # Read as text, 1730000000 and "1730000000" look alike; only such rows are parsed again.
-    spelled = F.col("transaction_ts")
-    seconds = F.when(~spelled.contains(":"), read_json(text, f"{TIME_MEMBER} long")[TIME_MEMBER])
-    return (
-        parsed.select("*", unpack_once(F.struct(seconds.alias("_seconds"))))
-        .withColumn("transaction_ts", event_time(spelled, F.col("_seconds")))
-        .drop("_seconds")
-    )
+    def typed(members: Column) -> Column:
+        # Read as text, 1730000000 and "1730000000" look alike; only such rows are parsed again.
+        spelled = members[TIME_MEMBER]
+        seconds = F.when(~spelled.contains(":"), read_json(text, f"{TIME_MEMBER} long")[TIME_MEMBER])
+        return members.withField(TIME_MEMBER, event_time(spelled, seconds))
+
+    sale = given(read_json(text, _MEMBER_SCHEMA), typed)
+    return messages.select("*", unpack_once(sale).alias(*SALE_COLUMNS))
 
 
 def encode_sale() -> Column:

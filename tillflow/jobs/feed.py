@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +53,16 @@ class FeedTables(NamedTuple):
     @classmethod
     def demo(cls, spark: SparkSession) -> FeedTables:
         """Two shops and five products, for trying out a broker without any data folder."""
-        products = [(shop, *entry) for shop, mix in DEMO_PRODUCTS.items() for entry in mix.items()]
+
+        def table(rows: Iterable[tuple], *columns: str) -> DataFrame:
+            return spark.createDataFrame(pa.table(list(zip(*rows)), names=columns))
+
+        products = ((shop, *entry) for shop, mix in DEMO_PRODUCTS.items() for entry in mix.items())
         return cls(
-            spark.createDataFrame(list(DEMO_SHOPS.items()), "shop_id bigint, weight double"),
-            spark.createDataFrame(products, tables.SHOP_PRODUCT_WEIGHTS.schema),
-            spark.createDataFrame(list(DEMO_AMOUNTS.items()), tables.AMOUNT_WEIGHTS.schema),
-            spark.createDataFrame(list(DEMO_PRICES.items()), tables.PRODUCT_PRICES.schema),
+            table(DEMO_SHOPS.items(), "shop_id", "weight"),
+            table(products, "shop_id", "product_id", "weight"),
+            table(DEMO_AMOUNTS.items(), "amount", "weight"),
+            table(DEMO_PRICES.items(), "product_id", "unit_price"),
         )
 
 

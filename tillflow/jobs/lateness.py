@@ -1,4 +1,4 @@
-"""How late records arrive, what a lateness limit costs, and how to win the losses back."""
+"""How late records arrive, how they revise totals, and how to win back those that were dropped."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,21 +6,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.columns import plus
 from tillflow.functions.money import money_sum
-from tillflow.functions.times import MILLISECOND, MINUTE, floor_time, millis_between
-from tillflow.operators.lateness import with_high_water
+from tillflow.functions.times import MILLISECOND, MINUTE, millis_between
 from tillflow.operators.quantiles import exact_percentiles
 from tillflow.operators.records import having
-from tillflow.operators.windows import (
-    LATENESS,
-    TOTALS_KEY,
-    assign_windows,
-    sales_measures,
-    window_totals,
-)
+from tillflow.operators.windows import LATENESS, TOTALS_KEY, assign_windows, window_totals
 from tillflow.sinks.keyed_table import KeyedTable
 
-CANDIDATE_LIMITS = (0, 1, 5, 15, 60, 360, 1440)
 CANDIDATE_WAITS = (0, 1, 5, 15, 60, 1440)
 
 
@@ -31,7 +24,7 @@ def revised_windows(
     received, end = F.col("received_at"), F.col("window_end")
     return (
         assign_windows(sales, length)
-        .groupBy("window_start", "shop_id")
+        .groupBy(*TOTALS_KEY)
         .agg(
             F.count_if(received < end).alias("n_on_time"),
             F.count_if((received >= end) & (received < end + grace)).alias("n_grace"),
@@ -44,49 +37,6 @@ def revised_windows(
     )
 
 
-def sweep_limits(
-    sales: DataFrame,
-    batch_length: timedelta,
-    limits: Sequence[int] = CANDIDATE_LIMITS,
-    length: timedelta = MINUTE,
-) -> DataFrame:
-    """For each lateness limit, in minutes, the sales, revenue and windows a live job would lose.
-
-    All limits are judged in one pass, by noting for each sale the longest limit that drops it.
-    """
-    overdue = F.col("high_water") - (F.col("window_start") + length)
-    longest = F.coalesce(
-        *(F.when(F.col("overdue") >= limit * MINUTE, limit) for limit in sorted(limits, reverse=True))
-    )
-    windows = (
-        having(with_high_water(sales, "received_at", batch_length), "transaction_ts")
-        .withColumn("window_start", floor_time("transaction_ts", length))
-        .withColumn("overdue", overdue)
-        .groupBy("window_start", "shop_id", longest.alias("longest"))
-        .agg(*sales_measures())
-        .groupBy("window_start", "shop_id")
-        .agg(
-            F.sum("n_sales").alias("n_sales"),
-            *(
-                F.sum(F.when(F.col("longest") >= limit, F.col(measure))).alias(f"{measure}_{limit}")
-                for limit in limits
-                for measure in ("n_sales", "total_cost")
-            ),
-        )
-    )
-    outcomes = [
-        F.struct(
-            F.lit(limit).alias("limit_minutes"),
-            F.zeroifnull(F.sum("n_sales")).alias("n_sales"),
-            F.zeroifnull(F.sum(f"n_sales_{limit}")).alias("n_dropped"),
-            F.zeroifnull(F.sum(f"total_cost_{limit}")).alias("dropped_cost"),
-            F.count(f"n_sales_{limit}").alias("n_windows_hit"),
-        )
-        for limit in limits
-    ]
-    return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-
-
 def delay_profile(sales: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """Per shop, the exact distribution of arrival delays; a negative delay is a clock running ahead."""
     delays = having(sales, "transaction_ts").select(
@@ -125,7 +75,7 @@ def completeness_by_wait(
     return (
         assign_windows(sales, length)
         .withColumn("after_end", F.col("received_at") - F.col("window_end"))
-        .groupBy("window_start", "shop_id")
+        .groupBy(*TOTALS_KEY)
         .agg(F.count("*").alias("n_sales"), F.array(*arrived).alias("arrived"))
         .select(F.to_date("window_start").alias("event_date"), "n_sales", F.inline("arrived"))
         .groupBy("event_date", "wait_minutes")
@@ -146,8 +96,7 @@ def open_totals(sales: DataFrame, path: str) -> KeyedTable:
 
 def add_to_totals(totals: KeyedTable, sales: DataFrame, label: str, length: timedelta = MINUTE) -> bool:
     """Add sales to stored window totals unless the label is known; tell whether they were added."""
-    combine = {"window_end": F.max, "total_cost": F.sum, "n_sales": F.sum}
-    return totals.merge(window_totals(sales, length), label, combine)
+    return totals.merge(window_totals(sales, length), label, {"total_cost": plus, "n_sales": plus})
 
 
 def repair_totals(

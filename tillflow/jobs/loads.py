@@ -5,18 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import DAY, HOUR
+from tillflow.functions.columns import plus
+from tillflow.functions.times import HOUR
 from tillflow.operators.records import once_per_record
 from tillflow.operators.windows import TOTALS_KEY, window_totals
 from tillflow.sinks.keyed_table import KeyedTable
 
-_COMBINE = {"total_cost": F.sum, "n_sales": F.sum, "n_loads": F.sum, "last_load": F.max}
+_COMBINE = {"total_cost": plus, "n_sales": plus, "n_loads": plus, "last_load": F.greatest}
 
 
 def received_on(sales: DataFrame, load_date: date) -> DataFrame:
-    """One date's load out of a longer history, by a filter that reaches the file scan."""
-    received = F.col("received_at")
-    return sales.where((received >= F.lit(load_date)) & (received < F.lit(load_date + DAY)))
+    """One date's load out of files that may hold other dates as well."""
+    return sales.where(F.to_date("received_at") == F.lit(load_date))
 
 
 def _load_totals(load: DataFrame, load_date: date | None) -> DataFrame:

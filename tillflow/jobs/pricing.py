@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import cents, from_cents
 from tillflow.functions.times import epoch_micros
 from tillflow.operators.lookup import lookup, lookup_band
-from tillflow.operators.records import having
+from tillflow.operators.records import having, once_per_record
 from tillflow.sinks.keyed_table import KeyedTable
 
 
@@ -31,8 +31,7 @@ def with_price_in_force(sales: DataFrame, prices: DataFrame, changes: DataFrame)
         .select("product_id", "unit_price", "above", F.lead("above").over(in_order).alias("up_to"))
         .where("above IS NULL OR up_to IS NULL OR above < up_to")
     )
-    moment = epoch_micros("transaction_ts")
-    return lookup_band(sales, periods, moment, ["product_id"], max_bands=history.count())
+    return lookup_band(sales, periods, epoch_micros("transaction_ts"), ["product_id"])
 
 
 def audit_costs(sales: DataFrame, prices: DataFrame, changes: DataFrame) -> DataFrame:
@@ -41,6 +40,7 @@ def audit_costs(sales: DataFrame, prices: DataFrame, changes: DataFrame) -> Data
     Copies of a record are removed from the findings, which are few, and not from all sales.
     """
     checkable = having(sales, "transaction_ts", "product_id", "amount")
+    priced = with_price_in_force(checkable, prices, changes)
     expected, recorded = cents(F.col("unit_price") * F.col("amount")), cents("total_cost")
     finding = (
         F.when(expected.isNull(), "no_price")
@@ -48,7 +48,8 @@ def audit_costs(sales: DataFrame, prices: DataFrame, changes: DataFrame) -> Data
         .when(recorded > expected, "over")
         .when(recorded < expected, "under")
     )
-    audited = with_price_in_force(checkable, prices, changes).select(
+    disagreeing = priced.where(~(recorded == expected).eqNullSafe(True))
+    return once_per_record(disagreeing, "product_id", "unit_price", "amount", "total_cost").select(
         "record_id",
         "product_id",
         "unit_price",
@@ -56,7 +57,6 @@ def audit_costs(sales: DataFrame, prices: DataFrame, changes: DataFrame) -> Data
         from_cents(recorded).alias("recorded_cost"),
         finding.alias("finding"),
     )
-    return having(audited, "finding").distinct()
 
 
 def store_price_list(prices: DataFrame, path: str) -> KeyedTable:

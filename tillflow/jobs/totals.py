@@ -6,11 +6,11 @@ from zoneinfo import available_timezones
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import cents
 from tillflow.functions.times import DAY, HOUR, MINUTE, floor_time, time_literal
 from tillflow.operators.lookup import lookup
 from tillflow.operators.records import having
 from tillflow.operators.windows import (
+    costed_count,
     event_window,
     flatten_window,
     sales_measures,
@@ -41,14 +41,10 @@ def backfill_totals(
     return replace_partitions(totals, destination, "window_date")
 
 
-def _costed_count() -> Column:
-    return F.count(cents("total_cost")).alias("n_costed")
-
-
 def control_totals(sales: DataFrame) -> DataFrame:
     """Totals per shop over every record, with how many have a cost and how many lack a time."""
     untimed = F.count_if(F.col("transaction_ts").isNull()).alias("n_untimed")
-    return sales.groupBy("shop_id").agg(*sales_measures(), _costed_count(), untimed)
+    return sales.groupBy("shop_id").agg(*sales_measures(), costed_count(), untimed)
 
 
 def moving_totals(sales: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
@@ -73,7 +69,7 @@ def store_rollup(sales: DataFrame, destination: str) -> DataFrame:
         for name, length in GRAINS.items()
     ]
     rollup = (
-        window_totals(sales, extra=[_costed_count()])
+        window_totals(sales, extra=[costed_count()])
         .select(F.inline(F.array(*grains)), "shop_id", "total_cost", "n_sales", "n_costed")
         .groupingSets(
             [["grain", "window_start", "shop_id"], ["grain", "window_start"]],

@@ -1,4 +1,4 @@
-"""How sales move over time: series, rankings, peaks and comparisons.
+"""How sales move over time: series, rankings and comparisons.
 
 Window functions here run over totals, whose number follows the calendar and not the sales.
 """
@@ -8,18 +8,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import cents, from_cents
-from tillflow.functions.times import (
-    DAY,
-    HOUR,
-    MICROSECOND,
-    MINUTE,
-    epoch_micros,
-    from_epoch_micros,
-)
+from tillflow.functions.times import DAY, HOUR, MINUTE
 from tillflow.operators.calendar import arrival_dates, daily_profiles, hour_start
 from tillflow.operators.records import having
 from tillflow.operators.windows import window_totals
+from tillflow.scratch import materialize
 
 
 def dense_series(sales: DataFrame, step: timedelta = 15 * MINUTE) -> DataFrame:
@@ -66,58 +59,6 @@ def rank_shops(sales: DataFrame, places: int = 5, length: timedelta = HOUR) -> D
     )
 
 
-def daily_peaks(sales: DataFrame, span: timedelta = 5 * MINUTE) -> DataFrame:
-    """Per shop and date, the fullest ``span`` that starts at a sale; the earliest if tied.
-
-    Time is cut into blocks as long as the span. A span that starts at some offset in a block holds
-    the whole block, less its sales before that offset, plus the next block's sales before that
-    offset. One running sum per shop and block gives that for every start, so no task sees more than
-    two blocks of a shop and no sale is compared with another.
-    """
-    width = span // MICROSECOND
-    amount = cents("total_cost")
-    instants = (
-        having(sales, "transaction_ts", "shop_id")
-        .groupBy("shop_id", epoch_micros("transaction_ts").alias("micros"))
-        .agg(
-            F.count("*").alias("n_sales"),
-            F.count(amount).alias("n_costed"),
-            F.zeroifnull(F.sum(amount.cast("decimal(18,0)"))).alias("cents"),
-        )
-        .withColumn("offset", F.pmod("micros", F.lit(width)))
-    )
-    measures = ["n_sales", "n_costed", "cents"]
-
-    own = F.col("own")
-    block = Window.partitionBy("shop_id", "block").orderBy("offset", F.desc("own"))
-    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = block.rowsBetween(Window.unboundedPreceding, -1)
-
-    def over_span(value: Column) -> Column:
-        change = F.sum(F.when(own, -value).otherwise(value)).over(before)
-        return F.sum(F.when(own, value)).over(whole) + F.zeroifnull(change)
-
-    spans = (
-        instants.withColumn("own", F.explode(F.lit([True, False])))
-        .withColumn("block", F.col("micros") - F.col("offset") - F.when(own, 0).otherwise(width))
-        .withColumns({name: over_span(F.col(name)) for name in measures})
-        .where(own)
-        .withColumn("peak_start", from_epoch_micros(F.col("micros")))
-    )
-    fullest = F.max_by(F.struct("peak_start", *measures), F.struct("n_sales", -F.col("micros")))
-    return (
-        spans.groupBy("shop_id", F.to_date("peak_start").alias("event_date"))
-        .agg(fullest.alias("peak"))
-        .select(
-            "shop_id",
-            "event_date",
-            "peak.peak_start",
-            "peak.n_sales",
-            F.when(F.col("peak.n_costed") > 0, from_cents("peak.cents")).alias("total_cost"),
-        )
-    )
-
-
 def compare_with_earlier(
     sales: DataFrame, length: timedelta = HOUR, back: timedelta = DAY
 ) -> DataFrame:
@@ -127,14 +68,13 @@ def compare_with_earlier(
     """
     if back % length:
         raise ValueError(f"{back} is not a whole number of windows of {length}")
-    sales = having(sales, "transaction_ts", "shop_id")
-    last_sale = sales.agg(F.max("transaction_ts")).scalar()
+    totals = materialize(window_totals(having(sales, "shop_id"), length), "totals")
+    last_window = totals.agg(F.max("window_start")).scalar()
     prior = F.col("prior")
     start = F.when(prior, F.col("window_start") + back).otherwise(F.col("window_start"))
     change = (F.col("total_cost") - F.col("prior_cost")).cast("double")
     return (
-        window_totals(sales, length)
-        .withColumn("prior", F.explode(F.lit([False, True])))
+        totals.withColumn("prior", F.explode(F.lit([False, True])))
         .groupBy("shop_id", start.alias("window_start"))
         .agg(
             F.zeroifnull(F.sum(F.when(~prior, F.col("n_sales")))).alias("n_sales"),
@@ -142,7 +82,7 @@ def compare_with_earlier(
             F.zeroifnull(F.sum(F.when(~prior, F.col("total_cost")))).alias("total_cost"),
             F.zeroifnull(F.sum(F.when(prior, F.col("total_cost")))).alias("prior_cost"),
         )
-        .where(F.col("window_start") <= last_sale)
+        .where(F.col("window_start") <= last_window)
         .withColumn("cost_change", F.when(F.col("prior_cost") > 0, change / F.col("prior_cost")))
     )
 

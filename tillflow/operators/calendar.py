@@ -21,7 +21,7 @@ def arrival_dates(sales: DataFrame) -> list[date]:
 
 
 def last_arrival_date(sales: DataFrame) -> Column:
-    """The calendar's last date as a literal, so that filters on it reach the file scan."""
+    """The calendar's last date as a literal, so that it is found once however often it is used."""
     return F.lit(sales.agg(F.to_date(F.max("received_at"))).first()[0]).cast("date")
 
 

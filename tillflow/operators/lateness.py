@@ -7,41 +7,53 @@ dropped if its window ends at or before the high water less the lateness limit;
 older than that as long as its window is open.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import MINUTE, floor_time
+from tillflow.functions.times import MINUTE, floor_time, interval_text
 from tillflow.operators.lookup import lookup
 from tillflow.operators.preceding import with_preceding
 from tillflow.operators.windows import LATENESS
 from tillflow.scratch import materialize
 
 
-def with_high_water(sales: DataFrame, arrival: str, batch_length: timedelta) -> DataFrame:
-    """Add ``batch_start`` and ``high_water``; a batch is a slot of arrival time that holds a row.
+def in_batches(sales: DataFrame, arrival: str, batch_length: timedelta) -> DataFrame:
+    """Add ``batch_start``: a batch is a slot of an arrival time that is never null."""
+    return sales.withColumn("batch_start", F.window(arrival, interval_text(batch_length))["start"])
 
-    The running maximum is taken over one row per batch, a day of batches at a time.
+
+def greatest_before(batched: DataFrame, distance: int, values: Mapping[str, Column]) -> DataFrame:
+    """One row per batch that holds a record, with the greatest values ``distance`` or more before it.
+
+    The running maximum is taken over those rows and not over the records, a day of them at a time.
     """
-    batched = sales.withColumn("batch_start", floor_time(arrival, batch_length))
-    batches = batched.groupBy("batch_start").agg(F.max("transaction_ts").alias("high_water"))
-    marks = _one_batch_behind(_one_batch_behind(batches))
-    return lookup(batched, materialize(marks, "high-water"), ["batch_start"])
+    batches = batched.groupBy("batch_start").agg(*(F.max(values[name]).alias(name) for name in values))
+    greatest = {name: (F.max, F.col(name)) for name in values}
+    for _ in range(distance):
+        batches = with_preceding(batches, [], ["batch_start"], F.to_date("batch_start"), greatest)
+    return materialize(batches, "batches")
+
 
+def high_water_marks(batched: DataFrame) -> DataFrame:
+    return greatest_before(batched, 2, {"high_water": F.col("transaction_ts")})
 
-def _one_batch_behind(batches: DataFrame) -> DataFrame:
-    greatest = {"high_water": (F.max, F.col("high_water"))}
-    return with_preceding(batches, [], ["batch_start"], F.to_date("batch_start"), greatest)
 
+def late_limits(high_water: Column, length: timedelta, lateness: timedelta) -> dict[str, Column]:
+    """A batch's ``late_limit``, and as ``open_from`` the start of its oldest open window."""
+    limit = high_water - lateness
+    return {"late_limit": limit, "open_from": floor_time(limit, length)}
 
-def lateness_status(length: timedelta = MINUTE) -> Column:
-    """How a row fares against its ``late_limit``: no_time, dropped, late_kept or on_time."""
-    time, limit = F.col("transaction_ts"), F.col("late_limit")
+
+def lateness_status() -> Column:
+    """How a row fares against its batch's ``late_limits``: no_time, dropped, late_kept or on_time."""
+    time = F.col("transaction_ts")
     return (
         F.when(time.isNull(), "no_time")
-        .when(floor_time(time, length) + length <= limit, "dropped")
-        .when(time < limit, "late_kept")
+        .when(time < F.col("open_from"), "dropped")
+        .when(time < F.col("late_limit"), "late_kept")
         .otherwise("on_time")
     )
 
@@ -54,9 +66,7 @@ def classify_lateness(
     lateness: timedelta = LATENESS,
 ) -> DataFrame:
     """Add ``batch_start``, ``late_limit`` and ``status`` to every row."""
-    return (
-        with_high_water(sales, arrival, batch_length)
-        .withColumn("late_limit", F.col("high_water") - lateness)
-        .withColumn("status", lateness_status(length))
-        .drop("high_water")
-    )
+    batched = in_batches(sales, arrival, batch_length)
+    limits = high_water_marks(batched).withColumns(late_limits(F.col("high_water"), length, lateness))
+    judged = lookup(batched, limits.drop("high_water"), ["batch_start"])
+    return judged.withColumn("status", lateness_status()).drop("open_from")

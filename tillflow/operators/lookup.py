@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.scratch import materialize
+
 # Lookup tables have a few narrow columns, so this many rows take about 200 MB of memory at most.
 BROADCAST_ROWS = 2_000_000
 
 # A larger table is copied as often as these two limits allow.
-_MAX_SALTS = 256
+_MAX_SALTS = 32
 _MAX_SALTED_ROWS = 1_000_000_000
 
+_GRID = ("_low", "_high", "_n_cells")
+
 
 def lookup(
     rows: DataFrame,
@@ -45,43 +49,39 @@ def lookup(
     return joined.drop("_salt", *renamed.values())
 
 
-def lookup_band(
-    rows: DataFrame, bands: DataFrame, point: Column, keys: Sequence[str], max_bands: int
-) -> DataFrame:
+def _cell(value: Column) -> Column:
+    return F.zeroifnull(F.width_bucket(value.cast("double"), *_GRID))
+
+
+def _cells(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each band with its key's grid, once for every ``_cell`` of that grid that it reaches into."""
+    edge = F.col("up_to").cast("double")
+    finite_edge = F.when(F.abs(edge) < float("inf"), edge)
+    extent = (F.min(finite_edge), F.max(finite_edge), F.count("*"))
+    grid = {name: value.over(Window.partitionBy(*keys)) for name, value in zip(_GRID, extent)}
+    first = _cell(F.coalesce("above", F.lit(float("-inf"))))
+    last = _cell(F.coalesce("up_to", F.lit(float("inf"))))
+    return bands.withColumns(grid).withColumn("_cell", F.explode(F.sequence(first, last)))
+
+
+def lookup_band(rows: DataFrame, bands: DataFrame, point: Column, keys: Sequence[str]) -> DataFrame:
     """Add the columns of the band that holds ``point``; null where there is none.
 
     A band is the numeric range ``above < point <= up_to``, open on a side that is null. Bands with
     equal keys must not overlap. A join on the keys alone would test each row against all bands of
     its key. Instead the range of each key is cut into as many equal cells as it has bands, and the
-    cell joins the keys: a row meets about two bands, and the table grows to ``3 * max_bands`` rows
-    at most.
+    cell joins the keys: a row meets about two bands, and the table grows threefold at most. The cells
+    are worked out once, so a stream does not repeat that in every batch.
     """
-    edge = F.col("up_to").cast("double")
-    finite_edge = F.when(F.abs(edge) < float("inf"), edge)
-    extent = {"low": F.min(finite_edge), "high": F.max(finite_edge), "cells": F.count("*")}
-
-    def cell(value: Column) -> Column:
-        number = F.width_bucket(value.cast("double"), "_grid.low", "_grid.high", "_grid.cells")
-        return F.coalesce(number, F.lit(0))
-
-    per_key = Window.partitionBy(*keys)
-    first = cell(F.coalesce("above", F.lit(float("-inf"))))
-    last = cell(F.coalesce("up_to", F.lit(float("inf"))))
-    cells = (
-        bands.withColumn("_grid", F.struct(*(v.over(per_key).alias(k) for k, v in extent.items())))
-        .withColumn("_cell", F.explode(F.sequence(first, last)))
-        .drop("_grid")
-    )
-
-    grid = F.struct(*(value.alias(name) for name, value in extent.items())).alias("_grid")
-    grids = bands.groupBy(*keys).agg(grid)
+    cells = materialize(_cells(bands, keys), "bands")
+    size, *any_grid = cells.agg(F.count("*"), *map(F.first, _GRID)).first()
     if keys:
-        gridded = lookup(rows, grids, keys, max_rows=max_bands)
+        gridded = lookup(rows, cells.select(*keys, *_GRID).distinct(), keys, max_rows=size)
     else:
-        gridded = rows.withColumn("_grid", grids.scalar())
+        gridded = rows.withColumns(dict(zip(_GRID, map(F.lit, any_grid))))
     placed = gridded.withColumn("_point", point).withColumn(
-        "_cell", F.when(F.col("_point").isNotNull() & ~F.isnan("_point"), cell(F.col("_point")))
+        "_cell", F.when(F.col("_point").isNotNull() & ~F.isnan("_point"), _cell(F.col("_point")))
     )
     inside = F.expr("(above IS NULL OR above < _point) AND (up_to IS NULL OR _point <= up_to)")
-    found = lookup(placed, cells, [*keys, "_cell"], condition=inside, max_rows=3 * max_bands)
-    return found.drop("_grid", "_point", "_cell", "above", "up_to")
+    found = lookup(placed, cells.drop(*_GRID), [*keys, "_cell"], condition=inside, max_rows=size)
+    return found.drop(*_GRID, "_point", "_cell", "above", "up_to")

@@ -1,22 +1,29 @@
-"""Task counts for inputs that are small beside the cluster."""
+"""Plans for inputs that are small beside the cluster. A large input is never counted or moved."""
 
 from pyspark.sql import DataFrame
 
-# Parsing and keeping state cost several times as much as reading, so a file split can feed this
-# many tasks.
-_TASKS_PER_SPLIT = 4
+# Parsing costs several times as much as reading, so one file split can keep this many tasks busy.
+_PARSERS_PER_SPLIT = 8
 
 
-def useful_tasks(scan: DataFrame, at_most: int) -> int:
-    """How many tasks a stored input can keep busy, up to a limit. This runs no job."""
-    return max(1, min(at_most, _TASKS_PER_SPLIT * scan.rdd.getNumPartitions()))
+def _splits(scan: DataFrame) -> int:
+    """The number of tasks that read a stored input. Finding it runs no job."""
+    return scan.rdd.getNumPartitions()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a stored input that has too few splits for the cores, ahead of costly parsing.
+def rows_if_small(scan: DataFrame) -> int | None:
+    """The number of rows of a stored input; None if it has more splits than there are cores."""
+    small = _splits(scan) <= scan.sparkSession.sparkContext.defaultParallelism
+    return scan.count() if small else None
 
-    A large input has enough of them and is returned as it is, without a shuffle.
+
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal out a stored input that would leave most cores idle, ahead of costly parsing.
+
+    For a stream, ``scan`` is a batch read of the same files.
     """
-    tasks = _TASKS_PER_SPLIT * scan.rdd.getNumPartitions()
-    fits = 0 < tasks <= scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(tasks) if fits else scan
+    splits = _splits(rows if scan is None else scan)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 0 < 2 * splits <= cores:
+        return rows.repartition(min(cores, _PARSERS_PER_SPLIT * splits))
+    return rows

@@ -1,14 +1,13 @@
 """Event-time windows over sales. The same functions serve tables and streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-from tillflow.functions.money import money_sum
-from tillflow.functions.times import MINUTE, from_instant, interval_text, to_instant
+from tillflow.functions.money import cents, money_sum
+from tillflow.functions.times import MINUTE, interval_text
 
 LATENESS = 5 * MINUTE
 TOTALS_KEY = ("window_start", "shop_id")
@@ -19,8 +18,13 @@ def sales_measures() -> list[Column]:
     return [money_sum("total_cost").alias("total_cost"), F.count("*").alias("n_sales")]
 
 
+def costed_count() -> Column:
+    """Aggregate over sales: the number of those that add to the revenue."""
+    return F.count(cents("total_cost")).alias("n_costed")
+
+
 def summed_measures() -> list[Column]:
-    """The same two measures, aggregated from finer totals."""
+    """Revenue and number of sales, aggregated from finer totals."""
     return [F.sum("total_cost").alias("total_cost"), F.sum("n_sales").alias("n_sales")]
 
 
@@ -29,25 +33,12 @@ def event_window(length: timedelta, slide: timedelta | None = None) -> Column:
     return F.window("transaction_ts", interval_text(length), interval_text(slide or length))
 
 
-def flatten_window(rows: DataFrame) -> DataFrame:
+def flatten_window(rows: DataFrame, bound: Callable[[str], Column] = F.col) -> DataFrame:
     """Replace the ``window`` struct by leading ``window_start`` and ``window_end`` columns."""
-    bounds = [F.col("window.start"), F.col("window.end")]
-    if rows.schema["window"].dataType["start"].dataType == TimestampType():
-        bounds = [from_instant(bound) for bound in bounds]
-    start, end = bounds
+    start, end = bound("window.start"), bound("window.end")
     return rows.select(start.alias("window_start"), end.alias("window_end"), "*").drop("window")
 
 
-def with_watermark(
-    rows: DataFrame, lateness: timedelta = LATENESS, time: str = "transaction_ts"
-) -> DataFrame:
-    """Let a stream forget what lies more than ``lateness`` behind the greatest time it has seen.
-
-    Spark's watermark starts at 1970-01-01, so earlier times are too late from the first batch on.
-    """
-    return rows.withColumn(time, to_instant(time)).withWatermark(time, interval_text(lateness))
-
-
 def assign_windows(
     sales: DataFrame, length: timedelta = MINUTE, slide: timedelta | None = None
 ) -> DataFrame:

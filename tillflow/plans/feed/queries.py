@@ -47,10 +47,15 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stream(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFrame:
+    return spread(table.stream(spark, data_dir), table.read(spark, data_dir))
+
+
 def _published_drafts(spark: SparkSession, data_dir: str) -> FolderTopic:
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    drafts, config = tables.RECORD_DRAFTS.stream(spark, data_dir), feed.FeedTables.read(spark, data_dir)
-    with new_run(spark, data_dir, tables.RECORD_DRAFTS) as run:
+    drafts = _stream(spark, data_dir, tables.RECORD_DRAFTS)
+    config = feed.FeedTables.read(spark, data_dir)
+    with new_run(spark, data_dir) as run:
         publish_drafts(run, drafts, config, topic, output_path(spark, "quarantine"))
     return topic
 
@@ -73,8 +78,8 @@ def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole sender, from its ticks to published messages; the messages as read back."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    ticks, config = tables.FEED_TICKS.stream(spark, data_dir), feed.FeedTables.read(spark, data_dir)
-    with new_run(spark, data_dir, tables.FEED_TICKS) as run:
+    ticks, config = _stream(spark, data_dir, tables.FEED_TICKS), feed.FeedTables.read(spark, data_dir)
+    with new_run(spark, data_dir) as run:
         publish_on_ticks(run, ticks, config, topic, output_path(spark, "quarantine"))
     return _read_back(spark, topic)
 

@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators.sizing import spread, useful_tasks
+from tillflow.operators.sizing import rows_if_small, spread
 from tillflow.scratch import scratch_folder
 from tillflow.sources.tables import SHOP_MESSAGES, Table
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming.run import StreamRun
 
+# The input rows that are worth a stateful task, and the most whose state a task keeps on its heap:
+# about 250 MB if every one of them is remembered.
+_ROWS_PER_TASK = 100_000
+_HEAP_ROWS_PER_TASK = 500_000
+
 
 def sales_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(SHOP_MESSAGES.path(data_dir))
@@ -18,6 +23,12 @@ def sales_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(sales_topic(data_dir).read(spark).select(*SHOP_MESSAGES.columns))
 
 
+def sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same envelopes as a stream that follows the table's own files."""
+    topic = sales_topic(data_dir)
+    return spread(topic.follow(spark), topic.read(spark))
+
+
 def output_path(spark: SparkSession, purpose: str) -> str:
     """A scratch path at which nothing exists yet."""
     return f"{scratch_folder(spark, purpose)}/output"
@@ -26,7 +37,13 @@ def output_path(spark: SparkSession, purpose: str) -> str:
 def new_run(
     spark: SparkSession, data_dir: str, *inputs: Table, until_stopped: bool = False
 ) -> StreamRun:
-    """A run without saved progress, with no more state partitions than its inputs can keep busy."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(useful_tasks(table.read(spark, data_dir), configured) for table in inputs)
-    return StreamRun(scratch_folder(spark, "progress"), until_stopped, partitions)
+    """A run without saved progress, whose state is built from the rows of the given tables.
+
+    A replay ends, so its input bounds its state. A small one gets no more tasks than it can keep busy.
+    """
+    checkpoint = scratch_folder(spark, "progress")
+    sizes = [rows_if_small(table.read(spark, data_dir)) for table in inputs]
+    if None in sizes:
+        return StreamRun(checkpoint, until_stopped)
+    tasks = min(spark.sparkContext.defaultParallelism, 1 + sum(sizes) // _ROWS_PER_TASK)
+    return StreamRun(checkpoint, until_stopped, tasks, sum(sizes) <= tasks * _HEAP_ROWS_PER_TASK)

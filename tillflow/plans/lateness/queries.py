@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import money_as_double
 from tillflow.functions.times import DAY, SECOND
 from tillflow.functions.wire import decode_sales
-from tillflow.jobs import lateness
+from tillflow.jobs import lateness, watermarks
 from tillflow.operators.lateness import classify_lateness
 from tillflow.plans.inputs import output_path, sales_messages
 from tillflow.scratch import materialize
@@ -28,7 +28,17 @@ def late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate lateness limits, compared by the sales and revenue that each would lose."""
-    return money_as_double(lateness.sweep_limits(TILL_RECORDS.read(spark, data_dir), _LIVE_BATCH))
+    return money_as_double(watermarks.sweep_limits(TILL_RECORDS.read(spark, data_dir), _LIVE_BATCH))
+
+
+def watermark_state_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate lateness limits, compared by the most minute totals that each would keep open."""
+    return watermarks.sweep_state_sizes(TILL_RECORDS.read(spark, data_dir), _LIVE_BATCH)
+
+
+def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shops whose clocks ran ahead, each with the chain's sales that it made look too late."""
+    return money_as_double(watermarks.blame_fast_clocks(TILL_RECORDS.read(spark, data_dir), _LIVE_BATCH))
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import money_as_double
 from tillflow.functions.times import HOUR, MINUTE
-from tillflow.jobs import loads, sketches, totals, trends
+from tillflow.jobs import loads, peaks, sketches, totals, trends
 from tillflow.operators.windows import assign_windows, window_totals
 from tillflow.plans.inputs import output_path
 from tillflow.sources.replay import DatedFiles
@@ -66,9 +66,9 @@ def merge_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sales = TILL_RECORDS.read(spark, data_dir).drop("product_id", "amount")
     table = loads.open_hourly_totals(sales, output_path(spark, "hourly-totals"))
-    landed = DatedFiles(sales, "received_at")
-    for day in landed.dates + landed.dates[-1:]:
-        loads.apply_load(table, landed.read(day), day)
+    with DatedFiles(sales, "received_at") as landed:
+        for day in landed.dates + landed.dates[-1:]:
+            loads.apply_load(table, landed.read(day), day)
     return money_as_double(table.read())
 
 
@@ -84,7 +84,7 @@ def top_shops_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_five_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's true daily peak, which windows that are fixed to the clock can cut in two."""
-    return money_as_double(trends.daily_peaks(TILL_RECORDS.read(spark, data_dir)))
+    return money_as_double(peaks.daily_peaks(TILL_RECORDS.read(spark, data_dir)))
 
 
 def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ batch per arrival date. Jobs that follow the order of arrival but give the same
 catch up in longer steps. The others follow the table's own files.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +16,10 @@ from tillflow.functions.money import money_as_double
 from tillflow.functions.times import MINUTE, time_literal
 from tillflow.functions.wire import decode_sales
 from tillflow.operators.sizing import spread
-from tillflow.plans.inputs import new_run, output_path, sales_messages, sales_topic
+from tillflow.operators.windows import TOTALS_KEY
+from tillflow.plans.inputs import new_run, output_path, sales_messages, sales_stream, sales_topic
 from tillflow.scratch import scratch_folder
-from tillflow.sources.replay import replay, replay_together
+from tillflow.sources.replay import replay
 from tillflow.sources.tables import PRODUCT_PRICES, SENDER_LOG, SHOP_MESSAGES, TILL_RECORDS
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming import totals
@@ -26,6 +29,7 @@ from tillflow.streaming.dedup import keep_distinct_totals
 from tillflow.streaming.deliveries import match_deliveries
 from tillflow.streaming.ingest import land_messages, tally_landed
 from tillflow.streaming.ledger import keep_ledger
+from tillflow.streaming.run import StreamRun
 from tillflow.streaming.sessions import keep_sessions
 from tillflow.streaming.silence import watch_silence
 
@@ -34,13 +38,28 @@ STOPPED_AT = datetime(2024, 10, 25)
 CATCH_UP_DAYS = 3
 
 
-def _daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_sales(replay(sales_messages(spark, data_dir), "msg_ts"))
+def _topic_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    return sales_topic(data_dir).read(spark).select(*SHOP_MESSAGES.columns), "msg_ts"
 
 
-def _arriving_tills(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    records = TILL_RECORDS.read(spark, data_dir).select("received_at", "shop_id", *columns)
-    return replay(records, "received_at", CATCH_UP_DAYS)
+def _till_history(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, str]:
+    return TILL_RECORDS.read(spark, data_dir).select("received_at", "shop_id", *columns), "received_at"
+
+
+@contextmanager
+def _daily_sales(spark: SparkSession, data_dir: str) -> Iterator[tuple[StreamRun, DataFrame]]:
+    with replay(_topic_history(spark, data_dir)) as (messages,):
+        with new_run(spark, data_dir, SHOP_MESSAGES) as run:
+            yield run, decode_sales(messages)
+
+
+@contextmanager
+def _arriving_tills(
+    spark: SparkSession, data_dir: str, *columns: str
+) -> Iterator[tuple[StreamRun, DataFrame]]:
+    with replay(_till_history(spark, data_dir, *columns), days_per_batch=CATCH_UP_DAYS) as (records,):
+        with new_run(spark, data_dir, TILL_RECORDS) as run:
+            yield run, records
 
 
 def stream_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +72,15 @@ def stream_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute totals kept current by upserts, without the records beyond the five-minute limit."""
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
-        table = totals.keep_totals(run, _daily_sales(spark, data_dir), output_path(spark, "totals"))
+    with _daily_sales(spark, data_dir) as (run, sales):
+        table = totals.keep_totals(run, sales, output_path(spark, "totals"), "update")
     return money_as_double(table.read())
 
 
 def stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the updating job emits batch by batch, showing how late records revise its totals."""
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
-        log = totals.log_updates(run, _daily_sales(spark, data_dir), output_path(spark, "updates"))
+    with _daily_sales(spark, data_dir) as (run, sales):
+        log = totals.log_updates(run, sales, output_path(spark, "updates"))
     return money_as_double(totals.number_revisions(log.read())).select(
         "batch_date", "window_start", "shop_id", "revision", "total_cost", "n_sales"
     )
@@ -69,8 +88,7 @@ def stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute total written exactly once, when the five-minute limit makes it final."""
-    sales = _daily_sales(spark, data_dir)
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
+    with _daily_sales(spark, data_dir) as (run, sales):
         folder = totals.keep_totals(run, sales, output_path(spark, "totals"), "append")
     return money_as_double(folder.read().drop("window_date"))
 
@@ -90,7 +108,7 @@ def stream_restart(spark: SparkSession, data_dir: str, stopped_at: datetime = ST
 
     before = table_after(messages.where(early)).alias("before")
     after = table_after(messages.where(~early)).alias("after")
-    same = [F.col(f"after.{key}").eqNullSafe(F.col(f"before.{key}")) for key in totals.TOTALS_KEY]
+    same = [F.col(f"after.{key}").eqNullSafe(F.col(f"before.{key}")) for key in TOTALS_KEY]
     at_stop = F.zeroifnull("before.n_sales").alias("n_before_stop")
     return money_as_double(after.join(before, same, "left").select("after.*", at_stop))
 
@@ -99,62 +117,60 @@ def stream_from_latest(
     spark: SparkSession, data_dir: str, subscribed_at: datetime = SUBSCRIBED_AT
 ) -> DataFrame:
     """Minute totals of a new consumer that starts at what was then the end of the topic."""
+    topic, destination = sales_topic(data_dir), output_path(spark, "totals")
     with new_run(spark, data_dir, SHOP_MESSAGES) as run:
-        messages = sales_topic(data_dir).subscribe(spark, run.checkpoint, at=subscribed_at)
-        table = totals.keep_lossless_totals(run, decode_sales(messages), output_path(spark, "totals"))
+        messages = spread(topic.subscribe(spark, run.checkpoint, at=subscribed_at), topic.read(spark))
+        table = totals.keep_lossless_totals(run, decode_sales(messages), destination)
     return money_as_double(table.read())
 
 
 def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as a typed sales table and a quarantine, and tally what was written."""
-    messages = sales_topic(data_dir).follow(spark)
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
-        landing = land_messages(run, messages, output_path(spark, "landing"))
+    with new_run(spark, data_dir) as run:
+        landing = land_messages(run, sales_stream(spark, data_dir), output_path(spark, "landing"))
     return money_as_double(tally_landed(landing.read()))
 
 
 def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch of the updating job, the messages that it counted, rejected and dropped."""
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
-        ledger = keep_ledger(run, _daily_sales(spark, data_dir), output_path(spark, "ledger"))
+    with _daily_sales(spark, data_dir) as (run, sales):
+        ledger = keep_ledger(run, sales, output_path(spark, "ledger"))
     return money_as_double(ledger.batches.read().drop("batch_id", "greatest_before", "greatest_after"))
 
 
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute totals in which a till whose clock runs ahead cannot make other sales look late."""
     destination, quarantine = output_path(spark, "totals"), output_path(spark, "quarantine")
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
-        table = totals.keep_guarded_totals(run, _daily_sales(spark, data_dir), destination, quarantine)
+    with _daily_sales(spark, data_dir) as (run, sales):
+        table = totals.keep_guarded_totals(run, sales, destination, quarantine)
     return money_as_double(table.read())
 
 
 def stream_dedup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute totals in which a message that was sent again counts only once."""
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
-        table = keep_distinct_totals(run, _daily_sales(spark, data_dir), output_path(spark, "totals"))
+    with _daily_sales(spark, data_dir) as (run, sales):
+        table = keep_distinct_totals(run, sales, output_path(spark, "totals"))
     return money_as_double(table.read())
 
 
 def stream_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute moving totals per shop, where a late record may reach only some of its windows."""
-    sales, moving = _daily_sales(spark, data_dir), totals.Windowing(5 * MINUTE, slide=MINUTE)
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
+    moving = totals.Windowing(5 * MINUTE, slide=MINUTE)
+    with _daily_sales(spark, data_dir) as (run, sales):
         table = totals.keep_totals(run, sales, output_path(spark, "totals"), "update", moving)
     return money_as_double(table.read())
 
 
 def stream_minutes_to_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final hourly figures with their peak minute, rolled up from minute totals in one job."""
-    sales = _daily_sales(spark, data_dir)
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
+    with _daily_sales(spark, data_dir) as (run, sales):
         folder = totals.append_hourly_figures(run, sales, output_path(spark, "hours"))
     return money_as_double(folder.read().drop("window_date"))
 
 
 def stream_priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly recorded revenue and list revenue per product, priced while the stream runs."""
-    sales = decode_sales(sales_topic(data_dir).follow(spark))
-    prices = PRODUCT_PRICES.read(spark, data_dir)
+    sales, prices = decode_sales(sales_stream(spark, data_dir)), PRODUCT_PRICES.read(spark, data_dir)
     with new_run(spark, data_dir, SHOP_MESSAGES) as run:
         table = totals.keep_product_totals(run, sales, prices, output_path(spark, "totals"))
     return money_as_double(table.read())
@@ -162,31 +178,26 @@ def stream_priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_two_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint minute totals of the topic and the tills, with the slower deciding what is late."""
-    records = TILL_RECORDS.read(spark, data_dir).drop("record_id", "product_id", "amount")
-    messages, tills = replay_together(
-        (sales_messages(spark, data_dir), "msg_ts"), (records, "received_at")
-    )
+    records = _till_history(spark, data_dir, "transaction_ts", "total_cost")
     destination = output_path(spark, "totals")
-    with new_run(spark, data_dir, TILL_RECORDS, SHOP_MESSAGES) as run:
-        table = totals.keep_combined_totals(run, decode_sales(messages), tills, destination)
+    with replay(_topic_history(spark, data_dir), records) as (messages, tills):
+        with new_run(spark, data_dir, TILL_RECORDS, SHOP_MESSAGES) as run:
+            table = totals.keep_combined_totals(run, decode_sales(messages), tills, destination)
     return money_as_double(table.read())
 
 
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged sale paired with its message as both streams arrive, with the transit time."""
-    log, messages = replay_together(
-        (spread(SENDER_LOG.read(spark, data_dir)), "logged_at"),
-        (sales_messages(spark, data_dir), "msg_ts"),
-        days_per_batch=CATCH_UP_DAYS,
-    )
-    with new_run(spark, data_dir, SENDER_LOG, SHOP_MESSAGES) as run:
-        folder = match_deliveries(run, log, messages, output_path(spark, "deliveries"))
+    lines = SENDER_LOG.read(spark, data_dir), "logged_at"
+    with replay(lines, _topic_history(spark, data_dir), days_per_batch=CATCH_UP_DAYS) as (log, messages):
+        with new_run(spark, data_dir, SENDER_LOG, SHOP_MESSAGES) as run:
+            folder = match_deliveries(run, log, messages, output_path(spark, "deliveries"))
     return folder.read()
 
 
 def approx_watermark_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a lateness limit must be to cover 90 to 99.9 percent of each day's sales."""
-    sales = decode_sales(sales_topic(data_dir).follow(spark))
+    sales = decode_sales(sales_stream(spark, data_dir))
     with new_run(spark, data_dir, SHOP_MESSAGES) as run:
         table = advise_lateness(run, sales, output_path(spark, "advice"))
     return table.read()
@@ -194,22 +205,20 @@ def approx_watermark_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's unbroken spells of trading, merged where a late sale bridges them."""
-    sales = _arriving_tills(spark, data_dir, "transaction_ts", "total_cost")
-    with new_run(spark, data_dir, TILL_RECORDS) as run:
+    with _arriving_tills(spark, data_dir, "transaction_ts", "total_cost") as (run, sales):
         table = keep_sessions(run, sales, output_path(spark, "sessions"))
     return money_as_double(table.read())
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time a shop stopped sending for over 30 minutes, closed on its return."""
-    with new_run(spark, data_dir, TILL_RECORDS) as run:
-        table = watch_silence(run, _arriving_tills(spark, data_dir), output_path(spark, "alerts"))
+    with _arriving_tills(spark, data_dir) as (run, records):
+        table = watch_silence(run, records, output_path(spark, "alerts"))
     return table.read()
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each shop's three best products of the day by revenue."""
-    sales = _arriving_tills(spark, data_dir, "transaction_ts", "product_id", "total_cost")
-    with new_run(spark, data_dir, TILL_RECORDS) as run:
+    with _arriving_tills(spark, data_dir, "transaction_ts", "product_id", "total_cost") as (run, sales):
         table = keep_product_board(run, sales, output_path(spark, "board"))
     return money_as_double(table.read())

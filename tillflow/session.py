@@ -1,10 +1,13 @@
 """Spark sessions and their settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# For work that costs far more per byte than opening a file: split even small inputs among the cores.
+FINE_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def get_session(name: str = "tillflow") -> SparkSession:
     """The session of this process; master, sizes and the shared folder come from ``spark-submit``."""
@@ -25,3 +28,8 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``configured``, but a value that the session already has wins."""
+    return configured(spark, {key: spark.conf.get(key, None) or settings[key] for key in settings})

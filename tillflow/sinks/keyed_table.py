@@ -10,13 +10,11 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
 from tillflow.files import Location
 from tillflow.sinks.folders import checked_label, write_once
@@ -26,11 +24,14 @@ from tillflow.sinks.folders import checked_label, write_once
 COMPACT_EVERY = 16
 
 # Beyond this many dates a filter costs more than it saves, and the whole table is scanned.
-_MAX_NAMED_DATES = 64
+_MAX_NAMED_DAYS = 64
 
 _DEFINITION = "_table.json"
 _WRITE_NAME = re.compile(r"writes=(\d+)-(\d+)-(.+)")
 
+# From a column's stored value, which is null for a new key, and its new value to the one to keep.
+Combine = Callable[[Column, Column], Column]
+
 
 class _Write(NamedTuple):
     """A sub-folder that holds the outcome of the writes numbered ``first`` to ``last``."""
@@ -53,19 +54,6 @@ def _uncovered(writes: list[_Write]) -> list[_Write]:
     return needed
 
 
-def _on_dates_of(rows: DataFrame) -> Column:
-    """A filter that Parquet can apply and that passes all values of the first column of ``rows``."""
-    name, kind = rows.dtypes[0]
-    if kind not in ("date", "timestamp_ntz"):
-        return F.lit(True)
-    value = F.col(name)
-    dates = rows.select(F.unix_date(F.to_date(value))).distinct().take(_MAX_NAMED_DATES + 1)
-    if len(dates) > _MAX_NAMED_DATES:
-        return F.lit(True)
-    starts = (F.date_from_unix_date(F.lit(number)) for (number,) in dates if number is not None)
-    return reduce(or_, ((value >= start) & (value < start + 1) for start in starts), value.isNull())
-
-
 class KeyedTable:
     """A table with one current row per key, null being a key value like any other.
 
@@ -103,20 +91,18 @@ class KeyedTable:
         return [write.label for write in self._writes()]
 
     def read(self) -> DataFrame:
-        """The current rows. A filter on key columns reaches the file scan."""
+        """The current rows. A filter on key columns is applied before any rows are shuffled."""
         writes = _uncovered(self._writes())
         rows = self._scan(writes)
         return (self._newest(rows) if len(writes) > 1 else rows).drop("_write")
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, whose columns are key columns.
+        """The current rows that agree with a row of ``wanted``, whose columns are the first keys.
 
-        Only those rows are shuffled. If the first column is a date or a time, the scan also passes
-        over the stored rows of other dates; ``wanted`` is then read twice.
+        Only those rows are shuffled. If the first key is a date or a time, the scan also passes over
+        the files of other dates; ``wanted`` is then read twice.
         """
-        stored = self._scan(_uncovered(self._writes())).where(_on_dates_of(wanted)).alias("stored")
-        same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in wanted.columns]
-        return self._newest(stored.join(wanted.alias("wanted"), same, "left_semi")).drop("_write")
+        return self._newest(self._matching(wanted)).drop("_write")
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one write inserted or changed, as it left them."""
@@ -133,21 +119,21 @@ class KeyedTable:
         """Make ``rows`` the whole table; tell whether the label was new."""
         return self._add(rows, label, replacing=True)
 
-    def merge(
-        self, rows: DataFrame, label: str, combine: Mapping[str, Callable[[str], Column]]
-    ) -> bool:
-        """Upsert rows after combining them with the stored ones, by one aggregate per column."""
+    def merge(self, rows: DataFrame, label: str, combine: Mapping[str, Combine]) -> bool:
+        """Upsert rows, one per key, after combining the named columns with their stored values."""
         labels = self.labels()
         if label in labels or not labels:
             return self.upsert(rows, label)
+
+        def merged(name: str) -> Column:
+            new = F.max(F.when(F.col("_write").isNull(), F.col(name)))
+            return combine[name](F.max_by(name, "_write"), new) if name in combine else new
+
         rows = rows.select(*self.schema.names).persist()
         try:
-            merged = (
-                rows.unionByName(self.read_matching(rows.select(*self.keys)))
-                .groupBy(*self.keys)
-                .agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
-            )
-            return self.upsert(merged, label)
+            both = rows.unionByName(self._matching(rows.select(*self.keys)), allowMissingColumns=True)
+            values = (merged(name).alias(name) for name in self.schema.names if name not in self.keys)
+            return self.upsert(both.groupBy(*self.keys).agg(*values), label)
         finally:
             rows.unpersist()
 
@@ -179,7 +165,7 @@ class KeyedTable:
             rows = rows.sortWithinPartitions(*self.keys)
 
         write = _Write(first, number, checked_label(label))
-        write_once(rows, self._folder / write.name)
+        write_once(rows.withColumn("_day", self._day()), self._folder / write.name)
         self._own_writes.add(write)
         return True
 
@@ -188,11 +174,25 @@ class KeyedTable:
         writes = (_Write(int(name[1]), int(name[2]), name[3]) for name in names)
         return sorted(writes, key=lambda write: write.last)
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+    def _day(self) -> Column:
+        """The first key's day number. It is stored because Spark skips no files by zoneless times."""
+        key = self.schema[self.keys[0]]
+        dated = key.dataType in (DateType(), TimestampNTZType())
+        return F.zeroifnull(F.unix_date(F.to_date(key.name))) if dated else F.lit(0)
+
+    def _scan(self, writes: list[_Write], days: list[int] | None = None) -> DataFrame:
         if not writes:
             return self._spark.createDataFrame([], self._stored_schema).limit(0)
         paths = (f"{self._folder.path}/{write.name}" for write in writes)
-        return self._spark.read.schema(self._stored_schema).parquet(*paths)
+        schema = StructType(list(self._stored_schema)).add("_day", "integer")
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        return (rows if days is None else rows.where(F.col("_day").isin(days))).drop("_day")
+
+    def _matching(self, wanted: DataFrame) -> DataFrame:
+        days = [day for (day,) in wanted.select(self._day()).distinct().take(_MAX_NAMED_DAYS + 1)]
+        stored = self._scan(_uncovered(self._writes()), days if len(days) <= _MAX_NAMED_DAYS else None)
+        same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in wanted.columns]
+        return stored.alias("stored").join(wanted.alias("wanted"), same, "left_semi")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         names = self._stored_schema.names

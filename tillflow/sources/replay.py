@@ -5,8 +5,12 @@ once, by as many tasks as read it and without a shuffle, into a folder per batch
 filled up to the same number of files with empty ones, and the files are stamped in date order.
 """
 
+from __future__ import annotations
+
 import time
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,9 +19,13 @@ from pyspark.sql import functions as F
 from tillflow.files import Location
 from tillflow.functions.times import DAY, floor_time
 from tillflow.scratch import scratch_folder
+from tillflow.session import FINE_SPLITS, defaults
 
 _DATE = "landed_on"
 
+# Short row groups let all cores share a batch of only a few files. Dictionaries do not pay in them.
+_SPLITTABLE = {"parquet.block.row.count.limit": "10000", "parquet.enable.dictionary": "false"}
+
 # Stamping a file is one request to the file system, so many are kept in flight.
 _PARALLEL_REQUESTS = 16
 
@@ -25,7 +33,8 @@ _PARALLEL_REQUESTS = 16
 class DatedFiles:
     """A scratch copy of a table, divided by a time column that is never null.
 
-    Each part covers ``days`` dates and is named by the first of them.
+    Each part covers ``days`` dates and is named by the first of them. Leaving a ``with`` block
+    removes the copy.
     """
 
     def __init__(self, rows: DataFrame, arrival: str, days: int = 1):
@@ -34,12 +43,19 @@ class DatedFiles:
         self._home = Location(self._spark, scratch_folder(self._spark, "history"))
         self._folder = self._home / "rows"
         dated = rows.withColumn(_DATE, F.to_date(floor_time(arrival, days * DAY)))
-        dated.write.parquet(self._folder.path, partitionBy=_DATE)
+        with defaults(self._spark, FINE_SPLITS):
+            dated.write.options(**_SPLITTABLE).parquet(self._folder.path, partitionBy=_DATE)
         self._files = {
             date.fromisoformat(name.removeprefix(f"{_DATE}=")): (self._folder / name).names()
             for name in self._folder.names()
         }
 
+    def __enter__(self) -> DatedFiles:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._home.remove()
+
     @property
     def dates(self) -> list[date]:
         return sorted(self._files)
@@ -88,13 +104,13 @@ def _fill_and_stamp(folder: Location, width: int, millis: int) -> None:
         list(pool.map(stamp, range(width)))
 
 
-def replay_together(*histories: tuple[DataFrame, str], days_per_batch: int = 1) -> list[DataFrame]:
-    """Replay several (rows, arrival column) pairs in step: a batch has the same dates in each."""
-    copies = [DatedFiles(rows, arrival, days_per_batch) for rows, arrival in histories]
-    calendar = sorted({day for copy in copies for day in copy.dates})
-    return [copy.stream(calendar) for copy in copies]
-
+@contextmanager
+def replay(*histories: tuple[DataFrame, str], days_per_batch: int = 1) -> Iterator[list[DataFrame]]:
+    """A stream for each pair of rows and their arrival column, for the length of a ``with`` block.
 
-def replay(rows: DataFrame, arrival: str, days_per_batch: int = 1) -> DataFrame:
-    """Replay rows in order of their arrival dates; dates without any row make no batch."""
-    return replay_together((rows, arrival), days_per_batch=days_per_batch)[0]
+    The streams move in step: a batch has the same dates in each. Dates without any row make no batch.
+    """
+    with ExitStack() as stack:
+        copies = [stack.enter_context(DatedFiles(*history, days_per_batch)) for history in histories]
+        calendar = sorted({day for copy in copies for day in copy.dates})
+        yield [copy.stream(calendar) for copy in copies]

@@ -104,19 +104,21 @@ class FolderTopic:
 
         The end is the greatest offset stored now, or the greatest that arrived before ``at``. The
         first subscription saves these offsets under ``checkpoint``; later ones use what was saved
-        and ignore ``start``.
+        and ignore ``start``. A partition without a saved offset is read whole. As on a broker,
+        subscribing creates a topic that does not exist yet.
         """
+        if not (folder := Location(spark, self.path)).exists():
+            folder.make_folder()
         arrived = F.lit(True) if at is None else F.col("msg_ts") < time_literal(at)
-        skipped = arrived & F.lit(_checked(start) == "latest")
-        positions = (
-            self.read(spark)
-            .groupBy("partition_id")
-            .agg(F.max(F.when(skipped, F.col("msg_offset"))).alias("start_after"))
-        )
-        saved = Folder(spark, f"{checkpoint}/start_offsets", positions.schema)
-        write_once(positions, Location(spark, saved.path))
+        skipped = self.read(spark).where(arrived & F.lit(_checked(start) == "latest"))
+        ends = skipped.groupBy("partition_id").agg(F.max("msg_offset").alias("start_after"))
+        saved = Folder(spark, f"{checkpoint}/start_offsets", ends.schema)
+        write_once(ends, Location(spark, saved.path))
+        n_saved = saved.read().count()
+        if not n_saved:
+            return self.follow(spark)
         return (
-            lookup(self.follow(spark), saved.read(), ["partition_id"])
+            lookup(self.follow(spark), saved.read(), ["partition_id"], max_rows=n_saved)
             .where(F.col("start_after").isNull() | (F.col("msg_offset") > F.col("start_after")))
             .select(*SHOP_MESSAGES.columns)
         )

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 
 from tillflow.functions.wire import message_digest
 from tillflow.operators.records import having
-from tillflow.operators.windows import TOTALS_KEY, with_watermark
+from tillflow.operators.windows import TOTALS_KEY
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.streaming.run import StreamRun
-from tillflow.streaming.totals import MINUTES, Windowing
+from tillflow.streaming.windowing import MINUTES, Windowing
 
 
 def thin_copies(rows: DataFrame, key: str) -> DataFrame:
@@ -36,7 +36,6 @@ def keep_distinct_totals(
     digested = having(sales, "transaction_ts").select(
         message_digest().alias("digest"), "transaction_ts", "shop_id", "total_cost"
     )
-    distinct = with_watermark(thin_copies(digested, "digest"), windowing.lateness).dropDuplicates(
-        ["digest", "transaction_ts"]
-    )
+    watermarked = windowing.watermark(thin_copies(digested, "digest"))
+    distinct = watermarked.dropDuplicates(["digest", "transaction_ts"])
     return run.to_table("totals", windowing.totals(distinct), destination, TOTALS_KEY)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.send_log import logged_sales
-from tillflow.functions.times import MINUTE, floor_time, from_instant, millis_between
+from tillflow.functions.times import MINUTE, floor_time, millis_between
 from tillflow.functions.wire import decode_sales
 from tillflow.operators.records import having
-from tillflow.operators.windows import with_watermark
 from tillflow.sinks.folders import Folder
 from tillflow.streaming.run import StreamRun
+from tillflow.streaming.windowing import plain_time, with_watermark
 
 _SALE = ["transaction_ts", "shop_id", "product_id", "amount"]
 
@@ -56,7 +56,7 @@ def match_deliveries(
             "partition_id",
             "msg_offset",
             "sent.shop_id",
-            millis_between(from_instant("logged_at"), from_instant("msg_ts")).alias("transit_ms"),
+            millis_between(plain_time("logged_at"), plain_time("msg_ts")).alias("transit_ms"),
         )
     )
     return run.to_folder("deliveries", pairs, destination)

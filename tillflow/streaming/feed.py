@@ -46,7 +46,9 @@ def publish_drafts(
         rows = batch.rows.persist()
         try:
             topic.send(outgoing_messages(rows.where(built), "draft_id", "drafted_at"), batch.label)
-            set_aside.append(rows.where(~built).select(*kept_columns), batch.label)
+            unbuilt = rows.where(~built).select(*kept_columns)
+            if not unbuilt.isEmpty():
+                set_aside.append(unbuilt, batch.label)
         finally:
             rows.unpersist()
 

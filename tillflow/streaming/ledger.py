@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tillflow.functions.money import money_sum
 from tillflow.functions.times import MINUTE, epoch_micros, from_epoch_micros
 from tillflow.jobs.lateness import add_to_totals
-from tillflow.operators.lateness import lateness_status
+from tillflow.operators.lateness import late_limits, lateness_status
 from tillflow.operators.windows import LATENESS
 from tillflow.sinks.folders import BatchLog
 from tillflow.sinks.keyed_table import KeyedTable
@@ -60,7 +60,7 @@ def _marks_before(ledger: Ledger, batch: Batch) -> list[Column]:
 
 
 def _ledger_row(judged: DataFrame, batch_id: Column, limit: Column, seen_before: Column) -> DataFrame:
-    status = F.col("status")
+    status = lateness_status()
     dropped = status == "dropped"
     return judged.agg(
         batch_id.alias("batch_id"),
@@ -97,19 +97,18 @@ def keep_ledger(
         if ledger.batches.has(batch.label):
             return
         high_water, seen_before = _marks_before(ledger, batch)
-        batch_id, limit = F.lit(batch.id).cast("long"), high_water - lateness
+        batch_id, limits = F.lit(batch.id).cast("long"), late_limits(high_water, length, lateness)
 
         records = batch.rows.persist()
         try:
-            judged = records.withColumns({"batch_id": batch_id, "late_limit": limit}).withColumn(
-                "status", lateness_status(length)
-            )
-            dropped = F.col("status") == "dropped"
+            judged = records.withColumns({"batch_id": batch_id, **limits})
+            dropped = lateness_status() == "dropped"
             ledger.dropped.append(judged.where(dropped).select(*record), batch.label)
             if totals:
                 add_to_totals(totals, judged.where(~dropped), batch.label, length)
             # Written last, because its presence marks the whole batch as done.
-            ledger.batches.append(_ledger_row(judged, batch_id, limit, seen_before), batch.label)
+            row = _ledger_row(judged, batch_id, limits["late_limit"], seen_before)
+            ledger.batches.append(row, batch.label)
         finally:
             records.unpersist()
         if totals:

@@ -7,25 +7,26 @@ from contextlib import ExitStack
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.files import Location
 from tillflow.functions.times import interval_text
-from tillflow.session import configured
+from tillflow.session import FINE_SPLITS, configured, defaults
 from tillflow.sinks.folders import BatchLog, Folder
 from tillflow.sinks.keyed_table import KeyedTable
 
 _SETTING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
-# Used where the session has no opinion: state lives off the heap and is saved as changes, and
-# sessions are merged within each task before a shop's rows are shuffled together.
-_DEFAULTS = {
+# Sessions are merged within each task before a shop's rows are shuffled together.
+_QUERY_DEFAULTS = {f"{_SETTING}.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# State of unknown size lives off the heap and is saved as changes.
+_LARGE_STATE_DEFAULTS = {
     f"{_SETTING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     f"{_SETTING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_SETTING}.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # A mounted file system renames atomically by itself; Spark's default starts processes to do it.
@@ -36,10 +37,6 @@ _MOUNTED_DEFAULTS = {
 }
 
 
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> dict[str, str]:
-    return {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
-
-
 class Batch(NamedTuple):
     """A micro-batch of the query with the given id, which lasts as long as its checkpoint."""
 
@@ -65,21 +62,28 @@ class StreamRun:
     """The queries of one job, which save their progress in sub-folders of ``checkpoint``.
 
     They work off the input that exists and end, or with ``until_stopped`` take batches as fast as
-    they come. ``state_partitions`` overrides the session's shuffle partitions; Spark fixes the
-    number at a checkpoint's first start. Leaving the ``with`` block waits for all queries::
+    they come. ``state_partitions`` overrides the session's shuffle partitions. ``small_state`` keeps
+    the state on the heap, which is several times faster but needs room for all of it. Spark fixes
+    both at a checkpoint's first start. Leaving the ``with`` block waits for all queries::
 
         with StreamRun(checkpoint) as run:
             keep_totals(run, sales, destination)
     """
 
     def __init__(
-        self, checkpoint: str, until_stopped: bool = False, state_partitions: int | None = None
+        self,
+        checkpoint: str,
+        until_stopped: bool = False,
+        state_partitions: int | None = None,
+        small_state: bool = False,
     ):
         self.checkpoint = checkpoint
         self.until_stopped = until_stopped
         self.state_partitions = state_partitions
+        self.small_state = small_state
         self.queries: list[StreamingQuery] = []
         self._while_running = ExitStack()
+        self._asked_to_stop = False
 
     def __enter__(self) -> StreamRun:
         return self
@@ -94,9 +98,13 @@ class StreamRun:
     def wait(self) -> None:
         """Block until every query has ended, and raise as soon as one has failed."""
         waiting = self.queries
-        while waiting:
+        while waiting and not self._asked_to_stop:
             waiting = [query for query in waiting if not query.awaitTermination(1)]
 
+    def ask_to_stop(self) -> None:
+        """Make ``wait`` return soon. This does not call Spark, so it is safe in a signal handler."""
+        self._asked_to_stop = True
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
@@ -180,18 +188,18 @@ class StreamRun:
         if not self.until_stopped:
             writer = writer.trigger(availableNow=True)
         spark = stream.sparkSession
-        if Location(spark, self.checkpoint).is_mounted():
-            # Sources open their logs only once the query runs, so this has to outlast the start.
-            self._while_running.enter_context(configured(spark, _unless_set(spark, _MOUNTED_DEFAULTS)))
-        with configured(spark, self._query_settings(spark, mode)):
-            self.queries.append(writer.start())
+        files = _MOUNTED_DEFAULTS if Location(spark, self.checkpoint).is_mounted() else {}
+        state = {} if self.small_state else _LARGE_STATE_DEFAULTS
 
-    def _query_settings(self, spark: SparkSession, mode: str) -> dict[str, str]:
-        settings = _unless_set(spark, _DEFAULTS)
+        # A query copies the session's settings when it starts, but its sources keep asking the session.
+        self._while_running.enter_context(defaults(spark, FINE_SPLITS | files))
+        with defaults(spark, _QUERY_DEFAULTS | state), configured(spark, self._required(mode)):
+            self.queries.append(writer.start())
 
+    def _required(self, mode: str) -> dict[str, str]:
         # Only append mode has rows to emit in a batch without input. In the other modes such a
         # batch would just make it depend on timing which records count as late.
-        settings[f"{_SETTING}.noDataMicroBatches.enabled"] = str(mode == "append").lower()
+        settings = {f"{_SETTING}.noDataMicroBatches.enabled": str(mode == "append").lower()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings

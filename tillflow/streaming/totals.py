@@ -1,48 +1,31 @@
 """The main job, revenue and number of sales per shop and window from a stream, and its variants."""
 
-from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import HOUR, MINUTE, interval_text
+from tillflow.functions.times import HOUR, MINUTE
 from tillflow.functions.wire import decode_sales
 from tillflow.jobs.pricing import with_list_cost
 from tillflow.operators.windows import (
     LATENESS,
     TOTALS_KEY,
-    event_window,
     flatten_window,
     sales_measures,
     summed_measures,
     window_totals,
-    with_watermark,
 )
 from tillflow.sinks.folders import BatchLog, Folder
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.topics import Topic
 from tillflow.streaming.run import StreamRun
+from tillflow.streaming.windowing import MINUTES, Windowing, plain_time
 
 CONSOLE = "console"
 OUTPUT_MODES = ("complete", "update", "append")
 
 
-@dataclass(frozen=True)
-class Windowing:
-    """Windows of ``length`` that start every ``slide`` and accept records for ``lateness`` more."""
-
-    length: timedelta = MINUTE
-    slide: timedelta | None = None
-    lateness: timedelta = LATENESS
-
-    def totals(self, watermarked: DataFrame, *extra: Column) -> DataFrame:
-        return window_totals(watermarked, self.length, self.slide, extra=extra)
-
-
-MINUTES = Windowing()
-
-
 def keep_totals(
     run: StreamRun,
     sales: DataFrame,
@@ -64,7 +47,7 @@ def keep_totals(
     """
     if mode not in OUTPUT_MODES:
         raise ValueError(f"the output mode is one of {OUTPUT_MODES}, not {mode!r}")
-    totals = windowing.totals(with_watermark(sales, windowing.lateness))
+    totals = windowing.totals(windowing.watermark(sales))
     if destination == CONSOLE:
         return run.to_console("totals", totals, mode)
     if mode == "append":
@@ -129,7 +112,7 @@ def keep_combined_totals(
     behind loses nothing because the other is ahead.
     """
     topic, tills = (
-        with_watermark(sales, windowing.lateness).select(
+        windowing.watermark(sales).select(
             "transaction_ts",
             F.col("shop_id").cast("long"),
             "total_cost",
@@ -137,9 +120,7 @@ def keep_combined_totals(
         )
         for sales, from_topic in ((topic_sales, True), (till_sales, False))
     )
-    totals = windowing.totals(
-        topic.unionByName(tills), F.count_if("from_topic").alias("n_from_topic")
-    )
+    totals = windowing.totals(topic.unionByName(tills), F.count_if("from_topic").alias("n_from_topic"))
     return run.to_table("totals", totals, destination, TOTALS_KEY)
 
 
@@ -163,13 +144,15 @@ def append_hourly_figures(
 
     Besides its totals an hour has ``n_minutes`` with sales and its best minute's ``peak_sales``.
     """
-    minutes = with_watermark(sales, lateness).groupBy(event_window(MINUTE), "shop_id")
+    minutes = Windowing(MINUTE, lateness=lateness)
     hours = (
-        minutes.agg(*sales_measures())
-        .groupBy(F.window("window", interval_text(HOUR)), "shop_id")
+        minutes.watermark(sales)
+        .groupBy(minutes.window(), "shop_id")
+        .agg(*sales_measures())
+        .groupBy(Windowing(HOUR).window("window"), "shop_id")
         .agg(*summed_measures(), F.count("*").alias("n_minutes"), F.max("n_sales").alias("peak_sales"))
     )
-    return _append_by_date(run, flatten_window(hours).drop("window_end"), destination)
+    return _append_by_date(run, flatten_window(hours, plain_time).drop("window_end"), destination)
 
 
 def log_updates(
@@ -181,7 +164,7 @@ def log_updates(
     its messages arrived.
     """
     batch_date = F.to_date(F.max("msg_ts")).alias("batch_date")
-    changes = windowing.totals(with_watermark(sales, windowing.lateness), batch_date)
+    changes = windowing.totals(windowing.watermark(sales), batch_date)
     return run.to_log("updates", changes, destination, "update")
 
 
