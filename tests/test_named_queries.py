@@ -1,5 +1,6 @@
 """Every named query against its statement in SQL, which an independent engine runs."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -32,11 +33,11 @@ def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
         return QUERIES[name](spark.newSession(), data_dir).toArrow()
 
     tests = [item for item in request.session.items if "results" in item.fixturenames]
-    needed = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    needed = ((test.callspec.params["name"], test.callspec.params["tables"]) for test in tests)
     with ThreadPoolExecutor(4) as pool:
         yield {
             (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
-            for name, tables in needed
+            for name, tables in dict.fromkeys(needed)
         }
         pool.shutdown(cancel_futures=True)
 
@@ -62,5 +63,13 @@ def test_runs_without_input(results, name, tables):
         assert rows == []
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_returns_the_documented_columns(results, request, name, tables):
+    page = (request.config.rootpath / "docs" / "queries.md").read_text()
+    columns = ", ".join(results[name, tables].result().schema.names)
+    assert re.search(rf"^\| `{name}` \| .+ \| {columns} \|$", page, re.MULTILINE)
+
+
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

@@ -7,9 +7,9 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, crashed_before_commit, envelope, rows_of, sale_json
 from tillflow.functions.times import DAY, MINUTE
 from tillflow.functions.wire import decode_sales
-from tillflow.jobs.lateness import open_totals
 from tillflow.operators.lateness import classify_lateness
 from tillflow.operators.windows import window_totals
+from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming.dedup import keep_distinct_totals
 from tillflow.streaming.ledger import keep_ledger, repair_from_ledger
@@ -127,12 +127,11 @@ def test_the_table_form_drops_what_the_stream_drops(spark, topic):
     assert late == {1000: "dropped", 2000: "late_kept", 7: "dropped"}
 
 
-def test_the_ledger_keeps_what_it_drops_and_a_repair_adds_it_once(topic, tmp_path):
+def test_the_ledger_keeps_what_it_drops_and_a_repair_adds_it_once(spark, topic, tmp_path):
     def account(checkpoint, batches):
-        sales = fill(topic, batches)
-        totals = open_totals(sales, f"{tmp_path}/totals")
         with StreamRun(checkpoint) as run:
-            return keep_ledger(run, sales, f"{tmp_path}/ledger", totals), totals
+            ledger = keep_ledger(run, fill(topic, batches), f"{tmp_path}/ledger", f"{tmp_path}/totals")
+        return ledger, KeyedTable(spark, f"{tmp_path}/totals")
 
     ledger, totals = account(f"{tmp_path}/progress", BATCHES[:4])
     assert minutes(totals)[0] == KEPT[0]

@@ -1,6 +1,7 @@
 """Streaming jobs whose output changes in between batches and restarts."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -73,6 +74,16 @@ def test_a_line_meets_its_message_in_a_later_batch_and_is_then_forgotten(spark,
     assert sum(forgotten) == 3
 
 
+def test_salting_a_burst_of_copies_still_pairs_each_once(spark, topic, tmp_path):
+    log = Inbox(spark, tmp_path / "log", SENDER_LOG)
+    # A log line that is made up for the test, collected twice.
+    log.add((n, 1, at("08:59"), "INFO [a] sent Sale(2024-10-21 08:00:00.000,1,1,1,5.0)") for n in (1, 2))
+    topic.add_sales(*[("08:00", 1, 5.0)] * 50, arrived="09:01")
+    with StreamRun(f"{tmp_path}/progress") as run:
+        pairs = match_deliveries(run, log.stream(), topic.stream(), f"{tmp_path}/pairs", salts=8)
+    assert rows_of(pairs.read(), "line_id", "msg_offset") == list(product((1, 2), range(50)))
+
+
 def test_every_message_lands_once_despite_a_crash(topic, tmp_path):
     topic.add_messages(sale_json(at("09:00"), None, 1.0), b"\xff made up and damaged")
     with StreamRun(f"{tmp_path}/progress") as run:

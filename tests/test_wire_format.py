@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import at, envelope, frame, rows_of, till_records
 from tillflow.functions.send_log import logged_sales
@@ -38,6 +37,7 @@ CASES = [
     (b'{%s, "shopId": 1' % STAMP, NOTHING, "not_object"),
     (b'{%s, "shopId": "one", "amount": 2' % STAMP, NOTHING, "not_object"),
     (b'{%s, "shopId": "on' % STAMP, NOTHING, "not_object"),
+    (b'{%s, "shopId": 7.5, "amount": "two\n}' % STAMP, NOTHING, "not_object"),
     (b'{%s, "note": "\xff"}' % STAMP, NOTHING, "not_object"),
     (b"[1, {%s}]" % STAMP, NOTHING, "not_object"),
     (b"[{%s}]" % STAMP, NOTHING, "not_object"),
@@ -118,5 +118,4 @@ def test_only_whole_send_lines_are_sales(spark):
         line.replace("10-21", "10-32"),
     ]
     log = frame(spark, SENDER_LOG, ((n, 1, TIME, text) for n, text in enumerate([line, *others])))
-    found = logged_sales(log).where(F.col("shop_id") > 0)
-    assert rows_of(found, "line_id", *SALE_COLUMNS) == [(0, TIME, 31, -870, 2, 12.5)]
+    assert rows_of(logged_sales(log), "line_id", *SALE_COLUMNS) == [(0, TIME, 31, -870, 2, 12.5)]

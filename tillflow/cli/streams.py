@@ -8,7 +8,6 @@ from tillflow.cli import options as shared
 from tillflow.cli.options import add_command, stream_run
 from tillflow.functions.wire import decode_sales
 from tillflow.jobs.feed import FeedTables
-from tillflow.jobs.lateness import open_totals
 from tillflow.session import get_session
 from tillflow.sources.tables import PRODUCT_PRICES, RECORD_DRAFTS, SENDER_LOG, TILL_RECORDS, stream_files
 from tillflow.sources.topics import open_topic
@@ -104,10 +103,9 @@ def ingest(options: Namespace) -> None:
 
 def account(options: Namespace) -> None:
     """Keep a topic's window totals together with a ledger of what was counted, rejected and dropped."""
-    sales = _sales(options)
-    table = open_totals(sales, options.output)
+    folders = options.ledger, options.output
     with stream_run(options) as run:
-        keep_ledger(run, sales, options.ledger, table, options.window, options.lateness)
+        keep_ledger(run, _sales(options), *folders, options.window, options.lateness)
 
 
 def dedup(options: Namespace) -> None:
@@ -147,7 +145,7 @@ def match(options: Namespace) -> None:
     """Pair the senders' log lines with a topic's messages, giving each delivery's transit time."""
     log = stream_files(get_session(), options.log, SENDER_LOG.schema)
     with stream_run(options) as run:
-        match_deliveries(run, log, _messages(options), options.output)
+        match_deliveries(run, log, _messages(options), options.output, salts=options.salts)
 
 
 def watch(options: Namespace) -> None:
@@ -221,6 +219,7 @@ def add_commands(commands) -> None:
 
     parser = add_command(commands, match, *reading)
     parser.add_argument("--log", required=True, help="Parquet file or folder of the senders' log")
+    parser.add_argument("--salts", type=int, default=1, help="tasks that share a burst of one message")
 
     parser = add_command(commands, watch, shared.till_input, shared.output, shared.progress)
     parser.add_argument("subject", choices=_WATCHES)

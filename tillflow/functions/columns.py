@@ -14,9 +14,9 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def all_present(*columns: str) -> Column:
+def all_present(*columns: ColumnOrName) -> Column:
     """Whether none of the columns is null."""
-    return reduce(and_, (F.col(column).isNotNull() for column in columns))
+    return reduce(and_, (as_column(column).isNotNull() for column in columns))
 
 
 def plus(left: Column, right: Column) -> Column:

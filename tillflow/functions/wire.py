@@ -2,13 +2,14 @@
 
 Five top-level members count, named in exact case. A member that is absent, null or of the wrong
 kind decodes to null and leaves the others intact; a value that is not one JSON object decodes to
-five nulls. No value makes decoding fail.
+five nulls. So does one beyond the limits of Spark's JSON parser: 1,000 levels of nesting, 1,000 digits
+in a number or 50,000 characters in a name. No value makes decoding fail.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import given, unpack_once
+from tillflow.functions.columns import all_present, given, unpack_once
 from tillflow.functions.times import CLOCK_PATTERN, DATE_PATTERN, TIME_FORMAT, from_epoch_micros
 
 # The members of a sale in the order in which senders write them, and the columns they become.
@@ -46,6 +47,11 @@ def read_json(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT_JSON)
 
 
+def member_texts() -> Column:
+    """A message's top-level members as a map to their text; null unless it is one JSON object."""
+    return read_json(message_text(), "map<string,string>")
+
+
 def json_kind(value: Column) -> Column:
     """The JSON kind of a variant: string, number, boolean, null, object or array."""
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
@@ -77,7 +83,10 @@ def decode_sales(messages: DataFrame) -> DataFrame:
         # Read as text, 1730000000 and "1730000000" look alike; only such rows are parsed again.
         spelled = members[TIME_MEMBER]
         seconds = F.when(~spelled.contains(":"), read_json(text, f"{TIME_MEMBER} long")[TIME_MEMBER])
-        return members.withField(TIME_MEMBER, event_time(spelled, seconds))
+        # While skipping a member of the wrong kind, Spark can also skip over broken syntax.
+        none_skipped = all_present(*(members[name] for name in MEMBER_COLUMNS))
+        well_formed = none_skipped | member_texts().isNotNull()
+        return F.when(well_formed, members.withField(TIME_MEMBER, event_time(spelled, seconds)))
 
     sale = given(read_json(text, _MEMBER_SCHEMA), typed)
     return messages.select("*", unpack_once(sale).alias(*SALE_COLUMNS))

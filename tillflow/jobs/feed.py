@@ -98,17 +98,17 @@ def expand_ticks(ticks: DataFrame) -> DataFrame:
 def draft_ticks(ticks: DataFrame, seed: int = 0) -> DataFrame:
     """One draft per sale that a tick calls for, batch or stream, shaped like ``record_drafts``.
 
-    The draws are hashes of the draft's id rather than random numbers, so a task or a batch that has
+    The draws are hashes of tick and slot rather than random numbers, so a task or a batch that has
     to run again builds the same sales.
     """
 
     def draw(name: str) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(name), "draft_id"), 11)
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(name), "tick_id", "slot"), 11)
         return (bits / float(2**53)).alias(name)
 
     return (
         _tick_slots(ticks)
-        .withColumn("draft_id", F.col("tick_id") * SALES_PER_TICK + F.col("slot") - 1)
+        .withColumn("draft_id", F.shiftleft("tick_id", SALES_PER_TICK.bit_length()) + F.col("slot"))
         .select(
             "draft_id",
             F.col("tick_at").alias("drafted_at"),

@@ -11,6 +11,7 @@ from tillflow.functions.wire import (
     decode_sales,
     event_time,
     json_kind,
+    member_texts,
     message_text,
     read_json,
 )
@@ -20,18 +21,13 @@ from tillflow.sinks.folders import write_new
 _FIELD_STATES = ("ok", "absent", "null", "wrong")
 
 
-def _member_texts() -> Column:
-    """A message's top-level members as a map to their text; null unless it is one JSON object."""
-    return read_json(message_text(), "map<string,string>")
-
-
 def _without_event_time(messages: DataFrame) -> DataFrame:
     return decode_sales(messages).where(F.col("transaction_ts").isNull()).drop(*SALE_COLUMNS)
 
 
 def rejection_reason() -> Column:
     """Why a message has no event time: empty, not_object, missing_time or bad_time."""
-    members = _member_texts()
+    members = member_texts()
     return (
         F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "empty")
         .when(members.isNull(), "not_object")
@@ -69,7 +65,7 @@ def count_field_states(messages: DataFrame) -> DataFrame:
     ]
     return (
         decode_sales(messages)
-        .select("*", unpack_once(F.struct(F.when(~intact, _member_texts()).alias("members"))))
+        .select("*", unpack_once(F.struct(F.when(~intact, member_texts()).alias("members"))))
         .where(members.isNotNull() | intact)
         .groupBy(F.to_date("msg_ts").alias("arrival_date"), *states)
         .count()

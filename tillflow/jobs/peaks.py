@@ -14,62 +14,74 @@ from pyspark.sql import functions as F
 from tillflow.functions.columns import quotient
 from tillflow.functions.times import DAY, MICROSECOND, MINUTE, epoch_micros
 from tillflow.operators.lookup import lookup
+from tillflow.operators.preceding import with_preceding
 from tillflow.operators.records import having
 from tillflow.operators.windows import assign_windows, costed_count, sales_measures, window_totals
 from tillflow.scratch import materialize
 
 _BUCKETS_PER_SPAN = 10
+
+# A bucket may hold a flood of sales, so it is sorted in blocks of 2**16 microseconds.
+_BLOCK_BITS = 16
+
 _MEASURES = ("n_sales", "n_costed", "total_cost")
 
 
 def _contenders(sales: DataFrame, bucket: timedelta) -> DataFrame:
-    """The buckets in which a date's fullest span can start, with the measures of their runs."""
-    in_order = Window.partitionBy("shop_id").orderBy("number")
+    """The buckets in which a date's fullest span can start, with the measures of their runs.
+
+    Each date is judged on its own, together with the buckets just after its end.
+    """
+    start = F.col("window_start")
+    dates = F.array_distinct(F.array(F.to_date(start), F.to_date(start - bucket * _BUCKETS_PER_SPAN)))
+    shop_day = Window.partitionBy("shop_id", "date")
 
     def run_total(name: str, buckets: int) -> Column:
         def up_to(last: int) -> Column:
-            return F.zeroifnull(F.sum(name).over(in_order.rangeBetween(Window.unboundedPreceding, last)))
+            so_far = shop_day.orderBy("number").rangeBetween(Window.unboundedPreceding, last)
+            return F.zeroifnull(F.sum(name).over(so_far))
 
         return up_to(buckets - 1) - up_to(-1)
 
-    same_date = Window.partitionBy("shop_id", F.to_date("window_start"))
     return (
         window_totals(sales, bucket, extra=[costed_count()])
-        .withColumn("number", quotient(epoch_micros("window_start"), bucket // MICROSECOND))
+        .withColumn("number", quotient(epoch_micros(start), bucket // MICROSECOND))
+        .withColumn("date", F.explode(dates))
         .select(
             "shop_id",
-            "window_start",
+            "date",
+            start.alias("run_start"),
             run_total("n_sales", _BUCKETS_PER_SPAN + 1).alias("at_most"),
-            *(run_total(name, _BUCKETS_PER_SPAN).alias(name) for name in _MEASURES),
+            *(run_total(name, _BUCKETS_PER_SPAN).alias(f"run_{name}") for name in _MEASURES),
         )
-        .withColumn("certain", F.max("n_sales").over(same_date))
+        .where(F.col("date") == F.to_date("run_start"))
+        .withColumn("certain", F.max("run_n_sales").over(shop_day))
         .where(F.col("at_most") >= F.col("certain"))
-        .select("shop_id", F.struct(F.col("window_start").alias("start"), *_MEASURES).alias("run"))
+        .drop("date", "at_most", "certain")
     )
 
 
 def _spans(sales: DataFrame, contenders: DataFrame, bucket: timedelta) -> DataFrame:
     """The measures of every span that starts at a sale in a contending bucket."""
-    first, start = F.col("in_first_bucket"), F.col("run.start")
-    edges = contenders.withColumn("in_first_bucket", F.explode(F.lit([True, False]))).withColumn(
-        "window_start", F.when(first, start).otherwise(start + bucket * _BUCKETS_PER_SPAN)
+    after, start = F.col("after_run"), F.col("run_start")
+    edges = contenders.withColumn("after_run", F.explode(F.lit([False, True]))).withColumn(
+        "window_start", F.when(after, start + bucket * _BUCKETS_PER_SPAN).otherwise(start)
     )
-    before = (
-        Window.partitionBy("shop_id", start)
-        .orderBy(F.col("transaction_ts") - F.col("window_start"), first.desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-
-    def over_span(name: str) -> Column:
-        change = F.sum(F.when(first, -F.col(name)).otherwise(F.col(name))).over(before)
-        return F.col("run")[name] + F.zeroifnull(change)
-
-    return (
+    instants = (
         lookup(assign_windows(sales, bucket), edges, ["shop_id", "window_start"], "inner")
-        .groupBy("shop_id", "run", first, "window_start", "transaction_ts")
+        .groupBy(*edges.columns, "transaction_ts")
         .agg(*sales_measures(), costed_count())
-        .withColumns({name: over_span(name) for name in _MEASURES})
-        .where(first)
+        .withColumn("offset", quotient(F.col("transaction_ts") - F.col("window_start"), MICROSECOND))
+    )
+    changes = {
+        f"change_{name}": (F.sum, F.when(after, F.col(name)).otherwise(-F.col(name)))
+        for name in _MEASURES
+    }
+    block = F.shiftright("offset", _BLOCK_BITS)
+    return (
+        with_preceding(instants, ["shop_id", "run_start"], ["offset", "after_run"], block, changes)
+        .where(~after)
+        .withColumns({name: F.col(f"run_{name}") + F.zeroifnull(f"change_{name}") for name in _MEASURES})
     )
 
 

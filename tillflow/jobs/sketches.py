@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.records import having
-from tillflow.sinks.folders import replace_partitions
+from tillflow.sinks.folders import replace_dates
 
 # 2**13 hashes per sketch: exact below that many values, and a standard error of 1.1% above.
 _SKETCH_BITS = 13
@@ -32,7 +32,7 @@ def store_distinct_sketches(sales: DataFrame, destination: str) -> DataFrame:
             F.theta_sketch_agg("product_id", _SKETCH_BITS).alias("products"),
         )
     )
-    return replace_partitions(summaries, destination, "event_date")
+    return replace_dates(summaries, destination, "event_date")
 
 
 def estimate_distinct(summaries: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tillflow.operators.windows import (
     summed_measures,
     window_totals,
 )
-from tillflow.sinks.folders import replace_partitions
+from tillflow.sinks.folders import replace_dates, replace_partitions
 from tillflow.sources.tables import TILL_RECORDS
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
@@ -38,7 +38,7 @@ def backfill_totals(
         spark.read.parquet(source), ["transaction_ts", "shop_id", "total_cost"]
     )
     totals = window_totals(sales, length).withColumn("window_date", F.to_date("window_start"))
-    return replace_partitions(totals, destination, "window_date")
+    return replace_dates(totals, destination, "window_date")
 
 
 def control_totals(sales: DataFrame) -> DataFrame:

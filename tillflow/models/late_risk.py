@@ -29,6 +29,10 @@ def _period() -> Column:
     return quotient(F.hour("transaction_ts"), _HOURS_PER_PERIOD)
 
 
+def _was_late(lateness: timedelta) -> Column:
+    return F.col("received_at") > F.col("transaction_ts") + lateness
+
+
 @dataclass(frozen=True)
 class LateRisk:
     """Late shares at three levels, each shrunk towards the next: period of day, shop and chain."""
@@ -38,11 +42,14 @@ class LateRisk:
     period_risks: DataFrame
 
     @classmethod
-    def fit(cls, records: DataFrame) -> LateRisk:
-        """Learn from records that have ``was_late``; without any, every risk is one half."""
+    def fit(cls, sales: DataFrame, lateness: timedelta = LATENESS) -> LateRisk:
+        """Learn from distinct records with a time and a shop; without any, every risk is one half."""
+        features = {"period": _period(), "day": F.to_date("received_at"), "late": _was_late(lateness)}
+        described = having(sales, "transaction_ts", "shop_id").withColumns(features)
         counts = materialize(
-            records.groupBy("shop_id", _period().alias("period"), F.to_date("received_at").alias("day"))
-            .agg(F.count("*").alias("n_sales"), F.count_if("was_late").alias("n_late")),
+            once_per_record(described, "shop_id", *features)
+            .groupBy("shop_id", "period", "day")
+            .agg(F.count("*").alias("n_sales"), F.count_if("late").alias("n_late")),
             "late-counts",
         )
         n_late, n_sales = counts.agg(F.sum("n_late"), F.sum("n_sales")).first()
@@ -73,9 +80,7 @@ class LateRisk:
 def score_last_day(sales: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """Score each record of the last arrival date with a model fitted to the earlier ones."""
     target = last_arrival_date(sales)
-    records = once_per_record(
-        having(sales, "transaction_ts", "shop_id"), "shop_id", "received_at", "transaction_ts"
-    ).withColumn("was_late", F.col("received_at") > F.col("transaction_ts") + lateness)
-    model = LateRisk.fit(records.where(F.col("received_at") < target))
-    scored = model.score(records.where(F.col("received_at") >= target))
-    return scored.select("record_id", "shop_id", "was_late", "risk")
+    model = LateRisk.fit(sales.where(F.col("received_at") < target), lateness)
+    newest = having(sales, "transaction_ts", "shop_id").where(F.col("received_at") >= target)
+    scored = model.score(newest).withColumn("was_late", _was_late(lateness))
+    return once_per_record(scored, "shop_id", "was_late", "risk")

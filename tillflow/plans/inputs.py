@@ -37,13 +37,13 @@ def output_path(spark: SparkSession, purpose: str) -> str:
 def new_run(
     spark: SparkSession, data_dir: str, *inputs: Table, until_stopped: bool = False
 ) -> StreamRun:
-    """A run without saved progress, whose state is built from the rows of the given tables.
+    """A run without saved progress, whose state is built from the rows of the given tables, if any.
 
     A replay ends, so its input bounds its state. A small one gets no more tasks than it can keep busy.
     """
     checkpoint = scratch_folder(spark, "progress")
     sizes = [rows_if_small(table.read(spark, data_dir)) for table in inputs]
-    if None in sizes:
+    if not sizes or None in sizes:
         return StreamRun(checkpoint, until_stopped)
     tasks = min(spark.sparkContext.defaultParallelism, 1 + sum(sizes) // _ROWS_PER_TASK)
     return StreamRun(checkpoint, until_stopped, tasks, sum(sizes) <= tasks * _HEAP_ROWS_PER_TASK)

@@ -2,7 +2,8 @@ WITH ranked AS (
     SELECT *, 100 * row_number() OVER (PARTITION BY shop_id ORDER BY delay)
               // count(*) OVER (PARTITION BY shop_id) AS covered
     FROM (
-        SELECT shop_id, floor((epoch_us(received_at) - epoch_us(transaction_ts)) / 1000)::BIGINT AS delay
+        SELECT shop_id, epoch_us(received_at) - epoch_us(transaction_ts) AS micros,
+               micros // 1000 - (micros % 1000 < 0)::INTEGER AS delay
         FROM ({{timed_sales}})
     )
 )

@@ -73,16 +73,15 @@ def write_new(rows: DataFrame, path: str) -> DataFrame:
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """In a table divided by ``column``, replace the parts that ``rows`` covers; return the table.
+    """In a table divided by ``column``, replace the parts that ``rows`` covers; return the table."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+    return Folder(rows.sparkSession, path, rows.schema).read()
+
 
-    Rebalancing gives each part a few well-sized files and splits a part that is too large for one
-    task.
+def replace_dates(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """``replace_partitions`` for a column with so many values that no task should write them all.
+
+    Rebalancing gives each date a few well-sized files and splits one that is too large for a task.
     """
-    (
-        rows.hint("rebalance", column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-    return Folder(rows.sparkSession, path, rows.schema).read()
+    return replace_partitions(rows.hint("rebalance", column), path, column)

@@ -54,6 +54,14 @@ def _uncovered(writes: list[_Write]) -> list[_Write]:
     return needed
 
 
+def _taken_in(writes: list[_Write], number: int) -> list[_Write]:
+    """The earlier writes whose rows the write with this number stores again, newest first."""
+    span = 1
+    while number % (span * COMPACT_EVERY) == 0:
+        span *= COMPACT_EVERY
+    return [write for write in _uncovered(writes) if write.last > number - span]
+
+
 class KeyedTable:
     """A table with one current row per key, null being a key value like any other.
 
@@ -69,6 +77,7 @@ class KeyedTable:
         self.keys: list[str] = definition["keys"]
         self.schema = StructType.fromJson(definition["schema"])
         self._stored_schema = StructType(list(self.schema)).add("_write", "long")
+        self._dated = self.schema[self.keys[0]].dataType in (DateType(), TimestampNTZType())
         self._own_writes: set[_Write] = set()
 
     @classmethod
@@ -155,14 +164,12 @@ class KeyedTable:
         number = writes[-1].last + 1 if writes else 1
         rows = rows.select(*self.schema.names, F.lit(number).alias("_write")).to(self._stored_schema)
 
-        first, span = 1 if replacing else number, 1
-        while number % (span * COMPACT_EVERY) == 0:
-            span *= COMPACT_EVERY
-        if span > 1 and not replacing:
-            taken_in = [write for write in _uncovered(writes) if write.last > number - span]
-            first = taken_in[-1].first
-            rows = self._newest(rows.unionByName(self._scan(taken_in)))
-            rows = rows.sortWithinPartitions(*self.keys)
+        first = number
+        if replacing:
+            first = 1
+        elif earlier := _taken_in(writes, number):
+            first = earlier[-1].first
+            rows = self._newest(rows.unionByName(self._scan(earlier))).sortWithinPartitions(*self.keys)
 
         write = _Write(first, number, checked_label(label))
         write_once(rows.withColumn("_day", self._day()), self._folder / write.name)
@@ -176,9 +183,14 @@ class KeyedTable:
 
     def _day(self) -> Column:
         """The first key's day number. It is stored because Spark skips no files by zoneless times."""
-        key = self.schema[self.keys[0]]
-        dated = key.dataType in (DateType(), TimestampNTZType())
-        return F.zeroifnull(F.unix_date(F.to_date(key.name))) if dated else F.lit(0)
+        return F.zeroifnull(F.unix_date(F.to_date(self.keys[0]))) if self._dated else F.lit(0)
+
+    def _days_of(self, rows: DataFrame) -> list[int] | None:
+        """The few days on which the rows lie, or None if any stored day may be needed."""
+        if not self._dated:
+            return None
+        days = [day for (day,) in rows.select(self._day()).distinct().take(_MAX_NAMED_DAYS + 1)]
+        return days if len(days) <= _MAX_NAMED_DAYS else None
 
     def _scan(self, writes: list[_Write], days: list[int] | None = None) -> DataFrame:
         if not writes:
@@ -189,8 +201,7 @@ class KeyedTable:
         return (rows if days is None else rows.where(F.col("_day").isin(days))).drop("_day")
 
     def _matching(self, wanted: DataFrame) -> DataFrame:
-        days = [day for (day,) in wanted.select(self._day()).distinct().take(_MAX_NAMED_DAYS + 1)]
-        stored = self._scan(_uncovered(self._writes()), days if len(days) <= _MAX_NAMED_DAYS else None)
+        stored = self._scan(_uncovered(self._writes()), self._days_of(wanted))
         same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in wanted.columns]
         return stored.alias("stored").join(wanted.alias("wanted"), same, "left_semi")
 

@@ -26,26 +26,35 @@ def match_deliveries(
     destination: str,
     longest_transit: timedelta = 5 * MINUTE,
     disorder: timedelta = 5 * MINUTE,
+    salts: int = 1,
 ) -> Folder:
     """Append each pair of a send line and a message of the same sale, with its ``transit_ms``.
 
     The message must arrive within ``longest_transit`` after the line was logged. Each stream may be
-    out of order by ``disorder``; rows that can no longer match are forgotten. The slot of arrival
-    is part of the join key, which spreads a sale that is repeated all day over many tasks and keeps
-    its copies from being compared with those of other hours.
+    out of order by ``disorder``; rows that can no longer match are forgotten.
+
+    The slot of arrival is part of the join key, which spreads a sale that is repeated all day over
+    many tasks and keeps its copies from being compared with those of other hours. Copies of a message
+    within one slot are dealt out to ``salts`` tasks, at the price of holding every line as often.
     """
     slot = longest_transit * _TRANSITS_PER_SLOT
     possible_slots = F.array_distinct(
         F.array(floor_time("logged_at", slot), floor_time(F.col("logged_at") + longest_transit, slot))
     )
-    sent = logged_sales(log).select(
-        *_SALE, F.explode(possible_slots).alias("slot"), "line_id", "logged_at"
+    sent = (
+        logged_sales(log)
+        .select(*_SALE, "line_id", "logged_at")
+        .withColumn("slot", F.explode(possible_slots))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
-    received = having(decode_sales(messages), *_SALE).select(
-        *_SALE, floor_time("msg_ts", slot).alias("slot"), "partition_id", "msg_offset", "msg_ts"
+    received = (
+        having(decode_sales(messages), *_SALE)
+        .select(*_SALE, "partition_id", "msg_offset", "msg_ts")
+        .withColumn("slot", floor_time("msg_ts", slot))
+        .withColumn("salt", F.pmod(F.hash("partition_id", "msg_offset"), F.lit(salts)))
     )
 
-    same = [F.col(f"sent.{name}") == F.col(f"received.{name}") for name in (*_SALE, "slot")]
+    same = [F.col(f"sent.{name}") == F.col(f"received.{name}") for name in (*_SALE, "slot", "salt")]
     in_time = F.col("msg_ts").between(F.col("logged_at"), F.col("logged_at") + longest_transit)
     pairs = (
         with_watermark(sent, disorder, "logged_at")

@@ -43,14 +43,10 @@ def publish_drafts(
 
     def publish(batch: Batch) -> None:
         built = F.col("problem").isNull()
-        rows = batch.rows.persist()
-        try:
-            topic.send(outgoing_messages(rows.where(built), "draft_id", "drafted_at"), batch.label)
-            unbuilt = rows.where(~built).select(*kept_columns)
-            if not unbuilt.isEmpty():
-                set_aside.append(unbuilt, batch.label)
-        finally:
-            rows.unpersist()
+        topic.send(outgoing_messages(batch.rows.where(built), "draft_id", "drafted_at"), batch.label)
+        unbuilt = batch.rows.where(~built).select(*kept_columns)
+        if not unbuilt.isEmpty():
+            set_aside.append(unbuilt, batch.label)
 
     run.each_batch("sender", sales, publish, pace=pace)
     return set_aside

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillflow.functions.money import money_sum
 from tillflow.functions.times import MINUTE, epoch_micros, from_epoch_micros
-from tillflow.jobs.lateness import add_to_totals
+from tillflow.jobs.lateness import add_to_totals, open_totals
 from tillflow.operators.lateness import late_limits, lateness_status
 from tillflow.operators.windows import LATENESS
 from tillflow.sinks.folders import BatchLog
@@ -80,7 +80,7 @@ def keep_ledger(
     run: StreamRun,
     sales: DataFrame,
     folder: str,
-    totals: KeyedTable | None = None,
+    totals: str | None = None,
     length: timedelta = MINUTE,
     lateness: timedelta = LATENESS,
 ) -> Ledger:
@@ -88,9 +88,10 @@ def keep_ledger(
 
     Both lie under ``folder``, which belongs to one checkpoint. A ledger row carries the greatest
     event time before and after its batch, which is all the state that the next batch needs. With
-    ``totals``, the counted records also go into that table, so that the two share their batches.
+    ``totals``, the counted records also go into a table there, so that the two share their batches.
     """
     ledger = Ledger.at(sales.sparkSession, folder)
+    table = open_totals(sales, totals) if totals else None
     record = StructType.fromDDL(_DROPPED_SCHEMA).names
 
     def account(batch: Batch) -> None:
@@ -104,15 +105,15 @@ def keep_ledger(
             judged = records.withColumns({"batch_id": batch_id, **limits})
             dropped = lateness_status() == "dropped"
             ledger.dropped.append(judged.where(dropped).select(*record), batch.label)
-            if totals:
-                add_to_totals(totals, judged.where(~dropped), batch.label, length)
+            if table:
+                add_to_totals(table, judged.where(~dropped), batch.label, length)
             # Written last, because its presence marks the whole batch as done.
             row = _ledger_row(judged, batch_id, limits["late_limit"], seen_before)
             ledger.batches.append(row, batch.label)
         finally:
             records.unpersist()
-        if totals:
-            totals.discard_superseded()
+        if table:
+            table.discard_superseded()
 
     run.each_batch("ledger", sales.select(*(name for name in record if name != "batch_id")), account)
     return ledger
