@@ -20,6 +20,13 @@ _BROKEN_COSTS = [float("nan"), float("inf"), float("-inf"), 1e16]
 _DELAYS = [0, 0, 0, 0.001, 1, 30, 60, 299.999, 300, 300.001, 360, 3600, 86_400, 200_000, -1, -300, -301]
 _EDGE_DRAWS = [0.0, 0.25, 0.5, 0.75, 1.0, 1.5, -0.5, None, float("nan")]
 
+_EXTREME_RECORDS = [
+    (-(2**63), _DATES[0], at("1969-12-31 23:59:59.999999"), -(2**63), 1, -(2**31), 9.99),
+    (2**62, _DATES[1], at("0002-01-01 00:00"), 1, 1, 2**31 - 1, 5e12),
+    (2**63 - 1, at("2024-10-27 23:59:59.999"), at("9999-12-30 12:00:00.000001"), 1, 2**63 - 1, 1, 1.0),
+]
+_RESET_CLOCKS = [b'{"transactionTimestamp": %d, "shopId": 1}' % seconds for seconds in (0, -1, -18_000)]
+
 _UNREADABLE = [
     None,
     b"",
@@ -80,7 +87,7 @@ def _till_records(rng: random.Random) -> list[tuple]:
         values = [rng.choice(choices) for choices in (_SHOPS, _PRODUCTS, _AMOUNTS)]
         row = (record_id, arrival, time if rng.random() < 0.95 else None, *values, cost)
         rows += [row] * rng.choice([1] * 20 + [2, 5])
-    return rows
+    return rows + _EXTREME_RECORDS
 
 
 def _message_text(rng: random.Random, time: datetime, values: list) -> bytes:
@@ -124,6 +131,7 @@ def _messages_and_log(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         partition = rng.choice([0, 0, 0, 1, 7])
         next_offsets[partition] += rng.choice([1] * 30 + [2, 200_000])
         messages.append(envelope(next_offsets[partition], value, arrival, partition))
+    messages += [envelope(n, value, _DATES[n], 9) for n, value in enumerate(_RESET_CLOCKS)]
     for topic in ("SHOPS_RECORDS", "heartbeats"):
         messages += [envelope(offset, sent[-1][1], at("08:00"), 0, topic) for offset in (3, 4, 9)]
     return messages, [(line_id, *line) for line_id, line in enumerate(log)]

@@ -144,6 +144,16 @@ def test_the_ledger_keeps_what_it_drops_and_a_repair_adds_it_once(spark, topic,
     assert minutes(totals) == EVERYTHING
 
 
+def test_a_ledger_refuses_to_start_over_under_another_checkpoint(topic, tmp_path):
+    def account(checkpoint):
+        with StreamRun(f"{tmp_path}/{checkpoint}") as run:
+            keep_ledger(run, fill(topic, BATCHES[:1]), f"{tmp_path}/ledger")
+
+    account("first")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        account("second")
+
+
 def test_a_clock_that_runs_ahead_makes_nothing_late(spark, topic, tmp_path):
     topic.add_sales(("2024-10-23 12:00", 9, 1), ("12:05", 1, 1), arrived="12:00")
     topic.add_sales(("12:01", 1, 2), arrived="12:01")

@@ -45,7 +45,10 @@ def load(options: Namespace) -> None:
 
 
 def repair(options: Namespace) -> None:
-    """Add the records that account dropped as too late to its totals, while that job is stopped."""
+    """Add the records that account dropped as too late to its totals.
+
+    Run it while that job is stopped, and with the same window length.
+    """
     spark = get_session()
     ledger, totals = Ledger.at(spark, options.ledger), KeyedTable(spark, options.table)
     print(f"Records added: {repair_from_ledger(ledger, totals, options.window)}")

@@ -1,9 +1,9 @@
-"""Spark sessions and their settings."""
+"""Spark sessions, and changes to them that last for one block."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # For work that costs far more per byte than opening a file: split even small inputs among the cores.
 FINE_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
@@ -33,3 +33,15 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
     """Like ``configured``, but a value that the session already has wins."""
     return configured(spark, {key: spark.conf.get(key, None) or settings[key] for key in settings})
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for the length of a block, in as few partitions as their size calls for."""
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with defaults(rows.sparkSession, {setting: "true"}):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -29,6 +29,9 @@ class BatchLog:
         self._location = Location(spark, path)
         self._location.make_folder()
 
+    def is_empty(self) -> bool:
+        return not self._location.names()
+
     def has(self, label: str) -> bool:
         return self._batch(label).exists()
 

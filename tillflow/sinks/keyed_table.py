@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
 from tillflow.files import Location
+from tillflow.session import cached
 from tillflow.sinks.folders import checked_label, write_once
 
 # Every 16th write takes in the 15 before it, every 256th the 255 before it, and so on. A read then
@@ -138,13 +139,10 @@ class KeyedTable:
             new = F.max(F.when(F.col("_write").isNull(), F.col(name)))
             return combine[name](F.max_by(name, "_write"), new) if name in combine else new
 
-        rows = rows.select(*self.schema.names).persist()
-        try:
+        with cached(rows.select(*self.schema.names)) as rows:
             both = rows.unionByName(self._matching(rows.select(*self.keys)), allowMissingColumns=True)
             values = (merged(name).alias(name) for name in self.schema.names if name not in self.keys)
             return self.upsert(both.groupBy(*self.keys).agg(*values), label)
-        finally:
-            rows.unpersist()
 
     def discard_superseded(self) -> None:
         """Remove this object's own writes that were already needless before the latest one.

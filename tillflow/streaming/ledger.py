@@ -18,6 +18,7 @@ from tillflow.functions.times import MINUTE, epoch_micros, from_epoch_micros
 from tillflow.jobs.lateness import add_to_totals, open_totals
 from tillflow.operators.lateness import late_limits, lateness_status
 from tillflow.operators.windows import LATENESS
+from tillflow.session import cached
 from tillflow.sinks.folders import BatchLog
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.streaming.run import Batch, StreamRun
@@ -56,6 +57,8 @@ def _marks_before(ledger: Ledger, batch: Batch) -> list[Column]:
     if batch.id > 0:
         previous = ledger.batches.read(batch.previous_label)
         marks = previous.select(epoch_micros("greatest_before"), epoch_micros("greatest_after")).first()
+    elif not ledger.batches.is_empty():
+        raise ValueError("this ledger was kept under another checkpoint; messages could count twice")
     return [from_epoch_micros(F.lit(micros).cast("long")) for micros in marks]
 
 
@@ -100,8 +103,7 @@ def keep_ledger(
         high_water, seen_before = _marks_before(ledger, batch)
         batch_id, limits = F.lit(batch.id).cast("long"), late_limits(high_water, length, lateness)
 
-        records = batch.rows.persist()
-        try:
+        with cached(batch.rows) as records:
             judged = records.withColumns({"batch_id": batch_id, **limits})
             dropped = lateness_status() == "dropped"
             ledger.dropped.append(judged.where(dropped).select(*record), batch.label)
@@ -110,8 +112,6 @@ def keep_ledger(
             # Written last, because its presence marks the whole batch as done.
             row = _ledger_row(judged, batch_id, limits["late_limit"], seen_before)
             ledger.batches.append(row, batch.label)
-        finally:
-            records.unpersist()
         if table:
             table.discard_superseded()
 

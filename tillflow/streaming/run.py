@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.files import Location
 from tillflow.functions.times import interval_text
-from tillflow.session import FINE_SPLITS, configured, defaults
+from tillflow.session import FINE_SPLITS, cached, configured, defaults
 from tillflow.sinks.folders import BatchLog, Folder
 from tillflow.sinks.keyed_table import KeyedTable
 
@@ -174,12 +174,9 @@ class StreamRun:
         """Print each batch's size and its ``shown`` last rows by the first column, values uncut."""
 
         def show(batch: Batch) -> None:
-            rows = batch.rows.persist()
-            try:
+            with cached(batch.rows) as rows:
                 print(f"Batch {batch.id}: {rows.count()} rows", flush=True)
                 rows.orderBy(F.desc(rows.columns[0])).show(shown, truncate=False)
-            finally:
-                rows.unpersist()
 
         self.each_batch(name, stream, show, mode)
 

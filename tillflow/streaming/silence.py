@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import MINUTE, floor_time
 from tillflow.operators.records import having
+from tillflow.session import cached
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.streaming.run import Batch, StreamRun
 
@@ -58,8 +59,7 @@ def watch_silence(
     )
 
     def check(batch: Batch) -> None:
-        pauses = _pauses(batch.rows, last_seen.read(), patience).persist()
-        try:
+        with cached(_pauses(batch.rows, last_seen.read(), patience)) as pauses:
             clock = pauses.agg(F.max("silent_from")).scalar()
             too_long = F.coalesce("resumed_at", clock) > F.col("silent_from") + patience
             judged = pauses.withColumn("alerted", too_long | F.col("alerted").eqNullSafe(True))
@@ -67,8 +67,6 @@ def watch_silence(
             alerts.upsert(judged.where("alerted"), batch.label)
             current = judged.where(F.col("resumed_at").isNull())
             last_seen.replace(current.withColumnRenamed("silent_from", "last_at"), batch.label)
-        finally:
-            pauses.unpersist()
         alerts.discard_superseded()
         last_seen.discard_superseded()
 
