@@ -10,7 +10,7 @@ from tillflow.files import Location
 from tillflow.sources.replay import replay
 from tillflow.sources.tables import SENDER_LOG
 from tillflow.streaming.board import keep_product_board
-from tillflow.streaming.deliveries import match_deliveries
+from tillflow.streaming.deliveries import find_floods, match_deliveries
 from tillflow.streaming.ingest import land_messages
 from tillflow.streaming.run import StreamRun
 from tillflow.streaming.sessions import keep_sessions
@@ -84,6 +84,22 @@ def test_salting_a_burst_of_copies_still_pairs_each_once(spark, topic, tmp_path)
     assert rows_of(pairs.read(), "line_id", "msg_offset") == list(product((1, 2), range(50)))
 
 
+def test_floods_on_either_side_are_found_and_shared_among_tasks(spark, topic, tmp_path):
+    log, copies = Inbox(spark, tmp_path / "log", SENDER_LOG), 20_000
+    # A log line that is made up for the test.
+    line = "INFO [a] sent Sale(2024-10-21 08:00:00.000,{},1,1,5.0)"
+    log.add((n, 1, at("09:00"), line.format(shop)) for n, shop in enumerate([1] * copies + [2, 3]))
+    topic.add_sales(*(("08:00", shop, 5.0) for shop in [2] * copies + [1, 3]), arrived="09:01")
+    floods = find_floods(spark.read.parquet(log.path), spark.read.parquet(topic.path))
+    with StreamRun(f"{tmp_path}/progress", state_partitions=4, small_state=True) as run:
+        pairs = match_deliveries(run, log.stream(), topic.stream(), f"{tmp_path}/pairs", floods=floods)
+
+    flooded = [pair for n in range(copies) for pair in ((n, copies), (copies, n))]
+    assert rows_of(pairs.read(), "line_id", "msg_offset") == sorted([*flooded, (copies + 1, copies + 1)])
+    per_task = pairs.read().groupBy("shop_id", "_metadata.file_name").count()
+    assert max(rows_of(per_task, "count")) < (copies / 3,)
+
+
 def test_every_message_lands_once_despite_a_crash(topic, tmp_path):
     topic.add_messages(sale_json(at("09:00"), None, 1.0), b"\xff made up and damaged")
     with StreamRun(f"{tmp_path}/progress") as run:

@@ -26,7 +26,7 @@ from tillflow.streaming import totals
 from tillflow.streaming.advice import advise_lateness
 from tillflow.streaming.board import keep_product_board
 from tillflow.streaming.dedup import keep_distinct_totals
-from tillflow.streaming.deliveries import match_deliveries
+from tillflow.streaming.deliveries import find_floods, match_deliveries
 from tillflow.streaming.ingest import land_messages, tally_landed
 from tillflow.streaming.ledger import keep_ledger
 from tillflow.streaming.run import StreamRun
@@ -188,10 +188,12 @@ def stream_two_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged sale paired with its message as both streams arrive, with the transit time."""
-    lines = SENDER_LOG.read(spark, data_dir), "logged_at"
-    with replay(lines, _topic_history(spark, data_dir), days_per_batch=CATCH_UP_DAYS) as (log, messages):
+    lines, destination = SENDER_LOG.read(spark, data_dir), output_path(spark, "deliveries")
+    floods = find_floods(lines, sales_topic(data_dir).read(spark))
+    histories = (lines, "logged_at"), _topic_history(spark, data_dir)
+    with replay(*histories, days_per_batch=CATCH_UP_DAYS) as (log, messages):
         with new_run(spark, data_dir, SENDER_LOG, SHOP_MESSAGES) as run:
-            folder = match_deliveries(run, log, messages, output_path(spark, "deliveries"))
+            folder = match_deliveries(run, log, messages, destination, floods=floods)
     return folder.read()
 
 

@@ -1,8 +1,15 @@
-"""Match the senders' log to the topic while both streams arrive."""
+"""Match the senders' log to the topic while both streams arrive.
 
+The slot of arrival is part of the join key, which spreads a sale that is repeated all day over many
+tasks and keeps its copies from being compared with those of other hours. Copies that flood a single
+slot are salted: each goes to one of several tasks, and the other side's rows go to all of them.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.send_log import logged_sales
@@ -13,19 +20,73 @@ from tillflow.sinks.folders import Folder
 from tillflow.streaming.run import StreamRun
 from tillflow.streaming.windowing import plain_time, with_watermark
 
+LONGEST_TRANSIT = 5 * MINUTE
+
 _SALE = ["transaction_ts", "shop_id", "product_id", "amount"]
+_KEY = [*_SALE, "slot"]
 
 # A slot is this many times the longest transit, so one line in so many waits in two slots.
 _TRANSITS_PER_SLOT = 6
 
+# A flood has at least this many rows and is shared by this many tasks. Beyond the thousand largest, no
+# key can hold a thousandth of the rows.
+_FLOOD_ROWS = 10_000
+_FLOOD_TASKS = 512
+_MAX_FLOODS = 1000
+_SAMPLED_SHARE = 0.01
+
+
+class Floods(NamedTuple):
+    """Hashes of the sales and slots with very many lines or messages. They never change a result."""
+
+    lines: Sequence[int] = ()
+    messages: Sequence[int] = ()
+
+
+NO_FLOODS = Floods()
+
+
+def _sent(log: DataFrame, longest_transit: timedelta) -> DataFrame:
+    arrivals = F.col("logged_at"), F.col("logged_at") + longest_transit
+    slots = F.array(*(floor_time(time, longest_transit * _TRANSITS_PER_SLOT) for time in arrivals))
+    slot = F.explode(F.array_distinct(slots)).alias("slot")
+    return logged_sales(log).select(*_SALE, slot, "line_id", "logged_at")
+
+
+def _received(messages: DataFrame, longest_transit: timedelta) -> DataFrame:
+    slot = floor_time("msg_ts", longest_transit * _TRANSITS_PER_SLOT).alias("slot")
+    sales = having(decode_sales(messages), *_SALE)
+    return sales.select(*_SALE, slot, "partition_id", "msg_offset", "msg_ts")
+
+
+def find_floods(
+    log: DataFrame, messages: DataFrame, longest_transit: timedelta = LONGEST_TRANSIT
+) -> Floods:
+    """Estimate the floods of a stored backlog from a sample, before a stream works it off."""
+    sent = _sent(log.sample(_SAMPLED_SHARE, seed=0), longest_transit)
+    received = _received(messages.sample(_SAMPLED_SHARE, seed=0), longest_transit)
+    largest = (
+        sent.unionByName(received, allowMissingColumns=True)
+        .groupBy(F.col("line_id").isNotNull().alias("logged"), F.xxhash64(*_KEY).alias("key"))
+        .count()
+        .where(F.col("count") >= _FLOOD_ROWS * _SAMPLED_SHARE)
+        .orderBy(F.desc("count"), "key")
+        .take(_MAX_FLOODS)
+    )
+    return Floods(
+        lines=[row.key for row in largest if row.logged],
+        messages=[row.key for row in largest if not row.logged],
+    )
+
 
 def match_deliveries(
     run: StreamRun,
     log: DataFrame,
     messages: DataFrame,
     destination: str,
-    longest_transit: timedelta = 5 * MINUTE,
+    longest_transit: timedelta = LONGEST_TRANSIT,
     disorder: timedelta = 5 * MINUTE,
+    floods: Floods = NO_FLOODS,
     salts: int = 1,
 ) -> Folder:
     """Append each pair of a send line and a message of the same sale, with its ``transit_ms``.
@@ -33,28 +94,28 @@ def match_deliveries(
     The message must arrive within ``longest_transit`` after the line was logged. Each stream may be
     out of order by ``disorder``; rows that can no longer match are forgotten.
 
-    The slot of arrival is part of the join key, which spreads a sale that is repeated all day over
-    many tasks and keeps its copies from being compared with those of other hours. Copies of a message
-    within one slot are dealt out to ``salts`` tasks, at the price of holding every line as often.
+    Known ``floods`` are salted at almost no cost. Against floods of messages that are yet to come,
+    ``salts`` applies to all other sales, at the price of holding every line as often. Both must stay
+    the same for the life of a checkpoint.
     """
-    slot = longest_transit * _TRANSITS_PER_SLOT
-    possible_slots = F.array_distinct(
-        F.array(floor_time("logged_at", slot), floor_time(F.col("logged_at") + longest_transit, slot))
-    )
+
+    def tasks(flooded: Sequence[int], otherwise: int) -> Column:
+        return F.when(F.xxhash64(*_KEY).isin(list(flooded)), _FLOOD_TASKS).otherwise(otherwise)
+
+    line_tasks, message_tasks = tasks(floods.lines, 1), tasks(floods.messages, salts)
     sent = (
-        logged_sales(log)
-        .select(*_SALE, "line_id", "logged_at")
-        .withColumn("slot", F.explode(possible_slots))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        _sent(log, longest_transit)
+        .withColumn("line_salt", F.pmod(F.hash("line_id"), line_tasks))
+        .withColumn("message_salt", F.explode(F.sequence(F.lit(0), message_tasks - 1)))
     )
     received = (
-        having(decode_sales(messages), *_SALE)
-        .select(*_SALE, "partition_id", "msg_offset", "msg_ts")
-        .withColumn("slot", floor_time("msg_ts", slot))
-        .withColumn("salt", F.pmod(F.hash("partition_id", "msg_offset"), F.lit(salts)))
+        _received(messages, longest_transit)
+        .withColumn("message_salt", F.pmod(F.hash("partition_id", "msg_offset"), message_tasks))
+        .withColumn("line_salt", F.explode(F.sequence(F.lit(0), line_tasks - 1)))
     )
 
-    same = [F.col(f"sent.{name}") == F.col(f"received.{name}") for name in (*_SALE, "slot", "salt")]
+    keys = [*_KEY, "line_salt", "message_salt"]
+    same = [F.col(f"sent.{name}") == F.col(f"received.{name}") for name in keys]
     in_time = F.col("msg_ts").between(F.col("logged_at"), F.col("logged_at") + longest_transit)
     pairs = (
         with_watermark(sent, disorder, "logged_at")
