@@ -21,6 +21,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self._path.getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, for readers that do not know Spark's default file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

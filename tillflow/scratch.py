@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.files import Location
+from tillflow.session import defaults
 from tillflow.sinks.folders import write_new
 
 
@@ -32,6 +33,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a scratch table and read them back.
 
     The result is computed once, has no lineage, survives the loss of any executor, and has a
-    measured size on which a join can decide whether to broadcast it.
+    measured size on which a join can decide whether to broadcast it. The shuffle files that led to it
+    are of no further use, so Spark is told to free them at once.
     """
-    return write_new(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+    spark = rows.sparkSession
+    with defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return write_new(rows, f"{scratch_folder(spark, purpose)}/rows")
