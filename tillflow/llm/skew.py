@@ -1,0 +1,28 @@
+"""Group-wise figures for groups of any size."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SALTS = 64
+
+
+def with_group_figures(
+    rows: DataFrame, key: str, member: str, having: Column | None = None, **figures: Column
+) -> DataFrame:
+    """Add aggregates over each row's group, keeping the groups whose figures meet ``having``.
+
+    A window would put a whole group into one task. Here the figures are aggregated within tasks
+    first, and the rows meet them under a salt taken from ``member``. A group's figures are copied
+    only to the salts that it uses, so small groups cost nothing extra. Adaptive execution can split
+    the join further. ``rows`` is read twice, and rows with a null key are left out.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(_SALTS)).cast("int"))
+    used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_salt")))
+    groups = salted.groupBy(key).agg(
+        used.alias("_used"), *(figure.alias(name) for name, figure in figures.items())
+    )
+    if having is not None:
+        groups = groups.where(having)
+    salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.bit_get("_used", salt) == 1)
+    copies = groups.withColumn("_salt", F.explode(salts)).drop("_used")
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
