@@ -52,9 +52,12 @@ def test_consume_prints_values_uncut(tillflow, topic, once):
     assert "|2024-10-21 09:00:00|2024-10-21 09:10:00|1      |59.98     |2      |" in printed
 
 
-def test_send_publishes_ten_sales_per_sender_and_tick(spark, tillflow, tmp_path, once):
-    tillflow(f"send --destination {tmp_path}/topic --topic demo --senders 3 {once}")
-    assert FolderTopic(f"{tmp_path}/topic", "demo").read(spark).count() == 30
+@pytest.mark.parametrize("mode, n_rows", [("complete", 151), ("update", 151), ("append", 150)])
+def test_the_printing_consumer_also_stores_every_row(spark, tillflow, topic, tmp_path, once, mode, n_rows):
+    topic.add_sales(*(("09:00", shop, 1.0) for shop in range(150)), ("10:00", 1, 1.0))
+    printed = tillflow(f"consume --source {topic.path} --start earliest --mode {mode} --shown 3 {once}")
+    assert f": {n_rows} rows" in printed and printed.count("|1.00 ") == 3
+    assert KeyedTable(spark, f"{tmp_path}/progress/result").read().count() == n_rows
 
 
 @pytest.mark.parametrize(
@@ -93,11 +96,20 @@ def test_live_totals_the_senders_sales_until_it_is_interrupted(spark, tillflow,
         if spark.streams.active:
             signal.raise_signal(signal.SIGINT)
 
+    data = write_tables(
+        tmp_path / "data",
+        record_drafts=[(n, at("09:00"), False, 0.5, 0.5, 0.5) for n in range(10)],
+        shop_weights=[(1, 1.0, None)],
+        shop_product_weights=[(1, 2, 1.0)],
+        amount_weights=[(3, 1.0)],
+        product_prices=[(2, 4.0)],
+    )
     threading.Thread(target=interrupt_once_written, daemon=True).start()
-    tillflow(f"live --broker {tmp_path}/topic --output {tmp_path}/totals --checkpoint {tmp_path}/saved")
+    folders = f"--broker {tmp_path}/topic --output {tmp_path}/totals --checkpoint {tmp_path}/saved"
+    tillflow(f"live --data {data} {folders}")
     assert spark.streams.active == []
-    n_sales = sum(n for (n,) in rows_of(KeyedTable(spark, f"{tmp_path}/totals").read(), "n_sales"))
-    assert n_sales > 0 and n_sales % 10 == 0
+    totals = KeyedTable(spark, f"{tmp_path}/totals").read()
+    assert rows_of(totals, "total_cost", "n_sales") == [(120.0, 10)]
 
 
 def test_drafts_are_published_by_fitted_weights(spark, tillflow, tills, tmp_path, once):

@@ -1,18 +1,16 @@
 """The sending side, and the topics that it sends to."""
 
 import json
-from collections import Counter
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from tests.support import Inbox, at, crashed_before_commit, frame, rows_of, till_records, write_tables
+from tests.support import Inbox, at, crashed_before_commit, rows_of, till_records, write_tables
 from tillflow.functions.wire import SALE_COLUMNS, decode_sales
 from tillflow.jobs import feed
-from tillflow.plans.feed.queries import publish_ticks
-from tillflow.sources.tables import FEED_TICKS, RECORD_DRAFTS, SHOP_MESSAGES
+from tillflow.jobs.transport import find_offset_gaps
+from tillflow.sources.tables import RECORD_DRAFTS, SHOP_MESSAGES
 from tillflow.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tillflow.streaming.feed import check_delivery, publish_drafts
 from tillflow.streaming.run import StreamRun
@@ -20,10 +18,17 @@ from tillflow.streaming.run import StreamRun
 
 def test_a_draft_is_published_or_quarantined_once_despite_a_crash(spark, tmp_path):
     drafts, topic = Inbox(spark, tmp_path / "drafts", RECORD_DRAFTS), FolderTopic(f"{tmp_path}/topic")
+    data_dir = write_tables(
+        tmp_path / "data",
+        shop_weights=[(1, 0.5, None), (2, 0.5, None)],
+        shop_product_weights=[(1, 1, 0.3), (1, 2, 0.7), (2, 1, 0.8), (2, 4, 0.2)],
+        amount_weights=[(1, 0.6), (2, 0.4)],
+        product_prices=[(1, 3.49), (2, 8.0), (4, 12.0)],
+    )
 
     def publish(checkpoint):
         with StreamRun(checkpoint) as run:
-            config = feed.FeedTables.demo(spark)
+            config = feed.FeedTables.read(spark, data_dir)
             return publish_drafts(run, drafts.stream(), config, topic, f"{tmp_path}/quarantine")
 
     drafts.add([(1, at("09:00"), True, 0.5, 0.3, 0.8), (2, at("09:00"), None, 0.1, 1.5, 0.1)])
@@ -33,50 +38,21 @@ def test_a_draft_is_published_or_quarantined_once_despite_a_crash(spark, tmp_pat
 
     messages = topic.read(spark)
     assert rows_of(decode_sales(messages), "source_id", "msg_key", *SALE_COLUMNS) == [
-        (1, None, at("08:55"), 1, 1, 2, 19.98),
-        (3, None, at("09:01"), 2, 4, 1, 22.0),
+        (1, None, at("08:55"), 1, 1, 2, 6.98),
+        (3, None, at("09:01"), 2, 4, 1, 12.0),
     ]
     assert len(set(rows_of(messages, "partition_id", "msg_offset"))) == 2
     assert rows_of(quarantine.read(), "draft_id", "problem") == [(2, "no_product")]
 
 
-def test_ticks_become_messages_in_the_planned_shares(spark, tmp_path):
-    modes = [None, False] * 150 + [True] * 200
-    ticks = [(n, 1, n, at("09:00") + n * feed.TICK, mode) for n, mode in enumerate(modes, -100)]
-    mixes = {1: {1: 0.8, 2: 0.2}, 2: {1: 0.0, 2: 1.0}}
-    data_dir = write_tables(
-        tmp_path,
-        feed_ticks=ticks,
-        shop_weights=[(1, 0.25, None), (2, 0.75, None)],
-        shop_product_weights=[(shop, *entry) for shop, mix in mixes.items() for entry in mix.items()],
-        amount_weights=[(1, 0.5), (3, 0.5)],
-        product_prices=[(1, 9.99), (2, 40.0)],
-    )
-    sales = [json.loads(text) for (text,) in rows_of(publish_ticks(spark, data_dir), "msg_value")]
-
-    def times(tick_no, tick_at, drill):
-        if not drill:
-            return [tick_at] * 10
-        if tick_no % 42 == 0:
-            return [tick_at - timedelta(minutes=5)]
-        return [tick_at] * 2 if tick_no % 6 == 0 else []
-
-    expected_times = Counter(time for tick in ticks for time in times(*tick[2:]))
-    assert Counter(at(sale["transactionTimestamp"]) for sale in sales) == expected_times
-    for sale in sales:
-        assert sale["totalCost"] == {1: 9.99, 2: 40.0}[sale["productId"]] * sale["amount"]
-    picks = Counter((sale["shopId"], sale["productId"], sale["amount"]) for sale in sales)
-    planned = {(1, 1): 0.2, (1, 2): 0.05, (2, 2): 0.75}
-    assert {pick: count / len(sales) for pick, count in picks.items()} == pytest.approx(
-        {(*pick, amount): share / 2 for pick, share in planned.items() for amount in (1, 3)}, abs=0.03
-    )
-
-
-def test_draws_depend_on_the_seed_and_not_on_partitioning(spark):
-    ticks = frame(spark, FEED_TICKS, [(n, 1, n, at("09:00"), False) for n in range(20)])
-    drafts = rows_of(RECORD_DRAFTS.check(feed.draft_ticks(ticks)))
-    assert drafts == rows_of(feed.draft_ticks(ticks.repartition(5)))
-    assert drafts != rows_of(feed.draft_ticks(ticks, seed=1))
+def test_each_send_continues_the_offsets_of_its_partitions(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    columns = "id AS source_id", "timestamp_ntz'2024-10-21' AS sent_at", "'{}' AS msg_value"
+    for label, n_tasks in enumerate([2, 1, 3]):
+        topic.send(spark.range(6, numPartitions=n_tasks).selectExpr(*columns), str(label))
+    expected = [(partition, offset) for partition, n in enumerate([11, 5, 2]) for offset in range(n)]
+    assert rows_of(topic.read(spark), "partition_id", "msg_offset") == expected
+    assert find_offset_gaps(topic.read(spark)).isEmpty()
 
 
 def test_a_lost_message_fails_the_delivery_check(spark):

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import timedelta
 from itertools import accumulate
 
@@ -12,8 +13,10 @@ from tests.support import assert_same_rows, at, plan_of, rows_of, till_records
 from tillflow.functions.times import MINUTE, floor_time, millis_between
 from tillflow.operators import lookup as lookups
 from tillflow.operators.draws import pick
+from tillflow.operators.lateness import greatest_before
 from tillflow.operators.preceding import in_even_blocks, with_preceding
 from tillflow.operators.quantiles import exact_percentiles
+from tillflow.operators.skew import with_group_figures
 from tillflow.operators.windows import assign_windows
 
 
@@ -30,11 +33,39 @@ def test_a_lookup_keeps_every_row_with_either_strategy(spark, strategy, capsys):
     rows = spark.createDataFrame(list(enumerate(keys)), "id int, key int")
     table = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "d")], "key int, name string")
     joined = lookups.lookup(rows, table, ["key"])
-    assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == (strategy == "broadcast")
+    last_join = re.search(r"\w+Join", plan_of(joined, capsys))[0]
+    assert last_join == {"broadcast": "BroadcastHashJoin", "salted": "SortMergeJoin"}[strategy]
     expected = [(number, key, {1: "a", 2: "b"}.get(key)) for number, key in enumerate(keys)]
     assert_same_rows(rows_of(joined), expected)
 
 
+def test_a_lookup_in_a_large_table_copies_only_the_entries_of_hot_keys(spark):
+    rows = spark.range(3_000_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 7, id % 1000) AS key")
+    salted, copies = lookups._salted(rows, spark.range(1000).toDF("key"), ["key"])
+    assert 1005 < copies.count() < 1015
+    assert max(rows_of(salted.groupBy("key", "_salt").count(), "count")) < (150_000,)
+    assert salted.join(copies, ["key", "_salt"]).count() == 3_000_000
+
+
+def test_group_figures_reach_every_row_of_the_groups_that_qualify(spark):
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 1000 THEN 0 WHEN id < 1002 THEN 1 ELSE id END key")
+    found = with_group_figures(rows, "key", "id", F.col("n") > 1, n=F.count("*"), last=F.max("id"))
+    expected = [(n, 1000, 999) for n in range(1000)] + [(1000, 2, 1001), (1001, 2, 1001)]
+    assert rows_of(found, "id", "n", "last") == expected
+
+
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_the_greatest_earlier_value_is_carried_across_short_and_long_days(spark, distance):
+    rng = random.Random(distance)
+    days = [day for day in range(1, 29) for _ in range(rng.choice([0, 1, 1, 2, 3, 4, 9]))]
+    values = [rng.choice([None, n + rng.randrange(4)]) for n in range(len(days))]
+    starts = [str(at(f"2024-10-{day:02} 00:00") + n * MINUTE) for n, day in enumerate(days)]
+    batches = spark.createDataFrame(zip(starts, values), "batch_start string, value int")
+    found = rows_of(greatest_before(batches, distance, {"value": F.col("value")}))
+    known = [[v for v in values[: max(0, n + 1 - distance)] if v is not None] for n in range(len(days))]
+    assert found == [(start, max(earlier, default=None)) for start, earlier in zip(starts, known)]
+
+
 def test_a_draw_picks_the_first_entry_that_reaches_it(spark, strategy):
     rng = random.Random(3)
     mixes = {

@@ -3,14 +3,12 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from tillflow.functions.wire import decode_sales
-from tillflow.operators.sizing import spread
 from tillflow.operators.windows import window_totals
 from tillflow.plans.catalog import named_queries
-from tillflow.plans.inputs import new_run, sales_topic
+from tillflow.plans.inputs import sales_topic
 from tillflow.sources.tables import TILL_RECORDS
 
 
@@ -46,16 +44,3 @@ def test_labelling_rows_does_not_shuffle_them(spark, sample_dir, capsys, name):
     steps = steps_above(plan, r"FileScan parquet \[(record|tick|draft)_id")
     assert "Project" in steps
     assert not re.search("Exchange|NestedLoop|Cartesian|Python", " ".join(steps))
-
-
-def test_only_a_small_input_is_dealt_out_and_kept_on_the_heap(spark, sample_dir):
-    small = spread(TILL_RECORDS.read(spark, sample_dir))
-    assert small.select(F.spark_partition_id()).distinct().count() > 1
-    assert new_run(spark, sample_dir, TILL_RECORDS).small_state
-
-    many_splits = spark.newSession()
-    many_splits.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    large = TILL_RECORDS.read(many_splits, sample_dir)
-    assert spread(large) is large
-    run = new_run(many_splits, sample_dir, TILL_RECORDS)
-    assert (run.small_state, run.state_partitions) == (False, None)

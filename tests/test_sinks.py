@@ -54,7 +54,7 @@ def test_compaction_keeps_the_rows_and_bounds_the_folders(table, pairs, tmp_path
     for number in range(1, 12):
         changes = {number % 4: number, 100 + number: number}
         table.upsert(pairs(*changes.items()), f"write-{number}")
-        table.discard_superseded()
+        table.discard_superseded(retention=timedelta(0))
         expected |= changes
     assert dict(rows_of(table.read())) == expected
     assert len(list((tmp_path / "table").glob("writes=*"))) == 3
@@ -65,11 +65,29 @@ def test_a_writer_discards_only_what_it_wrote_itself(spark, table, pairs, tmp_pa
     later = KeyedTable(spark, f"{tmp_path}/table")
     for label in ("a", "b", "c"):
         later.replace(pairs((2, 2)), label)
-        later.discard_superseded()
-    assert later.labels() == ["earlier-run", "b", "c"]
+        later.discard_superseded(retention=timedelta(0))
+    assert later.labels() == ["earlier-run", "c"]
     assert rows_of(later.read()) == [(2, 2)]
 
 
+def test_a_reader_outlasts_further_batches(table, pairs):
+    table.replace(pairs((1, 1)), "first")
+    reader = table.read()
+    for label in "abcd":
+        table.replace(pairs((2, 2)), label)
+        table.discard_superseded()
+    assert rows_of(reader) == [(1, 1)]
+
+
+def test_a_deleted_key_stays_away_through_compaction_and_can_return(table, pairs, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
+    table.upsert(pairs((1, 10), (2, 20), (None, 30)), "first")
+    table.upsert(pairs((3, 40)), "second", deleting=pairs((1, 0), (None, 0)))
+    assert rows_of(table.read()) == [(2, 20), (3, 40)]
+    table.merge(pairs((1, 5)), "third", {"value": plus})
+    assert rows_of(table.read()) == [(1, 5), (2, 20), (3, 40)]
+
+
 @pytest.mark.parametrize("n_dates", [3, 100])
 def test_a_merge_finds_stored_rows_on_few_or_many_dates(spark, tmp_path, n_dates):
     times = [at("2024-03-10 23:59:59.999999") - timedelta(days=7 * n) for n in range(n_dates)]

@@ -5,10 +5,10 @@ from itertools import product
 
 import pytest
 
-from tests.support import Inbox, at, crashed_before_commit, rows_of, sale_json
-from tillflow.files import Location
-from tillflow.sources.replay import replay
+from tests.support import Inbox, at, crashed_before_commit, envelope, rows_of, sale_json
+from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import SENDER_LOG
+from tillflow.sources.topics import FolderTopic
 from tillflow.streaming.board import keep_product_board
 from tillflow.streaming.deliveries import find_floods, match_deliveries
 from tillflow.streaming.ingest import land_messages
@@ -41,6 +41,15 @@ def test_a_late_sale_bridges_two_sessions(tills, tmp_path):
     ]
 
 
+def test_a_batch_writes_only_the_sessions_that_it_touched(spark, tills, tmp_path):
+    step = stepper(keep_sessions, tills, tmp_path)
+    step(("09:00", 1, 1, 1.0), ("12:00", 1, 1, 2.0), ("15:00", 1, 1, 4.0), ("12:00", 2, 1, 8.0))
+    sessions = step(("11:50", 1, 1, 16.0))
+    assert sorted(rows_of(sessions, "total_cost")) == [(1.0,), (4.0,), (8.0,), (18.0,)]
+    table = KeyedTable(spark, f"{tmp_path}/table")
+    assert rows_of(table.written_by(table.labels()[-1])) == [(1, at("11:50"), at("12:00"), 18.0, 2)]
+
+
 def test_an_alert_is_raised_during_the_silence_and_closed_after_it(tills, tmp_path):
     step = stepper(watch_silence, tills, tmp_path)
     assert rows_of(step(("09:00", 1, 1, 1.0), ("09:30", 2, 1, 1.0), ("23:00", None, 1, 1.0))) == []
@@ -68,7 +77,7 @@ def test_a_line_meets_its_message_in_a_later_batch_and_is_then_forgotten(spark,
     for arrived in ("08:59:59.999", "09:05", "11:00"):
         topic.add_sales(("08:00", 1, 5.0), arrived=arrived)
     with StreamRun(f"{tmp_path}/progress") as run:
-        pairs = match_deliveries(run, log.stream(), topic.stream(), f"{tmp_path}/pairs")
+        pairs = match_deliveries(run, log.stream(), topic.stream(), f"{tmp_path}/pairs", salts=1)
     assert rows_of(pairs.read(), "line_id", "msg_offset", "transit_ms") == [(1, 1, 300_000)]
     forgotten = (batch.stateOperators[0].numRowsRemoved for batch in run.queries[0].recentProgress)
     assert sum(forgotten) == 3
@@ -80,7 +89,7 @@ def test_salting_a_burst_of_copies_still_pairs_each_once(spark, topic, tmp_path)
     log.add((n, 1, at("08:59"), "INFO [a] sent Sale(2024-10-21 08:00:00.000,1,1,1,5.0)") for n in (1, 2))
     topic.add_sales(*[("08:00", 1, 5.0)] * 50, arrived="09:01")
     with StreamRun(f"{tmp_path}/progress") as run:
-        pairs = match_deliveries(run, log.stream(), topic.stream(), f"{tmp_path}/pairs", salts=8)
+        pairs = match_deliveries(run, log.stream(), topic.stream(), f"{tmp_path}/pairs")
     assert rows_of(pairs.read(), "line_id", "msg_offset") == list(product((1, 2), range(50)))
 
 
@@ -91,7 +100,7 @@ def test_floods_on_either_side_are_found_and_shared_among_tasks(spark, topic, tm
     log.add((n, 1, at("09:00"), line.format(shop)) for n, shop in enumerate([1] * copies + [2, 3]))
     topic.add_sales(*(("08:00", shop, 5.0) for shop in [2] * copies + [1, 3]), arrived="09:01")
     floods = find_floods(spark.read.parquet(log.path), spark.read.parquet(topic.path))
-    with StreamRun(f"{tmp_path}/progress", state_partitions=4, small_state=True) as run:
+    with StreamRun(f"{tmp_path}/progress", state_partitions=4) as run:
         pairs = match_deliveries(run, log.stream(), topic.stream(), f"{tmp_path}/pairs", floods=floods)
 
     flooded = [pair for n in range(copies) for pair in ((n, copies), (copies, n))]
@@ -114,21 +123,13 @@ def test_every_message_lands_once_despite_a_crash(topic, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("store", ["file system", "object store"])
-def test_a_replay_keeps_sources_in_step_with_uneven_files(spark, tmp_path, monkeypatch, store):
-    if store == "object store":
-        monkeypatch.setattr(Location, "set_modified_millis", lambda *_: None)
-
-    def history(days, tasks):
-        rows = spark.createDataFrame([(f"2024-10-{day}",) for day in days], "day string")
-        return rows.selectExpr("CAST(day AS timestamp_ntz) AS arrived").repartition(tasks), "arrived"
-
-    batches = []
-
-    def note(batch):
-        batches.append([time.day for (time,) in rows_of(batch.rows)])
-
-    with replay(history([21] * 30 + [25], 5), history([22, 25, 25], 1)) as (left, right):
-        with StreamRun(f"{tmp_path}/progress") as run:
-            run.each_batch("replay", left.union(right), note)
-    assert batches == [[21] * 30, [22], [25] * 3]
+@pytest.mark.parametrize("files_per_date", [1, 3])
+def test_landed_files_follow_the_dates_and_not_the_reading_tasks(spark, topic, tmp_path, files_per_date):
+    sales = [sale_json(at(f"2024-10-{day} 09:00"), 1, 1.0) for day in range(21, 25)]
+    for partition in range(32):
+        topic.add(envelope(offset, sale, at("12:00"), partition) for offset, sale in enumerate(sales))
+    with StreamRun(f"{tmp_path}/progress", state_partitions=16) as run:
+        messages = FolderTopic(topic.path).follow(spark)
+        landing = land_messages(run, messages, f"{tmp_path}/landing", files_per_date)
+    assert landing.read().count() == 128
+    assert len(landing.read().inputFiles()) <= 4 * files_per_date

@@ -3,11 +3,12 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, envelope, frame, rows_of, till_records
 from tillflow.functions.send_log import logged_sales
-from tillflow.functions.wire import SALE_COLUMNS, decode_sales, encode_sale
-from tillflow.jobs.payloads import find_rejected, salvage
+from tillflow.functions.wire import SALE_COLUMNS, decode_sales, encode_sale, may_be_stamped_after
+from tillflow.jobs.payloads import find_rejected, list_members, salvage
 from tillflow.sources.tables import SENDER_LOG, SHOP_MESSAGES
 
 TIME = at("08:50:30.174")
@@ -92,6 +93,43 @@ def test_a_sale_is_written_with_one_member_per_line(spark):
     ]
 
 
+def as_messages(spark, *texts):
+    return frame(spark, SHOP_MESSAGES, (envelope(n, text.encode(), TIME) for n, text in enumerate(texts)))
+
+
+def test_a_name_given_twice_in_an_extra_member_costs_no_record(spark, tmp_path):
+    clean = '{"transactionTimestamp": 60, "shopId": 1}'
+    doubled = '{"transactionTimestamp": 60, "shopId": 2, "extra": {"a": 1, "a": 2}}'
+    census = list_members(as_messages(spark, doubled))
+    assert dict(rows_of(census, "member_name", "json_kind")) == {
+        "transactionTimestamp": "number",
+        "shopId": "number",
+        "extra": "object",
+    }
+    saved = salvage(as_messages(spark, f"[{clean}, {doubled}]"), f"{tmp_path}/saved", f"{tmp_path}/lost")
+    assert rows_of(saved, "item_no", "shop_id") == [(1, 1), (2, 2)]
+
+
+def test_json_beyond_the_parsers_limits_is_listed_as_rejected(spark):
+    extras = [f'"n": {"9" * 1200}', f'"deep": {"[" * 1100}{"]" * 1100}', f'"{"n" * 60_000}": 1']
+    messages = as_messages(spark, *(f'{{"transactionTimestamp": 60, {extra}}}' for extra in extras))
+    assert rows_of(find_rejected(messages), "reason") == [("not_object",)] * 3
+
+
+def test_only_a_plainly_early_time_is_cleared_without_parsing(spark):
+    early, late = '"2024-10-21 08:50:30.174"', '"2024-10-21T08:50:30.175Z"'
+    suspect = {
+        f'{{"transactionTimestamp" : {early}}}': False,
+        '{"shopId": 1}': False,
+        f'{{"transactionTimestamp": {late}}}': True,
+        '{"transactionTimestamp": 1999999999}': True,
+        f'{{"extra": {{"transactionTimestamp": {early}}}, "transactionTimestamp": {late}}}': True,
+        f'{{"\\u0074ransactionTimestamp": {late}}}': True,
+    }
+    judged = as_messages(spark, *suspect).select("msg_offset", may_be_stamped_after(F.col("msg_ts")))
+    assert rows_of(judged) == list(enumerate(suspect.values()))
+
+
 def test_encoded_sales_decode_to_themselves(spark):
     sales = [
         (at("2024-03-10 02:30:00.001"), -(2**31), 2**31 - 1, 0, 1e-7),

@@ -15,9 +15,9 @@ from tillflow.streaming import totals
 from tillflow.streaming.advice import advise_lateness
 from tillflow.streaming.board import keep_product_board
 from tillflow.streaming.dedup import keep_distinct_totals
-from tillflow.streaming.deliveries import match_deliveries
-from tillflow.streaming.feed import live_ticks, publish_drafts, publish_on_ticks
-from tillflow.streaming.ingest import land_messages
+from tillflow.streaming.deliveries import LIVE_SALTS, match_deliveries
+from tillflow.streaming.feed import publish_drafts
+from tillflow.streaming.ingest import FILES_PER_DATE, land_messages
 from tillflow.streaming.ledger import keep_ledger
 from tillflow.streaming.run import StreamRun
 from tillflow.streaming.sessions import keep_sessions
@@ -50,20 +50,16 @@ def _windowing(options: Namespace) -> Windowing:
 
 
 def _start_consumer(run: StreamRun, options: Namespace, address: str, start: str) -> None:
-    topic, windowing = open_topic(address, options.topic), _windowing(options)
-    totals.consume_topic(run, get_session(), topic, options.output, options.mode, windowing, start)
+    topic, output = open_topic(address, options.topic), (options.output, options.mode)
+    totals.consume_topic(run, get_session(), topic, *output, _windowing(options), start, options.shown)
 
 
 def _start_sender(run: StreamRun, options: Namespace, address: str) -> None:
     spark = get_session()
-    feed = FeedTables.read(spark, options.data) if options.data else FeedTables.demo(spark)
-    ticks = live_ticks(spark, options.senders, options.drill)
-    topic = open_topic(address, options.topic)
-    publish_on_ticks(run, ticks, feed, topic, _quarantine(options), options.seed)
-
-
-def _quarantine(options: Namespace) -> str:
-    return options.quarantine or f"{options.checkpoint}/quarantine"
+    drafts = RECORD_DRAFTS.stream(spark, options.data)
+    feed = FeedTables.read(spark, options.data, options.weights)
+    quarantine = options.quarantine or f"{options.checkpoint}/quarantine"
+    publish_drafts(run, drafts, feed, open_topic(address, options.topic), quarantine)
 
 
 def consume(options: Namespace) -> None:
@@ -72,14 +68,8 @@ def consume(options: Namespace) -> None:
         _start_consumer(run, options, options.source, options.start)
 
 
-def send(options: Namespace) -> None:
-    """Publish generated sales to a topic every five seconds."""
-    with stream_run(options) as run:
-        _start_sender(run, options, options.destination)
-
-
 def live(options: Namespace) -> None:
-    """Run send and consume side by side on one topic."""
+    """Run publish and consume side by side on one topic."""
     with stream_run(options) as run:
         _start_consumer(run, options, options.broker, "latest")
         _start_sender(run, options, options.broker)
@@ -87,18 +77,14 @@ def live(options: Namespace) -> None:
 
 def publish(options: Namespace) -> None:
     """Build sales from a data folder's drafts and publish them to a topic."""
-    spark = get_session()
-    drafts = RECORD_DRAFTS.stream(spark, options.data)
-    feed = FeedTables.read(spark, options.data, options.weights)
-    topic = open_topic(options.destination, options.topic)
     with stream_run(options) as run:
-        publish_drafts(run, drafts, feed, topic, _quarantine(options))
+        _start_sender(run, options, options.destination)
 
 
 def ingest(options: Namespace) -> None:
     """Land a topic as a typed sales table, with unusable messages in quarantine."""
     with stream_run(options) as run:
-        land_messages(run, _messages(options), options.output)
+        land_messages(run, _messages(options), options.output, options.files_per_date)
 
 
 def account(options: Namespace) -> None:
@@ -165,39 +151,38 @@ def _totals_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--mode", choices=totals.OUTPUT_MODES, default="complete", help="default: %(default)s"
     )
-    parser.add_argument("--output", default=totals.CONSOLE, help="a folder (default: %(default)s)")
+    parser.add_argument(
+        "--output",
+        default=totals.CONSOLE,
+        help="a folder; by default the result goes to CHECKPOINT/result and is also printed",
+    )
+    parser.add_argument(
+        "--shown", type=int, default=totals.SHOWN_ROWS, help="rows to print (default: %(default)s)"
+    )
 
 
 def _sender_options(parser: ArgumentParser) -> None:
     shared.topic(parser)
+    parser.add_argument("--data", required=True, help="data folder with drafts, weights and prices")
+    parser.add_argument("--weights", help="another folder to take the three weight tables from")
     parser.add_argument(
         "--quarantine", help="folder for drafts that yield no sale (default: under the checkpoint)"
     )
 
 
-def _tick_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--data", help="data folder with weights and prices (default: a small demo)")
-    parser.add_argument("--senders", type=int, default=1, help="each sends ten sales per tick")
-    parser.add_argument("--drill", action="store_true", help="send few sales, and backdate some")
-    parser.add_argument("--seed", type=int, default=0, help="another seed gives other sales")
-
-
 def add_commands(commands) -> None:
     add_command(commands, consume, shared.subscription, _totals_options, shared.progress)
 
-    parser = add_command(commands, send, _sender_options, _tick_options, shared.progress)
-    parser.add_argument("--destination", required=True, help=shared.ADDRESS)
-
-    groups = (_sender_options, _tick_options, _totals_options, shared.progress)
-    add_command(commands, live, *groups).add_argument("--broker", required=True, help=shared.ADDRESS)
+    parser = add_command(commands, live, _sender_options, _totals_options, shared.progress)
+    parser.add_argument("--broker", required=True, help=shared.ADDRESS)
 
     parser = add_command(commands, publish, _sender_options, shared.progress)
     parser.add_argument("--destination", required=True, help=shared.ADDRESS)
-    parser.add_argument("--data", required=True, help="data folder with drafts, weights and prices")
-    parser.add_argument("--weights", help="another folder to take the three weight tables from")
 
     reading = (shared.subscription, shared.output, shared.progress)
-    add_command(commands, ingest, *reading)
+    add_command(commands, ingest, *reading).add_argument(
+        "--files-per-date", type=int, default=FILES_PER_DATE, help="most that a batch adds to a date"
+    )
 
     parser = add_command(commands, account, *reading, shared.window, shared.lateness)
     parser.add_argument("--ledger", required=True, help="folder of the ledger and the dropped records")
@@ -219,7 +204,9 @@ def add_commands(commands) -> None:
 
     parser = add_command(commands, match, *reading)
     parser.add_argument("--log", required=True, help="Parquet file or folder of the senders' log")
-    parser.add_argument("--salts", type=int, default=1, help="tasks that share a burst of one message")
+    parser.add_argument(
+        "--salts", type=int, default=LIVE_SALTS, help="tasks that share a burst of one message"
+    )
 
     parser = add_command(commands, watch, shared.till_input, shared.output, shared.progress)
     parser.add_argument("subject", choices=_WATCHES)

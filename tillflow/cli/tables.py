@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillflow.cli import options as shared
 from tillflow.cli.options import add_command
-from tillflow.jobs import loads, pricing
+from tillflow.jobs import clocks, compaction, loads, pricing
 from tillflow.jobs.feed import outgoing_messages
 from tillflow.jobs.totals import backfill_totals
 from tillflow.models.weights import store_fitted_weights
@@ -44,6 +44,21 @@ def load(options: Namespace) -> None:
     print(f"The load of {options.date} was {'added' if added else 'already in the table'}.")
 
 
+def store(options: Namespace) -> None:
+    """Add till records to a sales table that is divided by event date."""
+    compaction.store_loads(_read(TILL_RECORDS, options.input), options.output)
+
+
+def compact(options: Namespace) -> None:
+    """Rewrite the dates of a sales table that have new loads into few files, without repeats."""
+    _deliver(compaction.compact_sales(get_session(), options.table, options.file_bytes), options)
+
+
+def correct_clocks(options: Namespace) -> None:
+    """Store each shop's clock error, and the till records with corrected event times."""
+    clocks.correct_clocks(_read(TILL_RECORDS, options.input), options.errors, options.output)
+
+
 def repair(options: Namespace) -> None:
     """Add the records that account dropped as too late to its totals.
 
@@ -105,6 +120,17 @@ def add_commands(commands) -> None:
     parser = add_command(commands, load, shared.till_input, shared.output)
     parser.add_argument("--date", type=date.fromisoformat, required=True, help="YYYY-MM-DD")
 
+    add_command(commands, store, shared.till_input, shared.output)
+
+    parser = add_command(commands, compact, _delivery_options)
+    parser.add_argument("table", help="folder of the table")
+    parser.add_argument(
+        "--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="default: %(default)s"
+    )
+
+    parser = add_command(commands, correct_clocks, shared.till_input, shared.output)
+    parser.add_argument("--errors", required=True, help="folder of the table of clock errors")
+
     parser = add_command(commands, repair, shared.window)
     parser.add_argument("--ledger", required=True, help="folder of the ledger")
     parser.add_argument("--table", required=True, help="folder of the totals")

@@ -29,6 +29,11 @@ def quotient(dividend: Column, divisor: object) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def floor_quotient(dividend: Column, divisor: int) -> Column:
+    """Exact integer division that rounds down also below zero."""
+    return quotient(dividend - F.pmod(dividend, F.lit(divisor)), divisor)
+
+
 def given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, evaluating a costly value once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import ColumnOrName, as_column, quotient
+from tillflow.functions.columns import ColumnOrName, as_column, floor_quotient, quotient
 
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -52,7 +52,7 @@ def floor_time(time: ColumnOrName, length: timedelta) -> Column:
 def millis_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """``later`` minus ``earlier`` in milliseconds, rounded down also when negative."""
     micros = quotient(as_column(later) - as_column(earlier), MICROSECOND)
-    return quotient(micros - F.pmod(micros, F.lit(1000)), 1000)
+    return floor_quotient(micros, 1000)
 
 
 def from_instant(instant: ColumnOrName) -> Column:

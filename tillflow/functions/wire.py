@@ -25,7 +25,7 @@ SALE_COLUMNS = tuple(MEMBER_COLUMNS.values())
 
 _MEMBER_SCHEMA = f"{TIME_MEMBER} string, shopId int, productId int, amount int, totalCost double"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TIME_PATTERN = rf"\A{DATE_PATTERN}(?: {CLOCK_PATTERN}|T{CLOCK_PATTERN}Z)\z"
+_SPELLED_TIME = rf"{DATE_PATTERN}(?: {CLOCK_PATTERN}|T{CLOCK_PATTERN}Z)"
 
 # The first and the last second of the years 1 to 9999, which is what a timestamp can hold.
 _FIRST_SECOND = -62_135_596_800
@@ -71,10 +71,21 @@ def event_time(text: Column, seconds: Column) -> Column:
     def since_1970(count: Column) -> Column:
         return F.when(count.between(_FIRST_SECOND, _LAST_SECOND), from_epoch_micros(count * 1_000_000))
 
-    spelled = F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    spelled = F.when(text.rlike(rf"\A{_SPELLED_TIME}\z"), text.try_cast("timestamp_ntz"))
     return spelled.otherwise(given(seconds, since_1970))
 
 
+def may_be_stamped_after(limit: Column) -> Column:
+    """False if a message's text shows, without being parsed, that its event time is not after ``limit``.
+
+    That takes a text without escapes, in which every mention of the member has an earlier time.
+    """
+    text = F.col("msg_value").cast("string")
+    mentions = F.regexp_extract_all(text, F.lit(rf'"{TIME_MEMBER}"(?:\s*:\s*"({_SPELLED_TIME}))?'))
+    cleared = F.forall(mentions, lambda time: time.try_cast("timestamp_ntz") <= limit)
+    return text.contains("\\") | ~cleared.eqNullSafe(True)
+
+
 def decode_sales(messages: DataFrame) -> DataFrame:
     """Add the five typed sale columns to every row that has a ``msg_value``, batch or stream."""
     text = message_text()

@@ -16,11 +16,18 @@ from tillflow.functions.wire import (
     read_json,
 )
 from tillflow.scratch import materialize
+from tillflow.session import configured
 from tillflow.sinks.folders import write_new
 
 _FIELD_STATES = ("ok", "absent", "null", "wrong")
 
 
+def _with_variants_read(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows so that a name given twice somewhere does not make a whole value unreadable."""
+    with configured(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(rows, purpose)
+
+
 def _without_event_time(messages: DataFrame) -> DataFrame:
     return decode_sales(messages).where(F.col("transaction_ts").isNull()).drop(*SALE_COLUMNS)
 
@@ -83,7 +90,7 @@ def count_field_states(messages: DataFrame) -> DataFrame:
 def list_members(messages: DataFrame) -> DataFrame:
     """Every top-level member name and JSON kind that senders use, in the fixed schema or not."""
     members = F.explode(read_json(message_text(), "map<string,variant>"))
-    return (
+    census = (
         messages.select("msg_ts", members.alias("member_name", "value"))
         .groupBy("member_name", json_kind(F.col("value")).alias("json_kind"))
         .agg(
@@ -93,6 +100,7 @@ def list_members(messages: DataFrame) -> DataFrame:
         )
         .withColumn("in_schema", F.col("member_name").isin(*MEMBER_COLUMNS))
     )
+    return _with_variants_read(census, "census")
 
 
 def _lenient_record(item: Column, position: Column) -> Column:
@@ -131,7 +139,7 @@ def salvage(messages: DataFrame, destination: str, quarantine: str) -> DataFrame
     records = F.filter(
         F.transform(objects, _lenient_record), lambda record: record["transaction_ts"].isNotNull()
     )
-    reread = materialize(_without_event_time(messages).withColumn("records", records), "salvage")
+    reread = _with_variants_read(_without_event_time(messages).withColumn("records", records), "salvage")
 
     write_new(reread.where(F.zeroifnull(F.array_size("records")) == 0).drop("records"), quarantine)
     return write_new(reread.select("partition_id", "msg_offset", F.inline("records")), destination)

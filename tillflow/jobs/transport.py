@@ -9,19 +9,12 @@ from tillflow.functions.money import cents, from_cents, money_sum
 from tillflow.functions.send_log import logged_sales
 from tillflow.functions.times import MILLISECOND, MINUTE, millis_between
 from tillflow.functions.wire import SALE_COLUMNS, decode_sales, message_digest
-from tillflow.operators.lookup import lookup
 from tillflow.operators.preceding import in_even_blocks, with_preceding
-from tillflow.operators.records import having
+from tillflow.operators.records import having, offset_block
+from tillflow.operators.skew import with_group_figures
 from tillflow.operators.windows import LATENESS, assign_windows
 from tillflow.scratch import materialize
 
-# One partition may hold much of a topic, so it is sorted in runs of 2**16 offsets.
-_OFFSET_BLOCK_BITS = 16
-
-
-def _offset_block() -> Column:
-    return F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
-
 
 def find_offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a topic's partition."""
@@ -30,7 +23,7 @@ def find_offset_gaps(messages: DataFrame) -> DataFrame:
         messages.select("topic", "partition_id", "msg_offset", "msg_ts"),
         ["topic", "partition_id"],
         ["msg_offset"],
-        _offset_block(),
+        offset_block(),
         {"previous": (F.max, F.struct("msg_offset", "msg_ts"))},
     )
     return neighbours.where(offset - 1 > previous).select(
@@ -53,7 +46,7 @@ def measure_disorder(messages: DataFrame, lateness: timedelta = LATENESS) -> Dat
         materialize(records, "event-times"),
         ["partition_id"],
         ["msg_offset"],
-        _offset_block(),
+        offset_block(),
         {"greatest": (F.max, F.col("transaction_ts"))},
     )
     return (
@@ -82,8 +75,7 @@ def find_resent(messages: DataFrame) -> DataFrame:
         F.xxhash64("msg_value").alias("hash"),
         message_digest().alias("digest"),
     )
-    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    suspects = lookup(hashed, materialize(repeated, "repeated-hashes"), ["hash"], "inner")
+    suspects = with_group_figures(hashed, "hash", "msg_offset", F.col("n") > 1, n=F.count("*"))
 
     order = ["msg_ts", "partition_id", "msg_offset"]
     numbered = with_preceding(

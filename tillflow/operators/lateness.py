@@ -10,12 +10,11 @@ older than that as long as its window is open.
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import MINUTE, floor_time, interval_text
 from tillflow.operators.lookup import lookup
-from tillflow.operators.preceding import with_preceding
 from tillflow.operators.windows import LATENESS
 from tillflow.scratch import materialize
 
@@ -29,12 +28,27 @@ def greatest_before(batched: DataFrame, distance: int, values: Mapping[str, Colu
     """One row per batch that holds a record, with the greatest values ``distance`` or more before it.
 
     The running maximum is taken over those rows and not over the records, a day of them at a time.
+    Only the few batches at the edges of each day are put in one order, to carry it across midnight.
     """
     batches = batched.groupBy("batch_start").agg(*(F.max(values[name]).alias(name) for name in values))
-    greatest = {name: (F.max, F.col(name)) for name in values}
-    for _ in range(distance):
-        batches = with_preceding(batches, [], ["batch_start"], F.to_date("batch_start"), greatest)
-    return materialize(batches, "batches")
+    day = F.to_date("batch_start")
+    in_day = Window.partitionBy(day).orderBy("batch_start")
+    far_enough = (Window.unboundedPreceding, -distance)
+    daily = batches.select(
+        "batch_start",
+        day.alias("day"),
+        F.row_number().over(in_day).alias("place"),
+        F.lead("batch_start", distance).over(in_day).isNull().alias("ends_day"),
+        F.struct(*(F.max(name).over(in_day).alias(name) for name in values)).alias("so_far"),
+        *(F.max(name).over(in_day.rowsBetween(*far_enough)).alias(name) for name in values),
+    )
+    begins_day = F.col("place") <= distance
+    across_days = Window.orderBy("batch_start").rowsBetween(*far_enough)
+    earlier = F.struct(*(F.max(f"so_far.{name}").over(across_days).alias(name) for name in values))
+    edges = daily.where(begins_day | F.col("ends_day")).select("day", "place", earlier.alias("earlier"))
+    placed = daily.withColumn("place", F.least("place", F.lit(distance)))
+    greatest = (F.greatest(name, f"earlier.{name}").alias(name) for name in values)
+    return materialize(placed.join(edges, ["day", "place"]).select("batch_start", *greatest), "batches")
 
 
 def high_water_marks(batched: DataFrame) -> DataFrame:

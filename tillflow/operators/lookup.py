@@ -10,9 +10,14 @@ from tillflow.scratch import materialize
 # Lookup tables have a few narrow columns, so this many rows take about 200 MB of memory at most.
 BROADCAST_ROWS = 2_000_000
 
-# A larger table is copied as often as these two limits allow.
-_MAX_SALTS = 32
-_MAX_SALTED_ROWS = 1_000_000_000
+# Beyond that, hot keys are sought in this share of the rows. Each gets a task for every so many of its
+# sampled rows. No key but the most frequent ones can hold more than one in that many of all rows.
+_SAMPLED_SHARE = 0.001
+_SAMPLED_ROWS_PER_TASK = 100
+_MAX_HOT_KEYS = 10_000
+
+# A stream cannot be sampled ahead, so all of its keys are spread over this many tasks.
+_STREAM_SALTS = 32
 
 _GRID = ("_low", "_high", "_n_cells")
 
@@ -29,24 +34,39 @@ def lookup(
 
     The table is counted, unless the caller can prove that it has at most ``max_rows``; materialize
     one that is costly to derive. Within ``BROADCAST_ROWS`` it is broadcast and the rows stay where
-    they are. Beyond that it is copied, and each input partition meets one of the copies, which
-    spreads a hot key over as many tasks. Adaptive execution splits whatever skew remains.
+    they are. Beyond that, the entries of hot keys are copied in proportion to their rows, and each input
+    partition meets one of the copies. Adaptive execution splits whatever skew remains.
     """
-    keys = list(keys)
-    size = table.count() if max_rows is None else max_rows
-    small = size <= BROADCAST_ROWS
-    if not small:
-        salts = max(1, min(_MAX_SALTS, _MAX_SALTED_ROWS // size))
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        keys.append("_salt")
+    if (table.count() if max_rows is None else max_rows) <= BROADCAST_ROWS:
+        return _joined(rows, F.broadcast(table), keys, how, condition)
+    rows, table = _salted(rows, table, keys)
+    return _joined(rows, table.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def _joined(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
+) -> DataFrame:
     renamed = {key: f"_table_{key}" for key in keys}
-    table = table.withColumnsRenamed(renamed)
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:
         matches.append(condition)
-    joined = rows.join(F.broadcast(table) if small else table.hint("merge"), matches, how)
-    return joined.drop("_salt", *renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` under which every row still meets each of its entries once."""
+    if rows.isStreaming:
+        salts = F.lit(_STREAM_SALTS)
+    else:
+        sampled = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys)
+        tasks = sampled.agg(F.ceil(F.count("*") / _SAMPLED_ROWS_PER_TASK).alias("_tasks"))
+        hot = materialize(tasks.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(_MAX_HOT_KEYS), "hot")
+        rows, table = (_joined(side, F.broadcast(hot), keys, "left") for side in (rows, table))
+        salts = F.coalesce("_tasks", F.lit(1))
+    return (
+        rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_tasks"),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_tasks"),
+    )
 
 
 def _cell(value: Column) -> Column:
@@ -70,10 +90,12 @@ def lookup_band(rows: DataFrame, bands: DataFrame, point: Column, keys: Sequence
     A band is the numeric range ``above < point <= up_to``, open on a side that is null. Bands with
     equal keys must not overlap. A join on the keys alone would test each row against all bands of
     its key. Instead the range of each key is cut into as many equal cells as it has bands, and the
-    cell joins the keys: a row meets about two bands, and the table grows threefold at most. The cells
-    are worked out once, so a stream does not repeat that in every batch.
+    cell joins the keys: a row meets about two bands, and the table grows threefold at most. For a stream
+    the cells are stored, so that they are not worked out again in every batch.
     """
-    cells = materialize(_cells(bands, keys), "bands")
+    cells = _cells(bands, keys)
+    if rows.isStreaming:
+        cells = materialize(cells, "bands")
     size, *any_grid = cells.agg(F.count("*"), *map(F.first, _GRID)).first()
     if keys:
         gridded = lookup(rows, cells.select(*keys, *_GRID).distinct(), keys, max_rows=size)

@@ -1,6 +1,7 @@
 """Selections of sales that many jobs start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.functions.columns import all_present
 
@@ -17,3 +18,8 @@ def once_per_record(sales: DataFrame, *columns: str) -> DataFrame:
     before the shuffle and carries no column that the caller does not need.
     """
     return sales.select("record_id", *columns).distinct()
+
+
+def offset_block(counter: str = "msg_offset") -> Column:
+    """Runs of 2**16 offsets, in which a partition is sorted because it may hold much of its topic."""
+    return F.shiftright(counter, 16)

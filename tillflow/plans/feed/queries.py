@@ -7,12 +7,11 @@ from tillflow.functions.columns import unpack_once
 from tillflow.functions.money import money_as_double
 from tillflow.functions.wire import TIME_MEMBER, message_text, read_json
 from tillflow.jobs import feed
-from tillflow.operators.sizing import spread
 from tillflow.plans.inputs import new_run, output_path, sales_topic
 from tillflow.scratch import scratch_folder
 from tillflow.sources import tables
 from tillflow.sources.topics import FolderTopic
-from tillflow.streaming.feed import check_delivery, publish_drafts, publish_on_ticks, relay_messages
+from tillflow.streaming.feed import check_delivery, publish_drafts, relay_messages
 from tillflow.streaming.totals import consume_topic
 
 # A message as its sender sees it: the time as text, and ids that may be wider than 32 bits.
@@ -41,21 +40,17 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored till records published as wire messages, to replay history into a topic."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
     sales = tables.TILL_RECORDS.read(spark, data_dir)
-    topic.send(feed.outgoing_messages(spread(sales), "record_id", "received_at"), "history")
+    topic.send(feed.outgoing_messages(sales, "record_id", "received_at"), "history")
     return topic.read(spark).select(
         F.col("source_id").alias("record_id"), "topic", message_text().alias("msg_value")
     )
 
 
-def _stream(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFrame:
-    return spread(table.stream(spark, data_dir), table.read(spark, data_dir))
-
-
 def _published_drafts(spark: SparkSession, data_dir: str) -> FolderTopic:
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    drafts = _stream(spark, data_dir, tables.RECORD_DRAFTS)
+    drafts = tables.RECORD_DRAFTS.stream(spark, data_dir)
     config = feed.FeedTables.read(spark, data_dir)
-    with new_run(spark, data_dir) as run:
+    with new_run(spark) as run:
         publish_drafts(run, drafts, config, topic, output_path(spark, "quarantine"))
     return topic
 
@@ -75,19 +70,10 @@ def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_back(spark, _published_drafts(spark, data_dir))
 
 
-def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole sender, from its ticks to published messages; the messages as read back."""
-    topic = FolderTopic(scratch_folder(spark, "topic"))
-    ticks, config = _stream(spark, data_dir, tables.FEED_TICKS), feed.FeedTables.read(spark, data_dir)
-    with new_run(spark, data_dir) as run:
-        publish_on_ticks(run, ticks, config, topic, output_path(spark, "quarantine"))
-    return _read_back(spark, topic)
-
-
 def feed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides in turn: publish the feed, then total the published messages per shop and minute."""
     topic, destination = _published_drafts(spark, data_dir), output_path(spark, "totals")
-    with new_run(spark, data_dir, tables.RECORD_DRAFTS) as run:
+    with new_run(spark) as run:
         totals = consume_topic(run, spark, topic, destination, start="earliest")
     check_delivery(topic.read(spark), totals.read())
     return money_as_double(totals.read())
@@ -96,13 +82,13 @@ def feed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_broker_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sender and the minute-totals job running side by side on one topic, with no set end.
 
-    The consumer subscribes at the end of an empty topic, and the sender feeds it the captured
-    messages. So that there is a result to return, both are stopped once the consumer has caught
-    up. ``python -m tillflow live`` runs the pair against a broker until it is interrupted.
+    The consumer subscribes at the end of an empty topic, and prints each batch beside storing it. The
+    sender feeds it the captured messages. So that there is a result to return, both are stopped once
+    the consumer has caught up. ``python -m tillflow live`` runs a pair until it is interrupted.
     """
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    with new_run(spark, data_dir, tables.SHOP_MESSAGES, until_stopped=True) as run:
-        totals = consume_topic(run, spark, topic, output_path(spark, "totals"))
+    with new_run(spark, until_stopped=True) as run:
+        totals = consume_topic(run, spark, topic)
         relay_messages(run, sales_topic(data_dir).follow(spark), topic)
         for query in reversed(run.queries):
             query.processAllAvailable()

@@ -2,31 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators.sizing import rows_if_small, spread
 from tillflow.scratch import scratch_folder
-from tillflow.sources.tables import SHOP_MESSAGES, Table
+from tillflow.sources.tables import SHOP_MESSAGES
 from tillflow.sources.topics import FolderTopic
+from tillflow.streaming.replay import History, Replay
 from tillflow.streaming.run import StreamRun
 
-# The input rows that are worth a stateful task, and the most whose state a task keeps on its heap:
-# about 250 MB if every one of them is remembered.
-_ROWS_PER_TASK = 100_000
-_HEAP_ROWS_PER_TASK = 500_000
-
 
 def sales_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(SHOP_MESSAGES.path(data_dir))
 
 
 def sales_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The envelopes of the sales topic, ready to be parsed by all cores."""
-    return spread(sales_topic(data_dir).read(spark).select(*SHOP_MESSAGES.columns))
-
-
-def sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same envelopes as a stream that follows the table's own files."""
-    topic = sales_topic(data_dir)
-    return spread(topic.follow(spark), topic.read(spark))
+    """The envelopes of the sales topic."""
+    return sales_topic(data_dir).read(spark).select(*SHOP_MESSAGES.columns)
 
 
 def output_path(spark: SparkSession, purpose: str) -> str:
@@ -34,16 +23,17 @@ def output_path(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_folder(spark, purpose)}/output"
 
 
-def new_run(
-    spark: SparkSession, data_dir: str, *inputs: Table, until_stopped: bool = False
-) -> StreamRun:
-    """A run without saved progress, whose state is built from the rows of the given tables, if any.
+def new_run(spark: SparkSession, until_stopped: bool = False) -> StreamRun:
+    """A run without saved progress."""
+    return StreamRun(scratch_folder(spark, "progress"), until_stopped, _state_partitions(spark))
+
+
+def new_replay(spark: SparkSession, *histories: History, days_per_batch: int = 1) -> Replay:
+    """A run without saved progress that is fed stored history by its dates of arrival."""
+    return Replay(scratch_folder(spark, "progress"), histories, days_per_batch, _state_partitions(spark))
+
 
-    A replay ends, so its input bounds its state. A small one gets no more tasks than it can keep busy.
-    """
-    checkpoint = scratch_folder(spark, "progress")
-    sizes = [rows_if_small(table.read(spark, data_dir)) for table in inputs]
-    if not sizes or None in sizes:
-        return StreamRun(checkpoint, until_stopped)
-    tasks = min(spark.sparkContext.defaultParallelism, 1 + sum(sizes) // _ROWS_PER_TASK)
-    return StreamRun(checkpoint, until_stopped, tasks, sum(sizes) <= tasks * _HEAP_ROWS_PER_TASK)
+def _state_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions; one for each core if it names no number."""
+    cores = spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions", str(cores)))

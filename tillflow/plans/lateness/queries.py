@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import money_as_double
 from tillflow.functions.times import DAY, SECOND
 from tillflow.functions.wire import decode_sales
-from tillflow.jobs import lateness, watermarks
+from tillflow.jobs import clocks, lateness, watermarks
 from tillflow.operators.lateness import classify_lateness
 from tillflow.plans.inputs import output_path, sales_messages
 from tillflow.scratch import materialize
@@ -46,6 +46,13 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.delay_profile(TILL_RECORDS.read(spark, data_dir))
 
 
+def correct_shop_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's event time, corrected by the steady error of its shop's clock."""
+    tables = output_path(spark, "clock-errors"), output_path(spark, "corrected")
+    corrected = clocks.correct_clocks(TILL_RECORDS.read(spark, data_dir), *tables)
+    return corrected.select("record_id", "shop_id", "clock_error_ms", "corrected_ts", "moved")
+
+
 def completeness_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long readers have to wait before a minute total can be trusted."""
     return lateness.completeness_by_wait(TILL_RECORDS.read(spark, data_dir))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.functions.money import money_as_double
+from tillflow.functions.times import SECOND
 from tillflow.functions.wire import SALE_COLUMNS, decode_sales
-from tillflow.jobs import payloads, transport
-from tillflow.operators.sizing import spread
+from tillflow.jobs import backlog, payloads, transport
 from tillflow.plans.inputs import output_path, sales_messages, sales_topic
 from tillflow.sources.tables import SENDER_LOG, SHOP_MESSAGES
 
@@ -52,13 +52,18 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return transport.find_offset_gaps(SHOP_MESSAGES.read(spark, data_dir))
 
 
+def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For candidate numbers of messages per five-second batch, how far each partition falls behind."""
+    return backlog.size_consumer(sales_messages(spark, data_dir), 5 * SECOND)
+
+
 def log_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes and shops whose totals disagree with the sales that the senders logged."""
-    log, messages = spread(SENDER_LOG.read(spark, data_dir)), sales_messages(spark, data_dir)
+    log, messages = SENDER_LOG.read(spark, data_dir), sales_messages(spark, data_dir)
     return money_as_double(transport.compare_with_log(log, messages))
 
 
 def undelivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged sales that never reached the topic intact, ready to be sent again."""
-    log, messages = spread(SENDER_LOG.read(spark, data_dir)), sales_messages(spark, data_dir)
+    log, messages = SENDER_LOG.read(spark, data_dir), sales_messages(spark, data_dir)
     return money_as_double(transport.find_undelivered(log, messages))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import money_as_double
 from tillflow.functions.times import HOUR, MINUTE
-from tillflow.jobs import loads, peaks, sketches, totals, trends
+from tillflow.jobs import compaction, loads, peaks, sketches, totals, trends
 from tillflow.operators.windows import assign_windows, window_totals
 from tillflow.plans.inputs import output_path
-from tillflow.sources.replay import DatedFiles
+from tillflow.sources.history import DatedFiles
 from tillflow.sources.tables import SHOP_WEIGHTS, TILL_RECORDS
 
 
@@ -72,6 +72,13 @@ def merge_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(table.read())
 
 
+def compact_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily loads by event date, compact the table, and tally each date."""
+    table = output_path(spark, "sales")
+    compaction.store_loads(TILL_RECORDS.read(spark, data_dir), table)
+    return money_as_double(compaction.compact_sales(spark, table).drop("files_before", "files_after"))
+
+
 def dense_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken series of quarter-hour totals for each shop and date on which it sold."""
     return money_as_double(trends.dense_series(TILL_RECORDS.read(spark, data_dir)))

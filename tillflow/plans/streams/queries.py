@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import money_as_double
 from tillflow.functions.times import MINUTE, time_literal
 from tillflow.functions.wire import decode_sales
-from tillflow.operators.sizing import spread
 from tillflow.operators.windows import TOTALS_KEY
-from tillflow.plans.inputs import new_run, output_path, sales_messages, sales_stream, sales_topic
+from tillflow.plans.inputs import new_replay, new_run, output_path, sales_messages, sales_topic
 from tillflow.scratch import scratch_folder
-from tillflow.sources.replay import replay
-from tillflow.sources.tables import PRODUCT_PRICES, SENDER_LOG, SHOP_MESSAGES, TILL_RECORDS
+from tillflow.sources.tables import PRODUCT_PRICES, SENDER_LOG, TILL_RECORDS
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming import totals
 from tillflow.streaming.advice import advise_lateness
@@ -29,6 +27,7 @@ from tillflow.streaming.dedup import keep_distinct_totals
 from tillflow.streaming.deliveries import find_floods, match_deliveries
 from tillflow.streaming.ingest import land_messages, tally_landed
 from tillflow.streaming.ledger import keep_ledger
+from tillflow.streaming.replay import History
 from tillflow.streaming.run import StreamRun
 from tillflow.streaming.sessions import keep_sessions
 from tillflow.streaming.silence import watch_silence
@@ -38,34 +37,33 @@ STOPPED_AT = datetime(2024, 10, 25)
 CATCH_UP_DAYS = 3
 
 
-def _topic_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    return sales_topic(data_dir).read(spark).select(*SHOP_MESSAGES.columns), "msg_ts"
+def _topic_history(spark: SparkSession, data_dir: str) -> History:
+    return sales_messages(spark, data_dir).drop("topic", "msg_key", "ts_type"), "msg_ts"
 
 
-def _till_history(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, str]:
+def _till_history(spark: SparkSession, data_dir: str, *columns: str) -> History:
     return TILL_RECORDS.read(spark, data_dir).select("received_at", "shop_id", *columns), "received_at"
 
 
 @contextmanager
 def _daily_sales(spark: SparkSession, data_dir: str) -> Iterator[tuple[StreamRun, DataFrame]]:
-    with replay(_topic_history(spark, data_dir)) as (messages,):
-        with new_run(spark, data_dir, SHOP_MESSAGES) as run:
-            yield run, decode_sales(messages)
+    with new_replay(spark, _topic_history(spark, data_dir)) as run:
+        yield run, decode_sales(run.streams[0])
 
 
 @contextmanager
 def _arriving_tills(
     spark: SparkSession, data_dir: str, *columns: str
 ) -> Iterator[tuple[StreamRun, DataFrame]]:
-    with replay(_till_history(spark, data_dir, *columns), days_per_batch=CATCH_UP_DAYS) as (records,):
-        with new_run(spark, data_dir, TILL_RECORDS) as run:
-            yield run, records
+    history = _till_history(spark, data_dir, *columns)
+    with new_replay(spark, history, days_per_batch=CATCH_UP_DAYS) as run:
+        yield run, run.streams[0]
 
 
 def stream_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: totals per shop and minute, with the whole result emitted after every batch."""
     topic, destination = sales_topic(data_dir), output_path(spark, "totals")
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
+    with new_run(spark) as run:
         table = totals.consume_topic(run, spark, topic, destination, "complete", start="earliest")
     return money_as_double(table.read())
 
@@ -98,7 +96,7 @@ def stream_restart(spark: SparkSession, data_dir: str, stopped_at: datetime = ST
     messages = sales_messages(spark, data_dir)
     early = F.col("msg_ts") < time_literal(stopped_at)
     topic, destination = FolderTopic(scratch_folder(spark, "topic")), output_path(spark, "totals")
-    run = new_run(spark, data_dir, SHOP_MESSAGES)
+    run = new_run(spark)
 
     def table_after(arrivals: DataFrame) -> DataFrame:
         arrivals.write.parquet(topic.path, mode="append")
@@ -118,16 +116,16 @@ def stream_from_latest(
 ) -> DataFrame:
     """Minute totals of a new consumer that starts at what was then the end of the topic."""
     topic, destination = sales_topic(data_dir), output_path(spark, "totals")
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
-        messages = spread(topic.subscribe(spark, run.checkpoint, at=subscribed_at), topic.read(spark))
+    with new_run(spark) as run:
+        messages = topic.subscribe(spark, run.checkpoint, at=subscribed_at)
         table = totals.keep_lossless_totals(run, decode_sales(messages), destination)
     return money_as_double(table.read())
 
 
 def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as a typed sales table and a quarantine, and tally what was written."""
-    with new_run(spark, data_dir) as run:
-        landing = land_messages(run, sales_stream(spark, data_dir), output_path(spark, "landing"))
+    with new_run(spark) as run:
+        landing = land_messages(run, sales_topic(data_dir).follow(spark), output_path(spark, "landing"))
     return money_as_double(tally_landed(landing.read()))
 
 
@@ -170,8 +168,9 @@ def stream_minutes_to_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly recorded revenue and list revenue per product, priced while the stream runs."""
-    sales, prices = decode_sales(sales_stream(spark, data_dir)), PRODUCT_PRICES.read(spark, data_dir)
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
+    sales = decode_sales(sales_topic(data_dir).follow(spark))
+    prices = PRODUCT_PRICES.read(spark, data_dir)
+    with new_run(spark) as run:
         table = totals.keep_product_totals(run, sales, prices, output_path(spark, "totals"))
     return money_as_double(table.read())
 
@@ -180,9 +179,9 @@ def stream_two_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint minute totals of the topic and the tills, with the slower deciding what is late."""
     records = _till_history(spark, data_dir, "transaction_ts", "total_cost")
     destination = output_path(spark, "totals")
-    with replay(_topic_history(spark, data_dir), records) as (messages, tills):
-        with new_run(spark, data_dir, TILL_RECORDS, SHOP_MESSAGES) as run:
-            table = totals.keep_combined_totals(run, decode_sales(messages), tills, destination)
+    with new_replay(spark, _topic_history(spark, data_dir), records) as run:
+        messages, tills = run.streams
+        table = totals.keep_combined_totals(run, decode_sales(messages), tills, destination)
     return money_as_double(table.read())
 
 
@@ -191,16 +190,15 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, destination = SENDER_LOG.read(spark, data_dir), output_path(spark, "deliveries")
     floods = find_floods(lines, sales_topic(data_dir).read(spark))
     histories = (lines, "logged_at"), _topic_history(spark, data_dir)
-    with replay(*histories, days_per_batch=CATCH_UP_DAYS) as (log, messages):
-        with new_run(spark, data_dir, SENDER_LOG, SHOP_MESSAGES) as run:
-            folder = match_deliveries(run, log, messages, destination, floods=floods)
+    with new_replay(spark, *histories, days_per_batch=CATCH_UP_DAYS) as run:
+        folder = match_deliveries(run, *run.streams, destination, floods=floods, salts=1)
     return folder.read()
 
 
 def approx_watermark_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a lateness limit must be to cover 90 to 99.9 percent of each day's sales."""
-    sales = decode_sales(sales_stream(spark, data_dir))
-    with new_run(spark, data_dir, SHOP_MESSAGES) as run:
+    sales = decode_sales(sales_topic(data_dir).follow(spark))
+    with new_run(spark) as run:
         table = advise_lateness(run, sales, output_path(spark, "advice"))
     return table.read()
 

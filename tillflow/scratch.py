@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,13 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_root().name}"
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A private folder on this machine for a local master, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillflow-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,9 @@ from tillflow.sinks.folders import checked_label, write_once
 # meets a few dozen folders at most, and old rows are hardly ever written again.
 COMPACT_EVERY = 16
 
+# How long a superseded write stays for the readers that began before it was superseded.
+RETENTION = timedelta(hours=1)
+
 # Beyond this many dates a filter costs more than it saves, and the whole table is scanned.
 _MAX_NAMED_DAYS = 64
 
@@ -77,9 +82,10 @@ class KeyedTable:
         definition = json.loads((self._folder / _DEFINITION).read_text())
         self.keys: list[str] = definition["keys"]
         self.schema = StructType.fromJson(definition["schema"])
-        self._stored_schema = StructType(list(self.schema)).add("_write", "long")
+        self._stored_schema = StructType(list(self.schema)).add("_write", "long").add("_gone", "boolean")
         self._dated = self.schema[self.keys[0]].dataType in (DateType(), TimestampNTZType())
         self._own_writes: set[_Write] = set()
+        self._superseded_at: dict[_Write, float] = {}
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
@@ -104,7 +110,7 @@ class KeyedTable:
         """The current rows. A filter on key columns is applied before any rows are shuffled."""
         writes = _uncovered(self._writes())
         rows = self._scan(writes)
-        return (self._newest(rows) if len(writes) > 1 else rows).drop("_write")
+        return self._visible(self._newest(rows) if len(writes) > 1 else rows)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, whose columns are the first keys.
@@ -112,22 +118,26 @@ class KeyedTable:
         Only those rows are shuffled. If the first key is a date or a time, the scan also passes over
         the files of other dates; ``wanted`` is then read twice.
         """
-        return self._newest(self._matching(wanted)).drop("_write")
+        return self._visible(self._newest(self._matching(wanted)))
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one write inserted or changed, as it left them."""
         for write in self._writes():
             if write.label == label:
-                return self._scan([write]).where(F.col("_write") == write.last).drop("_write")
+                return self._visible(self._scan([write]).where(F.col("_write") == write.last))
         raise LookupError(f"no write is labelled {label!r}")
 
-    def upsert(self, rows: DataFrame, label: str) -> bool:
-        """Insert or overwrite rows, one per key; tell whether the label was new."""
-        return self._add(rows, label, replacing=False)
+    def upsert(self, rows: DataFrame, label: str, deleting: DataFrame | None = None) -> bool:
+        """Insert or overwrite rows, one per key, while ``deleting`` other keys; tell if the label was new."""
+        changes = rows.select(*self.schema.names)
+        if deleting is not None:
+            gone = deleting.select(*self.keys, F.lit(True).alias("_gone"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        return self._add(changes, label, replacing=False)
 
     def replace(self, rows: DataFrame, label: str) -> bool:
         """Make ``rows`` the whole table; tell whether the label was new."""
-        return self._add(rows, label, replacing=True)
+        return self._add(rows.select(*self.schema.names), label, replacing=True)
 
     def merge(self, rows: DataFrame, label: str, combine: Mapping[str, Combine]) -> bool:
         """Upsert rows, one per key, after combining the named columns with their stored values."""
@@ -144,23 +154,24 @@ class KeyedTable:
             values = (merged(name).alias(name) for name in self.schema.names if name not in self.keys)
             return self.upsert(both.groupBy(*self.keys).agg(*values), label)
 
-    def discard_superseded(self) -> None:
-        """Remove this object's own writes that were already needless before the latest one.
+    def discard_superseded(self, retention: timedelta = RETENTION) -> None:
+        """Remove this object's own writes that it has known to be needless for ``retention``.
 
         Their labels go with them, which suits a stream: only its last batch can come again.
         """
-        writes = self._writes()
-        needless = self._own_writes - {*_uncovered(writes), *_uncovered(writes[:-1])}
-        for write in needless:
-            (self._folder / write.name).remove()
-        self._own_writes -= needless
+        now = time.monotonic()
+        for write in self._own_writes - set(_uncovered(self._writes())):
+            if now - self._superseded_at.setdefault(write, now) >= retention.total_seconds():
+                (self._folder / write.name).remove()
+                self._own_writes.remove(write)
+                del self._superseded_at[write]
 
     def _add(self, rows: DataFrame, label: str, replacing: bool) -> bool:
         writes = self._writes()
         if any(write.label == label for write in writes):
             return False
         number = writes[-1].last + 1 if writes else 1
-        rows = rows.select(*self.schema.names, F.lit(number).alias("_write")).to(self._stored_schema)
+        rows = rows.withColumn("_write", F.lit(number)).to(self._stored_schema)
 
         first = number
         if replacing:
@@ -203,6 +214,9 @@ class KeyedTable:
         same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in wanted.columns]
         return stored.alias("stored").join(wanted.alias("wanted"), same, "left_semi")
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("_gone").isNull()).select(*self.schema.names)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         names = self._stored_schema.names
         values = (F.max_by(name, "_write").alias(name) for name in names if name not in self.keys)

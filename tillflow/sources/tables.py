@@ -5,23 +5,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillflow.files import Location
 
-# A stream that starts on a large backlog works it off in batches of at most this much Parquet.
-BATCH_BYTES = 64 * 1024**3
 
+def stream_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Follow a Parquet file or folder as a stream.
 
-def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Follow a Parquet file or folder as a stream, oldest files first."""
+    A batch takes all files that have arrived, however many. The order of stored files means nothing,
+    so cutting a backlog between them would let a watermark drop records that were not late.
+    """
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = re.sub(r"[^/]+\Z", r"{\g<0>}", path)
-    return (
-        spark.readStream.schema(schema)
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES)
-        .parquet(path)
-    )
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -23,8 +23,8 @@ START_POSITIONS = ("latest", "earliest")
 
 _KAFKA_SCHEME = "kafka://"
 
-# A backlog is worked off in bounded batches, and a busy partition is read by several tasks.
-_KAFKA_READING = {"maxOffsetsPerTrigger": "1000000000", "maxRecordsPerPartition": "1000000"}
+# A busy partition is read by several tasks.
+_KAFKA_READING = {"maxRecordsPerPartition": "1000000"}
 
 _STORED_SCHEMA = f"{SHOP_MESSAGES.schema}, source_id bigint"
 
@@ -38,6 +38,10 @@ def _checked(start: str) -> str:
     return start
 
 
+def _last_offsets(messages: DataFrame, name: str) -> DataFrame:
+    return messages.groupBy("partition_id").agg(F.max("msg_offset").alias(name))
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's ``spark-sql-kafka`` package on the class path.
@@ -111,7 +115,7 @@ class FolderTopic:
             folder.make_folder()
         arrived = F.lit(True) if at is None else F.col("msg_ts") < time_literal(at)
         skipped = self.read(spark).where(arrived & F.lit(_checked(start) == "latest"))
-        ends = skipped.groupBy("partition_id").agg(F.max("msg_offset").alias("start_after"))
+        ends = _last_offsets(skipped, "start_after")
         saved = Folder(spark, f"{checkpoint}/start_offsets", ends.schema)
         write_once(ends, Location(spark, saved.path))
         n_saved = saved.read().count()
@@ -126,12 +130,12 @@ class FolderTopic:
     def send(self, messages: DataFrame, label: str) -> None:
         """Publish messages without a key, once per label.
 
-        Each writing task is a partition of the topic, and its offsets rise from send to send.
+        Each writing task is a partition of the topic, and continues after its last offset.
         """
-        folder = Location(messages.sparkSession, self.path)
-        first_offset = len(folder.names()) * _ROWS_PER_TASK
+        spark = messages.sparkSession
+        folder = Location(spark, self.path)
         envelopes = messages.select(
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK + first_offset).alias("msg_offset"),
+            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("msg_offset"),
             F.lit(self.name).alias("topic"),
             F.spark_partition_id().cast("long").alias("partition_id"),
             F.lit(None).cast("binary").alias("msg_key"),
@@ -140,7 +144,11 @@ class FolderTopic:
             F.lit(0).alias("ts_type"),
             "source_id",
         )
-        write_once(envelopes, folder / f"send={checked_label(label)}")
+        if folder.names():
+            ends = _last_offsets(self.read(spark), "last")
+            offset = F.col("msg_offset") + F.zeroifnull(F.col("last") + 1)
+            envelopes = lookup(envelopes, ends, ["partition_id"]).withColumn("msg_offset", offset)
+        write_once(envelopes.drop("last"), folder / f"send={checked_label(label)}")
 
 
 Topic = KafkaTopic | FolderTopic

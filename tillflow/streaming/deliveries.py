@@ -5,7 +5,8 @@ tasks and keeps its copies from being compared with those of other hours. Copies
 slot are salted: each goes to one of several tasks, and the other side's rows go to all of them.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -28,22 +29,29 @@ _KEY = [*_SALE, "slot"]
 # A slot is this many times the longest transit, so one line in so many waits in two slots.
 _TRANSITS_PER_SLOT = 6
 
-# A flood has at least this many rows and is shared by this many tasks. Beyond the thousand largest, no
-# key can hold a thousandth of the rows.
+# A flood has at least this many rows. Beyond the thousand largest, no key can hold a thousandth of all.
 _FLOOD_ROWS = 10_000
-_FLOOD_TASKS = 512
 _MAX_FLOODS = 1000
 _SAMPLED_SHARE = 0.01
 
+# A flood is shared by one task for each of its sampled rows, but by no more than this.
+_MAX_FLOOD_TASKS = 512
+
+# The tasks that share a flood of messages that nobody saw coming.
+LIVE_SALTS = 8
+
 
 class Floods(NamedTuple):
-    """Hashes of the sales and slots with very many lines or messages. They never change a result."""
+    """For hashes of the sales and slots with very many lines or messages, the tasks to share them.
+
+    They never change a result.
+    """
 
-    lines: Sequence[int] = ()
-    messages: Sequence[int] = ()
+    lines: Mapping[int, int]
+    messages: Mapping[int, int]
 
 
-NO_FLOODS = Floods()
+NO_FLOODS = Floods({}, {})
 
 
 def _sent(log: DataFrame, longest_transit: timedelta) -> DataFrame:
@@ -71,14 +79,21 @@ def find_floods(
         .count()
         .where(F.col("count") >= _FLOOD_ROWS * _SAMPLED_SHARE)
         .orderBy(F.desc("count"), "key")
+        .withColumn("tasks", F.least("count", F.lit(_MAX_FLOOD_TASKS)))
         .take(_MAX_FLOODS)
     )
     return Floods(
-        lines=[row.key for row in largest if row.logged],
-        messages=[row.key for row in largest if not row.logged],
+        lines={row.key: row.tasks for row in largest if row.logged},
+        messages={row.key: row.tasks for row in largest if not row.logged},
     )
 
 
+def _tasks(floods: Mapping[int, int], otherwise: int) -> Column:
+    """The number of tasks that share a row's key. Testing a set first spares most rows the map."""
+    key, sizes = F.xxhash64(*_KEY), F.from_json(F.lit(json.dumps(floods)), "map<string,int>")
+    return F.when(key.isin(list(floods)), sizes[key.cast("string")]).otherwise(otherwise)
+
+
 def match_deliveries(
     run: StreamRun,
     log: DataFrame,
@@ -87,7 +102,7 @@ def match_deliveries(
     longest_transit: timedelta = LONGEST_TRANSIT,
     disorder: timedelta = 5 * MINUTE,
     floods: Floods = NO_FLOODS,
-    salts: int = 1,
+    salts: int = LIVE_SALTS,
 ) -> Folder:
     """Append each pair of a send line and a message of the same sale, with its ``transit_ms``.
 
@@ -98,11 +113,7 @@ def match_deliveries(
     ``salts`` applies to all other sales, at the price of holding every line as often. Both must stay
     the same for the life of a checkpoint.
     """
-
-    def tasks(flooded: Sequence[int], otherwise: int) -> Column:
-        return F.when(F.xxhash64(*_KEY).isin(list(flooded)), _FLOOD_TASKS).otherwise(otherwise)
-
-    line_tasks, message_tasks = tasks(floods.lines, 1), tasks(floods.messages, salts)
+    line_tasks, message_tasks = _tasks(floods.lines, 1), _tasks(floods.messages, salts)
     sent = (
         _sent(log, longest_transit)
         .withColumn("line_salt", F.pmod(F.hash("line_id"), line_tasks))

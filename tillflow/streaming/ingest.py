@@ -13,8 +13,15 @@ from tillflow.streaming.run import StreamRun
 STORED = "stored"
 QUARANTINED = "quarantined"
 
+FILES_PER_DATE = 256
 
-def land_messages(run: StreamRun, messages: DataFrame, landing: str) -> Folder:
+# Runs of 2**20 offsets go to the same file, so that a small batch does not make many.
+_OFFSET_RUN_BITS = 20
+
+
+def land_messages(
+    run: StreamRun, messages: DataFrame, landing: str, files_per_date: int = FILES_PER_DATE
+) -> Folder:
     """Write each message of a stream to one of two folders under ``landing``.
 
     ``destination=stored`` is the sales table, divided by ``event_date``: every record that has an
@@ -22,6 +29,8 @@ def land_messages(run: StreamRun, messages: DataFrame, landing: str) -> Folder:
     bytes unchanged, with the ``reason``. One sink commits both together, so a message is parsed
     once and is in exactly one of them after any restart. Read them through ``landing``, where Spark
     keeps the list of committed files, and filter on ``destination``.
+
+    A batch adds at most ``files_per_date`` files to a date, however many tasks read it.
     """
     usable = F.col("transaction_ts").isNotNull()
     routed = decode_sales(messages).select(
@@ -34,7 +43,9 @@ def land_messages(run: StreamRun, messages: DataFrame, landing: str) -> Folder:
         F.when(usable, STORED).otherwise(QUARANTINED).alias("destination"),
         F.to_date("transaction_ts").alias("event_date"),
     )
-    return run.to_folder("landing", routed, landing, ["destination", "event_date"])
+    run_of_offsets = F.hash("partition_id", F.shiftright("msg_offset", _OFFSET_RUN_BITS))
+    gathered = routed.repartition("event_date", F.pmod(run_of_offsets, F.lit(files_per_date)))
+    return run.to_folder("landing", gathered, landing, ["destination", "event_date"])
 
 
 def tally_landed(landed: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,19 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.files import Location
-from tillflow.functions.times import interval_text
-from tillflow.session import FINE_SPLITS, cached, configured, defaults
+from tillflow.session import FINE_SPLITS, configured, defaults
 from tillflow.sinks.folders import BatchLog, Folder
 from tillflow.sinks.keyed_table import KeyedTable
 
 _SETTING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
-# Sessions are merged within each task before a shop's rows are shuffled together.
-_QUERY_DEFAULTS = {f"{_SETTING}.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-# State of unknown size lives off the heap and is saved as changes.
-_LARGE_STATE_DEFAULTS = {
+# Unless the session names another store, state lives off the heap and is saved as changes.
+_STATE_DEFAULTS = {
     f"{_SETTING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     f"{_SETTING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -62,25 +57,19 @@ class StreamRun:
     """The queries of one job, which save their progress in sub-folders of ``checkpoint``.
 
     They work off the input that exists and end, or with ``until_stopped`` take batches as fast as
-    they come. ``state_partitions`` overrides the session's shuffle partitions. ``small_state`` keeps
-    the state on the heap, which is several times faster but needs room for all of it. Spark fixes
-    both at a checkpoint's first start. Leaving the ``with`` block waits for all queries::
+    they come. ``state_partitions`` overrides the session's shuffle partitions; Spark fixes their number
+    at a checkpoint's first start. Leaving the ``with`` block waits for all queries::
 
         with StreamRun(checkpoint) as run:
             keep_totals(run, sales, destination)
     """
 
     def __init__(
-        self,
-        checkpoint: str,
-        until_stopped: bool = False,
-        state_partitions: int | None = None,
-        small_state: bool = False,
+        self, checkpoint: str, until_stopped: bool = False, state_partitions: int | None = None
     ):
         self.checkpoint = checkpoint
         self.until_stopped = until_stopped
         self.state_partitions = state_partitions
-        self.small_state = small_state
         self.queries: list[StreamingQuery] = []
         self._while_running = ExitStack()
         self._asked_to_stop = False
@@ -111,37 +100,40 @@ class StreamRun:
         self._while_running.close()
 
     def each_batch(
-        self,
-        name: str,
-        stream: DataFrame,
-        handle: Callable[[Batch], None],
-        mode: str = "append",
-        pace: timedelta | None = None,
+        self, name: str, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "update"
     ) -> None:
-        """Hand every micro-batch to ``handle``, which must cope with getting one twice.
-
-        In a run without end, ``pace`` is the least time from the start of one batch to the next.
-        """
+        """Hand every micro-batch to ``handle``, which must cope with getting one twice."""
 
         def labelled(rows: DataFrame, batch_id: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(Batch(rows, batch_id, query_id))
 
-        writer = stream.writeStream.foreachBatch(labelled)
-        if pace:
-            writer = writer.trigger(processingTime=interval_text(pace))
-        self._start(name, stream, writer, mode)
+        writer = stream.writeStream.foreachBatch(labelled).outputMode(mode)
+        self._start(name, stream, writer, empty_batches=mode == "append")
 
     def to_table(
-        self, name: str, stream: DataFrame, path: str, keys: Sequence[str], mode: str = "update"
+        self,
+        name: str,
+        stream: DataFrame,
+        path: str,
+        keys: Sequence[str],
+        mode: str = "update",
+        shown: int = 0,
     ) -> KeyedTable:
-        """Keep a keyed table current: by upserts in update mode, as a whole in complete mode."""
+        """Keep a keyed table current: as a whole in complete mode, and otherwise by upserts.
+
+        Once a batch is stored, its ``shown`` last rows by the first key are printed, values uncut.
+        """
         table = KeyedTable.like(stream, path, keys)
         write = table.replace if mode == "complete" else table.upsert
 
         def store(batch: Batch) -> None:
             if not write(batch.rows, batch.label):
                 batch.skip()
+            if shown:
+                rows = table.written_by(batch.label)
+                print(f"Batch {batch.id}: {rows.count()} rows, all stored in {path}", flush=True)
+                rows.orderBy(F.desc(keys[0])).show(shown, truncate=False)
             table.discard_superseded()
 
         self.each_batch(name, stream, store, mode)
@@ -167,36 +159,26 @@ class StreamRun:
     ) -> Folder:
         """Append each row to a Parquet folder exactly once."""
         writer = stream.writeStream.format("parquet").option("path", path)
-        self._start(name, stream, writer.partitionBy(*partition_by), "append")
+        self._start(name, stream, writer.partitionBy(*partition_by), empty_batches=True)
         return Folder(stream.sparkSession, path, stream.schema)
 
-    def to_console(self, name: str, stream: DataFrame, mode: str, shown: int = 100) -> None:
-        """Print each batch's size and its ``shown`` last rows by the first column, values uncut."""
-
-        def show(batch: Batch) -> None:
-            with cached(batch.rows) as rows:
-                print(f"Batch {batch.id}: {rows.count()} rows", flush=True)
-                rows.orderBy(F.desc(rows.columns[0])).show(shown, truncate=False)
-
-        self.each_batch(name, stream, show, mode)
+    def _start(
+        self, name: str, stream: DataFrame, writer: DataStreamWriter, empty_batches: bool
+    ) -> None:
+        """Start a query. Only in append mode has a batch without input any rows to emit.
 
-    def _start(self, name: str, stream: DataFrame, writer: DataStreamWriter, mode: str) -> None:
-        writer = writer.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/{name}")
+        In the other modes, such a batch would just make it depend on timing which records are late.
+        """
+        writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
         if not self.until_stopped:
             writer = writer.trigger(availableNow=True)
         spark = stream.sparkSession
         files = _MOUNTED_DEFAULTS if Location(spark, self.checkpoint).is_mounted() else {}
-        state = {} if self.small_state else _LARGE_STATE_DEFAULTS
+        required = {f"{_SETTING}.noDataMicroBatches.enabled": str(empty_batches).lower()}
+        if self.state_partitions:
+            required["spark.sql.shuffle.partitions"] = str(self.state_partitions)
 
         # A query copies the session's settings when it starts, but its sources keep asking the session.
         self._while_running.enter_context(defaults(spark, FINE_SPLITS | files))
-        with defaults(spark, _QUERY_DEFAULTS | state), configured(spark, self._required(mode)):
+        with defaults(spark, _STATE_DEFAULTS), configured(spark, required):
             self.queries.append(writer.start())
-
-    def _required(self, mode: str) -> dict[str, str]:
-        # Only append mode has rows to emit in a batch without input. In the other modes such a
-        # batch would just make it depend on timing which records count as late.
-        settings = {f"{_SETTING}.noDataMicroBatches.enabled": str(mode == "append").lower()}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        return settings

@@ -2,33 +2,70 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import MINUTE, interval_text
+from tillflow.functions.times import MINUTE, floor_time
 from tillflow.operators.records import having
-from tillflow.operators.windows import sales_measures
+from tillflow.operators.windows import sales_measures, summed_measures
+from tillflow.session import cached
 from tillflow.sinks.keyed_table import KeyedTable
-from tillflow.streaming.run import StreamRun
+from tillflow.streaming.run import Batch, StreamRun
 
 
-def keep_sessions(
-    run: StreamRun, sales: DataFrame, destination: str, gap: timedelta = 15 * MINUTE
-) -> KeyedTable:
-    """Keep a table of sessions: runs of a shop's sales with no pause longer than ``gap``.
-
-    Nothing is too late, and a late sale can bridge two sessions. Every batch therefore replaces the
-    table, in which a merged session takes the place of those it absorbed. A shop has at most one
-    session per ``gap`` of history, however much it sells.
-    """
-    sessions = (
+def _spells(sales: DataFrame, gap: timedelta) -> DataFrame:
+    """Total the sales of each slot of the length of ``gap``, within which no session can end."""
+    return (
         having(sales, "transaction_ts", "shop_id")
-        .groupBy("shop_id", F.session_window("transaction_ts", interval_text(gap)))
+        .groupBy("shop_id", floor_time("transaction_ts", gap).alias("slot"))
         .agg(
             F.min("transaction_ts").alias("first_sale_at"),
             F.max("transaction_ts").alias("last_sale_at"),
             *sales_measures(),
         )
-        .drop("session_window")
+        .drop("slot")
+    )
+
+
+def _touched_sessions(spells: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that hold a new spell, each with the starts of the stored ones that it ``absorbed``."""
+    known = stored.withColumn("stored_start", F.col("first_sale_at"))
+    in_order = Window.partitionBy("shop_id").orderBy("first_sale_at")
+    reached = F.max("last_sale_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.unionByName(known, allowMissingColumns=True)
+        .withColumn("after_pause", F.col("first_sale_at") > reached + gap)
+        .withColumn("session", F.count_if("after_pause").over(in_order))
+        .groupBy("shop_id", "session")
+        .agg(
+            F.min("first_sale_at").alias("first_sale_at"),
+            F.max("last_sale_at").alias("last_sale_at"),
+            *summed_measures(),
+            F.array_remove(F.collect_list("stored_start"), F.min("first_sale_at")).alias("absorbed"),
+            F.bool_or(F.col("stored_start").isNull()).alias("touched"),
+        )
+        .where("touched")
     )
-    return run.to_table("sessions", sessions, destination, ["shop_id", "first_sale_at"], "complete")
+
+
+def keep_sessions(
+    run: StreamRun, sales: DataFrame, destination: str, gap: timedelta = 15 * MINUTE
+) -> KeyedTable:
+    """Keep a table of sessions: runs of a shop's sales with no pause longer than ``gap``.
+
+    Nothing is too late, and a late sale can bridge two sessions. A batch writes only the sessions that
+    it touched, and deletes those that they absorbed; the table itself is all the state. A shop has at
+    most one session per ``gap`` of history, however much it sells.
+    """
+    table = KeyedTable.like(_spells(sales, gap), destination, ["shop_id", "first_sale_at"])
+
+    def extend(batch: Batch) -> None:
+        with cached(_spells(batch.rows, gap)) as spells:
+            stored = table.read_matching(spells.select("shop_id").distinct())
+            with cached(_touched_sessions(spells, stored, gap)) as sessions:
+                absorbed = sessions.select("shop_id", F.explode("absorbed").alias("first_sale_at"))
+                table.upsert(sessions, batch.label, deleting=absorbed)
+        table.discard_superseded()
+
+    run.each_batch("sessions", sales.select("shop_id", "transaction_ts", "total_cost"), extend)
+    return table

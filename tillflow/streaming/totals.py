@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import HOUR, MINUTE
-from tillflow.functions.wire import decode_sales
+from tillflow.functions.wire import decode_sales, may_be_stamped_after
 from tillflow.jobs.pricing import with_list_cost
 from tillflow.operators.windows import (
     LATENESS,
@@ -23,6 +23,7 @@ from tillflow.streaming.run import StreamRun
 from tillflow.streaming.windowing import MINUTES, Windowing, plain_time
 
 CONSOLE = "console"
+SHOWN_ROWS = 20
 OUTPUT_MODES = ("complete", "update", "append")
 
 
@@ -32,8 +33,12 @@ def keep_totals(
     destination: str,
     mode: str = "update",
     windowing: Windowing = MINUTES,
-) -> KeyedTable | Folder | None:
-    """Total a stream of sales per window and shop, into ``destination`` or to the ``CONSOLE``.
+    shown: int = SHOWN_ROWS,
+) -> KeyedTable | Folder:
+    """Total a stream of sales per window and shop, and store every row of the result.
+
+    With ``CONSOLE`` as destination, the result goes to a keyed table named ``result`` under the
+    checkpoint, and the ``shown`` latest rows of each batch are printed as well. The modes are:
 
     complete
         Every batch replaces a keyed table with the whole result. No window is ever forgotten, so
@@ -49,7 +54,7 @@ def keep_totals(
         raise ValueError(f"the output mode is one of {OUTPUT_MODES}, not {mode!r}")
     totals = windowing.totals(windowing.watermark(sales))
     if destination == CONSOLE:
-        return run.to_console("totals", totals, mode)
+        return run.to_table("totals", totals, f"{run.checkpoint}/result", TOTALS_KEY, mode, shown)
     if mode == "append":
         return _append_by_date(run, totals, destination)
     return run.to_table("totals", totals, destination, TOTALS_KEY, mode)
@@ -63,10 +68,11 @@ def consume_topic(
     mode: str = "complete",
     windowing: Windowing = MINUTES,
     start: str = "latest",
-) -> KeyedTable | Folder | None:
+    shown: int = SHOWN_ROWS,
+) -> KeyedTable | Folder:
     """The whole consumer: subscribe to a topic, decode its messages and ``keep_totals`` of them."""
     sales = decode_sales(topic.subscribe(spark, run.checkpoint, start))
-    return keep_totals(run, sales, destination, mode, windowing)
+    return keep_totals(run, sales, destination, mode, windowing, shown)
 
 
 def _append_by_date(run: StreamRun, totals: DataFrame, destination: str) -> Folder:
@@ -92,10 +98,12 @@ def keep_guarded_totals(
     """Upsert totals of decoded messages, setting aside those stamped well after their arrival.
 
     One till with a fast clock would otherwise push the watermark into the future and make every
-    other shop's sales too late. The check therefore comes before the watermark.
+    other shop's sales too late. The check therefore comes before the watermark. The quarantine is a
+    query of its own, but it parses only the few messages whose text does not clear them.
     """
-    ahead = F.col("transaction_ts") > F.col("msg_ts") + tolerance
-    run.to_folder("quarantine", sales.where(ahead), quarantine)
+    limit = F.col("msg_ts") + tolerance
+    ahead = F.col("transaction_ts") > limit
+    run.to_folder("quarantine", sales.where(may_be_stamped_after(limit) & ahead), quarantine)
     return keep_totals(run, sales.where(~ahead), destination, "update", windowing)
 
 
