@@ -11,10 +11,17 @@ from tillflow.operators.lateness import classify_lateness
 from tillflow.operators.windows import window_totals
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.topics import FolderTopic
+from tillflow.streaming.advice import advise_lateness
 from tillflow.streaming.dedup import keep_distinct_totals
 from tillflow.streaming.ledger import keep_ledger, repair_from_ledger
 from tillflow.streaming.run import StreamRun
-from tillflow.streaming.totals import consume_topic, keep_guarded_totals, keep_totals, log_updates
+from tillflow.streaming.totals import (
+    append_hourly_figures,
+    consume_topic,
+    keep_guarded_totals,
+    keep_totals,
+    log_updates,
+)
 from tillflow.streaming.windowing import Windowing
 
 # Batches of (time, shop, cost). The sales of 1000 and of 7 come after their minutes have closed.
@@ -173,6 +180,33 @@ def test_a_resent_message_counts_once_across_a_restart(topic, tmp_path):
     assert minutes(totals) == [("12:00", 10, 2)]
 
 
+def test_messages_beyond_the_limit_are_forgotten_and_their_copies_dropped(topic, tmp_path):
+    sales = fill(topic, [[("09:00", 1, 1), ("09:01", 1, 2)], [("12:00", 1, 4)], [("12:01", 1, 8)]])
+    topic.add_sales(("09:00", 1, 1))
+    with StreamRun(f"{tmp_path}/progress") as run:
+        totals = keep_distinct_totals(run, sales, f"{tmp_path}/totals")
+    remembered = {state.operatorName: state.numRowsTotal for state in run.queries[0].lastProgress.stateOperators}
+    assert remembered["dedupe"] == 2
+    assert minutes(totals) == [("09:00", 1, 1), ("09:01", 2, 1), ("12:00", 4, 1), ("12:01", 8, 1)]
+
+
+def test_final_hours_are_appended_once_however_often_the_job_runs(topic, tmp_path):
+    topic.add_sales(("09:00", 1, 1), ("09:00", 1, 2), ("09:59", 1, 4), ("10:05", 1, 8))
+    for _ in range(2):
+        with StreamRun(f"{tmp_path}/progress") as run:
+            hours = append_hourly_figures(run, fill(topic, []), f"{tmp_path}/hours")
+        assert rows_of(hours.read().drop("window_date")) == [(at("09:00"), 1, 7.0, 3, 2, 2)]
+
+
+def test_delay_estimates_are_refreshed_by_each_batch(topic, tmp_path):
+    for sold_at, n_sales, expected in (("11:59", 100, (100, 60_000)), ("11:00", 50, (150, 3_600_000))):
+        topic.add_sales(*[(sold_at, 1, 1)] * n_sales, arrived="12:00")
+        with StreamRun(f"{tmp_path}/progress") as run:
+            advice = advise_lateness(run, fill(topic, []), f"{tmp_path}/advice")
+        assert rows_of(advice.read(), "n_sales", "delay_ms") == [expected] * 4
+        assert run.queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_a_new_consumer_starts_at_the_end_and_then_follows_its_saved_progress(spark, topic, tmp_path):
     def consume(**start):
         with StreamRun(f"{tmp_path}/progress") as run:
