@@ -3,12 +3,11 @@
 Texts that agree on a vector of their sketches share a *bucket*. Two of them are linked if their
 sequences of k-mers align with enough edit similarity, and a class is a connected set of links.
 
-The classes are exactly those that aligning every pair of every bucket would give, but few pairs are
-aligned. Copies with the same words count as one text. A bucket's members are compared with *pivots*
-only, in three passes, and never with a member of their own class. After each pass, a bucket closes
-if it holds one class, and a text leaves if too few of its k-mers occur in other classes for it to
-be linked to any. The first rule ends large groups of near copies, the second large groups that only
-share a passage. The last pass makes pivots of all that could still hide a link.
+No link within a bucket is lost, yet few pairs are aligned. Copies with the same words count as one
+text. Each bucket's members are aligned with its most typical one, which settles most buckets, even
+huge groups of near copies. The texts of the others are regrouped by their rarest k-mers, of which two
+similar texts must share one. That parts texts that only share a passage, and a group from its strays.
+The new buckets are tried with their typical member too, and then whatever lies outside its class is.
 """
 
 from functools import reduce
@@ -16,18 +15,18 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.alignment import are_similar
 from tillflow.llm.batches import each_text
 from tillflow.llm.components import find_components, renamed
 from tillflow.llm.corpus import row_key, unused_name
-from tillflow.llm.order_minhash import OrderMinHash
-from tillflow.llm.skew import with_group_figures
+from tillflow.llm.order_minhash import OrderMinHash, with_occurrences
+from tillflow.operators.skew import with_group_figures
 from tillflow.scratch import materialize
 
-_SAMPLED_PIVOTS = 6
+_TEXT = ("text_id", "label", "length", "company")
 
 # A pivot's text is copied once for so many members of its bucket, which spreads their alignments.
 _MEMBERS_PER_COPY = 32
@@ -74,7 +73,7 @@ def _classes(docs: DataFrame, threshold: float, sketcher: OrderMinHash) -> DataF
     sketches = materialize(sketched.select("row", "sketch.*", number.alias("number")), "sketches")
 
     merges = _Linker(_candidates(rows, sketches), threshold, sketcher).merges()
-    copies = with_group_figures(sketches.drop("buckets"), "digest", "number", label=F.min("number"))
+    copies = with_group_figures(sketches.select("row", "digest", "number"), "digest", "number", label=F.min("number"))
     labelled = reduce(lambda table, roots: renamed(table, "label", roots), merges, copies.drop("digest"))
     return with_group_figures(
         materialize(labelled, "labels"), "label", "number", first=F.min("row"), class_size=F.count("*")
@@ -82,12 +81,14 @@ def _classes(docs: DataFrame, threshold: float, sketcher: OrderMinHash) -> DataF
 
 
 def _candidates(rows: DataFrame, sketches: DataFrame) -> DataFrame:
-    """One copy of each text that is not alone in all its buckets: text_id, those buckets, text."""
-    first_copy = F.min(F.struct(F.col("number").alias("text_id"), "row", "buckets"))
+    """One copy of each text that is not alone in all its buckets. A typical one has much ``company``."""
+    first_copy = F.min(F.struct(F.col("number").alias("text_id"), "row", "length", "buckets"))
     texts = materialize(sketches.groupBy("digest").agg(first_copy.alias("copy")).select("copy.*"), "texts")
     entries = texts.select("text_id", F.explode("buckets").alias("bucket"))
     shared = with_group_figures(entries, "bucket", "text_id", F.col("size") > 1, size=F.count("*"))
-    bucketed = shared.groupBy("text_id").agg(F.collect_list("bucket").alias("buckets"))
+    bucketed = shared.groupBy("text_id").agg(
+        F.collect_list("bucket").alias("buckets"), F.sum("size").alias("company")
+    )
     wanted = materialize(bucketed.join(texts.drop("buckets"), "text_id"), "wanted")
     return materialize(rows.join(wanted, "row").dropDuplicates(["row"]).drop("row"), "candidates")
 
@@ -98,29 +99,24 @@ class _Linker:
     def __init__(self, candidates: DataFrame, threshold: float, sketcher: OrderMinHash):
         self._candidates, self._threshold, self._sketcher = candidates, threshold, sketcher
         self._texts = candidates.select("text_id", "text")
+        self._merges: list[DataFrame] = []
 
     def merges(self) -> list[DataFrame]:
         """The renamings of labels that each pass found, to be applied in order."""
-        passes = (
-            F.col("text_id") == F.col("head.text_id"),
-            F.pmod(F.xxhash64("text_id", "bucket"), "size") < _SAMPLED_PIVOTS,
-            F.col("label") != F.col("head.label"),
-        )
-        entries = self._candidates.select(
-            "text_id", F.col("text_id").alias("label"), "buckets", F.explode("buckets").alias("bucket")
+        entries = self._candidates.withColumns(
+            {"label": F.col("text_id"), "reach": F.col("length"), "bucket": F.explode("buckets")}
         )
-        members, found = _open_buckets(entries), []
-        for is_pivot in passes:
-            if found:
-                members = _open_buckets(members.join(self._linkable(members), "text_id", "semi"))
-            if members.isEmpty():
-                break
-            marked = members.withColumn("is_pivot", is_pivot)
-            found.append(find_components(self._links(_pivot_pairs(marked))))
-            members = _open_buckets(renamed(marked.where(~is_pivot), "label", found[-1]))
-            if members.isEmpty():
-                break
-        return found
+        is_head = F.col("text_id") == F.col("head")
+        members = self._compare(_open_buckets(entries), is_head)
+        members = self._compare(_open_buckets(self._by_rarest_kmers(_open_buckets(members))), is_head)
+        self._compare(_open_buckets(members), F.col("label") != F.col("head_label"))
+        return self._merges
+
+    def _compare(self, members: DataFrame, is_pivot: Column) -> DataFrame:
+        """Align members with their buckets' pivots. Return all but the pivots, with their new labels."""
+        roots = find_components(self._links(_pivot_pairs(members, is_pivot, self._threshold)))
+        self._merges.append(roots)
+        return renamed(members.where(~is_pivot), "label", roots)
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """The pairs of labels (left, right) whose texts align."""
@@ -129,50 +125,66 @@ class _Linker:
         both = pairs.join(self._texts, "text_id").join(copies, ["pivot_id", "salt"])
         return both.where(_aligned("pivot_text", "text", self._threshold, self._sketcher))
 
-    def _linkable(self, members: DataFrame) -> DataFrame:
-        """The texts with enough k-mers in members of other classes. An alignment matches no others."""
-        texts = members.select("text_id", "label").distinct().join(self._texts, "text_id")
-        split = texts.withColumn("kmers", _kmers("text", self._sketcher))
-        uses = split.select(
-            "text_id", "label", F.size("kmers").alias("length"), F.explode_outer("kmers").alias("kmer")
-        )
-        shared = with_group_figures(uses, "kmer", "text_id", F.col("mixed"), mixed=_several_labels())
-        tallies = shared.groupBy("text_id", "length").count()
-        return tallies.where(F.col("count") + 1e-6 >= self._threshold * F.col("length"))
+    def _by_rarest_kmers(self, members: DataFrame) -> DataFrame:
+        """New buckets by prefix filtering. K-mers that the same texts hold make one bucket.
+
+        Take a text's k-mers that other classes have too, from the rarest on. Its ``reach`` in a bucket
+        is how many are left there, and so the most that it can share with a text first met there.
+        """
+        texts = members.select(*_TEXT).distinct()
+        split = texts.join(self._texts, "text_id").withColumn("kmers", _kmers("text", self._sketcher))
+        uses = split.select("text_id", "label", F.explode_outer("kmers").alias("kmer"))
+        figures = {"mixed": _several_labels(), "holders": F.count("*"), "bucket": F.bit_xor("text_id")}
+        shared = with_group_figures(uses, "kmer", "text_id", F.col("mixed"), **figures)
+        commonest_first = Window.partitionBy("text_id").orderBy(F.desc("holders"), "bucket")
+        tallies = shared.groupBy("text_id", "holders", "bucket").count()
+        reaching = tallies.withColumn("reach", F.sum("count").over(commonest_first)).join(texts, "text_id")
+        prefixes = reaching.where(_suffices(F.col("reach"), F.col("length"), self._threshold))
+        return materialize(prefixes, "prefixes")
 
 
 def _several_labels() -> Column:
     return F.min("label") != F.max("label")
 
 
+def _suffices(matches: Column, length: Column, threshold: float) -> Column:
+    return matches + 1e-6 >= threshold * length
+
+
 def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with the bucket's size and a random head."""
+    """The members of buckets that hold several classes, with the bucket's size and most typical text."""
+    typical = F.struct("company", "text_id", "label")
     figures = {
         "mixed": _several_labels(),
         "size": F.count("*"),
-        "head": F.struct(F.min("text_id").alias("text_id"), F.min_by("label", "text_id").alias("label")),
+        "head": F.max(typical)["text_id"],
+        "head_label": F.max(typical)["label"],
     }
-    plain = members.select("bucket", "text_id", "label", "buckets")
+    plain = members.select("bucket", "reach", *_TEXT)
     return materialize(with_group_figures(plain, "bucket", "text_id", F.col("mixed"), **figures), "members")
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Members with the pivots of other classes. A pair meets only in the first bucket that it shares."""
-    pivots = members.where("is_pivot").select("bucket", "text_id", "label", "buckets")
-    met = members.join(pivots.toDF("bucket", "pivot_id", "left", "pivot_buckets"), "bucket")
-    is_new = (met.left != met.label) & (~met.is_pivot | (met.pivot_id < met.text_id))
-    first_shared = F.array_min(F.array_intersect("buckets", "pivot_buckets"))
-    pairs = met.where(F.when(is_new, first_shared == met.bucket))
-    salt = F.pmod("text_id", F.ceil(F.col("size") / _MEMBERS_PER_COPY)).alias("salt")
-    return materialize(pairs.select("pivot_id", "text_id", salt, "left", met.label.alias("right")), "pairs")
+def _pivot_pairs(members: DataFrame, is_pivot: Column, threshold: float) -> DataFrame:
+    """Members with those pivots of other classes that their lengths and reaches leave possible."""
+    pivots = members.where(is_pivot).selectExpr(
+        "bucket", "text_id pivot_id", "label left", "reach pivot_reach", "length pivot_length"
+    )
+    met = members.join(pivots, "bucket")
+    is_new = (met.left != met.label) & (~is_pivot | (met.pivot_id < met.text_id))
+    possible = _suffices(F.least("reach", "pivot_reach"), F.greatest("length", "pivot_length"), threshold)
+    pairs = met.where(is_new & possible).groupBy("pivot_id", "text_id", "left", met.label.alias("right"))
+    salt = F.pmod("text_id", F.ceil(F.max("size") / _MEMBERS_PER_COPY))
+    return materialize(pairs.agg(salt.alias("salt")), "pairs")
 
 
 def _sketch(text: str, sketcher: OrderMinHash) -> Column:
-    @F.arrow_udf("digest binary, buckets array<bigint>")
+    @F.arrow_udf("digest binary, length bigint, buckets array<bigint>")
     def sketch(texts: pa.Array) -> pa.Array:
         sequences = map(sketcher.kmers, each_text(texts))
-        sketches = [(xxhash.xxh3_128_digest(kmers), sketcher.vectors(kmers)) for kmers in sequences]
-        return pa.array(sketches, pa.struct({"digest": pa.binary(), "buckets": pa.list_(pa.int64())}))
+        return pa.array(
+            [(xxhash.xxh3_128_digest(kmers), len(kmers), sketcher.vectors(kmers)) for kmers in sequences],
+            pa.struct({"digest": pa.binary(), "length": pa.int64(), "buckets": pa.list_(pa.int64())}),
+        )
 
     return sketch(text)
 
@@ -180,7 +192,8 @@ def _sketch(text: str, sketcher: OrderMinHash) -> Column:
 def _kmers(text: str, sketcher: OrderMinHash) -> Column:
     @F.arrow_udf("array<bigint>")
     def kmers(texts: pa.Array) -> pa.Array:
-        return pa.array([sketcher.kmers(one).view(np.int64) for one in each_text(texts)], pa.list_(pa.int64()))
+        labelled = map(with_occurrences, map(sketcher.kmers, each_text(texts)))
+        return pa.array([one.view(np.int64) for one in labelled], pa.list_(pa.int64()))
 
     return kmers(text)
 
