@@ -8,7 +8,8 @@ few. Each candidate fixes where the window would have to stand, and the words th
 Documents are scanned against the index and never shuffled; only their hits are.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from tillflow.scratch import materialize
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_OF_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# What an index entry takes in memory beside the letters of its words.
-_BYTES_PER_ENTRY = 128
+# What broadcast entries take in memory, beside the letters of their words.
+_BYTES_PER_SHINGLE = 48
+_BYTES_PER_WINDOW = 128
 _BYTES_PER_WORD = 16
 
 
@@ -106,10 +108,28 @@ def _document_shingles(docs: DataFrame, widths: list[int], max_width: int) -> Da
     return placed.select("row", "words", "position", _shingle(placed.position, placed.width, max_width))
 
 
-def _prefix_index(windows: DataFrame, shingles: DataFrame, probes: DataFrame) -> DataFrame:
+def _by_blocks(
+    table: DataFrame, entry_bytes: Column, block_bytes: int, scan: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Measure a table, broadcast it in blocks of bounded size, and store what ``scan`` finds for each."""
+    table = materialize(table, "index")
+    [size] = table.agg(F.zeroifnull(F.sum(entry_bytes))).first()
+    n_blocks = 1 + size // block_bytes
+    block = F.pmod(F.xxhash64(*table.columns), F.lit(n_blocks))
+    found = (materialize(scan(F.broadcast(table.where(block == n))), "found") for n in range(n_blocks))
+    return reduce(DataFrame.union, found)
+
+
+def _prefix_index(
+    windows: DataFrame, shingles: DataFrame, probes: DataFrame, block_bytes: int
+) -> DataFrame:
     """Each distinct window under the one of its shingles that the fewest probes have."""
-    wanted = materialize(shingles.select("shingle").distinct(), "shingles")
-    frequencies = lookup(probes.select("shingle"), wanted, ["shingle"], "semi").groupBy("shingle").count()
+    frequencies = _by_blocks(
+        shingles.select("shingle").distinct(),
+        F.lit(_BYTES_PER_SHINGLE),
+        block_bytes,
+        lambda block: probes.join(block, "shingle", "semi").groupBy("shingle").count(),
+    )
     rarity = F.struct(F.zeroifnull("count"), "shingle", "offset")
     ranked = shingles.join(frequencies, "shingle", "left")
     prefixes = ranked.groupBy("window").agg(F.min(rarity).alias("prefix"))
@@ -122,7 +142,7 @@ def _verified(probes: DataFrame, index: DataFrame) -> DataFrame:
     start, length = F.col("position") - F.col("offset"), F.size("wanted")
     within_bounds = (length <= F.size("words")) & start.between(0, F.size("words") - length)
     contained = F.when(within_bounds, F.slice("words", start + 1, length) == F.col("wanted"))
-    found = probes.join(F.broadcast(index), "shingle").where(contained)
+    found = probes.join(index, "shingle").where(contained)
     return found.select("row", "window", start.alias("start"), (start + length).alias("end"))
 
 
@@ -140,13 +160,10 @@ def _find_hits(
     [widths] = sized.agg(F.collect_set("width")).first()
     probes = _document_shingles(docs, widths, shingle_words)
 
-    index = materialize(_prefix_index(windows, shingles, probes), "prefixes")
-    entry_bytes = F.octet_length(F.array_join("wanted", "")) + F.size("wanted") * _BYTES_PER_WORD
-    [index_bytes] = index.agg(F.zeroifnull(F.sum(entry_bytes + _BYTES_PER_ENTRY))).first()
-    n_blocks = 1 + index_bytes // block_bytes
-    block = F.pmod(F.xxhash64("window"), F.lit(n_blocks))
-    hits = [materialize(_verified(probes, index.where(block == n)), "hits") for n in range(n_blocks)]
-    return reduce(DataFrame.union, hits), windows.select("window", "item_id")
+    index = _prefix_index(windows, shingles, probes, block_bytes)
+    word_bytes = F.octet_length(F.array_join("wanted", "")) + F.size("wanted") * _BYTES_PER_WORD
+    hits = _by_blocks(index, word_bytes + _BYTES_PER_WINDOW, block_bytes, partial(_verified, probes))
+    return hits, windows.select("window", "item_id")
 
 
 def _covered_words(hits: DataFrame) -> DataFrame:

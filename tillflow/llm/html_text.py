@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
-from itertools import groupby
+from itertools import compress, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,10 +24,10 @@ from tillflow.llm.batches import each_text
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 240) -> DataFrame:
     """Replace the column ``html`` by the page's main ``text``, without a shuffle.
 
-    A stretch of lines is kept, from where the sums over ``window`` lines rise until they dive to
-    zero, if they reach ``surge`` characters on the way. The page's heaviest stretch is kept in any
-    case. Character references are decoded, white space within a block becomes one space, and blocks
-    are joined by line feeds.
+    A stretch runs from where the sums over ``window`` lines rise until they dive to zero. The page's
+    main stretch is kept with its title, and so is one of like size and markup whose sums reach
+    ``surge`` characters. Character references are decoded, white space within a block becomes one
+    space, and blocks are joined by line feeds.
 
     Null, empty and textless pages give an empty text. Pages are read whole, however long or broken.
     Every row is treated by itself and keeps its other columns, but for one named ``text``. No rows
@@ -44,18 +44,38 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 240) -> Da
 
 
 def main_text(html: str, window: int = 3, surge: int = 240) -> str:
-    lines = _lines(_content_blocks(html), window)
+    stretches = _stretches(_lines(_content_blocks(html), window), window)
+    if not stretches:
+        return ""
+    main = max(stretches, key=lambda stretch: stretch.merit(surge))
+
+    def belongs(stretch: _Stretch, following: _Stretch | None) -> bool:
+        is_title = following is main and stretch.blocks[0].is_heading and not main.has_heading
+        continues = stretch.peak >= surge and stretch.style == main.style and 2 * stretch.weight >= main.weight
+        return stretch is main or is_title or continues
+
+    kept = compress(stretches, map(belongs, stretches, [*stretches[1:], None]))
+    return "\n".join(block.text for stretch in kept for block in stretch.blocks)
+
+
+class _Stretch:
+    """The lines from a rise of the window sums to their next dive."""
+
+    def __init__(self, blocks: list[_Block], peak: int):
+        self.blocks, self.peak, self.weight = blocks, peak, _weight(blocks)
+        self.has_heading = any(block.is_heading for block in blocks)
+        self.style = max(blocks, key=lambda block: block.weight).element.container.style
+
+    def merit(self, surge: int) -> int:
+        """The length of the text, which counts double for a surge and again for the page's heading."""
+        return self.weight * (1 + (self.peak >= surge)) * (1 + self.has_heading)
+
+
+def _stretches(lines: list[_Block | None], window: int) -> list[_Stretch]:
     lengths = [line.weight if line else 0 for line in lines]
     sums = [sum(lengths[at : at + window]) for at in range(len(lines))]
-    stretches = [list(run) for risen, run in groupby(range(len(lines)), lambda at: sums[at] > 0) if risen]
-    weights = [sum(lengths[at] for at in stretch) for stretch in stretches]
-    heaviest = max(weights, default=0)
-    kept = (
-        stretch
-        for stretch, weight in zip(stretches, weights)
-        if weight == heaviest or (2 * weight >= heaviest and max(sums[at] for at in stretch) >= surge)
-    )
-    return "\n".join(lines[at].text for stretch in kept for at in stretch if lengths[at])
+    runs = (list(run) for risen, run in groupby(range(len(lines)), lambda at: sums[at] > 0) if risen)
+    return [_Stretch([lines[at] for at in run if lengths[at]], max(sums[at] for at in run)) for run in runs]
 
 
 # HTML elements by the part that they play.
@@ -96,7 +116,9 @@ class _Element:
     tag: str
     parent: _Element | None = None
     furniture: bool = False
+    style: str = ""
     depth: int = 0
+    n_blocks: int = 0
     n_chars: int = 0
     has_headline: bool = False
     container: _Element | None = None
@@ -139,7 +161,7 @@ class _PageReader:
         self.blocks: list[_Block] = []
         self._stack, self._open = list(self.elements), Counter()
         self._parts, self._link_chars, self._muted = [], 0, 0
-        self._holder, self._is_heading = self.elements[0], False
+        self._holder = self.elements[0]
         position = 0
         for markup in _MARKUP.finditer(html):
             self._text(html[position : markup.start()])
@@ -159,6 +181,7 @@ class _PageReader:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             holder = self._holder
+            holder.n_blocks += 1
             holder.n_chars += len(text)
             self.blocks.append(_Block(text, self._link_chars, holder, holder.tag == "h1"))
         self._parts, self._link_chars = [], 0
@@ -173,7 +196,7 @@ class _PageReader:
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
         in_story = bool(self._open["article"] or self._open["main"])
-        element = _Element(tag, self._holder, _is_furniture(tag, attributes, in_story))
+        element = _Element(tag, self._holder, _is_furniture(tag, attributes, in_story), tag + attributes)
         self._stack.append(element)
         self._open[tag] += 1
         if tag in _BLOCKS:
@@ -203,6 +226,7 @@ def _content_blocks(html: str) -> list[_Block]:
     page = _PageReader(html)
     root, *elements = page.elements
     for element in reversed(elements):
+        element.parent.n_blocks += element.n_blocks
         element.parent.n_chars += element.n_chars
         element.parent.has_headline |= element.has_headline
     root.container = root
@@ -231,14 +255,17 @@ def _weight(blocks: list[_Block]) -> int:
 
 
 def _lines(blocks: list[_Block], window: int) -> list[_Block | None]:
-    """The blocks, with a blank line for each container that is left or entered between two of them."""
+    """The blocks, with a blank line for each container that is left or entered between two of them.
+
+    A container of several blocks gives two, as one of a single block may be just a paragraph.
+    """
     lines: list[_Block | None] = []
     for block in blocks:
         if lines:
             here, there, steps = lines[-1].element.container, block.element.container, 0
             while here is not there and steps < window:
                 here, there = sorted((here, there), key=lambda container: container.depth)
-                there, steps = there.parent.container, steps + 1
+                there, steps = there.parent.container, steps + min(there.n_blocks, 2)
             lines += [None] * steps
         lines.append(block)
     return lines

@@ -195,7 +195,9 @@ _NUMBER_ENDS = re.compile(rf"(?:[0-9]|\b(?:{_DIGIT_NAME}|dot|plus))\W{{0,4}}\Z",
 _NUMBER_GOES_ON = re.compile(rf"\W{{0,4}}(?:[0-9]|(?:{_DIGIT_NAME}|dot)\b)", re.IGNORECASE)
 
 _BRACKETED = r"[\[({<] ?(?P<sign>at|@|dot|\.) ?[\])}>]"
-_SPELLED_DOMAIN = re.compile(rf"[a-z0-9.-]{{1,253}}(?: dot | ?{_BRACKETED} ?)[a-z]", re.IGNORECASE)
+_SPELLED_DOMAIN = re.compile(
+    rf"(?!(?:the|a|this|that) )[a-z0-9.-]{{1,253}}(?: dot | ?{_BRACKETED} ?)[a-z]", re.IGNORECASE
+)
 _MAILBOX_ENDS = re.compile(r"(?:[A-Za-z][._+]?[0-9]+|[A-Za-z0-9][._+][A-Za-z0-9]+)\Z")
 
 

@@ -1,6 +1,7 @@
 """Each operator with production parameters over a data folder, reporting compact digests."""
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,6 +152,12 @@ def label_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", shown.alias("doc_id")).join(judged, "doc_id")
 
 
+def sql_statement(name: str) -> str | None:
+    """The DuckDB SQL that states the result of the query with this name; None if there is none."""
+    file = resources.files(__package__) / f"{name}.sql"
+    return file.read_text() if file.is_file() else None
+
+
 QUERIES = (
     benchmark_overlap,
     page_texts,
