@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.support import assert_clashing_columns_survive, by_id, prose, table, with_clashing_columns
 from tests.support import rows_of
-from tillflow.llm.decontamination import WORD, drop_contaminated, find_contamination
+from tillflow.llm.decontamination import drop_contaminated, find_contamination
 from tillflow.operators import lookup
 
 
@@ -15,7 +15,7 @@ def items(spark):
 
 def brute_force(text, benchmark, width):
     def split(text):
-        return re.findall(WORD, (text or "").encode().lower().decode())
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
     words, hit, found = split(text), set(), set()
     for item_id, item in benchmark:

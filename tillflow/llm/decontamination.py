@@ -18,9 +18,8 @@ from tillflow.llm.corpus import ascii_lower, join_by_row, or_empty, row_key
 from tillflow.operators.lookup import lookup
 from tillflow.scratch import materialize
 
-# Digits, a to z and everything beyond ASCII, in text whose A to Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_OF_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of anything but ASCII signs. Java tests listed characters in a bit set, far faster than ranges.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # What broadcast entries take in memory, beside the letters of their words.
 _BYTES_PER_SHINGLE = 48
@@ -51,7 +50,7 @@ def find_contamination(
     hits, item_windows = _find_hits(docs, benchmark, window_words, shingle_words, block_bytes)
     items = lookup(hits.select("row", "window").distinct(), item_windows, ["window"], "inner")
     item_ids = items.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    n_words = F.regexp_count(or_empty("text"), F.lit(_WORD_OF_ANY_CASE)).cast("long")
+    n_words = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
     sized = docs.select(row_key(), "doc_id", n_words.alias("n_words"))
     return sized.join(_covered_words(hits).join(item_ids, "row"), "row", "left").select(
         "doc_id",
