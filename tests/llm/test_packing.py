@@ -14,7 +14,7 @@ from tests.llm.support import assert_clashing_columns_survive, prose, sample, ta
 from tests.support import rows_of
 from tillflow.llm.packing import assemble_sequences, best_fit, pack_pieces, plan_patterns
 from tillflow.llm.queries import TOKENIZER, packed_pieces
-from tillflow.llm.tokens import WordwiseEncoder, tokenize_into_pieces
+from tillflow.llm.tokens import load_encoder, tokenize_into_pieces
 
 FRAGMENTS = [*" \n\t.,'éßЖ漢😀\xa0\u2003\u3000\x85aZ1", "  ", "\n\n", "the", "'s", "...", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1)
@@ -31,13 +31,13 @@ def as_bytes(ids):
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name):
-    encoder, tokenizer = WordwiseEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    encode, tokenizer = load_encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(TEXTS)
     def check(texts):
         expected = [as_bytes(tokenizer.encode(text or "", add_special_tokens=False).ids) for text in texts]
-        assert encoder.encode(pa.array(["sliced off", *texts], pa.string())[1:]) == expected
+        assert encode(pa.array(["sliced off", *texts], pa.string())[1:]) == expected
 
     check()
 

@@ -1,19 +1,19 @@
 """Tokenize documents and cut them into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillflow.llm.batches import in_slices
+from tillflow.llm.batches import each_text, in_slices
 
 ID_BYTES = 4
 
@@ -21,6 +21,8 @@ ID_BYTES = 4
 _MEMO_BYTES = 96 * 1024**2
 _MEMO_BYTES_PER_WORD = 160
 
+_WORDS_PER_CALL = 64
+
 
 def tokenize_into_pieces(
     docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int = 0
@@ -41,66 +43,95 @@ def tokenize_into_pieces(
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-class WordwiseEncoder:
-    """Gives a tokenizer's own ids, but asks it only once for each distinct word.
+def load_encoder(tokenizer_file: str) -> Callable[[pa.Array], list[bytes]]:
+    """A function from texts to their ids, as little-endian unsigned 32-bit numbers."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if _WordwiseEncoder.suits(tokenizer):
+        return _WordwiseEncoder(tokenizer).encode
+    return lambda texts: [_ids_of(tokenizer, [text]).tobytes() for text in each_text(texts)]
 
-    A byte-level tokenizer never merges across the end of a run of letters, nor a visible character
-    with the white space after it. Texts are cut at such places. Other tokenizers get whole texts.
-    """
 
-    def __init__(self, tokenizer_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+class _WordwiseEncoder:
+    """Gives a byte-level tokenizer's own ids, but asks it only once for each distinct word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, vocabulary = tokenizer, tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._memo: dict[str, bytes] = {}
+        self._memo_bytes = 0
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        """Whether the tokens spell out a text's bytes, and none can span one of the ``_safe_cuts``."""
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._may_cut = (
+        return (
             tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+            and all(re.fullmatch(r"[A-Za-z0-9_<|/>]+", token.content) for token in added)
+            and not any(token.lstrip or token.rstrip for token in added)
         )
-        self._added_tokens = [token.content for token in added]
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        text_bounds, data = _buffers(texts)
-        word_bounds = self._word_bounds(texts, text_bounds, data)
-        words = pa.LargeStringArray.from_buffers(
-            len(word_bounds) - 1, pa.py_buffer(word_bounds), pa.py_buffer(data)
-        ).dictionary_encode()
-        id_bounds, ids = _buffers(self._look_up(words.dictionary.to_pylist()).take(words.indices))
-        bounds = id_bounds[np.searchsorted(word_bounds, text_bounds)]
-        return [ids[start:end].tobytes() for start, end in pairwise(bounds)]
-
-    def _word_bounds(self, texts: pa.Array, text_bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
-        cuts = np.zeros(len(data) + 1, dtype=bool)
-        if self._may_cut:
-            before, after = data[:-1], data[1:]
-            letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-            visible = (before > 0x20) & (before < 0x7F)
-            # No character from U+00C0 to U+07FF is white space; these bytes lead them.
-            visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-            space = (after == ord(" ")) | (after == ord("\n"))
-            stop = (after == ord(".")) | (after == ord(","))
-            cuts[1:-1] = (visible & space) | (letter & stop)
-            for token in self._added_tokens:
-                for text in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                    cuts[text_bounds[text] : text_bounds[text + 1]] = False
+        text_bounds, data = _buffers(texts.cast(pa.large_string()).fill_null(""))
+        cuts = _safe_cuts(data)
         cuts[text_bounds] = True
-        return np.flatnonzero(cuts)
+        word_bounds = np.flatnonzero(cuts)
+        words = _cut_up(data, word_bounds, pa.large_string()).dictionary_encode()
+        id_bounds, ids = _buffers(self._look_up(_listed(words.dictionary)).take(words.indices))
+        return _listed(_cut_up(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)], pa.large_binary()))
 
     def _look_up(self, words: list[str]) -> pa.Array:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        new = [word for word in words if word not in self._memo]
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._memo[word] = ids = np.array(encoding.ids, dtype="<u4").tobytes()
-            self._memo_bytes += _MEMO_BYTES_PER_WORD + len(word) + len(ids)
-        return pa.array([self._memo[word] for word in words], pa.large_binary())
+        if new := list(filterfalse(self._memo.__contains__, words)):
+            ids = self._encode_words(texts := pa.array(new, pa.large_string()))
+            self._memo.update(zip(new, _listed(ids)))
+            self._memo_bytes += _MEMO_BYTES_PER_WORD * len(new) + texts.nbytes + ids.nbytes
+        return pa.array(list(map(self._memo.get, words)), pa.large_binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words strung together, wherever that is safe, and part the ids by their bytes."""
+        bounds, data = _buffers(words)
+        breaks = ~_safe_cuts(data)[bounds]
+        breaks[::_WORDS_PER_CALL] = True
+        ids = _ids_of(self._tokenizer, _listed(_cut_up(data, bounds[breaks], pa.large_string())))
+        id_bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return _cut_up(ids, id_bounds * ID_BYTES, pa.large_binary())
+
+
+def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 that no token spans: from a visible character to a space, or a letter to a stop."""
+    before, after = data[:-1], data[1:]
+    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    visible = (before > 0x20) & (before < 0x7F)
+    # These bytes lead the characters from U+00C0 to U+07FF, of which none is white space.
+    visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    space = (after == ord(" ")) | (after == ord("\n"))
+    stop = (after == ord(".")) | (after == ord(","))
+    cuts = np.zeros(len(data) + 1, dtype=bool)
+    cuts[1:-1] = (visible & space) | (letter & stop)
+    return cuts
+
+
+def _cut_up(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def _listed(values: pa.Array) -> list:
+    """Like ``to_pylist``, but several times faster."""
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -113,11 +144,11 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _pieces(
     batches: Iterator[pa.RecordBatch], tokenizer_file: str, max_tokens: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = WordwiseEncoder(tokenizer_file), end_id.to_bytes(ID_BYTES, "little")
+    encode, end = load_encoder(tokenizer_file), end_id.to_bytes(ID_BYTES, "little")
     kinds = {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
     for batch in in_slices(batches, "text"):
         pieces = []
-        for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+        for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
             ids = encoded + end
             stops = reversed(range(len(ids) // ID_BYTES, 0, -max_tokens))
             pieces += [
