@@ -14,7 +14,7 @@ from tillflow.jobs.backlog import size_consumer
 from tillflow.jobs.clocks import correct_clocks
 from tillflow.jobs.compaction import compact_sales, read_sales, store_loads
 from tillflow.sinks.keyed_table import KeyedTable
-from tillflow.sources.tables import SHOP_MESSAGES
+from tillflow.sources.tables import SHOP_MESSAGES, TILL_RECORDS
 
 SOLD = [at("09:00"), at("2024-10-22 09:00"), None]
 RECORDS = [(n, at("10:00") + n % 4 * DAY, SOLD[n % 3], 1, n, 1, 0.5) for n in range(600)]
@@ -40,7 +40,8 @@ def test_files_follow_size_and_only_dates_with_new_loads_are_rewritten(spark, ta
     files = set(read_sales(spark, table).inputFiles())
     store_loads(till_records(spark, [RECORDS[1][1:]]), table)
     tally = compact_sales(spark, table)
-    assert rows_of(tally.where("n_before > n_after"), "event_date", "files_after") == [(date(2024, 10, 22), 1)]
+    rewritten = tally.where("n_before > n_after")
+    assert rows_of(rewritten, "event_date", "files_after") == [(date(2024, 10, 22), 1)]
     assert len(files & set(spark.read.parquet(table).inputFiles())) == 6
     assert record_ids(spark, table) == list(range(600))
 
@@ -88,11 +89,12 @@ def test_only_a_steady_and_clear_clock_error_is_corrected(spark, tmp_path):
     records += sales(None, 20, 500) + [(at("09:00"), None, 1, 1, 1, 1.0)]
     paths = f"{tmp_path}/errors", f"{tmp_path}/sales"
     corrected = correct_clocks(till_records(spark, records), *paths)
-    assert dict(rows_of(corrected, "shop_id", "clock_error_ms")) == {1: 120_000, 2: 0, 3: 0, 4: -60_000, None: 0}
+    errors = dict(rows_of(corrected, "shop_id", "clock_error_ms"))
+    assert errors == {1: 120_000, 2: 0, 3: 0, 4: -60_000, None: 0}
     found = rows_of(corrected, "record_id", "corrected_ts", "moved")
     assert (found[0], found[-1]) == ((1, at("09:00:10"), True), (100, None, False))
 
-    again = corrected.selectExpr(*corrected.columns[:2], "corrected_ts transaction_ts", *corrected.columns[3:7])
+    again = corrected.withColumn("transaction_ts", corrected.corrected_ts).select(*TILL_RECORDS.columns)
     assert set(rows_of(correct_clocks(again, *paths), "clock_error_ms", "moved")) == {(0, False)}
     assert rows_of(KeyedTable(spark, paths[0]).read(), "clock_error_ms") == [(0,)] * 4
 

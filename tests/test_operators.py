@@ -48,7 +48,7 @@ def test_a_lookup_in_a_large_table_copies_only_the_entries_of_hot_keys(spark):
 
 
 def test_group_figures_reach_every_row_of_the_groups_that_qualify(spark):
-    rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 1000 THEN 0 WHEN id < 1002 THEN 1 ELSE id END key")
+    rows = spark.range(3000).selectExpr("id", "IF(id < 1002, id DIV 1000, id) AS key")
     found = with_group_figures(rows, "key", "id", F.col("n") > 1, n=F.count("*"), last=F.max("id"))
     expected = [(n, 1000, 999) for n in range(1000)] + [(1000, 2, 1001), (1001, 2, 1001)]
     assert rows_of(found, "id", "n", "last") == expected

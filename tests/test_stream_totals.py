@@ -185,7 +185,8 @@ def test_messages_beyond_the_limit_are_forgotten_and_their_copies_dropped(topic,
     topic.add_sales(("09:00", 1, 1))
     with StreamRun(f"{tmp_path}/progress") as run:
         totals = keep_distinct_totals(run, sales, f"{tmp_path}/totals")
-    remembered = {state.operatorName: state.numRowsTotal for state in run.queries[0].lastProgress.stateOperators}
+    states = run.queries[0].lastProgress.stateOperators
+    remembered = {state.operatorName: state.numRowsTotal for state in states}
     assert remembered["dedupe"] == 2
     assert minutes(totals) == [("09:00", 1, 1), ("09:01", 2, 1), ("12:00", 4, 1), ("12:01", 8, 1)]
 

@@ -46,7 +46,7 @@ def minute(clock: str) -> tuple:
 # For each query, its tables and all the rows that it must return.
 EXAMPLES = {
     "shop_totals": (
-        tills(sale("09:00", cost=0.125), sale(None, cost=-2.0), sale("09:00", cost=None), sale(None, None, None)),
+        tills(sale("09:00", 1, 0.125), sale(None, 1, -2.0), sale("09:00", 1, None), sale(None, None, None)),
         [(1, -1.87, 3, 2, 1), (None, None, 1, 0, 1)],
     ),
     "product_hour_totals": (
@@ -66,7 +66,7 @@ EXAMPLES = {
         ],
     ),
     "running_day_totals": (
-        tills(sale("09:00", cost=None), sale("09:05", cost=2.0), sale("23:59", cost=3.0), sale(on(22, "00:00"))),
+        tills(sale("09:00", 1, None), sale("09:05", 1, 2.0), sale("23:59", 1, 3.0), sale(on(22, "00:00"))),
         [
             (1, at("09:00"), 1, None, 1, None),
             (1, at("09:05"), 1, 2.0, 2, 2.0),
@@ -95,10 +95,11 @@ EXAMPLES = {
     ),
     "top_shops_per_hour": (
         tills(*(sale("09:00", shop, cost) for shop, cost in enumerate([1.0, 1.0, 1.0, 1.0, 1.0, 3.0, None]))),
-        [(at("09:00"), 1, 5, 3.0, 1, 0.375)] + [(at("09:00"), 2 + shop, shop, 1.0, 1, 0.125) for shop in range(4)],
+        [(at("09:00"), 1, 5, 3.0, 1, 0.375)]
+        + [(at("09:00"), 2 + shop, shop, 1.0, 1, 0.125) for shop in range(4)],
     ),
     "day_over_day": (
-        tills(sale("08:00", cost=2.0), sale("09:00", cost=4.0), sale("10:00"), sale(on(22, "09:30"), cost=5.0)),
+        tills(sale("08:00", 1, 2.0), sale("09:00", 1, 4.0), sale("10:00"), sale(on(22, "09:30"), 1, 5.0)),
         [
             (1, at("08:00"), 1, 0, 2.0, 0.0, None),
             (1, at("09:00"), 1, 0, 4.0, 0.0, None),
@@ -125,7 +126,10 @@ EXAMPLES = {
             sale("10:00"),
             sale("11:00", None, received="12:00"),
         ),
-        [(at("09:00"), 1, 1, 2, 1, 1.0, 4.0, at("09:06")), (at("11:00"), None, 0, 0, 1, None, 1.0, at("12:00"))],
+        [
+            (at("09:00"), 1, 1, 2, 1, 1.0, 4.0, at("09:06")),
+            (at("11:00"), None, 0, 0, 1, None, 1.0, at("12:00")),
+        ],
     ),
     # The third batch is judged by 12:00, and has minutes that ended 5 and 60 minutes before that.
     "watermark_sweep": (
@@ -207,10 +211,15 @@ EXAMPLES = {
     "log_totals_check": (
         log("1,1,1,1.0", "2,1,1,2.0", "3,1,1,3.0")
         | topic(message("09:00:30", 1, 1.004), message("09:00", 2, 2.5), message("09:00", None, None)),
-        [(at("09:00"), 2, 1, 1, 2.0, 2.5), (at("09:00"), 3, 1, 0, 3.0, 0.0), (at("09:00"), None, 0, 1, 0.0, 0.0)],
+        [
+            (at("09:00"), 2, 1, 1, 2.0, 2.5),
+            (at("09:00"), 3, 1, 0, 3.0, 0.0),
+            (at("09:00"), None, 0, 1, 0.0, 0.0),
+        ],
     ),
     "undelivered_sales": (
-        log("1,1,1,1.0", "2,1,1,2.0", "2,1,1,2.001") | topic(message("09:00", 1, 1.004), message("09:00", 2, None)),
+        log("1,1,1,1.0", "2,1,1,2.0", "2,1,1,2.001")
+        | topic(message("09:00", 1, 1.004), message("09:00", 2, None)),
         [(2, 7, at("09:01"), at("09:00"), 2, 1, 1, 2.0, 2)],
     ),
     # Two changes take effect at ten, and the one with the greater id wins. At eleven the product goes.
@@ -314,7 +323,8 @@ def outcomes(spark, request, tmp_path_factory) -> Iterator[dict[str, Future]]:
     def run(name: str, data_dir: str) -> pa.Table:
         return named_queries()[name](spark.newSession(), data_dir).toArrow()
 
-    names = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
+    tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
     with ThreadPoolExecutor(4) as pool:
         yield {
             name: pool.submit(run, name, write_tables(tmp_path_factory.mktemp(name), **EXAMPLES[name][0]))

@@ -65,7 +65,7 @@ def size_consumer(
 
 
 def _schedule(messages: DataFrame, step: int, limits: Sequence[int]) -> DataFrame:
-    """For each message and limit, the batch from which it is ``ready`` and the one by which it is ``taken``."""
+    """For each message and limit, the batch from which it is ``ready`` and that by which it is ``taken``."""
     along_offsets = (["partition_id"], ["msg_offset"], offset_block())
     arrivals = messages.select("partition_id", "msg_offset", epoch_micros("msg_ts").alias("arrived"))
     counted = with_preceding(arrivals, *along_offsets, {"rank": (F.sum, F.lit(1))})

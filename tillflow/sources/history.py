@@ -50,3 +50,7 @@ class DatedFiles:
     def release(self, day: date) -> None:
         """Show a date to the stream. This is one rename, so the stream sees all its files or none."""
         (self._waiting / f"{_DATE}={day}").rename(self._released / f"{_DATE}={day}")
+
+    def mark_end(self) -> None:
+        """Give the stream one last batch, without rows."""
+        (self._released / "end").create()

@@ -1,6 +1,6 @@
 """Run a streaming job over stored history, with micro-batches that follow the dates of arrival."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -35,7 +35,7 @@ class Replay(StreamRun):
         marked = (rows.withColumn("_history", F.lit(n)) for n, (rows, _) in enumerate(histories))
         joint = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
         self._files = DatedFiles(joint, F.coalesce(*(time for _, time in histories)), days_per_batch)
-        self._last_batches: list[Callable[[], None]] = []
+        self._appends = False
         source = self._files.stream()
         self.streams = [
             source.where(F.col("_history") == n).select(*rows.columns)
@@ -50,18 +50,18 @@ class Replay(StreamRun):
         """Release the dates in turn, then let appending queries write what the last one made final."""
         for day in self._files.dates:
             self._files.release(day)
-            for query in self.queries:
-                query.processAllAvailable()
-        self.stop()
-        self.until_stopped = False
-        for resume in self._last_batches:
-            resume()
-        super().wait()
+            self._catch_up()
+        if self._appends:
+            self._files.mark_end()
+            self._catch_up()
+
+    def _catch_up(self) -> None:
+        for query in self.queries:
+            query.processAllAvailable()
 
     def _start(
         self, name: str, stream: DataFrame, writer: DataStreamWriter, empty_batches: bool
     ) -> None:
         # An empty batch between two dates would move the watermark on one batch too early.
         super()._start(name, stream, writer, empty_batches=False)
-        if empty_batches:
-            self._last_batches.append(partial(super()._start, name, stream, writer, empty_batches))
+        self._appends |= empty_batches
