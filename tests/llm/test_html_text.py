@@ -18,6 +18,11 @@ TITLE = f"<h1>{ARTICLE[0]}</h1>"
 FIRST, REST = ("".join(f"<p>{text}</p>\n" for text in part) for part in (ARTICLE[1:6], ARTICLE[6:]))
 MENU = "<ul>" + "<li><a href='/x'>Section name</a>" * 8 + "</ul>"
 OTHER, LONG_OTHER = prose(30, "other"), prose(300, "other")
+SOUP = [
+    form.format(tag)
+    for tag in "div p a td li article nav svg br h1 form".split()
+    for form in ("<{}>", "</{}>", "<{}/>", "<{} class=ad>", " text ", "<")
+]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header>{TITLE}</header>
@@ -31,7 +36,7 @@ LAYOUTS = {
     "flat": f"<div>{MENU}</div><div>{OTHER}</div><div>{TITLE}{FIRST}{REST}</div><div>{OTHER}</div>",
     "table": f"<table><tr><td>{MENU}<td>{TITLE}{'<br><br>'.join(ARTICLE[1:])}<td>{OTHER}</table>",
     "form": f"<form>{TITLE}<div>{FIRST}<input><button>Send</button>{REST}</div></form><form>{OTHER}</form>",
-    "divisions": f"<div>{MENU}</div><div>{TITLE}{''.join(f'<div>{text}</div>' for text in ARTICLE[1:])}</div>",
+    "divisions": f"<div>{MENU}</div><div>{TITLE}<div>{'</div><div>'.join(ARTICLE[1:])}</div></div>",
     "teasers": f"<article><p>{OTHER}</article><div>{TITLE}{FIRST}{REST}</div>",
 }
 
@@ -63,15 +68,15 @@ def test_a_second_stretch_stays_only_if_it_surges():
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from("div p a td li article nav svg br h1 form".split()).flatmap(
-    lambda tag: st.sampled_from([f"<{tag}>", f"</{tag}>", f"<{tag}/>", f"<{tag} class=ad>", " text ", "<"])
-)))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>", "</p>", "<a b='", '<a b="', "<!--", "<", "<script", "&", "<p>x"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b>", "</p>", "<a b='", '<a b="', "<!--", "<", "<script", "&", "<p>x"]
+)
 def test_long_and_broken_pages_take_linear_time(unit):
     started = time.process_time()
     main_text(unit * 50_000)

@@ -18,7 +18,8 @@ def test_equals_brute_force_across_tiny_batches(spark, docs):
     corpus = {n: draw.choices(lines, k=draw.randint(1, 12)) for n in draw.sample(range(-50, 500), 120)}
     first = {line: n for n in sorted(corpus, reverse=True) for line in corpus[n]}
     expected = [
-        (n, "\n".join(line for line in corpus[n] if len(line) < 10 or first[line] == n)) for n in sorted(corpus)
+        (n, "\n".join(line for line in corpus[n] if len(line) < 10 or first[line] == n))
+        for n in sorted(corpus)
     ]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = deduplicated(docs((n, "\n".join(own)) for n, own in corpus.items()))

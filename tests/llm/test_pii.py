@@ -13,7 +13,7 @@ from tests.support import rows_of
 from tillflow.llm.pii import KINDS, find_personal_data, find_spans, redact_personal_data
 from tillflow.llm.queries import personal_data
 
-FRAGMENTS = [*"@.-+ ()a0é\n", "1.2", "255", "256", "4111", "1111", "x@y.z", " at ", " dot ", "one ", "о", "\u200b"]
+FRAGMENTS = [*"@.-+ ()a0éо\n\u200b", "1.2", "255", "256", "4111", "1111", "x@y.z", " at ", " dot ", "one "]
 
 
 def passes_luhn(digits):
@@ -103,7 +103,7 @@ def test_the_sample_equals_brute_force_and_has_no_false_additions(spark, sample_
 def test_odd_rows_have_defined_results(docs):
     rows = [(1, None), (2, ""), (3, "to jоe@example.com!"), (3, "to jоe@example.com!"), (None, "10.0.0.1")]
     given = with_clashing_columns(docs(rows))
-    assert [len(spans) for _, spans in find_personal_data(given)["doc_id", "spans"].collect()] == [0, 0, 2, 2, 1]
+    assert [len(row.spans) for row in find_personal_data(given).collect()] == [0, 0, 2, 2, 1]
     redacted = redact_personal_data(given)
     assert [row.text for row in redacted.collect()] == [None, "", "to [EMAIL]!", "to [EMAIL]!", "[IP]"]
     assert_clashing_columns_survive(redacted)

@@ -35,7 +35,8 @@ def test_each_stage_removes_its_own_case_and_leaves_clean_documents_alone(spark,
     }
     texts[3] = prose(40, 3)
     assert all((row.text, row.n_chars) == (texts[row.doc_id], len(row.text)) for row in docs.collect())
-    assert rows_of(corpus_pipeline.run(spark, data_dir)) == rows_of(corpus_pipeline.pack(spark, docs, data_dir))
+    packed = corpus_pipeline.pack(spark, docs, data_dir)
+    assert rows_of(corpus_pipeline.run(spark, data_dir)) == rows_of(packed)
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

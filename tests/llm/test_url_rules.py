@@ -34,9 +34,10 @@ def mined(spark):
 
 
 def test_the_rules_equal_brute_force(mined):
-    examples = [(tokens(url), "block" if unwanted else "allow") for _, url, unwanted in crawl(900, "training")]
+    examples = [(tokens(url), "block" if bad else "allow") for _, url, bad in crawl(900, "training")]
     rules = {}
-    for wanted in {frozenset(part) for own, _ in examples for n in (1, 2, 3) for part in combinations(own, n)}:
+    subsets = (part for own, _ in examples for n in (1, 2, 3) for part in combinations(own, n))
+    for wanted in set(map(frozenset, subsets)):
         verdicts = [verdict for own, verdict in examples if wanted <= own]
         for verdict in set(verdicts):
             if verdicts.count(verdict) >= max(20, 0.7 * len(verdicts)):
@@ -54,7 +55,8 @@ def test_unseen_urls_get_the_most_confident_fitting_rule(spark, mined):
     unseen, rules = list(crawl(400, "held out")), mined.collect()
     found = by_id(judge_urls(table(spark, LABELLED, unseen), [], mined), "page_id")
     for page_id, url, _ in unseen:
-        assert found[page_id]["confidence"] == max(r.confidence for r in rules if set(r.tokens) <= tokens(url))
+        fitting = (rule.confidence for rule in rules if set(rule.tokens) <= tokens(url))
+        assert found[page_id]["confidence"] == max(fitting)
         assert (found[page_id]["verdict"] == "block") == ("free.test/casino" in url)
 
 
@@ -86,7 +88,7 @@ def test_odd_rows_have_defined_results(pages, mined):
     assert rows_of(judge_urls(pages([]), LISTED_RULES, mined)) == []
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "https://a.test/", None), (2, None, True), (3, "x://y", True)] * 50])
+@pytest.mark.parametrize("rows", [[], [(1, "x://a/", None), (2, None, True), (3, "x://y", True)] * 50])
 def test_too_few_distinct_labels_give_no_rules(spark, rows):
     assert mine_rules(table(spark, LABELLED, rows)).isEmpty()
 

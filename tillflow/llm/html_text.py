@@ -51,8 +51,8 @@ def main_text(html: str, window: int = 3, surge: int = 240) -> str:
 
     def belongs(stretch: _Stretch, following: _Stretch | None) -> bool:
         is_title = following is main and stretch.blocks[0].is_heading and not main.has_heading
-        continues = stretch.peak >= surge and stretch.style == main.style and 2 * stretch.weight >= main.weight
-        return stretch is main or is_title or continues
+        is_alike = stretch.style == main.style and 2 * stretch.weight >= main.weight
+        return stretch is main or is_title or (is_alike and stretch.peak >= surge)
 
     kept = compress(stretches, map(belongs, stretches, [*stretches[1:], None]))
     return "\n".join(block.text for stretch in kept for block in stretch.blocks)

@@ -73,7 +73,8 @@ def _classes(docs: DataFrame, threshold: float, sketcher: OrderMinHash) -> DataF
     sketches = materialize(sketched.select("row", "sketch.*", number.alias("number")), "sketches")
 
     merges = _Linker(_candidates(rows, sketches), threshold, sketcher).merges()
-    copies = with_group_figures(sketches.select("row", "digest", "number"), "digest", "number", label=F.min("number"))
+    digests = sketches.select("row", "digest", "number")
+    copies = with_group_figures(digests, "digest", "number", label=F.min("number"))
     labelled = reduce(lambda table, roots: renamed(table, "label", roots), merges, copies.drop("digest"))
     return with_group_figures(
         materialize(labelled, "labels"), "label", "number", first=F.min("row"), class_size=F.count("*")

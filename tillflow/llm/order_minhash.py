@@ -60,7 +60,8 @@ class OrderMinHash:
         labelled = with_occurrences(kmers)
         short = labelled.astype(np.uint32)
         step = max(1, _MAX_RANKS // len(kmers))
-        picks = [self._first(self._multipliers[at : at + step] * short) for at in range(0, self.n_vectors, step)]
+        rankings = (self._multipliers[at : at + step] * short for at in range(0, self.n_vectors, step))
+        picks = list(map(self._first, rankings))
         hashes = np.arange(self.n_vectors, dtype=np.uint64)
         for chosen in labelled[np.sort(np.hstack(picks), axis=0)]:
             hashes = hashes * _GOLDEN + chosen

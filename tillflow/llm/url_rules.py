@@ -29,6 +29,12 @@ class ListedRule(NamedTuple):
     host: str
     path: str = "/"
 
+    @classmethod
+    def named(cls, verdict: str, name: str) -> "ListedRule":
+        """The rule for a name such as ``example.net/en/``; a bare host stands for all its paths."""
+        host, _, path = name.partition("/")
+        return cls(verdict, host.lower(), f"/{path}")
+
     @property
     def name(self) -> str:
         return self.host + self.path

@@ -84,7 +84,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     revisits = materialize(records("revisit"), "revisits")
     referred = materialize(revisits.select("payload_digest").distinct(), "digests")
     stored = records("response", "payload").join(referred, "payload_digest")
-    originals = materialize(stored.groupBy("payload_digest").agg(F.first("payload").alias("payload")), "bodies")
+    originals = materialize(stored.select("payload_digest", "payload").distinct(), "payloads")
     filled = records("response", "payload").unionByName(revisits.join(originals, "payload_digest", "left"))
     url = F.nullif("target_uri", F.lit(_NO_URL))
     return filled.select("page_id", url.alias("url"), F.col("payload").cast("string").alias("html"))
@@ -111,8 +111,9 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     """The rows that are revisits, each with its ``original``. Only digests are shuffled."""
     large = captures.where(F.col("payload_bytes") >= min_bytes).select("row", "payload_digest")
     latest = F.max(F.when(~F.col("row.no_id"), F.col("row")))
+    figures = {"n": F.count("*"), "original": latest}
     grouped = with_group_figures(
-        materialize(large, "digests"), "payload_digest", "row", F.col("n") > 1, n=F.count("*"), original=latest
+        materialize(large, "digests"), "payload_digest", "row", F.col("n") > 1, **figures
     )
     earlier = F.col("original").isNotNull() & ~F.col("row.id").eqNullSafe(F.col("original.id"))
     return materialize(grouped.where(earlier).select("row", "original").distinct(), "revisits")
