@@ -4,13 +4,16 @@ import hashlib
 import re
 import time
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import assert_clashing_columns_survive, by_id, sample, with_clashing_columns
 from tests.support import rows_of
-from tillflow.llm.pii import KINDS, find_personal_data, find_spans, redact_personal_data
+from tillflow.llm import pii
+from tillflow.llm.pii import KINDS, find_personal_data, find_spans, redact_personal_data, spans_of_each
 from tillflow.llm.queries import personal_data
 
 FRAGMENTS = [*"@.-+ ()a0éо\n\u200b", "1.2", "255", "256", "4111", "1111", "x@y.z", " at ", " dot ", "one "]
@@ -45,6 +48,13 @@ def test_plain_spans_equal_brute_force_and_all_lie_in_the_text(text):
     assert all(0 <= span.start < span.end <= len(text) for span in spans)
 
 
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*FRAGMENTS, *"_[],", "AT", "At", "dot", "plus", "Fünf"])).map("".join))
+def test_no_text_that_a_transducer_would_change_is_screened_out(text):
+    if any(transducer.apply(text)[1] for transducer in pii._TRANSDUCERS):
+        assert pc.match_substring_regex(text, pii._HINT_OF_DISGUISE).as_py()
+
+
 @pytest.mark.parametrize(
     "kind, disguised",
     [
@@ -67,7 +77,8 @@ def test_plain_spans_equal_brute_force_and_all_lie_in_the_text(text):
 )
 def test_a_disguised_identifier_is_found_at_its_source_characters(kind, disguised):
     text = f"😀 ﬁrst… two three [dot] write: {disguised}; thanks\u200b!"
-    found = [(span.kind, text[span.start : span.end]) for span in find_spans(text) if span.disguised]
+    [spans] = spans_of_each(pa.array([text]))
+    found = [(span.kind, text[span.start : span.end]) for span in spans if span.disguised]
     assert found == [(kind, disguised)]
 
 

@@ -14,6 +14,7 @@ from string import ascii_letters, digits
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint, disguised: boolean>>")
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([find_spans(text) for text in each_text(texts)], pa.list_(pa.struct(span)))
+        return pa.array(list(spans_of_each(texts)), pa.list_(pa.struct(span)))
 
     return docs.withColumn("spans", spans("text"))
 
@@ -57,15 +58,22 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array([redact(text.as_py()) if text.is_valid else None for text in texts], pa.string())
+        masked = pa.array(list(map(_masked, each_text(texts), spans_of_each(texts))), pa.string())
+        return pc.if_else(texts.is_valid(), masked, None)
 
     return docs.withColumn("text", redacted("text"))
 
 
-def find_spans(text: str) -> list[Span]:
+def spans_of_each(texts: pa.Array) -> Iterator[list[Span]]:
+    """One fast scan of the batch spares most texts the transducers, which would not change them."""
+    hints = pc.match_substring_regex(texts, _HINT_OF_DISGUISE).to_pylist()
+    return map(find_spans, each_text(texts), hints)
+
+
+def find_spans(text: str, may_be_disguised: bool = True) -> list[Span]:
     spans = list(_detect(text))
     normal, trail = text, []
-    for transducer in _TRANSDUCERS:
+    for transducer in _TRANSDUCERS if may_be_disguised else ():
         normal, edits = transducer.apply(normal)
         if edits:
             trail.append(edits)
@@ -80,9 +88,9 @@ def find_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
-def redact(text: str) -> str:
+def _masked(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
-    for span in find_spans(text):
+    for span in spans:
         if span.start >= done:
             parts += [text[done : span.start], f"[{span.kind.upper()}]"]
         done = max(done, span.end)
@@ -173,6 +181,9 @@ def _source_of(position: int, edits: list[Edit]) -> tuple[int, int]:
     return position, position + 1
 
 
+# Everything but ASCII and accented Latin letters may be a look-alike, or invisible.
+_UNUSUAL = r"[^\x00-\x7FÀ-ɏ]"
+
 # Cyrillic and Greek letters, dashes and stops that look like ASCII ones but have no Unicode mapping.
 _LOOK_ALIKES = {
     **dict(zip("асԁеһіјорԛѕԝху", "acdehijopqswxy")),
@@ -223,7 +234,7 @@ def _plain_digit(match: re.Match) -> str:
 def _plain_sign(match: re.Match) -> str:
     """A bare "at" is prose, unless the domain is disguised too or the word before is a mailbox's."""
     sign, text, start = match[match.lastgroup], match.string, match.start()
-    if match["bare"] == "at" and not (
+    if match["bare"] in ("at", "At", "aT") and not (
         _SPELLED_DOMAIN.match(text, match.end()) or _MAILBOX_ENDS.search(text, max(0, start - 64), start)
     ):
         return match[0]
@@ -231,8 +242,7 @@ def _plain_sign(match: re.Match) -> str:
 
 
 _TRANSDUCERS = (
-    # Everything but ASCII and accented Latin letters may be a look-alike, or invisible.
-    Transducer(re.compile(r"[^\x00-\x7FÀ-ɏ]"), _plain_character),
+    Transducer(re.compile(_UNUSUAL), _plain_character),
     Transducer(
         re.compile(rf"\b(?P<name>{_DIGIT_NAME})\b(?:(?:,? |-)(?=(?:{_DIGIT_NAME})\b))?", re.IGNORECASE),
         _plain_digit,
@@ -244,3 +254,14 @@ _TRANSDUCERS = (
         _plain_sign,
     ),
 )
+
+# Matches every text that a transducer would change, and few others. This one is for Arrow's RE2.
+_HINT_OF_DISGUISE = "|".join(
+    (
+        _UNUSUAL,
+        rf"(?i:(?:[0-9]|{_DIGIT_NAME}|dot|plus)\W{{1,4}}(?:{_DIGIT_NAME})\b)",
+        rf"(?i:\b(?:{_DIGIT_NAME})\W{{1,4}}(?:[0-9]|dot))",
+        rf"(?i:{_BRACKETED}|[ _](?:@|dot)[ _]|(?:plus|\+) [0-9])",
+        r"[ _]AT[ _]|(?i:(?:[0-9]|[._+][a-z0-9]+)[ _]at[ _])",
+    )
+)
