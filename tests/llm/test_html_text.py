@@ -37,6 +37,10 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{TITLE}{'<br><br>'.join(ARTICLE[1:])}<td>{OTHER}</table>",
     "form": f"<form>{TITLE}<div>{FIRST}<input><button>Send</button>{REST}</div></form><form>{OTHER}</form>",
     "divisions": f"<div>{MENU}</div><div>{TITLE}<div>{'</div><div>'.join(ARTICLE[1:])}</div></div>",
+    "interrupted": f"<div>{OTHER}</div><div class=text>{TITLE}{FIRST}{MENU}{REST}</div>",
+    "sections": f"""<main><div><div class="entry-header">{TITLE}</div><section>{FIRST}</section>
+        <section>{REST}</section></div><div><p>{OTHER}</div></main>""",
+    "misnamed": f"<article class='tag-social'>{TITLE}{FIRST}{REST}</article>",
     "teasers": f"<article><p>{OTHER}</article><div>{TITLE}{FIRST}{REST}</div>",
 }
 

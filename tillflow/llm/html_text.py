@@ -25,9 +25,9 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 240) -> Da
     """Replace the column ``html`` by the page's main ``text``, without a shuffle.
 
     A stretch runs from where the sums over ``window`` lines rise until they dive to zero. The page's
-    main stretch is kept with its title, and so is one of like size and markup whose sums reach
-    ``surge`` characters. Character references are decoded, white space within a block becomes one
-    space, and blocks are joined by line feeds.
+    main stretch is kept with its title and the rest of its container, and so is one of like size and
+    markup whose sums reach ``surge`` characters. Character references are decoded, white space within
+    a block becomes one space, and blocks are joined by line feeds.
 
     Null, empty and textless pages give an empty text. Pages are read whole, however long or broken.
     Every row is treated by itself and keeps its other columns, but for one named ``text``. No rows
@@ -51,8 +51,9 @@ def main_text(html: str, window: int = 3, surge: int = 240) -> str:
 
     def belongs(stretch: _Stretch, following: _Stretch | None) -> bool:
         is_title = following is main and stretch.blocks[0].is_heading and not main.has_heading
-        is_alike = stretch.style == main.style and 2 * stretch.weight >= main.weight
-        return stretch is main or is_title or (is_alike and stretch.peak >= surge)
+        resumes = stretch.container is main.container and main.container.parent is not None
+        is_alike = stretch.container.style == main.container.style and 2 * stretch.weight >= main.weight
+        return stretch is main or is_title or resumes or (is_alike and stretch.peak >= surge)
 
     kept = compress(stretches, map(belongs, stretches, [*stretches[1:], None]))
     return "\n".join(block.text for stretch in kept for block in stretch.blocks)
@@ -64,7 +65,7 @@ class _Stretch:
     def __init__(self, blocks: list[_Block], peak: int):
         self.blocks, self.peak, self.weight = blocks, peak, _weight(blocks)
         self.has_heading = any(block.is_heading for block in blocks)
-        self.style = max(blocks, key=lambda block: block.weight).element.container.style
+        self.container = max(blocks, key=lambda block: block.weight).element.container
 
     def merit(self, surge: int) -> int:
         """The length of the text, which counts double for a surge and again for the page's heading."""
@@ -90,6 +91,8 @@ _BLOCKS = _CONTAINERS | frozenset(
     "h1 h2 h3 h4 h5 h6 hr li menu ol p pre summary table th tr ul".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("blockquote p td th".split())
+_FRAMES = frozenset("article div form section".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Words in a class, id or role that mark furniture.
@@ -97,9 +100,9 @@ _FURNITURE_WORD = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?"
     r"|header|masthead|topbar|footer|contentinfo|copyright|side|sidebar|complementary|widgets?|related"
     r"|share|social|notice|alert|cookies?|consent|popup|modal|newsletter|subscribe|search|pagination"
-    r"|comments?|reply|replies)(?![a-z])"
+    r"|dialog|comments?|reply|replies)(?![a-z])"
 )
-_LAYOUT_STATE = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*")
+_HARMLESS_NAME = re.compile(r"(?<![a-z])(?:(?:has|with|without|no)[-_]\S*|(?:article|entry|post)\Wheader)")
 
 # Every branch consumes what it has looked at, even if unterminated, so a page is read in linear time.
 _TAG_BODY = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
@@ -134,7 +137,7 @@ class _Block(NamedTuple):
     @property
     def weight(self) -> int:
         """The length of the text; none for a line of links, which is a menu wherever it stands."""
-        in_prose = self.is_heading or (self.element.story is not None and self.element.tag == "p")
+        in_prose = self.is_heading or (self.element.story is not None and self.element.tag in _PROSE)
         return len(self.text) if in_prose or self.link_chars < 0.6 * len(self.text) else 0
 
 
@@ -148,7 +151,7 @@ def _is_furniture(tag: str, attributes: str, in_story: bool) -> bool:
     if "hidden" in values or re.search(r"display:\s*none|visibility:\s*hidden", values.get("style", "")):
         return True
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = _LAYOUT_STATE.sub("", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower())
+    words = _HARMLESS_NAME.sub("", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower())
     marks = set(_FURNITURE_WORD.findall(words))
     return tag not in _HEADINGS and bool(marks - {"header"} if in_story else marks)
 
@@ -233,12 +236,12 @@ def _content_blocks(html: str) -> list[_Block]:
     for element in elements:
         parent, tag = element.parent, element.tag
         # A form or a misleadingly named frame around the headline and most of the text is no furniture.
-        frames_page = tag in ("div", "form") and element.has_headline and 2 * element.n_chars > root.n_chars
+        frames_page = tag in _FRAMES and element.has_headline and 2 * element.n_chars > root.n_chars
         element.furniture = parent.furniture or (element.furniture and not frames_page)
-        starts_story = tag in ("article", "main") and not (parent.story and parent.story.tag == "article")
-        element.story = element if starts_story else parent.story
-        # The parts of a marked article belong together, however they are nested.
-        divides = starts_story or (tag in _CONTAINERS and element.story is None)
+        in_article = parent.story is not None and parent.story.tag == "article"
+        element.story = element if tag in ("article", "main") and not in_article else parent.story
+        # The parts of a marked article belong together however they are nested, and so do plain sections.
+        divides = tag in _CONTAINERS and not in_article and element.style != "section"
         element.container = element if divides else parent.container
         element.depth = parent.depth + divides
     blocks = [block for block in page.blocks if not block.element.furniture]
