@@ -6,10 +6,21 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from tests.support import Inbox, at, crashed_before_commit, rows_of, till_records, write_tables
+from tests.support import (
+    Inbox,
+    at,
+    crashed_before_commit,
+    envelope,
+    frame,
+    rows_of,
+    sale_json,
+    till_records,
+    write_tables,
+)
 from tillflow.functions.wire import SALE_COLUMNS, decode_sales
 from tillflow.jobs import feed
 from tillflow.jobs.transport import find_offset_gaps
+from tillflow.plans.feed.queries import live_broker_totals
 from tillflow.sources.tables import RECORD_DRAFTS, SHOP_MESSAGES
 from tillflow.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tillflow.streaming.feed import check_delivery, publish_drafts
@@ -55,6 +66,14 @@ def test_each_send_continues_the_offsets_of_its_partitions(spark, tmp_path):
     assert find_offset_gaps(topic.read(spark)).isEmpty()
 
 
+def test_the_live_pair_prints_each_batch_that_it_stores(spark, tmp_path, capsys):
+    messages = [envelope(shop, sale_json(at("09:00"), shop, 2.5), at("09:00")) for shop in range(120)]
+    totals = live_broker_totals(spark, write_tables(tmp_path, shop_messages=messages))
+    printed = capsys.readouterr().out
+    assert "Batch 0: 120 rows" in printed and "|2024-10-21 09:00:00|2024-10-21 09:01:00|" in printed
+    assert totals.count() == 120
+
+
 def test_a_lost_message_fails_the_delivery_check(spark):
     with pytest.raises(RuntimeError, match="3 messages were published, but 2"):
         check_delivery(spark.range(3), spark.range(2).selectExpr("1 AS n_sales"))

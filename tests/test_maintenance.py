@@ -1,4 +1,4 @@
-"""Compacting the sales table, correcting clocks and sizing the consumer."""
+"""Compacting the sales table, repairing totals, correcting clocks and sizing the consumer."""
 
 import random
 from datetime import date, timedelta
@@ -13,6 +13,7 @@ from tillflow.jobs import compaction
 from tillflow.jobs.backlog import size_consumer
 from tillflow.jobs.clocks import correct_clocks
 from tillflow.jobs.compaction import compact_sales, read_sales, store_loads
+from tillflow.jobs.lateness import add_to_totals, open_totals, repair_totals
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import SHOP_MESSAGES, TILL_RECORDS
 
@@ -76,6 +77,18 @@ def test_new_files_that_lack_a_record_replace_nothing(spark, table, monkeypatch)
     assert len(record_ids(spark, table)) == 630
 
 
+def test_repairing_twice_changes_nothing_more(spark, tmp_path):
+    def sales(*shops):
+        return till_records(spark, [(at("12:00"), at("09:00"), shop, 1, 1, 2.0) for shop in shops])
+
+    totals = open_totals(sales(), f"{tmp_path}/totals")
+    add_to_totals(totals, sales(1, None), "kept")
+    for _ in range(2):
+        report = repair_totals(totals, sales(None, 3), "repair")
+        assert dict(rows_of(report, "shop_id", "repair_kind")) == {None: "update", 3: "insert"}
+        assert dict(rows_of(totals.read(), "shop_id", "total_cost")) == {1: 2.0, None: 4.0, 3: 2.0}
+
+
 def test_only_a_steady_and_clear_clock_error_is_corrected(spark, tmp_path):
     def sales(shop, per_day, *leads):
         arrivals = [at("09:00:30") + day * DAY for day in range(len(leads))]

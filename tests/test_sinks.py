@@ -5,8 +5,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import at, rows_of
+from tillflow.files import Location
 from tillflow.functions.columns import plus
-from tillflow.scratch import materialize
+from tillflow.scratch import materialize, scratch_folder, scratch_scope
 from tillflow.sinks import keyed_table
 from tillflow.sinks.folders import BatchLog
 from tillflow.sinks.keyed_table import KeyedTable
@@ -120,3 +121,15 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     files = materialize(session.range(3), "numbers").inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    folders = [scratch_folder(spark, "before")]
+    with scratch_scope():
+        folders.append(scratch_folder(spark, "within"))
+    folders.append(scratch_folder(spark, "after"))
+    assert [Location(spark, folder).exists() for folder in folders] == [True, False, True]
+
+
+def test_a_scratch_table_keeps_odd_column_names(spark):
+    assert materialize(spark.range(1).toDF("meta.`id`"), "odd").columns == ["meta.`id`"]

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from tillflow.files import Location
 from tillflow.session import defaults
 from tillflow.sinks.folders import write_new
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,13 +33,23 @@ def _local_root() -> tempfile.TemporaryDirectory:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder that lasts until the Spark application ends."""
+    """Make a new, empty folder that lasts until its ``scratch_scope`` or the Spark application ends."""
     folder = Location(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
     folder.make_folder()
     folder.remove_on_exit()
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within a block as soon as the block ends."""
+    with ExitStack() as removals:
+        removals.callback(_SCOPE.reset, _SCOPE.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a scratch table and read them back.
 

@@ -18,7 +18,8 @@ class Folder(NamedTuple):
     schema: StructType
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        quoted = (f"`{name.replace('`', '``')}`" for name in self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*quoted)
 
 
 class BatchLog:
