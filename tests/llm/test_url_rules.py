@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.support import assert_clashing_columns_survive, by_id, table, with_clashing_columns
 from tests.support import rows_of
+from tillflow.llm import url_rules
 from tillflow.llm.queries import LISTED_RULES, label_pages
 from tillflow.llm.url_rules import drop_blocked, judge_urls, mine_rules
 
@@ -20,12 +21,13 @@ def crawl(size, seed):
     for number in range(size):
         host, section = draw.choice(["free", "news", "shop"]), draw.choice(["casino", "books", "sport"])
         unwanted = (host, section) == ("free", "casino")
-        yield number, f"https://{host}.test/{section}/{number}", unwanted != (draw.random() < 0.05)
+        query = "?print" if number % 5 == 0 else ""
+        yield number, f"https://{host}.test/{section}/{number}{query}", unwanted != (draw.random() < 0.05)
 
 
 def tokens(url):
-    _, host, domain, section, _ = re.split(r"\W+", url)
-    return {f"host:{host}", f"host:{domain}", f"path:{section}"}
+    _, host, domain, section, _, *query = re.split(r"\W+", url)
+    return {f"host:{host}", f"host:{domain}", f"path:{section}", *(f"query:{word}" for word in query)}
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +35,10 @@ def mined(spark):
     return mine_rules(with_clashing_columns(table(spark, LABELLED, crawl(900, "training"))))
 
 
-def test_the_rules_equal_brute_force(mined):
+@pytest.mark.parametrize("widest_grown", [12, 3, 0])
+def test_the_rules_equal_brute_force_however_the_baskets_are_split(spark, monkeypatch, widest_grown):
+    monkeypatch.setattr(url_rules, "_WIDEST_GROWN_BASKET", widest_grown)
+    mined = mine_rules(table(spark, LABELLED, crawl(900, "training")))
     examples = [(tokens(url), "block" if bad else "allow") for _, url, bad in crawl(900, "training")]
     rules = {}
     subsets = (part for own, _ in examples for n in (1, 2, 3) for part in combinations(own, n))
@@ -96,7 +101,7 @@ def test_too_few_distinct_labels_give_no_rules(spark, rows):
 def test_a_frequent_url_with_many_tokens_does_not_explode(spark):
     url = "https://spam.test/" + "/".join(a + b for a, b in combinations("abcdefghijkl", 2))
     rules = mine_rules(table(spark, LABELLED, [(n, url, True) for n in range(30)]))
-    assert rows_of(rules, "verdict", "confidence") == [("block", 1.0)] * 8
+    assert rows_of(rules, "verdict", "confidence") == [("block", 1.0)] * 68
 
 
 def test_a_page_takes_the_label_of_the_document_in_its_path(spark, pages):

@@ -21,6 +21,8 @@ _URL = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Longer words are represented by a digest, so that the number of rules bounds the size of their index.
 _TOKEN_CHARS = 32
 
+_WIDEST_GROWN_BASKET = 12
+
 
 class ListedRule(NamedTuple):
     """A verdict on the paths that start with ``path`` on ``host`` and all its subdomains."""
@@ -71,48 +73,38 @@ def mine_rules(
     min_count: int = 20,
     min_confidence: float = 0.7,
     max_rule_tokens: int = 3,
-    basket_tokens: int = 8,
 ) -> DataFrame:
     """Learn from all rows of ``labelled`` (page_id, url, unwanted) which tokens foretell a verdict.
 
-    A rule has ``tokens`` (rarest first), ``verdict``, ``confidence`` and ``support``. It must hold
-    for a share ``min_support`` of the rows and for ``min_count`` of them, reach ``min_confidence``,
-    and be more confident than any rule with one token less. FP-growth lists every subset of a
-    frequent basket, so a URL's basket holds only its ``basket_tokens`` most telling frequent tokens.
+    The result is every rule of up to ``max_rule_tokens`` that holds for a share ``min_support`` of
+    the rows and for ``min_count`` of them, reaches ``min_confidence``, and is more confident than any
+    rule with one token less. It has ``tokens`` (rarest first), ``verdict``, ``confidence``, ``support``.
 
     Rows without a label are left out, and repeated rows count once. No labels give no rules.
     """
-    verdict = F.when(F.col("unwanted"), BLOCK).otherwise(ALLOW).alias("verdict")
+    label = F.when(F.col("unwanted"), BLOCK).otherwise(ALLOW).alias("label")
     known = labelled.where(F.col("unwanted").isNotNull())
-    examples = materialize(known.select(_page_key(), "url", verdict).distinct(), "examples")
-    n_examples, n_blocked = examples.agg(F.count("*"), F.count_if(examples.verdict == BLOCK)).first()
+    examples = materialize(known.select(_page_key(), "url", label).distinct(), "examples")
+    n_examples = max(1, examples.count())
     needed = max(min_count, min_support * n_examples)
 
-    uses = examples.select("row", "verdict", F.explode(url_tokens()).alias("token"))
-    expected = F.count("*") * (n_blocked / max(n_examples, 1))
-    surprise = F.abs(F.count_if(F.col("verdict") == BLOCK) - expected) / F.sqrt(F.count("*"))
-    tallies = uses.groupBy("token").agg(F.count("*").alias("n_urls"), surprise.alias("surprise"))
+    uses = examples.select("row", "label", F.explode(url_tokens()).alias("token"))
+    tallies = uses.groupBy("token").agg(F.count("*").alias("n_urls"))
     frequent = materialize(tallies.where(F.col("n_urls") >= needed), "tokens")
-
-    most_telling = F.sort_array(F.collect_list(F.struct("surprise", "token")), asc=False)["token"]
-    items = F.array_append(F.slice(most_telling, 1, basket_tokens), F.col("verdict"))
-    baskets = lookup(uses, frequent, ["token"], "inner").groupBy("row", "verdict").agg(items.alias("items"))
-    baskets = materialize(baskets.select("items"), "baskets")
-    n_baskets = baskets.count()
-    miner = FPGrowth(
-        minSupport=min(1.0, (needed - 1e-3) / max(n_baskets, 1)),
-        minConfidence=min_confidence,
-        numPartitions=int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    kept = lookup(uses, frequent, ["token"], "semi").groupBy("row", "label")
+    baskets = materialize(kept.agg(F.sort_array(F.collect_list("token")).alias("own")).drop("row"), "baskets")
+
+    proposed = _proposals(baskets, needed / n_examples, max_rule_tokens)
+    index = materialize(_rarest_first(proposed, frequent), "proposals")
+    n_right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
+    measured = (
+        _matches(baskets.groupBy("own", "label").count(), index)
+        .groupBy("tokens", "verdict")
+        .agg((n_right / F.sum("count")).alias("confidence"), n_right.alias("support"))
+        .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
+        .withColumn("support", F.col("support") / n_examples)
     )
-    found = miner.fit(baskets).associationRules.select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        (F.col("support") * (n_baskets / max(n_examples, 1))).alias("support"),
-    )
-    about_verdicts = found.verdict.isin(ALLOW, BLOCK) & (F.size("tokens") <= max_rule_tokens)
-    rules = _without_redundant(materialize(found.where(about_verdicts), "associations"))
-    return materialize(_rarest_first(rules, frequent), "rules")
+    return materialize(_without_redundant(materialize(measured, "associations")), "rules")
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -139,6 +131,43 @@ def _page_key() -> Column:
     return row_key("page_id", ("url",))
 
 
+def _proposals(baskets: DataFrame, share: float, max_tokens: int) -> DataFrame:
+    """Rules (tokens, verdict) among which are all that hold for ``share`` of the baskets.
+
+    FP-growth lists every subset of a frequent basket, which a URL with dozens of frequent tokens
+    would not survive. Such baskets list their small subsets themselves. Nothing is lost by the split,
+    since what is frequent in the whole is frequent in at least one part.
+    """
+    share = min(1.0, share * (1 - 1e-9))
+    is_wide = F.size("own") > _WIDEST_GROWN_BASKET
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    narrow = baskets.where(~is_wide).select(F.array_append("own", F.col("label")).alias("items"))
+    verdicts = F.lit([ALLOW, BLOCK])
+    proposals = (
+        FPGrowth(minSupport=share, numPartitions=partitions)
+        .fit(narrow)
+        .freqItemsets.where(F.size("items").between(2, max_tokens + 1))
+        .select(
+            F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
+            F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
+        )
+    )
+
+    wide = baskets.where(is_wide)
+    needed = share * wide.count()
+    subsets = wide.groupBy("own", "label").count().withColumn("tokens", F.array().cast("array<string>"))
+    for _ in range(max_tokens):
+        subsets = subsets.select("*", F.posexplode("own")).select(
+            F.slice("own", F.col("pos") + 2, F.size("own")).alias("own"),
+            F.array_append("tokens", F.col("col")).alias("tokens"),
+            "label",
+            "count",
+        )
+        counted = subsets.groupBy("tokens", "label").agg(F.sum("count").alias("count"))
+        proposals = proposals.union(counted.where(F.col("count") >= needed).drop("count"))
+    return proposals.distinct()
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
     general = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("bar"))
@@ -154,14 +183,17 @@ def _rarest_first(rules: DataFrame, frequent: DataFrame) -> DataFrame:
     return regrouped.withColumn("tokens", F.col("ordered")).drop("ordered")
 
 
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """URLs with the rules that their ``own`` tokens fit. An index lists each rule under its rarest token."""
+    index = rules.withColumn("token", F.col("tokens")[0])
+    has_all = F.forall("tokens", lambda token: F.array_contains("own", token))
+    return lookup(urls.withColumn("token", F.explode_outer("own")), index, ["token"], "inner", has_all)
+
+
 def _best_mined(pages: DataFrame, mined: DataFrame) -> DataFrame:
-    """Look up a URL's tokens in an index that lists each rule under its rarest token."""
-    index = mined.withColumn("token", F.col("tokens")[0])
     urls = pages.select(_page_key(), F.coalesce(url_tokens(), F.array()).alias("own"))
-    probes = urls.withColumn("token", F.explode_outer("own"))
-    has_all = F.forall("tokens", lambda token: F.array_contains("own", token))
-    matches = lookup(probes, index, ["token"], "inner", has_all)
-    return matches.groupBy("row").agg(F.max(F.struct("confidence", "verdict", "tokens")).alias("mined"))
+    most_confident = F.max(F.struct("confidence", "verdict", "tokens"))
+    return _matches(urls, mined).groupBy("row").agg(most_confident.alias("mined"))
 
 
 def _best_listed(listed: Sequence[ListedRule]) -> Column:
