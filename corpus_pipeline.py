@@ -6,13 +6,15 @@ Each stage takes (spark, docs, data_dir). All but the last return documents, wit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.files import Location
 from tillflow.llm.corpus import BENCHMARK, DOCUMENTS
 from tillflow.llm.decontamination import drop_contaminated
 from tillflow.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tillflow.llm.near_dedup import drop_near_duplicates
 from tillflow.llm.quality import drop_low_quality
 from tillflow.llm.queries import packing_manifest
-from tillflow.scratch import materialize
+from tillflow.scratch import scratch_folder, scratch_scope
+from tillflow.sinks.folders import write_new
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +54,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    Once a stage has written its result, its working tables and the result before it are freed.
+    """
+    docs, previous = DOCUMENTS.read(spark, data_dir), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name)
+        folder = Location(spark, scratch_folder(spark, name))
+        with scratch_scope():
+            docs = write_new(stage(spark, docs, data_dir), f"{folder.path}/rows")
+        if previous:
+            previous.remove()
+        previous = folder
     return docs

@@ -19,5 +19,5 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Rec
 
 
 def each_text(texts: pa.Array) -> Iterator[str]:
-    """The texts as Python strings, one at a time; null is empty."""
-    return (text.as_py() or "" for text in texts)
+    """The texts as Python strings, one at a time. Null is empty, and broken UTF-8 is replaced."""
+    return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()))

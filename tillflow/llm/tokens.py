@@ -39,7 +39,7 @@ def tokenize_into_pieces(
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
     cut = partial(_pieces, tokenizer_file=tokenizer_file, max_tokens=max_tokens, end_id=end_id)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
