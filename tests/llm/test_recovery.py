@@ -27,7 +27,7 @@ def contamination(docs):
 
 
 def lines(docs):
-    return apply_bitmaps(docs, keep_bitmaps(docs))
+    return apply_bitmaps(docs, keep_bitmaps(docs)).withColumn("text", F.md5("text"))
 
 
 def quality(docs):
