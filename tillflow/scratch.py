@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -57,6 +57,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     measured size on which a join can decide whether to broadcast it. The shuffle files that led to it
     are of no further use, so Spark is told to free them at once.
     """
-    spark = rows.sparkSession
-    with defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return write_new(rows, f"{scratch_folder(spark, purpose)}/rows")
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``build`` returns, and free all the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_scope():
+        return _stored(build(), folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    with defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return write_new(rows, f"{folder}/rows")
