@@ -21,6 +21,8 @@ LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 
 CORPUS_TABLES = (DOCUMENTS, PAGES, BENCHMARK, LABELS)
 
+ROW_KEY_TYPE = "struct<no_id: boolean, id: bigint, content: bigint>"
+
 
 def or_empty(column: str) -> Column:
     return F.coalesce(column, F.lit(""))
@@ -38,8 +40,9 @@ def row_key(id_column: str = "doc_id", content: tuple[str, ...] = ("text",)) ->
     Repeated rows have the same key, and therefore get the same decisions.
     """
     number = F.col(id_column).cast("long")
-    fields = number.isNull().alias("no_id"), number.alias("id"), F.xxhash64(*content).alias("content")
-    return F.struct(*fields).alias("row")
+    key = F.struct(number.isNull(), number, F.xxhash64(*content))
+    # With the very type of a stored key, a join needs no cast and its partitioning can be used again.
+    return key.cast(ROW_KEY_TYPE).alias("row")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

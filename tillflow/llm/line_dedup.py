@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import given
-from tillflow.llm.corpus import join_by_row, row_key
-from tillflow.scratch import materialize
+from tillflow.llm.corpus import ROW_KEY_TYPE, join_by_row, row_key
+from tillflow.scratch import materialize, materialize_alone
 
 # A task compares so many lines among themselves before the survivors go into the shuffle.
 _LOCAL_LINES = 200_000
@@ -36,22 +36,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     rows without an id, which come last. Texts are read whole, no documents give no rows, and other
     columns are ignored.
     """
-    texts = docs.select(row_key(), "text")
-    key_type = texts.schema["row"].dataType.simpleString()
-    schema = f"row {key_type}, position int, digest binary, dropped boolean"
-    lines = materialize(texts.mapInArrow(partial(_hash_lines, min_chars=min_chars), schema), "lines")
-
-    contenders = lines.where(F.col("digest").isNotNull() & ~F.col("dropped"))
-    ordered = contenders.repartitionByRange("digest").sortWithinPartitions("digest", "row", "position")
-    settled = lines.where(F.col("digest").isNull() | F.col("dropped"))
-    stops = settled.unionByName(ordered.mapInArrow(_later_holders, schema))
-    per_document = stops.groupBy("row").agg(F.sort_array(F.collect_set("position")).alias("stops"))
-    return per_document.select(
-        "row",
-        F.element_at("stops", -1).cast("long").alias("n_lines"),
-        (F.size("stops") - 1).cast("long").alias("n_dropped"),
-        _runs_between(F.col("stops")).alias("keep_bitmap"),
-    )
+    return materialize_alone(docs.sparkSession, lambda: _bitmaps(docs, min_chars), "bitmaps")
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -68,6 +53,24 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return join_by_row(docs, bitmaps).withColumn("text", cut)
 
 
+def _bitmaps(docs: DataFrame, min_chars: int) -> DataFrame:
+    texts = docs.select(row_key(), "text")
+    schema = f"row {ROW_KEY_TYPE}, position int, digest binary, dropped boolean"
+    lines = materialize(texts.mapInArrow(partial(_hash_lines, min_chars=min_chars), schema), "lines")
+
+    contenders = lines.where(F.col("digest").isNotNull() & ~F.col("dropped"))
+    ordered = contenders.repartitionByRange("digest").sortWithinPartitions("digest", "row", "position")
+    settled = lines.where(F.col("digest").isNull() | F.col("dropped"))
+    stops = settled.unionByName(ordered.mapInArrow(_later_holders, schema))
+    per_document = stops.groupBy("row").agg(F.sort_array(F.collect_set("position")).alias("stops"))
+    return per_document.select(
+        "row",
+        F.element_at("stops", -1).cast("long").alias("n_lines"),
+        (F.size("stops") - 1).cast("long").alias("n_dropped"),
+        _runs_between(F.col("stops")).alias("keep_bitmap"),
+    )
+
+
 def _runs_between(stops: Column) -> Column:
     """The runs of kept lines, from the positions of the dropped lines followed by the line count."""
 

@@ -24,7 +24,7 @@ from tillflow.llm.components import find_components, renamed
 from tillflow.llm.corpus import row_key, unused_name
 from tillflow.llm.order_minhash import OrderMinHash, with_occurrences
 from tillflow.operators.skew import with_group_figures
-from tillflow.scratch import materialize
+from tillflow.scratch import materialize, materialize_alone
 
 _TEXT = ("text_id", "label", "length", "company")
 
@@ -66,6 +66,12 @@ def _classes(docs: DataFrame, threshold: float, sketcher: OrderMinHash) -> DataF
     """Each ``row`` with the ``first`` row of its class and the ``class_size``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    labels = materialize_alone(docs.sparkSession, lambda: _labels(docs, threshold, sketcher), "labels")
+    return with_group_figures(labels, "label", "number", first=F.min("row"), class_size=F.count("*"))
+
+
+def _labels(docs: DataFrame, threshold: float, sketcher: OrderMinHash) -> DataFrame:
+    """Each ``row`` with a ``number`` of its own and the ``label`` that it shares with its class."""
     rows = docs.select(row_key(), "text")
     # The hash of a bigint is one to one, so these numbers are unique as well as in random order.
     number = F.xxhash64(F.monotonically_increasing_id())
@@ -75,10 +81,7 @@ def _classes(docs: DataFrame, threshold: float, sketcher: OrderMinHash) -> DataF
     merges = _Linker(_candidates(rows, sketches), threshold, sketcher).merges()
     digests = sketches.select("row", "digest", "number")
     copies = with_group_figures(digests, "digest", "number", label=F.min("number"))
-    labelled = reduce(lambda table, roots: renamed(table, "label", roots), merges, copies.drop("digest"))
-    return with_group_figures(
-        materialize(labelled, "labels"), "label", "number", first=F.min("row"), class_size=F.count("*")
-    )
+    return reduce(lambda table, roots: renamed(table, "label", roots), merges, copies.drop("digest"))
 
 
 def _candidates(rows: DataFrame, sketches: DataFrame) -> DataFrame:
