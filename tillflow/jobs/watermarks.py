@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.money import money_sum
 from tillflow.functions.times import MINUTE, floor_time, millis_between
-from tillflow.operators.lateness import greatest_before, high_water_marks, in_batches
+from tillflow.operators.lateness import greatest_before, in_batches, with_high_water
 from tillflow.operators.lookup import lookup
 from tillflow.operators.preceding import with_preceding
 from tillflow.operators.windows import (
@@ -36,8 +36,7 @@ def sweep_limits(
 
     All limits are judged in one pass, by noting for each sale the longest limit that drops it.
     """
-    batched = in_batches(sales, "received_at", batch_length)
-    marked = lookup(batched, high_water_marks(batched), ["batch_start"])
+    marked = with_high_water(sales, "received_at", batch_length)
     longest = F.coalesce(
         *(F.when(F.col("overdue") >= limit * MINUTE, limit) for limit in sorted(limits, reverse=True))
     )

@@ -13,11 +13,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import MINUTE, floor_time, interval_text
+from tillflow.functions.columns import floor_quotient
+from tillflow.functions.times import MICROSECOND, MINUTE, epoch_micros, floor_time, interval_text
 from tillflow.operators.lookup import lookup
 from tillflow.operators.windows import LATENESS
 from tillflow.scratch import materialize
 
+# The marks of so many batches take about as much memory as so many rows of a narrow lookup table.
+_PAGE_BATCHES = 64
+_ROWS_PER_PAGE = 6
+
 
 def in_batches(sales: DataFrame, arrival: str, batch_length: timedelta) -> DataFrame:
     """Add ``batch_start``: a batch is a slot of an arrival time that is never null."""
@@ -51,8 +56,25 @@ def greatest_before(batched: DataFrame, distance: int, values: Mapping[str, Colu
     return materialize(placed.join(edges, ["day", "place"]).select("batch_start", *greatest), "batches")
 
 
-def high_water_marks(batched: DataFrame) -> DataFrame:
-    return greatest_before(batched, 2, {"high_water": F.col("transaction_ts")})
+def with_high_water(sales: DataFrame, arrival: str, batch_length: timedelta) -> DataFrame:
+    """Add ``batch_start`` and the ``high_water`` of that batch to every row.
+
+    The marks of neighbouring batches share one array. That keeps three years of five-second batches
+    small enough to broadcast, so that the sales need not be shuffled to meet them.
+    """
+    batched = in_batches(sales, arrival, batch_length)
+    number = floor_quotient(epoch_micros("batch_start"), batch_length // MICROSECOND)
+    page, place = floor_quotient(number, _PAGE_BATCHES), F.pmod(number, F.lit(_PAGE_BATCHES)).cast("int")
+    pages = (
+        greatest_before(batched, 2, {"high_water": F.col("transaction_ts")})
+        .groupBy(page.alias("_page"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(place, "high_water"))).alias("_marks"))
+    )
+    places = F.sequence(F.lit(0), F.lit(_PAGE_BATCHES - 1))
+    arrays = pages.withColumn("_marks", F.transform(places, lambda at: F.col("_marks")[at]))
+    size = pages.count() * _ROWS_PER_PAGE
+    marked = lookup(batched.withColumn("_page", page), arrays, ["_page"], max_rows=size)
+    return marked.withColumn("high_water", F.get("_marks", place)).drop("_page", "_marks")
 
 
 def late_limits(high_water: Column, length: timedelta, lateness: timedelta) -> dict[str, Column]:
@@ -80,7 +102,6 @@ def classify_lateness(
     lateness: timedelta = LATENESS,
 ) -> DataFrame:
     """Add ``batch_start``, ``late_limit`` and ``status`` to every row."""
-    batched = in_batches(sales, arrival, batch_length)
-    limits = high_water_marks(batched).withColumns(late_limits(F.col("high_water"), length, lateness))
-    judged = lookup(batched, limits.drop("high_water"), ["batch_start"])
-    return judged.withColumn("status", lateness_status()).drop("open_from")
+    marked = with_high_water(sales, arrival, batch_length)
+    judged = marked.withColumns(late_limits(F.col("high_water"), length, lateness))
+    return judged.withColumn("status", lateness_status()).drop("high_water", "open_from")
