@@ -57,9 +57,12 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
         ("<p>un<b>bro</b>ken <a href='a>b'>link</a>, 1 < 2<br>next", "unbroken link, 1 < 2\nnext"),
         ("<script>x = '<p>no</p>'</script><STYLE>p {}</STYLE><!-- <p>no</p> -->yes", "yes"),
         ("<p>yes<span hidden>no</span><svg><path/><text>no</text></svg></p></div></p><!-- no", "yes"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
+        ("<div><a name=top><p>an anchor is no link</div>", "an anchor is no link"),
         ("<article></article><footer>no</footer><div class=ad>no</div>", ""),
         ("<article><p>one</p><ul><li>two<li>three</ul><pre> 4\n 5</pre>", "one\ntwo\nthree\n4 5"),
     ],
+    ids=lambda value: value[:20],
 )
 def test_markup_references_and_white_space(html, text):
     assert main_text(html) == text

@@ -113,6 +113,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# Python refuses to convert thousands of digits, and eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False, repr=False)
 class _Element:
@@ -178,7 +181,7 @@ class _PageReader:
 
     def _text(self, text: str) -> None:
         if text and not self._muted:
-            self._parts.append(text := unescape(text))
+            self._parts.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             self._link_chars += len(text.strip()) if self._open["a"] else 0
 
     def _end_block(self) -> None:
@@ -196,7 +199,8 @@ class _PageReader:
                 self._end("p")
             if tag in _ENDED_BY_SIBLING and self._holder.tag == tag:
                 self._end(tag)
-        if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
+        is_inert = "href" not in attributes.lower() if tag == "a" else attributes.endswith("/")
+        if tag in _VOID or (is_inert and tag not in _BLOCKS):
             return
         in_story = bool(self._open["article"] or self._open["main"])
         element = _Element(tag, self._holder, _is_furniture(tag, attributes, in_story), tag + attributes)
