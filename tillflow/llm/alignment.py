@@ -13,19 +13,20 @@ _STRIP_ROWS = 2048
 def are_similar(left: np.ndarray, right: np.ndarray, threshold: float) -> bool:
     """Whether 1 - edit distance / greater length reaches the threshold. The answer is exact.
 
-    Unmatched elements bound the distance from below. The band starts near that bound and widens only
-    if it must, so close copies are cheap to confirm.
+    Counting the elements without a partner rules out most pairs that fail. The band then starts narrow
+    and widens only if it must, up to the farthest that an alignment within the threshold can stray.
     """
-    longer = max(len(left), len(right))
+    longer, difference = max(len(left), len(right)), abs(len(left) - len(right))
     allowed = int((1 - threshold) * longer + 1e-9)
     common = np.intersect1d(with_occurrences(left), with_occurrences(right), assume_unique=True)
-    band = longer - len(common)
-    if band > allowed:
+    if longer - len(common) > allowed:
         return False
-    rows, columns = left.tolist(), right.tolist()
-    while banded_distance(rows, columns, band := min(2 * band + 64, allowed)) > allowed:
-        if band == allowed:
+    rows, columns, band = left.tolist(), right.tolist(), difference + 64
+    widest = (allowed + difference) // 2
+    while banded_distance(rows, columns, min(band, widest)) > allowed:
+        if band >= widest:
             return False
+        band *= 8
     return True
 
 
