@@ -1,19 +1,28 @@
-"""Keeping the memory of Python tasks independent of the size of Spark's Arrow batches."""
+"""Keeping the memory small that texts take on their way through Python tasks."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from tillflow.session import defaults
 
 _SLICE_BYTES = 2 * 1024**2
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs within the block, have Spark send megabytes of text at a time and not dozens of them."""
+    return defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * _SLICE_BYTES)})
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices that hold about two megabytes of ``column``. A row is never cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        slice_of_row = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
+        slice_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES
         _, starts, lengths = np.unique(slice_of_row, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, lengths)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.alignment import are_similar
-from tillflow.llm.batches import each_text
+from tillflow.llm.batches import each_text, small_batches
 from tillflow.llm.components import find_components, renamed
 from tillflow.llm.corpus import row_key, unused_name
 from tillflow.llm.order_minhash import OrderMinHash, with_occurrences
@@ -66,7 +66,8 @@ def _classes(docs: DataFrame, threshold: float, sketcher: OrderMinHash) -> DataF
     """Each ``row`` with the ``first`` row of its class and the ``class_size``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    labels = materialize_alone(docs.sparkSession, lambda: _labels(docs, threshold, sketcher), "labels")
+    with small_batches(docs.sparkSession):
+        labels = materialize_alone(docs.sparkSession, lambda: _labels(docs, threshold, sketcher), "labels")
     return with_group_figures(labels, "label", "number", first=F.min("row"), class_size=F.count("*"))
 
 

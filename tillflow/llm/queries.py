@@ -6,6 +6,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.batches import small_batches
 from tillflow.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES, or_empty
 from tillflow.llm.decontamination import find_contamination
 from tillflow.llm.html_text import extract_main_text
@@ -140,7 +141,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = tokenize_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    packed = pack_pieces(materialize(checked, "pieces"), SEQUENCE_TOKENS)
+    with small_batches(docs.sparkSession):
+        packed = pack_pieces(materialize(checked, "pieces"), SEQUENCE_TOKENS)
     return packed.select(*checked.columns, "sequence_id", "offset")
 
 

@@ -107,7 +107,7 @@ class _WordwiseEncoder:
 
 
 def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
     return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
 
 
@@ -156,3 +156,5 @@ def _pieces(
                 for piece, (start, stop) in enumerate(pairwise([0, *stops]))
             ]
         yield pa.record_batch(list(zip(*pieces)), pa.schema(kinds))
+    # The worker outlives the task, and would keep this memory while it waits.
+    pa.default_memory_pool().release_unused()
