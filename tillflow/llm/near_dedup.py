@@ -7,10 +7,11 @@ No link within a bucket is lost, yet few pairs are aligned. Copies with the same
 text. Each bucket's members are aligned with its most typical one, which settles most buckets, even
 huge groups of near copies. The texts of the others are regrouped by their rarest k-mers, of which two
 similar texts must share one. That parts texts that only share a passage, and a group from its strays.
-The new buckets are tried with their typical member too, and then whatever lies outside its class is.
+The new buckets are tried with their typical member and a few drawn ones. Only a text that is still
+outside the typical member's class is then aligned with all the others of its bucket.
 """
 
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from tillflow.scratch import materialize, materialize_alone
 
 _TEXT = ("text_id", "label", "length", "company")
 
+_DRAWN_PIVOTS = 8
+
 # A pivot's text is copied once for so many members of its bucket, which spreads their alignments.
 _MEMBERS_PER_COPY = 32
 
@@ -113,7 +116,9 @@ class _Linker:
         )
         is_head = F.col("text_id") == F.col("head")
         members = self._compare(_open_buckets(entries), is_head)
-        members = self._compare(_open_buckets(self._by_rarest_kmers(_open_buckets(members))), is_head)
+        regrouped = self._by_rarest_kmers(_open_buckets(members))
+        is_drawn = F.pmod(F.xxhash64("text_id", "bucket"), "size") < _DRAWN_PIVOTS
+        members = self._compare(_open_buckets(regrouped), is_head | is_drawn)
         self._compare(_open_buckets(members), F.col("label") != F.col("head_label"))
         return self._merges
 
@@ -206,7 +211,9 @@ def _kmers(text: str, sketcher: OrderMinHash) -> Column:
 def _aligned(left: str, right: str, threshold: float, sketcher: OrderMinHash) -> Column:
     @F.arrow_udf("boolean")
     def aligned(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(map(sketcher.kmers, each_text(lefts)), map(sketcher.kmers, each_text(rights)))
+        # The pairs of one pivot come in a row.
+        kmers = lru_cache(maxsize=2)(sketcher.kmers)
+        pairs = zip(map(kmers, each_text(lefts)), map(kmers, each_text(rights)))
         return pa.array([are_similar(*pair, threshold) for pair in pairs], pa.bool_())
 
     return aligned(left, right)
