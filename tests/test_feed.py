@@ -11,7 +11,6 @@ from tests.support import (
     at,
     crashed_before_commit,
     envelope,
-    frame,
     rows_of,
     sale_json,
     till_records,

@@ -52,14 +52,14 @@ def compact_sales(spark: SparkSession, path: str, file_bytes: int = TARGET_FILE_
     """
     table = Location(spark, path)
     _finish_swaps(table)
-    before = materialize(_survey(table), "dates")
+    before = materialize(_measured(table), "dates")
     if not (plan := before.where("has_loads")).isEmpty():
         work = table / "_compactions" / uuid.uuid4().hex
         _rewrite(table, plan, work / "new", file_bytes)
         # From the moment that the report exists, whoever comes next completes the swap.
-        write_once(_compared(plan, _survey(work / "new")), work / "report")
+        write_once(_compared(plan, _measured(work / "new")), work / "report")
         _finish_swaps(table)
-    return materialize(_compared(before, _survey(table)), "tally")
+    return materialize(_compared(before, _measured(table)), "tally")
 
 
 def _rows(folder: Location) -> DataFrame:
@@ -71,7 +71,7 @@ def _date_key() -> Column:
     return F.coalesce(F.col("event_date").cast("string"), F.lit("")).alias("date_key")
 
 
-def _survey(folder: Location) -> DataFrame:
+def _measured(folder: Location) -> DataFrame:
     files = (
         _rows(folder)
         .groupBy("event_date", "load", "_metadata.file_path", "_metadata.file_size")
