@@ -178,6 +178,15 @@ def test_an_older_price_change_never_undoes_a_newer_one(spark, tillflow, tmp_pat
     assert dict(rows_of(prices, "product_id", "unit_price")) == {1: None, 2: 7.0, 3: 5.0}
 
 
+def test_stored_loads_are_compacted_and_their_clocks_checked(spark, tillflow, tills, tmp_path):
+    tills.add([(1, at("09:00"), at("09:00"), 1, 1, 1, 2.0)] * 2)
+    tillflow(f"store --input {tills.path} --output {tmp_path}/sales")
+    tillflow(f"compact {tmp_path}/sales --output {tmp_path}/tally")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/tally"), "n_before", "n_after") == [(2, 1)]
+    tillflow(f"correct-clocks --input {tills.path} --errors {tmp_path}/errors --output {tmp_path}/timed")
+    assert rows_of(KeyedTable(spark, f"{tmp_path}/timed").read(), "corrected_ts") == [(at("09:00"),)]
+
+
 def test_named_queries_are_listed_and_run(tillflow, awkward_dir):
     assert [line.split()[0] for line in tillflow("queries").splitlines()] == list(named_queries())
     assert "n_untimed" in tillflow(f"query shop_totals --data {awkward_dir}")

@@ -27,7 +27,7 @@ from tillflow.sinks.folders import checked_label, write_once
 COMPACT_EVERY = 16
 
 # How long a superseded write stays for the readers that began before it was superseded.
-RETENTION = timedelta(hours=1)
+RETENTION = timedelta(minutes=15)
 
 # Beyond this many dates a filter costs more than it saves, and the whole table is scanned.
 _MAX_NAMED_DAYS = 64
