@@ -1,14 +1,17 @@
 """Messages and log lines. All of them are made up for the tests, including the damaged ones."""
 
+import json
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, envelope, frame, rows_of, till_records
+from tillflow.functions.json_text import MAX_NAME_CHARS
 from tillflow.functions.send_log import logged_sales
 from tillflow.functions.wire import SALE_COLUMNS, decode_sales, encode_sale, may_be_stamped_after
-from tillflow.jobs.payloads import find_rejected, list_members, salvage
+from tillflow.jobs.payloads import count_field_states, find_rejected, list_members, salvage
 from tillflow.sources.tables import SENDER_LOG, SHOP_MESSAGES
 
 TIME = at("08:50:30.174")
@@ -110,10 +113,55 @@ def test_a_name_given_twice_in_an_extra_member_costs_no_record(spark, tmp_path):
     assert rows_of(saved, "item_no", "shop_id") == [(1, 1), (2, 2)]
 
 
-def test_json_beyond_the_parsers_limits_is_listed_as_rejected(spark):
-    extras = [f'"n": {"9" * 1200}', f'"deep": {"[" * 1100}{"]" * 1100}', f'"{"n" * 60_000}": 1']
-    messages = as_messages(spark, *(f'{{"transactionTimestamp": 60, {extra}}}' for extra in extras))
-    assert rows_of(find_rejected(messages), "reason") == [("not_object",)] * 3
+def nested(depth, core="1"):
+    return '[0, {"]": "\\"{", "a": ' * (depth // 2) + core + "}, []]" * (depth // 2)
+
+
+# Extra members that Spark's parser would refuse, each with its JSON kind.
+OVERSIZED = [
+    ("digits", "9" * 1200, "number"),
+    ("arrays", "[" * 100_000 + "]" * 100_000, "array"),
+    ("twins", f'{{"a": {nested(1100)}, "b": {nested(400)}}}', "object"),
+    ("n" * 60_000, "true", "boolean"),
+    ("inner", '{"%s": 1}' % ("😀\\n" * 30_000), "object"),
+]
+
+
+def test_an_oversized_extra_member_costs_no_sale(spark, tmp_path):
+    extras = (f'"{name}": {value}' for name, value, _ in OVERSIZED)
+    texts = [f'{{"transactionTimestamp": 60, {extra}, "shopId": 7}}' for extra in extras]
+    messages, n = as_messages(spark, *texts), len(texts)
+    assert rows_of(decode_sales(messages), "transaction_ts", "shop_id") == [(at("1970-01-01 00:01"), 7)] * n
+    assert rows_of(find_rejected(messages)) == []
+    assert ("amount", n) in rows_of(count_field_states(messages), "field_name", "n_absent")
+    kinds = dict(rows_of(list_members(messages).where("NOT in_schema"), "member_name", "json_kind"))
+    assert kinds == {name[:MAX_NAME_CHARS]: kind for name, _, kind in OVERSIZED}
+    damaged = as_messages(spark, *map(str.lower, texts), f"[{','.join(texts)}]")
+    assert rows_of(salvage(damaged, f"{tmp_path}/saved", f"{tmp_path}/lost"), "shop_id") == [(7,)] * 2 * n
+
+
+def test_an_oversized_member_of_the_sale_leaves_the_others_intact(spark):
+    cost = "1.5" + "0" * 2000
+    text = f'{{"transactionTimestamp": {nested(3000)}, "shopId": {"9" * 2000}, "totalCost": {cost}}}'
+    assert rows_of(decode_sales(as_messages(spark, text)), *SALE_COLUMNS) == [(*NOTHING[1:], 1.5)]
+    assert rows_of(find_rejected(as_messages(spark, text)), "reason") == [("bad_time",)]
+
+
+def test_damage_at_any_depth_is_judged_as_a_full_parser_does(spark):
+    def is_json(text):
+        try:
+            return bool(json.loads(text))
+        except ValueError:
+            return False
+
+    draw, deep = random.Random(1), nested(620)
+    places = (draw.randrange(100, len(deep) - 100) for _ in range(300))
+    extras = [deep[:n] + draw.choice(["", " ", *'[{]}",:1\\']) + deep[n + 1 :] for n in places]
+    extras += ['{"%s\\x": 1}' % ("n" * 60_000), '{"%s\n": 1}' % ("n" * 60_000), nested(620, "1 2")]
+    texts = [f'{{"shopId": 7, "extra": {extra}}}' for extra in extras]
+    decoded = decode_sales(as_messages(spark, *texts)).select("msg_offset", F.col("shop_id").isNotNull())
+    assert rows_of(decoded) == list(enumerate(map(is_json, texts)))
+    assert 20 < sum(map(is_json, texts)) < 280
 
 
 def test_only_a_plainly_early_time_is_cleared_without_parsing(spark):

@@ -2,14 +2,16 @@
 
 Five top-level members count, named in exact case. A member that is absent, null or of the wrong
 kind decodes to null and leaves the others intact; a value that is not one JSON object decodes to
-five nulls. So does one beyond the limits of Spark's JSON parser: 1,000 levels of nesting, 1,000 digits
-in a number or 50,000 characters in a name. No value makes decoding fail.
+five nulls. Other members do not matter, however long or deep. No value makes decoding fail.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import all_present, given, unpack_once
+from tillflow.functions.json_text import MAX_DEPTH, parseable, read_json
 from tillflow.functions.times import CLOCK_PATTERN, DATE_PATTERN, TIME_FORMAT, from_epoch_micros
 
 # The members of a sale in the order in which senders write them, and the columns they become.
@@ -24,7 +26,6 @@ MEMBER_COLUMNS = {
 SALE_COLUMNS = tuple(MEMBER_COLUMNS.values())
 
 _MEMBER_SCHEMA = f"{TIME_MEMBER} string, shopId int, productId int, amount int, totalCost double"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPELLED_TIME = rf"{DATE_PATTERN}(?: {CLOCK_PATTERN}|T{CLOCK_PATTERN}Z)"
 
 # The first and the last second of the years 1 to 9999, which is what a timestamp can hold.
@@ -32,9 +33,11 @@ _FIRST_SECOND = -62_135_596_800
 _LAST_SECOND = 253_402_300_799
 
 
+@cache
 def message_text() -> Column:
-    """A message's bytes as text; null unless they are valid UTF-8."""
-    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+    """A message's bytes as ``parseable`` text; null unless they are valid UTF-8."""
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    return F.when(F.octet_length("msg_value") > 2 * MAX_DEPTH, parseable(text)).otherwise(text)
 
 
 def message_digest() -> Column:
@@ -42,14 +45,9 @@ def message_digest() -> Column:
     return F.unhex(F.sha2("msg_value", 256))
 
 
-def read_json(text: Column, schema: str) -> Column:
-    """Parse standard JSON, without the relaxed spellings that Spark accepts by default."""
-    return F.from_json(text, schema, _STRICT_JSON)
-
-
-def member_texts() -> Column:
+def member_texts(text: Column) -> Column:
     """A message's top-level members as a map to their text; null unless it is one JSON object."""
-    return read_json(message_text(), "map<string,string>")
+    return read_json(text, "map<string,string>")
 
 
 def json_kind(value: Column) -> Column:
@@ -88,19 +86,21 @@ def may_be_stamped_after(limit: Column) -> Column:
 
 def decode_sales(messages: DataFrame) -> DataFrame:
     """Add the five typed sale columns to every row that has a ``msg_value``, batch or stream."""
-    text = message_text()
+    sale = given(message_text(), _sale_in)
+    return messages.select("*", unpack_once(sale).alias(*SALE_COLUMNS))
+
 
+def _sale_in(text: Column) -> Column:
     def typed(members: Column) -> Column:
         # Read as text, 1730000000 and "1730000000" look alike; only such rows are parsed again.
         spelled = members[TIME_MEMBER]
         seconds = F.when(~spelled.contains(":"), read_json(text, f"{TIME_MEMBER} long")[TIME_MEMBER])
         # While skipping a member of the wrong kind, Spark can also skip over broken syntax.
         none_skipped = all_present(*(members[name] for name in MEMBER_COLUMNS))
-        well_formed = none_skipped | member_texts().isNotNull()
+        well_formed = none_skipped | member_texts(text).isNotNull()
         return F.when(well_formed, members.withField(TIME_MEMBER, event_time(spelled, seconds)))
 
-    sale = given(read_json(text, _MEMBER_SCHEMA), typed)
-    return messages.select("*", unpack_once(sale).alias(*SALE_COLUMNS))
+    return given(read_json(text, _MEMBER_SCHEMA), typed)
 
 
 def encode_sale() -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import all_present, unpack_once
+from tillflow.functions.columns import all_present, given, unpack_once
+from tillflow.functions.json_text import read_json
 from tillflow.functions.wire import (
     MEMBER_COLUMNS,
     SALE_COLUMNS,
@@ -13,13 +14,13 @@ from tillflow.functions.wire import (
     json_kind,
     member_texts,
     message_text,
-    read_json,
 )
 from tillflow.scratch import materialize
 from tillflow.session import configured
 from tillflow.sinks.folders import write_new
 
 _FIELD_STATES = ("ok", "absent", "null", "wrong")
+_OBJECT = "map<string,variant>"
 
 
 def _with_variants_read(rows: DataFrame, purpose: str) -> DataFrame:
@@ -34,13 +35,16 @@ def _without_event_time(messages: DataFrame) -> DataFrame:
 
 def rejection_reason() -> Column:
     """Why a message has no event time: empty, not_object, missing_time or bad_time."""
-    members = member_texts()
-    return (
-        F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "empty")
-        .when(members.isNull(), "not_object")
-        .when(members[TIME_MEMBER].isNull(), "missing_time")
-        .otherwise("bad_time")
-    )
+
+    def reason(members: Column) -> Column:
+        return (
+            F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "empty")
+            .when(members.isNull(), "not_object")
+            .when(members[TIME_MEMBER].isNull(), "missing_time")
+            .otherwise("bad_time")
+        )
+
+    return given(member_texts(message_text()), reason)
 
 
 def find_rejected(messages: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def count_field_states(messages: DataFrame) -> DataFrame:
     ]
     return (
         decode_sales(messages)
-        .select("*", unpack_once(F.struct(F.when(~intact, member_texts()).alias("members"))))
+        .select("*", unpack_once(F.struct(F.when(~intact, member_texts(message_text())).alias("members"))))
         .where(members.isNotNull() | intact)
         .groupBy(F.to_date("msg_ts").alias("arrival_date"), *states)
         .count()
@@ -88,8 +92,11 @@ def count_field_states(messages: DataFrame) -> DataFrame:
 
 
 def list_members(messages: DataFrame) -> DataFrame:
-    """Every top-level member name and JSON kind that senders use, in the fixed schema or not."""
-    members = F.explode(read_json(message_text(), "map<string,variant>"))
+    """Every top-level member name and JSON kind that senders use, in the fixed schema or not.
+
+    A name of more than 25,000 characters is listed by that many.
+    """
+    members = F.explode(read_json(message_text(), _OBJECT))
     census = (
         messages.select("msg_ts", members.alias("member_name", "value"))
         .groupBy("member_name", json_kind(F.col("value")).alias("json_kind"))
@@ -132,10 +139,8 @@ def salvage(messages: DataFrame, destination: str, quarantine: str) -> DataFrame
     """
     text = message_text()
     bundled = text.rlike(r"\A\s*\[")
-    elements = F.when(bundled, read_json(text, "array<variant>")).otherwise(
-        F.array(F.try_parse_json(text))
-    )
-    objects = F.transform(elements, lambda element: element.try_cast("map<string,variant>"))
+    items = F.transform(read_json(text, "array<variant>"), lambda item: item.try_cast(_OBJECT))
+    objects = F.when(bundled, items).otherwise(F.array(read_json(text, _OBJECT)))
     records = F.filter(
         F.transform(objects, _lenient_record), lambda record: record["transaction_ts"].isNotNull()
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import unpack_once
+from tillflow.functions.json_text import read_json
 from tillflow.functions.money import money_as_double
-from tillflow.functions.wire import TIME_MEMBER, message_text, read_json
+from tillflow.functions.wire import TIME_MEMBER, message_text
 from tillflow.jobs import feed
 from tillflow.plans.inputs import new_run, output_path, sales_topic
 from tillflow.scratch import scratch_folder
