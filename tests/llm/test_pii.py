@@ -17,6 +17,7 @@ from tillflow.llm.pii import KINDS, find_personal_data, find_spans, redact_perso
 from tillflow.llm.queries import personal_data
 
 FRAGMENTS = [*"@.-+ ()a0éо\n\u200b", "1.2", "255", "256", "4111", "1111", "x@y.z", " at ", " dot ", "one "]
+DISGUISES = [*"_[],Ol", "AT", "At", "dot", "plus", "Fünf", "oh ", "double ", "ÄT", "&#64;", "%2e", "a b @ c "]
 
 
 def passes_luhn(digits):
@@ -49,7 +50,7 @@ def test_plain_spans_equal_brute_force_and_all_lie_in_the_text(text):
 
 
 @settings(max_examples=2000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS, *"_[],", "AT", "At", "dot", "plus", "Fünf"])).map("".join))
+@given(st.lists(st.sampled_from([*FRAGMENTS, *DISGUISES])).map("".join))
 def test_no_text_that_a_transducer_would_change_is_screened_out(text):
     if any(transducer.apply(text)[1] for transducer in pii._TRANSDUCERS):
         assert pc.match_substring_regex(text, pii._HINT_OF_DISGUISE).as_py()
@@ -66,12 +67,23 @@ def test_no_text_that_a_transducer_would_change_is_screened_out(text):
         ("email", "jo @ example.com"),
         ("email", "jо＠exаmple．cоm"),
         ("email", "jo\u200b@exam\u00adple.com"),
+        ("email", "jo  (at)  example  (dot)  com"),
+        ("email", "jo-at-example-dot-com"),
+        ("email", "jo_at_example_dot_com"),
+        ("email", "jo (arroba) example (punto) org"),
+        ("email", "jo[ät]example[Punkt]org"),
+        ("email", "&#106;o&#x40;example&period;com"),
+        ("email", "jo%40example.com"),
+        ("email", "j o @ e x a m p l e . c o m"),
         ("ip", "192[.]0[.]2[.]17"),
+        ("ip", "l92.0.2.1O"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "four one one one 1111 1111 one-one-one-one"),
         ("card", "４１１１ １１１１ １１１１ 𝟏𝟏𝟏𝟏"),
         ("phone", "plus one two zero two five five five zero one four three"),
         ("phone", "+49 drei null 5550 1234"),
+        ("phone", "+1 two oh two triple five oh one double four"),
+        ("phone", "+1 2O2 555 O143"),
         ("phone", "+1 (202) five five five–0143"),
     ],
 )
@@ -88,6 +100,7 @@ def test_a_disguised_identifier_is_found_at_its_source_characters(kind, disguise
         "Meet me at home. Read more at example.com, or look at the dot com era.",
         "One or two of the three came at nine on the dot and left at four.",
         "Version 1.2.3 costs 4111 1111 1111 1112 at 999.1.1.1.",
+        "Oh, a stay-at-home parent in polka-dot-print paid 100%40 times, double one (point) more.",
         "Он написал адрес на конверте.",
     ],
 )
@@ -95,7 +108,13 @@ def test_ordinary_prose_has_no_spans(text):
     assert find_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a@", "@a", "1.", "1 ", "+1", "one ", " at ", " dot ", "(", " "])
+def test_a_word_after_a_complete_number_is_not_taken_for_a_digit():
+    assert find_spans("+1 (202) 555-0143 un jour") == [("phone", 0, 17, False)]
+
+
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "a@", "@a", "1.", "1 ", "+1", "one ", " at ", " dot ", "(", " ", "a @ ", "1O", "&#64;"]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     assert find_spans(unit * (400_000 // len(unit)) + "\njo@example.com")[-1].kind == "email"

@@ -1,17 +1,20 @@
 """Find personal data, also where it is disguised, at its exact place in the original text.
 
-The detectors run over the text as it is. A chain of transducers then undoes look-alike characters,
-spelled digits and "at" and "dot" disguises, each noting what it replaced. The detectors run again
-over the result, and the notes lead each new find back to the characters that it came from.
+The detectors run over the text as it is. A chain of transducers then undoes escapes, look-alike
+characters, spaced-out addresses, spelled digits and "at" and "dot" disguises, each noting what it
+replaced. The detectors run again over the result, and the notes lead each new find back to the
+characters that it came from.
 """
 
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from html import unescape
 from operator import itemgetter
 from string import ascii_letters, digits
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +25,8 @@ from tillflow.llm.batches import each_text
 
 KINDS = ("email", "ip", "card", "phone")
 
+_ONE_WORD = re.compile(r" [^\W\d]+")
+
 
 class Span(NamedTuple):
     """An identifier at ``text[start:end]``, counted in code points."""
@@ -37,6 +42,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Each has a ``kind`` out of ``KINDS``, ``start``, ``end`` (code points, exclusive) and ``disguised``.
     Plain spans of one kind never overlap; a disguised one may overlap them, but lies within none.
+    Nor does it just add the next word to one, since "un" or "one" after a complete number is prose.
 
     A null or empty text has no spans, and long texts are searched whole in linear time. Every row is
     treated by itself and keeps its columns, but for one named ``spans``. No rows give no rows.
@@ -83,7 +89,8 @@ def find_spans(text: str, may_be_disguised: bool = True) -> list[Span]:
             for edits in reversed(trail):
                 start, end = _source_of(start, edits)[0], _source_of(end - 1, edits)[1]
             before = bisect_right(plain, (kind, start), key=itemgetter(0, 1)) - 1
-            if before < 0 or plain[before].kind != kind or plain[before].end < end:
+            known = plain[before].end if before >= 0 and plain[before].kind == kind else 0
+            if known <= start or (known < end and not _ONE_WORD.fullmatch(text, known, end)):
                 spans.append(Span(kind, start, end, disguised=True))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
@@ -181,6 +188,9 @@ def _source_of(position: int, edits: list[Edit]) -> tuple[int, int]:
     return position, position + 1
 
 
+# Character references, and the percent-encodings of @, the dot and the plus.
+_ESCAPE = r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});|&(?:commat|period|plus);|%(?:40|2[BbEe])"
+
 # Everything but ASCII and accented Latin letters may be a look-alike, or invisible.
 _UNUSUAL = r"[^\x00-\x7FÀ-ɏ]"
 
@@ -193,6 +203,9 @@ _LOOK_ALIKES = {
     **dict(zip("‐‑‒–−。", "-----.")),
 }
 
+# Letters that pass for digits.
+_DIGIT_OF_LETTER = str.maketrans("OoIl", "0011")
+
 # The digits 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -201,17 +214,37 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGIT_OF = {name: digit for names in _DIGIT_NAMES for name, digit in zip(names.split(), digits)}
-_DIGIT_NAME = "|".join(_DIGIT_OF)
+_DIGIT_OF["oh"] = "0"
+_REPEATS = {"": 1, "double": 2, "triple": 3}
+_DIGIT_NAME = f"(?:double |triple )?(?:{'|'.join(_DIGIT_OF)})"
 _NUMBER_ENDS = re.compile(rf"(?:[0-9]|\b(?:{_DIGIT_NAME}|dot|plus))\W{{0,4}}\Z", re.IGNORECASE)
 _NUMBER_GOES_ON = re.compile(rf"\W{{0,4}}(?:[0-9]|(?:{_DIGIT_NAME}|dot)\b)", re.IGNORECASE)
 
-_BRACKETED = r"[\[({<] ?(?P<sign>at|@|dot|\.) ?[\])}>]"
+# The names of signs in the same languages. All but the English ones count only within brackets.
+_SIGN_OF = {
+    **dict.fromkeys(("at", "ät", "arobase", "arroba"), "@"),
+    **dict.fromkeys(("dot", "punkt", "point", "punto"), "."),
+    "plus": "+",
+}
+_BRACKETED = rf" {{0,3}}[\[({{<] ?(?P<sign>{'|'.join(_SIGN_OF)}|@|\.) ?[\])}}>] {{0,3}}"
 _SPELLED_DOMAIN = re.compile(
-    rf"(?!(?:the|a|this|that) )[a-z0-9.-]{{1,253}}(?: dot | ?{_BRACKETED} ?)[a-z]", re.IGNORECASE
+    rf"(?!(?:the|a|this|that) )[a-z0-9.-]{{1,253}}(?:[ _-]dot[ _-]|{_BRACKETED})[a-z]", re.IGNORECASE
 )
 _MAILBOX_ENDS = re.compile(r"(?:[A-Za-z][._+]?[0-9]+|[A-Za-z0-9][._+][A-Za-z0-9]+)\Z")
 
 
+def _unescaped(match: re.Match) -> str:
+    return unescape(unquote(match[0]))
+
+
+def _closed_up(match: re.Match) -> str:
+    return match[0].replace(" ", "") if " @ " in match[0] else match[0]
+
+
+def _plain_number(match: re.Match) -> str:
+    return match[0] if match[0].isalpha() else match[0].translate(_DIGIT_OF_LETTER)
+
+
 def _plain_character(match: re.Match) -> str:
     character = match[0]
     if character in _LOOK_ALIKES:
@@ -228,7 +261,9 @@ def _plain_digit(match: re.Match) -> str:
     """A digit's name counts only beside another part of a number, as it may be an ordinary word."""
     text, start, end = match.string, match.start(), match.end("name")
     in_number = _NUMBER_GOES_ON.match(text, end) or _NUMBER_ENDS.search(text, max(0, start - 12), start)
-    return _DIGIT_OF.get(match["name"].lower(), match[0]) if in_number else match[0]
+    repeat, _, name = match["name"].lower().rpartition(" ")
+    is_known = name in _DIGIT_OF and repeat in _REPEATS
+    return _DIGIT_OF[name] * _REPEATS[repeat] if in_number and is_known else match[0]
 
 
 def _plain_sign(match: re.Match) -> str:
@@ -238,18 +273,21 @@ def _plain_sign(match: re.Match) -> str:
         _SPELLED_DOMAIN.match(text, match.end()) or _MAILBOX_ENDS.search(text, max(0, start - 64), start)
     ):
         return match[0]
-    return {"at": "@", "dot": ".", "plus": "+"}.get(sign.lower(), sign)
+    return _SIGN_OF.get(sign.lower(), sign)
 
 
 _TRANSDUCERS = (
+    Transducer(re.compile(_ESCAPE), _unescaped),
     Transducer(re.compile(_UNUSUAL), _plain_character),
+    Transducer(re.compile(r"\b\w(?: [\w.+@-](?!\w)){6,}", re.ASCII), _closed_up),
+    Transducer(re.compile(r"\b[0-9OoIl]{2,19}\b"), _plain_number),
     Transducer(
         re.compile(rf"\b(?P<name>{_DIGIT_NAME})\b(?:(?:,? |-)(?=(?:{_DIGIT_NAME})\b))?", re.IGNORECASE),
         _plain_digit,
     ),
     Transducer(
         re.compile(
-            rf" ?{_BRACKETED} ?|[ _](?P<bare>at|@|dot)[ _]|(?P<plus>\bplus|\+) (?=[0-9])", re.IGNORECASE
+            rf"{_BRACKETED}|[ _-](?P<bare>at|@|dot)[ _-]|(?P<plus>\bplus|\+) (?=[0-9])", re.IGNORECASE
         ),
         _plain_sign,
     ),
@@ -258,10 +296,12 @@ _TRANSDUCERS = (
 # Matches every text that a transducer would change, and few others. This one is for Arrow's RE2.
 _HINT_OF_DISGUISE = "|".join(
     (
+        _ESCAPE,
         _UNUSUAL,
+        r"[0-9][OoIl]|[OoIl][0-9]",
         rf"(?i:(?:[0-9]|{_DIGIT_NAME}|dot|plus)\W{{1,4}}(?:{_DIGIT_NAME})\b)",
         rf"(?i:\b(?:{_DIGIT_NAME})\W{{1,4}}(?:[0-9]|dot))",
-        rf"(?i:{_BRACKETED}|[ _](?:@|dot)[ _]|(?:plus|\+) [0-9])",
-        r"[ _]AT[ _]|(?i:(?:[0-9]|[._+][a-z0-9]+)[ _]at[ _])",
+        rf"(?i:{_BRACKETED}|[ _-](?:@|dot)[ _-]|(?:plus|\+) [0-9])",
+        r"[ _-]AT[ _-]|(?i:(?:[0-9]|[._+][a-z0-9]+)[ _-]at[ _-])",
     )
 )
