@@ -31,7 +31,7 @@ _TEXT = ("text_id", "label", "length", "company")
 
 _DRAWN_PIVOTS = 8
 
-# A pivot's text is copied once for so many members of its bucket, which spreads their alignments.
+# A pivot's text is copied at most once for so many members of its bucket.
 _MEMBERS_PER_COPY = 32
 
 
@@ -174,16 +174,23 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     return materialize(with_group_figures(plain, "bucket", "text_id", F.col("mixed"), **figures), "members")
 
 
+def _n_salts(size: Column) -> Column:
+    """The parts of a bucket. Each part, and the copies of a pivot, grow only with the root of its size."""
+    return F.ceil(size / F.greatest(F.sqrt(size), F.lit(_MEMBERS_PER_COPY)))
+
+
 def _pivot_pairs(members: DataFrame, is_pivot: Column, threshold: float) -> DataFrame:
     """Members with those pivots of other classes that their lengths and reaches leave possible."""
-    pivots = members.where(is_pivot).selectExpr(
-        "bucket", "text_id pivot_id", "label left", "reach pivot_reach", "length pivot_length"
+    n_parts = _n_salts(F.col("size"))
+    copied = members.where(is_pivot).withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    pivots = copied.selectExpr(
+        "bucket", "part", "text_id pivot_id", "label left", "reach pivot_reach", "length pivot_length"
     )
-    met = members.join(pivots, "bucket")
+    met = members.withColumn("part", F.pmod("text_id", n_parts)).join(pivots, ["bucket", "part"])
     is_new = (met.left != met.label) & (~is_pivot | (met.pivot_id < met.text_id))
     possible = _suffices(F.least("reach", "pivot_reach"), F.greatest("length", "pivot_length"), threshold)
     pairs = met.where(is_new & possible).groupBy("pivot_id", "text_id", "left", met.label.alias("right"))
-    salt = F.pmod("text_id", F.ceil(F.max("size") / _MEMBERS_PER_COPY))
+    salt = F.pmod("text_id", _n_salts(F.max("size")))
     return materialize(pairs.agg(salt.alias("salt")), "pairs")
 
 
