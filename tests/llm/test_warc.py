@@ -2,6 +2,7 @@
 
 import gzip
 import io
+from collections import Counter
 
 import pytest
 from pyspark.sql import datasource as api
@@ -13,6 +14,7 @@ from tillflow.llm.corpus import PAGES
 from tillflow.llm.warc import read_pages, read_warc, write_warc
 from tillflow.llm.warc_format import gzipped_record, read_records
 from tillflow.llm.warc_source import WarcReader
+from tillflow.session import configured
 
 SHARED, SMALL = "é" * 500, "x" * 999
 ROWS = [
@@ -45,6 +47,21 @@ def test_odd_pages_survive_the_round_trip(spark, archive):
     assert rows_of(read_pages(spark, str(archive))) == rows_of(table(spark, PAGES.schema, expected))
 
 
+def test_the_revisits_of_one_payload_are_filled_in_by_many_tasks(spark, pages, tmp_path):
+    rows = [(n, f"https://a.test/{n}", SHARED) for n in range(60)]
+    write_warc(pages(rows), str(tmp_path), file_bytes=2000)
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with configured(spark, shuffled):
+        read = read_pages(spark, str(tmp_path), partition_bytes=1)
+        found = read.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == rows
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 2
+
+
 def test_large_copies_revisit_the_page_with_the_greatest_id(spark, archive):
     records = read_warc(spark, str(archive)).collect()
     [original] = {row.record_id for row in records if row.page_id == 3}

@@ -16,6 +16,11 @@ from tillflow.scratch import materialize
 # The target of a page without a URL, since every response must have one.
 _NO_URL = "urn:x-tillflow:no-url"
 
+_PARTITION_BYTES = 32 * 1024**2
+
+# The revisits of one payload are filled in by up to so many tasks.
+_SALTS = 1024
+
 
 def write_warc(
     pages: DataFrame, path: str, min_revisit_bytes: int = 1000, file_bytes: int = 128 * 1024**2
@@ -58,7 +63,7 @@ def read_warc(
     path: str,
     where: Column | str = "true",
     columns: Sequence[str] = tuple(COLUMNS),
-    partition_bytes: int = 32 * 1024**2,
+    partition_bytes: int = _PARTITION_BYTES,
 ) -> DataFrame:
     """The records of an archive, or of a folder of archives, that meet a condition on the ``columns``.
 
@@ -74,18 +79,26 @@ def read_warc(
     return records.select(unpack_once(F.struct(*columns)))
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The pages (page_id, url, html) that ``write_warc`` archived, with revisits filled in again."""
+def read_pages(spark: SparkSession, path: str, partition_bytes: int = _PARTITION_BYTES) -> DataFrame:
+    """The pages (page_id, url, html) that ``write_warc`` archived, with revisits filled in again.
+
+    A payload is copied once for each salt that its revisits have, so no task gets all of a huge group.
+    A revisit whose response is not in the archives has null HTML.
+    """
     page = ["page_id", "target_uri", "payload_digest"]
 
     def records(kind: str, *more: str) -> DataFrame:
-        return read_warc(spark, path, F.col("record_type") == kind, ["record_type", *page, *more])
+        columns = ["record_type", *page, *more]
+        return read_warc(spark, path, F.col("record_type") == kind, columns, partition_bytes)
 
-    revisits = materialize(records("revisit"), "revisits")
+    salted = records("revisit").withColumn("salt", F.spark_partition_id() % _SALTS)
+    revisits = materialize(salted, "revisits")
     referred = materialize(revisits.select("payload_digest").distinct(), "digests")
     stored = records("response", "payload").join(referred, "payload_digest")
     originals = materialize(stored.select("payload_digest", "payload").distinct(), "payloads")
-    filled = records("response", "payload").unionByName(revisits.join(originals, "payload_digest", "left"))
+    copies = revisits.select("payload_digest", "salt").distinct().join(originals, "payload_digest")
+    restored = revisits.join(copies, ["payload_digest", "salt"], "left").drop("salt")
+    filled = records("response", "payload").unionByName(restored)
     url = F.nullif("target_uri", F.lit(_NO_URL))
     return filled.select("page_id", url.alias("url"), F.col("payload").cast("string").alias("html"))
 

@@ -11,6 +11,7 @@ import io
 import operator
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +27,9 @@ _DEFAULT_BYTES = 128 * 1024**2
 _BATCH_BYTES = 4 * 1024**2
 _BYTES_PER_ROW = 512
 
+# On an object store a rename is a slow copy, so many are under way at once.
+_PARALLEL_RENAMES = 64
+
 _HTTP_RESPONSE = "application/http; msgtype=response"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -203,9 +207,9 @@ class WarcWriter(api.DataSourceArrowWriter):
     def commit(self, messages: list[_OpenFiles]) -> None:
         system, root = fs.FileSystem.from_uri(self._uri)
         system.create_dir(root)
-        for message in messages:
-            for path in message.paths:
-                system.move(path, path.removesuffix(".open"))
+        paths = [path for message in messages for path in message.paths]
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(system.move, paths, (path.removesuffix(".open") for path in paths)))
 
     def abort(self, messages: list[_OpenFiles | None]) -> None:
         system, _ = fs.FileSystem.from_uri(self._uri)
