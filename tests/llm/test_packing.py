@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import assert_clashing_columns_survive, prose, sample, table, with_clashing_columns
 from tests.support import rows_of
+from tillflow.llm import tokens
 from tillflow.llm.packing import assemble_sequences, best_fit, pack_pieces, plan_patterns
 from tillflow.llm.queries import TOKENIZER, packed_pieces
 from tillflow.llm.tokens import load_encoder, tokenize_into_pieces
@@ -111,3 +112,13 @@ def test_pieces_that_cannot_fit_are_refused(spark):
     pieces = table(spark, "doc_id bigint, piece int, length bigint", [(1, 0, 65), (2, 0, None), (3, 0, 5)])
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(pieces, 64)
+
+
+@pytest.mark.parametrize("memo_bytes", [0, 2000, 10**9])
+def test_ids_do_not_depend_on_which_words_are_remembered(monkeypatch, memo_bytes):
+    monkeypatch.setattr(tokens, "_MEMO_BYTES", memo_bytes)
+    tokenizer, encode = Tokenizer.from_file(tokenizer_file()), load_encoder(tokenizer_file())
+    known = [prose(200, n, vocabulary=300) for n in range(4)]
+    for text in ["", "x" * 5000, *known, "", *known]:
+        [ids] = encode(pa.array([text]))
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids

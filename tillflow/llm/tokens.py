@@ -4,10 +4,11 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, filterfalse, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,9 +18,8 @@ from tillflow.llm.batches import each_text, in_slices
 
 ID_BYTES = 4
 
-# A task forgets the words that it has encoded once they take about this much memory.
-_MEMO_BYTES = 96 * 1024**2
-_MEMO_BYTES_PER_WORD = 160
+# Once a task's encoded words take this much memory it forgets the later half, which holds the rarer ones.
+_MEMO_BYTES = 24 * 1024**2
 
 _WORDS_PER_CALL = 64
 
@@ -61,8 +61,7 @@ class _WordwiseEncoder:
         self._tokenizer, vocabulary = tokenizer, tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = pa.record_batch([[], []], pa.schema({"word": "large_string", "ids": "large_binary"}))
 
     @staticmethod
     def suits(tokenizer: Tokenizer) -> bool:
@@ -84,17 +83,22 @@ class _WordwiseEncoder:
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = _cut_up(data, word_bounds, pa.large_string()).dictionary_encode()
-        id_bounds, ids = _buffers(self._look_up(_listed(words.dictionary)).take(words.indices))
+        id_bounds, ids = _buffers(self._look_up(words.dictionary).take(words.indices))
         return _listed(_cut_up(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)], pa.large_binary()))
 
-    def _look_up(self, words: list[str]) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        if new := list(filterfalse(self._memo.__contains__, words)):
-            ids = self._encode_words(texts := pa.array(new, pa.large_string()))
-            self._memo.update(zip(new, _listed(ids)))
-            self._memo_bytes += _MEMO_BYTES_PER_WORD * len(new) + texts.nbytes + ids.nbytes
-        return pa.array(list(map(self._memo.get, words)), pa.large_binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. They are fewer than the memo's, so the hash table is built on them."""
+        while len(self._memo) and self._memo.nbytes > _MEMO_BYTES:
+            self._memo = self._memo[: len(self._memo) // 2]
+        places = pc.index_in(self._memo["word"], words)
+        entries = np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        if (new := np.flatnonzero(entries < 0)).size:
+            entries[new] = len(self._memo) + np.arange(len(new))
+            unknown = words.take(new)
+            learned = pa.record_batch([unknown, self._encode_words(unknown)], self._memo.schema)
+            self._memo = pa.concat_batches([self._memo, learned])
+        return self._memo["ids"].take(entries)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words strung together, wherever that is safe, and part the ids by their bytes."""
