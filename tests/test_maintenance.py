@@ -77,6 +77,19 @@ def test_new_files_that_lack_a_record_replace_nothing(spark, table, monkeypatch)
     assert len(record_ids(spark, table)) == 630
 
 
+def test_the_records_of_one_file_are_compared_by_as_many_tasks_as_they_need(spark, table, monkeypatch):
+    monkeypatch.setattr(compaction, "RECORDS_PER_TASK", 30, raising=False)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    tally = compact_sales(spark, table)
+    assert rows_of(tally, "n_before", "n_after", "files_after") == [(210, 200, 1)] * 3
+
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    # Once to remove the copies, and once to check that no record is lost.
+    assert [stage.numCompletedTasks for stage in stages].count(630 // 30) == 2
+
+
 def test_repairing_twice_changes_nothing_more(spark, tmp_path):
     def sales(*shops):
         return till_records(spark, [(at("12:00"), at("09:00"), shop, 1, 1, 2.0) for shop in shops])

@@ -6,6 +6,7 @@ replaced files are kept there, for whoever owns the table to expire. Loads and c
 turns.
 """
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,19 @@ from tillflow.files import Location
 from tillflow.functions.money import money_sum
 from tillflow.operators.lookup import lookup
 from tillflow.scratch import materialize
+from tillflow.session import defaults
 from tillflow.sinks.folders import Folder, write_once
 from tillflow.sources.tables import TILL_RECORDS
 
 TARGET_FILE_BYTES = 256 * 1024**2
 
+# A task that compares records holds about this many, whatever the size of a date or of a file.
+RECORDS_PER_TASK = 500_000
+
+# A task with only a few files to write passes its rows straight on, instead of sorting them by folder.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+_FREED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SCHEMA = f"{TILL_RECORDS.schema}, event_date date, load string"
 _COMPACTED = "compacted-"
 
@@ -34,7 +43,8 @@ def store_loads(records: DataFrame, path: str) -> None:
         F.to_date("received_at").cast("string").alias("load"),
     )
     folders = ["event_date", "load"]
-    loads.hint("rebalance", *folders).write.parquet(path, mode="append", partitionBy=folders)
+    with defaults(records.sparkSession, _FREED_SHUFFLES):
+        loads.hint("rebalance", *folders).write.parquet(path, mode="append", partitionBy=folders)
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -98,19 +108,32 @@ def _compared(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _rewrite(table: Location, plan: DataFrame, target: Location, file_bytes: int) -> None:
-    """Copies of a record go to the same file, so one shuffle both removes them and sizes the files."""
-    sizes = plan.select("date_key", F.ceil(F.col("n_bytes") / file_bytes).alias("n_files"))
-    old = lookup(_rows(table).select("*", _date_key()), sizes, ["date_key"], "inner")
+    """A file's rows take dozens of times its size in memory, so copies go before the files are formed."""
+    sizes = plan.select("date_key", "n_rows", F.ceil(F.col("n_bytes") / file_bytes).alias("n_files"))
+    n_dates, n_rows, n_files = sizes.agg(F.count("*"), F.sum("n_rows"), F.sum("n_files")).first()
+    cores = table.spark.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(n_rows / RECORDS_PER_TASK))
+
+    dated = _rows(table).select("*", _date_key())
+    old = lookup(dated, sizes.drop("n_rows"), ["date_key"], "inner", max_rows=n_dates)
+    records = old.drop("load", "date_key").repartition(tasks, "record_id").distinct()
     file = F.concat(F.lit(_COMPACTED), F.pmod(F.xxhash64("record_id"), "n_files"))
-    filed = old.select(*TILL_RECORDS.columns, "event_date", file.alias("load"))
+    filed = records.select(*TILL_RECORDS.columns, "event_date", file.alias("load"))
     folders = ["event_date", "load"]
-    filed.repartition(*folders).distinct().write.parquet(target.path, partitionBy=folders)
+    with defaults(table.spark, _UNSORTED_WRITES | _FREED_SHUFFLES):
+        filed.repartition(max(cores, 2 * n_files), *folders).write.parquet(target.path, partitionBy=folders)
 
-    ids = [rows.select("event_date", "record_id") for rows in (old, _rows(target))]
-    if lost := ids[0].subtract(ids[1]).count():
+    if lost := _count_lost(old, _rows(target), tasks):
         raise RuntimeError(f"compacting would lose {lost} records, so the table is left as it is")
 
 
+def _count_lost(old: DataFrame, new: DataFrame, tasks: int) -> int:
+    key = ["event_date", "record_id"]
+    both = old.select(*key, F.lit(False).alias("kept")).union(new.select(*key, F.lit(True)))
+    records = both.repartition(tasks, *key).groupBy(*key).agg(F.bool_or("kept").alias("kept"))
+    return records.where(~F.col("kept")).count()
+
+
 def _finish_swaps(table: Location) -> None:
     """Move the dates of checked compactions into place. Each step can be taken again after a crash."""
     compactions = table / "_compactions"
