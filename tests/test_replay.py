@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Inbox, at, envelope, rows_of, sale_json
 from tillflow.functions.times import HOUR
@@ -45,6 +46,20 @@ def test_the_copy_has_a_file_per_date_however_many_tasks_read_the_table(spark, t
         assert [(len(day.inputFiles()), day.count()) for day in days] == [(1, 24)] * 8
 
 
+def test_several_tasks_share_a_date_that_has_a_single_file(spark, tmp_path):
+    n_rows, shares = 200_000, []
+    ids = spark.range(n_rows, numPartitions=1)
+    rows = ids.selectExpr("md5(string(id)) AS text", "timestamp_ntz'2024-10-21' AS arrived")
+
+    def note(batch):
+        shares.extend(n for (n,) in rows_of(batch.rows.groupBy(F.spark_partition_id()).count(), "count"))
+
+    with Replay(f"{tmp_path}/progress", [(rows, "arrived")]) as run:
+        run.each_batch("replay", run.streams[0], note)
+    assert sum(shares) == n_rows
+    assert max(shares) <= n_rows / 4
+
+
 def test_a_replay_keeps_sources_in_step_with_uneven_files(spark, tmp_path):
     def history(days, tasks, arrival):
         rows = spark.createDataFrame([(f"2024-10-{day}",) for day in days], "day string")

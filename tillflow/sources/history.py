@@ -15,13 +15,17 @@ from tillflow.sources.tables import stream_files
 
 _DATE = "landed_on"
 
+# Only whole row groups can be dealt to tasks, and by default one of them holds millions of rows.
+_ROWS_PER_GROUP = 20_000
+
 
 class DatedFiles:
     """A scratch copy of a table with a folder per date of an arrival time that is never null.
 
     The rows are rebalanced by date, so the number of files follows the bytes, however many tasks read
-    the table. Each folder covers ``days`` dates and is named by the first of them. Leaving a ``with``
-    block removes the copy.
+    the table. Small row groups let all cores share the reading of a date even if it has a single file.
+    Each folder covers ``days`` dates and is named by the first of them. Leaving a ``with`` block removes
+    the copy.
     """
 
     def __init__(self, rows: DataFrame, arrival: ColumnOrName, days: int = 1):
@@ -30,7 +34,8 @@ class DatedFiles:
         self._waiting, self._released = self._home / "waiting", self._home / "released"
         self._released.make_folder()
         dated = rows.withColumn(_DATE, F.to_date(floor_time(arrival, days * DAY)))
-        dated.hint("rebalance", _DATE).write.parquet(self._waiting.path, partitionBy=_DATE)
+        writer = dated.hint("rebalance", _DATE).write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP)
+        writer.parquet(self._waiting.path, partitionBy=_DATE)
         self.dates = [date.fromisoformat(name.partition("=")[2]) for name in self._waiting.names()]
 
     def __enter__(self) -> DatedFiles:
