@@ -1,11 +1,13 @@
 """Streaming jobs whose output changes in between batches and restarts."""
 
+import random
 from datetime import date
 from itertools import product
 
 import pytest
 
 from tests.support import Inbox, at, crashed_before_commit, envelope, rows_of, sale_json
+from tillflow.functions.times import MILLISECOND, MINUTE
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import SENDER_LOG
 from tillflow.sources.topics import FolderTopic
@@ -83,6 +85,39 @@ def test_a_line_meets_its_message_in_a_later_batch_and_is_then_forgotten(spark,
     assert sum(forgotten) == 3
 
 
+def test_the_sales_of_a_busy_minute_share_few_entries_of_state(spark, topic, tmp_path):
+    log, n_sales = Inbox(spark, tmp_path / "log", SENDER_LOG), 10_000
+    # A log line that is made up for the test.
+    line = "INFO [a] sent Sale(2024-10-21 08:00:00.000,{},1,1,5.0)"
+    log.add((shop, 1, at("09:00"), line.format(shop)) for shop in range(n_sales))
+    topic.add_sales(*(("08:00", shop, 5.0) for shop in range(n_sales)), arrived="09:01")
+    with StreamRun(f"{tmp_path}/progress") as run:
+        pairs = match_deliveries(run, log.stream(), topic.stream(), f"{tmp_path}/pairs", salts=1)
+    assert rows_of(pairs.read(), "line_id", "msg_offset") == [(n, n) for n in range(n_sales)]
+    assert 0 < run.queries[0].lastProgress.stateOperators[0].numRowsTotal < n_sales / 5
+
+
+@pytest.mark.parametrize("n_batches", [1, 4])
+def test_pairs_are_the_same_wherever_batches_and_restarts_cut_the_streams(spark, topic, tmp_path, n_batches):
+    log, rng = Inbox(spark, tmp_path / "log", SENDER_LOG), random.Random(7)
+    sent, received = (
+        sorted((at("09:00") + rng.randrange(120) * MINUTE, rng.randrange(3), n) for n in range(200))
+        for _ in range(2)
+    )
+    # A log line that is made up for the test.
+    line, size = "INFO [a] sent Sale(2024-10-21 08:00:00.000,{},1,1,5.0)", 200 // n_batches
+    for cut in (slice(start, start + size) for start in range(0, 200, size)):
+        log.add((n, 1, time, line.format(shop)) for time, shop, n in sent[cut])
+        topic.add(envelope(n, sale_json(at("08:00"), shop, 5.0), time) for time, shop, n in received[cut])
+        with StreamRun(f"{tmp_path}/progress") as run:
+            pairs = match_deliveries(run, log.stream(), topic.stream(), f"{tmp_path}/pairs")
+    assert rows_of(pairs.read(), "line_id", "msg_offset", "shop_id", "transit_ms") == sorted(
+        (line_id, offset, shop, (arrived - logged) // MILLISECOND)
+        for (logged, shop, line_id), (arrived, other_shop, offset) in product(sent, received)
+        if shop == other_shop and logged <= arrived <= logged + 5 * MINUTE
+    )
+
+
 def test_salting_a_burst_of_copies_still_pairs_each_once(spark, topic, tmp_path):
     log = Inbox(spark, tmp_path / "log", SENDER_LOG)
     # A log line that is made up for the test, collected twice.

@@ -3,6 +3,9 @@
 The slot of arrival is part of the join key, which spreads a sale that is repeated all day over many
 tasks and keeps its copies from being compared with those of other hours. Copies that flood a single
 slot are salted: each goes to one of several tasks, and the other side's rows go to all of them.
+
+The streams are joined in bundles, one for each batch, slot and bucket of sales. The number of entries
+that the join saves and forgets thus follows the time that passes, and not the number of sales.
 """
 
 import json
@@ -18,17 +21,22 @@ from tillflow.functions.times import MINUTE, floor_time, millis_between
 from tillflow.functions.wire import decode_sales
 from tillflow.operators.records import having
 from tillflow.sinks.folders import Folder
+from tillflow.streaming.bundles import bundle, split_by_key
 from tillflow.streaming.run import StreamRun
-from tillflow.streaming.windowing import plain_time, with_watermark
+from tillflow.streaming.windowing import with_watermark
 
 LONGEST_TRANSIT = 5 * MINUTE
 
 _SALE = ["transaction_ts", "shop_id", "product_id", "amount"]
 _KEY = [*_SALE, "slot"]
+_SALTED_SALE = [*_SALE, "line_salt", "message_salt"]
 
 # A slot is this many times the longest transit, so one line in so many waits in two slots.
 _TRANSITS_PER_SLOT = 6
 
+# The sales of a slot are dealt into this many buckets. Saved progress depends on the number.
+_BUCKETS = 512
+
 # A flood has at least this many rows. Beyond the thousand largest, no key can hold a thousandth of all.
 _FLOOD_ROWS = 10_000
 _MAX_FLOODS = 1000
@@ -94,6 +102,27 @@ def _tasks(floods: Mapping[int, int], otherwise: int) -> Column:
     return F.when(key.isin(list(floods)), sizes[key.cast("string")]).otherwise(otherwise)
 
 
+def _bundled(rows: DataFrame, name: str, time: str, disorder: timedelta) -> DataFrame:
+    """Bundles with the ``first`` and ``last`` time of their rows, watermarked by the last as ``arrived``."""
+    bucket = F.pmod(F.hash(*_SALTED_SALE), F.lit(_BUCKETS))
+    first, last = F.array_min(f"{name}.{time}"), F.array_max(f"{name}.{time}")
+    bundles = bundle(rows.withColumn("bucket", bucket), "slot", "bucket", name)
+    spanned = bundles.withColumns({"first": first, "last": last, "arrived": last})
+    return with_watermark(spanned, disorder, "arrived")
+
+
+def _may_match(longest_transit: timedelta) -> list[Column]:
+    """When two bundles can hold a pair. The bound on ``arrived`` tells Spark when to forget one."""
+    reach = longest_transit * (_TRANSITS_PER_SLOT + 1)
+    start = F.greatest("sent.first", "received.first")
+    end = F.least(F.col("sent.last") + longest_transit, "received.last")
+    return [
+        *(F.col(f"sent.{name}") == F.col(f"received.{name}") for name in ("slot", "bucket")),
+        F.col("received.arrived").between(F.col("sent.arrived") - reach, F.col("sent.arrived") + reach),
+        start <= end,
+    ]
+
+
 def match_deliveries(
     run: StreamRun,
     log: DataFrame,
@@ -107,7 +136,7 @@ def match_deliveries(
     """Append each pair of a send line and a message of the same sale, with its ``transit_ms``.
 
     The message must arrive within ``longest_transit`` after the line was logged. Each stream may be
-    out of order by ``disorder``; rows that can no longer match are forgotten.
+    out of order by ``disorder``; rows that can no longer match are forgotten with their bundle.
 
     Known ``floods`` are salted at almost no cost. Against floods of messages that are yet to come,
     ``salts`` applies to all other sales, at the price of holding every line as often. Both must stay
@@ -125,19 +154,20 @@ def match_deliveries(
         .withColumn("line_salt", F.explode(F.sequence(F.lit(0), line_tasks - 1)))
     )
 
-    keys = [*_KEY, "line_salt", "message_salt"]
-    same = [F.col(f"sent.{name}") == F.col(f"received.{name}") for name in keys]
-    in_time = F.col("msg_ts").between(F.col("logged_at"), F.col("logged_at") + longest_transit)
+    lines = _bundled(sent, "lines", "logged_at", disorder).alias("sent")
+    arrivals = _bundled(received, "messages", "msg_ts", disorder).alias("received")
+    meetings = lines.join(arrivals, _may_match(longest_transit)).select("lines", "messages")
     pairs = (
-        with_watermark(sent, disorder, "logged_at")
-        .alias("sent")
-        .join(with_watermark(received, disorder, "msg_ts").alias("received"), [*same, in_time])
+        split_by_key(meetings, _SALTED_SALE)
+        .select("shop_id", "messages", F.inline("lines"))
+        .select("shop_id", "line_id", "logged_at", F.inline("messages"))
+        .where(F.col("msg_ts").between(F.col("logged_at"), F.col("logged_at") + longest_transit))
         .select(
             "line_id",
             "partition_id",
             "msg_offset",
-            "sent.shop_id",
-            millis_between(plain_time("logged_at"), plain_time("msg_ts")).alias("transit_ms"),
+            "shop_id",
+            millis_between("logged_at", "msg_ts").alias("transit_ms"),
         )
     )
     return run.to_folder("deliveries", pairs, destination)
