document_shards: read and hash each text once

Symptom: Most of the CPU went into decoding and hashing every document's text twice.
Evidence: The range sort runs its input once for a sample and again for the shuffle; on 0.51 GB these two scans took 15 of 18 JVM CPU seconds.
Fix: Store each document's id, size and digests in a scratch table, and let the sort sample and shuffle that.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 183 -> 144 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.63 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 35 -> 36 MB; at 6 GB of input CPU 308 -> 302 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 6.31 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 114 -> 142 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.20 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -88,7 +88,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.xxhash64(content).alias("text_hash"),
     )
-    return assign_shards(sized, N_SHARDS, key="text_hash").select(
+    # A range sort runs its input twice, first for a sample. Stored digests spare it the texts.
+    return assign_shards(materialize(sized, "sized"), N_SHARDS, key="text_hash").select(
         *("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
