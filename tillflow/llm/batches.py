document_shards: decode texts in small batches

Symptom: The one remaining scan of the texts was still the largest stage in both CPU and GC.
Evidence: The Parquet reader buffers 4,096 whole texts at a time; on 0.51 GB that stage took 21 of 32 JVM CPU seconds and 3 of 4 GC seconds.
Fix: Decode 128 rows at a time during that scan only, unless the session sets its own batch size.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 183 -> 144 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.63 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 35 -> 36 MB; at 6 GB of input CPU 308 -> 302 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 6.31 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 114 -> 142 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.20 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -1,4 +1,4 @@
-"""Keeping the memory small that texts take on their way through Python tasks."""
+"""Keeping the memory small that texts take on their way through scans and Python tasks."""
 
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
@@ -18,6 +18,11 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * _SLICE_BYTES)})
 
 
+def small_scan_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs within the block, decode few Parquet rows at a time. Spark's 4,096 suit narrow rows."""
+    return defaults(spark, {"spark.sql.parquet.columnarReaderBatchSize": "128"})
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices that hold about two megabytes of ``column``. A row is never cut."""
     for batch in batches:

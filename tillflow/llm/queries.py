@@ -6,7 +6,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import small_batches
+from tillflow.llm.batches import small_batches, small_scan_batches
 from tillflow.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES, or_empty
 from tillflow.llm.decontamination import find_contamination
 from tillflow.llm.html_text import extract_main_text
@@ -89,7 +89,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.xxhash64(content).alias("text_hash"),
     )
     # A range sort runs its input twice, first for a sample. Stored digests spare it the texts.
-    return assign_shards(materialize(sized, "sized"), N_SHARDS, key="text_hash").select(
+    with small_scan_batches(spark):
+        stored = materialize(sized, "sized")
+    return assign_shards(stored, N_SHARDS, key="text_hash").select(
         *("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
